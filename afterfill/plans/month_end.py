@@ -61,8 +61,10 @@ class MonthEndPlan(Plan):
 
     @cached_property
     def nav_swap_breaks(self) -> DataFrame:
-        positions = breaks.on_month_ends(book.swap_positions(self.lots), self.month_ends("nav_pack"))
-        return breaks.reconcile_nav_swaps(positions, self.nav_swaps, administrator.book_adjustments(self.nav_sheets))
+        month_ends = self.month_ends("nav_pack")
+        positions = breaks.on_month_ends(book.swap_positions(self.lots), month_ends)
+        adjustments = breaks.on_month_ends(administrator.book_adjustments(self.nav_sheets), month_ends)
+        return breaks.reconcile_nav_swaps(positions, self.nav_swaps, adjustments)
 
     @cached_property
     def nav_accrual_breaks(self) -> DataFrame:
