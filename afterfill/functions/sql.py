@@ -1,5 +1,6 @@
 """Python values and code tables as SQL text."""
 
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import date
@@ -24,6 +25,29 @@ def array_of(values: Iterable[Value]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def map_of(entries: Mapping[str, str]) -> str:
+    """A constant map of text to text. It travels as one literal, which Spark folds before the job starts."""
+    return f"from_json({literal(json.dumps(entries))}, 'map<string,string>')"
+
+
+def once(expression: str) -> str:
+    """Select a costly expression so that it is evaluated once per row.
+
+    Spark would copy a plain expression into every later filter and lambda that names it; it does not look
+    through a generator.
+    """
+    return f"explode(array({expression}))"
+
+
+def unfused(expression: str) -> str:
+    """``expression`` unchanged, but keeping the projection that holds it out of whole-stage code generation.
+
+    A fused projection becomes one Java method, and the JVM never compiles a method of over 8,000 bytes. Spark does
+    not fuse lambdas; it generates many small methods for such a projection instead.
+    """
+    return f"transform(array({expression}), same -> same)[0]"
+
+
 def one_of(expression: str, values: Iterable[Value]) -> str:
     """Membership test; false for an empty list."""
     listed = ", ".join(map(literal, values))

@@ -1,13 +1,13 @@
 """Loading the broker holdings table, and the jobs that check or complete it."""
 
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.functions.dates import shift_weekdays
 from afterfill.operators.holdings import consolidated, spread_model
-from afterfill.operators.relational.frames import derive, rejected, stack
-from afterfill.plans.holdings import HoldingsPlan, SpreadPlan
+from afterfill.operators.relational.frames import derive, stack
+from afterfill.plans.holdings import SWAP_KINDS, HoldingsPlan, SpreadPlan
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sinks.logs import run_log
 from afterfill.sinks.tables import Table
@@ -25,21 +25,24 @@ def load_holdings(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> Dat
     Each fund and date that has positions is replaced whole, and its rows are numbered on from the fund's
     greatest ``h_ref``.
     """
-    if scope.brokers is not None:
-        raise ValueError("a fund's day is loaded whole, so the scope cannot name brokers")
+    scope.forbid("brokers", because="a fund's day is loaded whole")
     plan, table = HoldingsPlan(inputs, scope, shared=True), holdings_table(inputs.spark, output)
     holdings = stage(consolidated.holdings_rows(plan.holdings))
     numbered = consolidated.assign_row_ids(holdings, table.read() if table.exists else None)
     numbered = numbered.select(*consolidated.HOLDINGS_COLUMNS)
-    set_aside = rejected(plan.checked_positions).select("src_file", "line_no", "bb_code", "reject_reason")
-    with run_log(output, "holdings", unreadable_files=plan.unreadable_files, rejected_positions=set_aside):
+    with run_log(output, "holdings", rejects=plan.rejects):
         table.replace(numbered, ["fund"], covering=holdings)
     return table.read()
 
 
-def reload_holdings(inputs: Inputs, output: str, run_date: date, funds: tuple[str, ...] | None = None) -> DataFrame:
-    """The daily load. It covers the weekday before as well, to pick up reports that came late or were re-sent."""
-    return load_holdings(inputs, output, Scope(funds=funds, start=shift_weekdays(run_date, -1), end=run_date))
+def reload_holdings(inputs: Inputs, output: str, scope: Scope) -> DataFrame:
+    """The daily holdings load for the run date, which is the end of ``scope``.
+
+    It covers the weekday before as well, to pick up reports that came late or were re-sent.
+    """
+    if scope.end is None:
+        raise ValueError("the daily load needs a run date")
+    return load_holdings(inputs, output, replace(scope, start=shift_weekdays(scope.end, -1)))
 
 
 def load_spread_history(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -66,7 +69,8 @@ def reconcile_positions(inputs: Inputs, output: str, scope: Scope = EVERYTHING)
 def estimate_missing_spreads(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Estimate the spread of each swap on the last report date from earlier reports, and log how well that did."""
     described = ("src_file", "line_no", "z_sedol", "prime", "side", "ref_spread")
-    holdings = stage(HoldingsPlan(inputs, scope).holdings.select(*described, "src", "on_swap", "report_date"))
+    plan = HoldingsPlan(inputs, scope, SWAP_KINDS, shared=True)
+    holdings = stage(plan.holdings.select(*described, "src", "on_swap", "report_date"))
     estimates = stage(spread_model.estimate_spreads(*spread_model.split_at_last_date(holdings)))
     with run_log(output, "spread_estimates", errors=spread_model.estimation_errors(estimates)):
         return estimates.select(*described, "estimated_spread")

@@ -26,6 +26,7 @@ def take_in_mail(inputs: Inputs, output: str, scope: Scope = EVERYTHING, modes:
     superseded within a run is never written. One that an earlier run landed leaves the table and is logged for
     removal, since someone may already be working from it.
     """
+    scope.forbid("funds", "brokers", because="mail is matched to rules by its subject alone")
     plan = MailPlan(inputs, scope, sorted({INTAKE_MODES[mode] for mode in modes}), shared=True)
     index = Table(inputs.spark, f"{output}/tables/landed_files", "mail_date")
     labels = classify_recaps(plan.attachments).select(*ATTACHMENT_KEY, "recap_type").distinct()

@@ -42,8 +42,7 @@ def reconcile_nav_accruals(inputs: Inputs, output: str, scope: Scope = EVERYTHIN
 
 
 def _plan(inputs: Inputs, scope: Scope) -> MonthEndPlan:
-    if scope.brokers is not None:
-        raise ValueError("the administrator values a fund whole, so the scope cannot name brokers")
+    scope.forbid("brokers", because="the administrator values a fund whole")
     return MonthEndPlan(inputs, scope, shared=True)
 
 

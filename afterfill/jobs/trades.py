@@ -27,6 +27,7 @@ from afterfill.workspace import concurrently, stage
 DEFAULT_CLIENT_CODE = "CLNT"
 # The funds' own files go out at the close; the brokers' follow once the trades have been checked.
 CAPTURE_MODES = {"fund": ("fund_fills", "order_import", "platform"), "post_trade": ("boaml", "gs")}
+FEED_NAMES = tuple(name for names in CAPTURE_MODES.values() for name in names)
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class Feed:
     left_out: dict[str, DataFrame]
 
 
+def _plan(inputs: Inputs, scope: Scope, shared: bool = True) -> TradePlan:
+    scope.forbid("brokers", because="a feed's files cover all brokers")
+    return TradePlan(inputs, scope, shared=shared)
+
+
 def _feed(plan: TradePlan, name: str, client_code: str) -> Feed:
     def unknown_funds() -> dict[str, DataFrame]:
         return {"unknown_fund_trades": plan.unknown_fund_trades}
@@ -60,33 +66,35 @@ def _feed(plan: TradePlan, name: str, client_code: str) -> Feed:
 
 
 def deliver_feed(
-    inputs: Inputs, output: str, name: str, scope: Scope = EVERYTHING, client_code: str = DEFAULT_CLIENT_CODE
+    inputs: Inputs, output: str, feed: str, scope: Scope = EVERYTHING, client_code: str = DEFAULT_CLIENT_CODE
 ) -> DataFrame:
     """Write the files of one end-of-day feed and return its rows."""
-    feed = _feed(TradePlan(inputs, scope, shared=True), name, client_code)
-    with run_log(output, feed.file_format.name, **feed.left_out):
-        rows = stage(feed.rows)
-        write_files(rows, feed.file_format, output)
+    built = _feed(_plan(inputs, scope), feed, client_code)
+    with run_log(output, built.file_format.name, **built.left_out):
+        rows = stage(built.rows)
+        write_files(rows, built.file_format, output)
     return rows
 
 
 def deliver_intraday_feed(
-    inputs: Inputs, output: str, scope: Scope = EVERYTHING, variants: tuple[str, ...] = INTRADAY_VARIANTS
+    inputs: Inputs, output: str, scope: Scope = EVERYTHING, variants: Sequence[str] = INTRADAY_VARIANTS
 ) -> DataFrame:
     """Write the same-day fills file of each variant, account and trade date, and return its rows."""
-    plan = TradePlan(inputs, scope)
+    plan = _plan(inputs, scope, shared=False)
     rows = stage(intraday_feed(plan.fund_trades, plan.accounts, variants))
     write_files(rows, feed_files.INTRADAY_FILE, output)
     return rows
 
 
-def archive_blotter(inputs: Inputs, output: str, today: date | None = None) -> DataFrame:
-    """Archive the end-of-day snapshots from before ``today`` that the archive lacks, and return the archive.
+def archive_blotter(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """Archive the end-of-day snapshots of all finished days that the archive lacks, and return the archive.
 
-    ``today`` defaults to the day of the latest snapshot. ``run_no`` says which run copied a snapshot.
+    The end of ``scope``, or else the day of the latest snapshot, is today and not yet finished. ``run_no`` says
+    which run copied a snapshot.
     """
+    scope.forbid("funds", "brokers", because="a snapshot is archived whole")
     snapshots = inputs.table("blotter_snapshots")
-    today = today or snapshots.selectExpr(f"max({SNAPSHOT_DATE})").first()[0] or date.min
+    today = scope.end or snapshots.selectExpr(f"max({SNAPSHOT_DATE})").first()[0] or date.min
     archive = Table(inputs.spark, f"{output}/tables/blotter_archive", "snapshot_date")
     append_new_dates(derive(end_of_day_snapshots(snapshots, today), run_no=str(archive.version + 1)), archive)
     return archive.read()
@@ -103,8 +111,8 @@ def capture_trades(
 
     Returns a manifest: the records and quantity delivered per feed, trade date and fund.
     """
-    spark, plan = inputs.spark, TradePlan(inputs, scope, shared=True)
-    concurrently(spark, lambda: plan.trades, partial(archive_blotter, inputs, output, scope.end))
+    spark, plan = inputs.spark, _plan(inputs, scope)
+    concurrently(spark, lambda: plan.trades, partial(archive_blotter, inputs, output, Scope(end=scope.end)))
     feeds = concurrently(spark, *(partial(_feed, plan, name, client_code) for mode in modes for name in CAPTURE_MODES[mode]))
 
     def store_trades() -> None:

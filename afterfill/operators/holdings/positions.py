@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from afterfill.functions.sql import choose
+from afterfill.functions.sql import choose, unfused
 from afterfill.operators.holdings.rules import POSITION_RULES
 from afterfill.operators.reference import reference_list, tag_own
 from afterfill.operators.relational.frames import derive, project, summarise
@@ -28,10 +28,11 @@ EXPIRY_WARNING_DAYS = 7
 def normalise_positions(
     rows: DataFrame, kinds: Collection[str], accounts: DataFrame, lines: DataFrame, master: DataFrame
 ) -> DataFrame:
-    """One row per position in the report ``rows`` of ``kinds``, located by ``src_file`` and ``line_no``.
+    """One row per position among the report lines of ``kinds``, located by ``src_file`` and ``line_no``.
 
     All layouts pass through a single projection, so reading eight sources costs one pass like reading one.
-    Futures that cannot be converted to contracts carry a ``reject_reason``.
+    Futures that cannot be converted to contracts carry a ``reject_reason``, and so does a row for each file that
+    has a ``problem``.
     """
     if "account" in rows.columns:
         rows = tag_own(rows, accounts)
@@ -56,8 +57,10 @@ def normalise_positions(
         )
         for name, column_type in POSITION_TYPES.items()
     }
-    kept = rows.where(choose("layout", {layout: f"({rule.keep})" for layout, rule in rules.items()}, "false"))
-    return project(kept, "file_path AS src_file", "line_no", "fund", "report_date", **columns)
+    columns["reject_reason"] = f"coalesce(problem, {columns['reject_reason']})"
+    is_position = choose("layout", {layout: f"({rule.keep})" for layout, rule in rules.items()}, "false")
+    kept = rows.where(f"IF(line_no IS NULL, problem IS NOT NULL, {is_position})")
+    return project(kept, "file_path AS src_file", "fund", "report_date", line_no=unfused("line_no"), **columns)
 
 
 def apply_security_overrides(positions: DataFrame, ref_data: DataFrame, current: DataFrame) -> DataFrame:

@@ -128,7 +128,12 @@ def rates_on_offer(weighted: DataFrame, means: DataFrame, loans: DataFrame) -> D
 
 
 def attach_spreads(positions: DataFrame, rates: DataFrame) -> DataFrame:
-    """Set ``ref_spread`` of the ``RATED_POSITIONS`` through their broker's chain of ``rates_on_offer``.
+    """All positions with their final ``ref_spread``. Only the rated ones are shuffled; ``positions`` is read twice."""
+    return rated_positions(positions, rates).unionByName(positions.where(f"{RATED_POSITIONS} IS NOT TRUE"))
+
+
+def rated_positions(positions: DataFrame, rates: DataFrame) -> DataFrame:
+    """The ``RATED_POSITIONS``, with ``ref_spread`` found through their broker's chain of ``rates_on_offer``.
 
     Rates grow with the positions, so each lookup is a shuffle. The links of all chains are therefore tried in
     one join, and the first hit is kept.
@@ -137,8 +142,8 @@ def attach_spreads(positions: DataFrame, rates: DataFrame) -> DataFrame:
         src: "array(" + ", ".join(f"struct('{basis}' AS basis, {key} AS id)" for basis, key in chain) + ")"
         for src, chain in _RATE_CHAINS.items()
     }
-    links = f"posexplode_outer(IF({RATED_POSITIONS}, {choose('src', chains)}, NULL)) AS (link_no, link)"
-    tries = derive(positions.selectExpr("*", links), basis="link.basis", security_id="link.id")
+    links = f"posexplode({choose('src', chains)}) AS (link_no, link)"
+    tries = derive(positions.where(RATED_POSITIONS).selectExpr("*", links), basis="link.basis", security_id="link.id")
     hits = top_per(look_up(tries, rates, "basis", *SPREAD_KEY), ["src_file", "line_no"], "spread IS NULL, link_no")
     final = f"IF({RATED_POSITIONS}, {choose('src', _FINAL_SPREADS)}, ref_spread)"
     return derive(hits, ref_spread=final).select(*positions.columns)

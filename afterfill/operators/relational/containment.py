@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from afterfill.functions.sql import once
 from afterfill.operators.relational.frames import derive, project, summarise
 
 # Up to this many phrases travel to every task as one array.
@@ -19,11 +20,10 @@ def attach_contained(
     on each phrase's first few characters, and only key and text take part in that join.
     """
     listed = phrases.where("phrase IS NOT NULL").selectExpr("struct(*) AS hit")
-    rows = derive(rows, _text=text)
+    rows = derive(rows, _text=once(text))
     if listed.count() <= max_shared:
         shared = rows.withColumn("hits", summarise(listed, [], hits="collect_list(hit)").scalar())
-        # The generator keeps later filters from each repeating the search.
-        found = derive(shared, hits="explode(array(filter(hits, hit -> contains(_text, hit.phrase))))")
+        found = derive(shared, hits=once("filter(hits, hit -> contains(_text, hit.phrase))"))
         return found.where("size(hits) > 0").drop("_text")
 
     windows = (

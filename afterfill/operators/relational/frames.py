@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns. A name that ``rows`` already has still means its old value."""
-    kept = [f"{columns.pop(name)} AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns]
-    return rows.selectExpr(*kept, *(f"{expression} AS `{name}`" for name, expression in columns.items()))
+    """Add columns at the end, replacing any of the same name. A name that ``rows`` already has still means its old value."""
+    replaced = ", ".join(f"`{name}`" for name in rows.columns if name in columns)
+    return project(rows, f"* EXCEPT ({replaced})" if replaced else "*", **columns)
 
 
 def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:

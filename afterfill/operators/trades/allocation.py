@@ -1,8 +1,9 @@
 """Sharing orders and their fills among funds.
 
-All arithmetic is in decimals and multiplies before it divides, so no lot is lost to rounding. An order that
-cannot be allocated keeps its rows, with a ``reject_reason``; it never stops the others. The steps' windows all
-partition by order and share one shuffle.
+An order's legs come from one cell of text, so they stay in its row as the array ``legs`` until the end: allocating
+needs no shuffle, and costs nothing for the many orders that fit as they are. All arithmetic is in decimals and
+multiplies before it divides, so no lot is lost to rounding. An order that cannot be allocated gets a
+``reject_reason``; it never stops the others.
 """
 
 from enum import Enum
@@ -10,18 +11,15 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import money
-from afterfill.functions.sql import first_that_applies, literal
+from afterfill.functions.sql import first_that_applies, literal, once
 from afterfill.operators.relational.frames import derive, flag_rejects
 from afterfill.operators.relational.lookups import first_per, look_up
-from afterfill.operators.relational.ordering import running_window
 from afterfill.operators.trades.snapshots import ORDER_KEY
 
 LEG_KEY = (*ORDER_KEY, "leg_no")
 # Traders may leave this prefix off a fund's code.
 FUND_PREFIX = "FND_"
 
-_ORDER = (*ORDER_KEY, "snapshot_at")
-_WHOLE_ORDER = f"OVER (PARTITION BY {', '.join(_ORDER)})"
 _WELL_FORMED = r"^(?: *+[^:;]++:[0-9]{1,15}+ *+;)++\z"
 _HAS_NO_LOT = "coalesce(lot_size, 0) <= 0"
 
@@ -33,61 +31,63 @@ class Remainder(Enum):
     SPREAD = "a lot each, starting with the leg that lost most"
 
 
-def explode_allocations(orders: DataFrame, allocs: DataFrame, fund_prefix: str = FUND_PREFIX) -> DataFrame:
-    """One leg per ``fund:shares`` piece of a split order's ``allocation``, and a single leg for any other order.
+def read_allocations(orders: DataFrame, allocs: DataFrame, fund_prefix: str = FUND_PREFIX) -> DataFrame:
+    """Add ``allocation``, ``is_split`` and ``legs``: a leg per ``fund:shares`` piece of a split order, else one.
 
     An order noted ``MULTI`` finds its allocation in ``allocs`` by trade date and notes.
     """
     is_multi = "contains(emsx_custom_note1, 'MULTI')"
-    listed = first_per(allocs, {"trade_date": "alloc_date", "alloc_key": "'#' || emsx_notes"}, "alloc_id", alloc="alloc")
+    keys = {"trade_date": "alloc_date", "alloc_key": "'#' || emsx_notes"}
     # Other orders get a key of their own that matches nothing, so that they do not pile up under a null.
     keyed = derive(orders, alloc_key=f"coalesce(IF({is_multi}, '#' || emsx_notes, NULL), string(emsx_sequence))")
-    stated = derive(look_up(keyed, listed, "trade_date", "alloc_key"), allocation=f"IF({is_multi}, alloc, emsx_custom_note1)")
-    stated = derive(stated, is_split="(contains(allocation, ';') OR emsx_account = 'MULTI') IS TRUE")
-    faults = {
-        "no allocation": "is_split AND allocation IS NULL",
-        "malformed allocation": f"is_split AND NOT (allocation || ';') RLIKE r'{_WELL_FORMED}'",
-    }
-    pieces = "posexplode_outer(IF(is_split AND reject_reason IS NULL, split(allocation, ';'), NULL)) AS (place, piece)"
-    code, prefix = "substring_index(trim(piece), ':', 1)", literal(fund_prefix)
-    return derive(
-        flag_rejects(stated, first_that_applies(faults)).selectExpr("*", pieces),
-        leg_no="coalesce(place, 0) + 1",
-        fund=f"IF(is_split, IF(contains({code}, {prefix}), '', {prefix}) || {code}, account)",
-        requested=f"IF(is_split, {money('''substring_index(trim(piece), ':', -1)''')}, emsx_amount)",
-    ).drop("alloc_key", "alloc", "place", "piece", "account")
-
-
-def rescale_allocations(legs: DataFrame, remainder: Remainder = Remainder.FIRST) -> DataFrame:
-    """Add ``shares``: the ``requested`` shares scaled in whole lots so that they sum to the order's size."""
-    totalled = derive(legs, requested_total=f"sum(requested) {_WHOLE_ORDER}")
-    needs_scaling = "is_split AND requested_total <> emsx_amount"
+    stated = derive(
+        look_up(keyed, first_per(allocs, keys, "alloc_id", alloc="alloc"), *keys),
+        allocation=f"IF({is_multi}, alloc, emsx_custom_note1)",
+        is_split="(contains(allocation, ';') OR emsx_account = 'MULTI') IS TRUE",
+    ).drop("alloc_key", "alloc")
+
+    code, shares, prefix = "split_part(trim(piece), ':', 1)", "split_part(trim(piece), ':', 2)", literal(fund_prefix)
+    fund = f"IF(contains({code}, {prefix}), '', {prefix}) || {code}"
+    leg = f"struct(i + 1 AS leg_no, {fund} AS fund, {money(shares)} AS requested)"
+    legs = f"""CASE
+        WHEN NOT is_split THEN array(struct(1 AS leg_no, account AS fund, emsx_amount AS requested))
+        WHEN (allocation || ';') RLIKE r'{_WELL_FORMED}' THEN transform(split(allocation, ';'), (piece, i) -> {leg})
+        END"""
+    reason = "IF(legs IS NULL, IF(allocation IS NULL, 'no allocation', 'malformed allocation'), NULL)"
+    return flag_rejects(derive(stated, legs=once(legs)).drop("account"), reason)
+
+
+def rescale_allocations(orders: DataFrame, remainder: Remainder = Remainder.FIRST) -> DataFrame:
+    """Give each leg its ``shares``: the ``requested`` ones, scaled in whole lots to sum to the order's size."""
+    needs_scaling = "is_split AND all_requested <> emsx_amount"
     faults = {
         "no valid order size": "is_split AND (emsx_amount IS NULL OR emsx_amount < 0)",
-        "nothing requested": f"{needs_scaling} AND requested_total = 0",
+        "nothing requested": f"{needs_scaling} AND all_requested = 0",
         "no lot size": f"{needs_scaling} AND {_HAS_NO_LOT}",
     }
-    # A leg's target is wanted / per_lot lots.
-    scaled = derive(
-        flag_rejects(totalled, first_that_applies(faults)),
-        wanted="try_cast(requested AS decimal(15,0)) * emsx_amount",
-        per_lot=f"IF({needs_scaling} AND reject_reason IS NULL, CAST(requested_total AS decimal(22,0)) * lot_size, NULL)",
-    )
-    scaled = derive(scaled, base=money("(wanted DIV per_lot) * lot_size"), lost="wanted % per_lot")
-    ranked = derive(
-        scaled,
-        left_over=f"emsx_amount - sum(base) {_WHOLE_ORDER}",
-        turn=f"row_number() OVER (PARTITION BY {', '.join(_ORDER)} ORDER BY lost DESC, base DESC, leg_no) - 1",
-    )
+    checked = flag_rejects(derive(orders, all_requested=once(_total("legs.requested"))), first_that_applies(faults))
+
+    # A leg's target is wanted / per_lot lots. Structs sort by their fields in order.
+    wanted, per_lot = "(CAST(leg.requested AS decimal(15,0)) * emsx_amount)", "(ceil(all_requested) * lot_size)"
+    base = money(f"({wanted} DIV {per_lot}) * lot_size")
+    entry = f"struct({wanted} % {per_lot} AS lost, {base} AS base, -leg.leg_no AS earliness, leg)"
+    queue = f"sort_array(transform(legs, leg -> {entry}), false)"
+    queued = derive(checked, queue=f"IF({needs_scaling} AND reject_reason IS NULL, {queue}, NULL)")
+
     extra = {
         Remainder.FIRST: "IF(turn = 0, left_over, 0)",
-        Remainder.SPREAD: "least(lot_size, greatest(left_over - turn * lot_size, 0))",
+        Remainder.SPREAD: "IF(left_over > turn * lot_size, least(lot_size, left_over - turn * lot_size), 0)",
     }[remainder]
-    return ranked.selectExpr(*legs.columns, f"{money(f'coalesce(base + {extra}, requested)')} AS shares")
+    scaled = _leg("entry.leg", ("requested",), shares=f"entry.base + {extra}")
+    as_requested = _leg("leg", ("requested",), shares="leg.requested")
+    return derive(
+        derive(queued, left_over=f"emsx_amount - {_total('queue.base')}"),
+        legs=f"coalesce(transform(queue, (entry, turn) -> {scaled}), transform(legs, leg -> {as_requested}))",
+    ).drop("all_requested", "queue", "left_over")
 
 
-def allocate_fills(legs: DataFrame) -> DataFrame:
-    """Add ``filled``: each leg's part of the day's fill.
+def allocate_fills(orders: DataFrame) -> DataFrame:
+    """Give each leg its part of the day's fill, as ``filled``.
 
     Legs get their proportion rounded down to whole lots; then, roomiest first, each takes all it can of the rest.
     """
@@ -98,16 +98,40 @@ def allocate_fills(legs: DataFrame) -> DataFrame:
         "no lot size": f"{partly_filled} AND {_HAS_NO_LOT}",
         "too large for exact arithmetic": f"{partly_filled} AND emsx_amount >= 1e15",
     }
-    shares, fill, size = (f"CAST({name} * 10000 AS decimal(20,0))" for name in ("shares", "emsx_day_fill", "emsx_amount"))
-    whole_lots = f"(({shares} * {fill}) DIV ({size} * 10000 * lot_size)) * lot_size"
-    based = derive(
-        flag_rejects(legs, first_that_applies(faults)),
-        base=money(f"IF({partly_filled} AND reject_reason IS NULL, {whole_lots}, NULL)"),
+    shares, fill, size = (
+        f"CAST({quantity} * 10000 AS decimal(20,0))" for quantity in ("leg.shares", "emsx_day_fill", "emsx_amount")
     )
-    in_turn = running_window(_ORDER, "room DESC, base, shares DESC, fund, leg_no")
+    base = money(f"(({shares} * {fill}) DIV ({size} * 10000 * lot_size)) * lot_size")
+    entry = "struct(base - leg.shares AS shortfall, base, leg.fund, leg)"
+    queue = f"sort_array(zip_with(legs, transform(legs, leg -> {base}), (leg, base) -> {entry}))"
     queued = derive(
-        derive(based, room="shares - base"),
-        still_open=f"emsx_day_fill - sum(base) {_WHOLE_ORDER} - sum(room) OVER {in_turn} + room",
+        flag_rejects(orders, first_that_applies(faults)),
+        queue=f"IF({partly_filled} AND reject_reason IS NULL, {queue}, NULL)",
     )
-    filled = "coalesce(base + least(room, greatest(still_open, 0)), IF(is_split, shares, emsx_day_fill))"
-    return queued.selectExpr(*legs.columns, f"{money(filled)} AS filled")
+
+    # Walk the queue while the rest covers a leg's whole shortfall; the next leg takes what is then left.
+    start = f"struct(0 AS served, {money('emsx_day_fill - ' + _total('queue.base'))} AS rest, false AS stopped)"
+    step = f"""IF(walk.stopped OR walk.rest + entry.shortfall < 0,
+        struct(walk.served, walk.rest, true AS stopped),
+        struct(walk.served + 1 AS served, {money("walk.rest + entry.shortfall")} AS rest, false AS stopped))"""
+    taken = "IF(turn < handout.served, entry.leg.shares, entry.base + IF(turn = handout.served, handout.rest, 0))"
+    shared = _leg("entry.leg", ("shares",), filled=taken)
+    whole = _leg("leg", ("shares",), filled="IF(is_split, leg.shares, emsx_day_fill)")
+    return derive(
+        derive(queued, handout=f"aggregate(queue, {start}, (walk, entry) -> {step})"),
+        legs=f"coalesce(transform(queue, (entry, turn) -> {shared}), transform(legs, leg -> {whole}))",
+    ).drop("queue", "handout")
+
+
+def explode_legs(orders: DataFrame) -> DataFrame:
+    """A row per leg. A rejected order keeps a single row, without a leg."""
+    return orders.selectExpr("* EXCEPT (legs)", "inline_outer(IF(reject_reason IS NULL, legs, NULL))")
+
+
+def _total(quantities: str) -> str:
+    return f"aggregate({quantities}, CAST(0 AS decimal(28,4)), (total, part) -> CAST(total + part AS decimal(28,4)))"
+
+
+def _leg(leg: str, kept: tuple[str, ...], **added: str) -> str:
+    fields = [f"{leg}.{name} AS {name}" for name in ("leg_no", "fund", *kept)]
+    return f"struct({', '.join(fields + [f'{money(value)} AS {name}' for name, value in added.items()])})"

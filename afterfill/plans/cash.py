@@ -21,6 +21,7 @@ from afterfill.scope import EVERYTHING, Scope
 from afterfill.sources.archive import scan_archive
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.reports import Reports
+from afterfill.workspace import stage
 
 CASH_KINDS = tuple(dict.fromkeys((*brokers.UNWIND_KINDS, *brokers.DIVIDEND_LINES)))
 
@@ -95,7 +96,8 @@ class CashPlan(Plan):
 
     @cached_property
     def dividend_breaks(self) -> DataFrame:
-        return breaks.reconcile_dividends(self.book_dividends, self.broker_dividends, self.tolerance)
+        read_twice = self.broker_dividends if self._shared else stage(self.broker_dividends)
+        return breaks.reconcile_dividends(self.book_dividends, read_twice, self.tolerance)
 
     @cached_property
     def report(self) -> DataFrame:

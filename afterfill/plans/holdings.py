@@ -12,7 +12,7 @@ from afterfill.operators.fallbacks import BOAML_RATE_KINDS, boaml_rate_files
 from afterfill.operators.holdings import spreads
 from afterfill.operators.holdings.positions import apply_security_overrides, normalise_positions
 from afterfill.operators.reference import tag_own
-from afterfill.operators.relational.frames import accepted, derive, stack, summarise
+from afterfill.operators.relational.frames import accepted, derive, project, rejected, stack, summarise
 from afterfill.operators.relational.lookups import look_up
 from afterfill.operators.securities.resolution import resolve_primary_listing
 from afterfill.plans.base import Plan
@@ -25,6 +25,8 @@ from afterfill.sources.zipped import zipped_lines
 from afterfill.workspace import stage
 
 POSITION_KINDS = kinds_of(POSITION_LAYOUTS)
+# The reports in which brokers state swaps.
+SWAP_KINDS = (*(kind for kind in POSITION_KINDS if kind.endswith("_swap")), "ms_positions")
 RATE_KINDS = (*BOAML_RATE_KINDS, "ubs_rates", "jpm_rates", "ms_rates")
 # The members of MS's stock-loan archive that hold rates.
 LOAN_RATE_MEMBERS = "*LOANRATES*.txt"
@@ -102,14 +104,10 @@ class HoldingsPlan(SpreadPlan):
         super().__init__(inputs, scope, shared=shared)
         self.kinds = kinds
 
-    @cached_property
-    def position_reports(self) -> Reports:
-        return self._read(self.kinds)
-
     @cached_property
     def checked_positions(self) -> DataFrame:
-        master = self.inputs.table("security_master")
-        return normalise_positions(self.position_reports.rows(), self.kinds, self.accounts, self.lines, master)
+        reported, master = read_reports(self.archive, self.kinds).lines, self.inputs.table("security_master")
+        return self._reused(normalise_positions(reported, self.kinds, self.accounts, self.lines, master))
 
     @cached_property
     def positions(self) -> DataFrame:
@@ -137,5 +135,8 @@ class HoldingsPlan(SpreadPlan):
         return resolve_primary_listing(apply_security_overrides(self.priced, self.ref_data, self.master), self.master)
 
     @cached_property
-    def unreadable_files(self) -> DataFrame:
-        return stack(reports.problems for reports in (self.position_reports, self.rate_reports, Reports(self.loans)))
+    def rejects(self) -> DataFrame:
+        """Unreadable position and rate files, and the lines that could not be made into positions."""
+        rate_files = stack([self.rate_reports.problems, Reports(self.loans).problems])
+        positions = rejected(self.checked_positions).select("src_file", "line_no", "bb_code", "reject_reason")
+        return stack([positions, project(rate_files, src_file="file_path", reject_reason="problem")])

@@ -1,6 +1,5 @@
 """From blotter snapshots and manual tickets to allocated trades and feeds."""
 
-from dataclasses import replace
 from datetime import timedelta
 from functools import cached_property
 
@@ -10,7 +9,13 @@ from afterfill.operators.reference import attach_broker, attach_fx
 from afterfill.operators.relational.frames import accepted, derive, project, rejected, stack
 from afterfill.operators.relational.lookups import unmapped_rows
 from afterfill.operators.trades import feeds
-from afterfill.operators.trades.allocation import LEG_KEY, allocate_fills, explode_allocations, rescale_allocations
+from afterfill.operators.trades.allocation import (
+    LEG_KEY,
+    allocate_fills,
+    explode_legs,
+    read_allocations,
+    rescale_allocations,
+)
 from afterfill.operators.trades.orders import decode_orders, enrich_orders
 from afterfill.operators.trades.snapshots import ORDER_KEY, closing_orders, market_closes, unknown_exchange_orders
 from afterfill.operators.trades.tickets import clean_manual_tickets
@@ -54,22 +59,18 @@ class TradePlan(Plan):
         return enrich_orders(self.decoded, self.lines)
 
     @cached_property
-    def legs(self) -> DataFrame:
-        return explode_allocations(self.enriched, self.inputs.table("blotter_allocs"))
-
-    @cached_property
-    def scaled_legs(self) -> DataFrame:
-        return rescale_allocations(self.legs)
+    def scaled(self) -> DataFrame:
+        return rescale_allocations(read_allocations(self.enriched, self.inputs.table("blotter_allocs")))
 
     @cached_property
-    def filled_legs(self) -> DataFrame:
-        return allocate_fills(self.scaled_legs)
+    def allocated(self) -> DataFrame:
+        return allocate_fills(self.scaled)
 
     @cached_property
     def checked_trades(self) -> DataFrame:
         """A row per leg of every live order; those of orders that cannot be allocated have a ``reject_reason``."""
         trades = derive(
-            self.with_card_broker(attach_fx(self.filled_legs, self.ref_data)),
+            explode_legs(self.with_card_broker(attach_fx(self.allocated, self.ref_data))),
             price="emsx_day_avg_price",
             swap="emsx_cfd_flag",
             basket="emsx_basket_name",
@@ -88,7 +89,7 @@ class TradePlan(Plan):
 
     @cached_property
     def tickets(self) -> DataFrame:
-        return clean_manual_tickets(self.inputs.scan_ledger("manual_tickets", replace(self.scope, brokers=None)))
+        return clean_manual_tickets(self.inputs.scan_ledger("manual_tickets", self.scope))
 
     @cached_property
     def fund_fills_feed(self) -> DataFrame:
@@ -121,7 +122,7 @@ class TradePlan(Plan):
     @cached_property
     def rejected_orders(self) -> DataFrame:
         """One row per order that was set aside, with the reason."""
-        unallocated = rejected(self.checked_trades).where("leg_no = 1").select(*ORDER_KEY, "ticker", "reject_reason")
+        unallocated = rejected(self.checked_trades).select(*ORDER_KEY, "ticker", "reject_reason")
         unknown = self.scope.restrict(unknown_exchange_orders(self.snapshots), day="trade_date")
         return stack([unallocated, unknown.withColumnRenamed("emsx_ticker", "ticker")])
 

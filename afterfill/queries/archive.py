@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from afterfill.functions.amounts import parse_amount
 from afterfill.operators.fallbacks import BOAML_RATE_KINDS, boaml_rate_files, ms_settlement_files
 from afterfill.operators.reference import tag_own
-from afterfill.operators.relational.frames import derive, project, stack, summarise
+from afterfill.operators.relational.frames import derive, stack, summarise
 from afterfill.plans.holdings import loan_lines
 from afterfill.sources.archive import FILE, FOLDER, files_in_use, latest_reports, scan_archive
 from afterfill.sources.delimited import delimited_cells
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.layouts import LAYOUTS, TABULAR_KINDS, kinds_of, layouts_of
-from afterfill.sources.reports import Reports, conformed_cells, conformed_lines, read_reports
+from afterfill.sources.reports import conformed_cells, conformed_lines, read_reports, stated_cells
 from afterfill.sources.workbooks import workbook_cells, workbook_sheets
 
 
@@ -58,16 +58,15 @@ def carried_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Each reported quantity, amount and balance as a number, or ``rejected`` if it cannot be read."""
-    cells = conformed_cells(_archive(spark, folder), fields=("quantity", "amount", "balance"))
-    amounts = project(cells, "file_path", "sheet_name", "line_no", "field_name", "cell", amount=parse_amount("cell"))
-    return derive(amounts, rejected="amount IS NULL")
+    cells = stated_cells(_archive(spark, folder), ("quantity", "amount", "balance"))
+    return derive(derive(cells, amount=parse_amount("cell")), rejected="amount IS NULL")
 
 
 def assign_funds(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts seen in each fund's reports, and whether they are the fund's own."""
-    layouts = [layout for layout in layouts_of(TABULAR_KINDS) if "account" in layout.fields]
+    kinds = kinds_of(layout for layout in layouts_of(TABULAR_KINDS) if "account" in layout.fields)
     keys = ("fund", "broker", "kind", "account")
-    rows = Reports(conformed_lines(_archive(spark, folder), layouts)).rows()
+    rows = read_reports(_archive(spark, folder), kinds).rows()
     seen = summarise(rows, keys, line_count="count(*)", first_date="min(report_date)", last_date="max(report_date)")
     tagged = tag_own(seen, Inputs(spark, folder).table("fund_accounts"))
     return tagged.select(*keys, "is_own", "line_count", "first_date", "last_date")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.jobs import holdings as jobs
 from afterfill.operators.holdings import consolidated, positions, spreads
+from afterfill.operators.relational.frames import rejected
 from afterfill.plans.base import Plan
-from afterfill.plans.holdings import POSITION_KINDS, HoldingsPlan, SpreadPlan
+from afterfill.plans.holdings import POSITION_KINDS, SWAP_KINDS, HoldingsPlan, SpreadPlan
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.reports import read_reports
 from afterfill.workspace import scratch_folder
@@ -53,9 +54,9 @@ def holdings_boaml(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Futures positions that cannot be stated in contracts because no multiplier is known."""
-    checked = _plan(spark, folder, "boaml_futures").checked_positions
-    return checked.where("reject_reason IS NOT NULL").select(*_LINE, "fund", "report_date", "bb_code", "reject_reason")
+    """Position files that cannot be read, and futures that lack the multiplier to state them in contracts."""
+    checked = HoldingsPlan(Inputs(spark, folder)).checked_positions
+    return rejected(checked).select(*_LINE, "fund", "report_date", "bb_code", "reject_reason")
 
 
 def holdings_ubs(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,8 +116,10 @@ def mean_spreads(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_spreads(spark: SparkSession, folder: str) -> DataFrame:
     """The financing spread of each position whose broker states spreads in a separate report."""
-    priced = _plan(spark, folder, "boaml_swap", "ubs_swap", "jpm_swap", "ms_").priced
-    return priced.select(*_LINE, "fund", "report_date", "src", "side", "ref_spread")
+    plan = _plan(spark, folder, "boaml_swap", "ubs_swap", "jpm_swap", "ms_")
+    plan.prepare("positions", "rates")
+    rated = spreads.rated_positions(plan.positions, plan.rates)
+    return rated.select(*_LINE, "fund", "report_date", "src", "side", "ref_spread")
 
 
 def flag_expiring(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,8 +131,7 @@ def flag_expiring(spark: SparkSession, folder: str) -> DataFrame:
 
 def financing_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Swap exposure and yearly spread cost by prime, fund and side, with subtotals."""
-    swap_kinds = [kind for kind in POSITION_KINDS if kind.endswith("_swap")]
-    return consolidated.financing_cost_rollup(_plan(spark, folder, *swap_kinds, "ms_").priced)
+    return consolidated.financing_cost_rollup(HoldingsPlan(Inputs(spark, folder), kinds=SWAP_KINDS, shared=True).priced)
 
 
 def consolidate_holdings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from afterfill.jobs import trades as jobs
 from afterfill.operators.reference import attach_fx
 from afterfill.operators.relational.frames import accepted
-from afterfill.operators.trades import allocation, charges, feeds, settlement, snapshots, tickets
-from afterfill.operators.trades.allocation import LEG_KEY
+from afterfill.operators.trades import charges, feeds, settlement, snapshots, tickets
+from afterfill.operators.trades.allocation import LEG_KEY, explode_legs, read_allocations
 from afterfill.operators.trades.snapshots import ORDER_KEY
 from afterfill.plans.trades import TRADE_COLUMNS, TradePlan
 from afterfill.sources.inputs import Inputs
@@ -53,18 +53,20 @@ def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
 def explode_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """The shares that each fund requested of each order."""
     plan = _plan(spark, folder)
-    legs = allocation.explode_allocations(plan.decoded, plan.inputs.table("blotter_allocs"))
-    return accepted(legs).select(*LEG_KEY, "is_split", "allocation", "fund", "requested")
+    orders = read_allocations(plan.decoded, plan.inputs.table("blotter_allocs"))
+    return accepted(explode_legs(orders)).select(*LEG_KEY, "is_split", "allocation", "fund", "requested")
 
 
 def rescale_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """The legs of split orders, scaled to the order size in whole lots."""
-    return accepted(_plan(spark, folder).scaled_legs).where("is_split").select(*LEG_KEY, "fund", "requested", "shares")
+    orders = _plan(spark, folder).scaled.where("is_split")
+    return accepted(explode_legs(orders)).select(*LEG_KEY, "fund", "requested", "shares")
 
 
 def allocate_fills(spark: SparkSession, folder: str) -> DataFrame:
     """The legs of split orders, with their part of the fill."""
-    return accepted(_plan(spark, folder).filled_legs).where("is_split").select(*LEG_KEY, "fund", "shares", "filled")
+    orders = _plan(spark, folder).allocated.where("is_split")
+    return accepted(explode_legs(orders)).select(*LEG_KEY, "fund", "shares", "filled")
 
 
 def allocated_trades(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,12 @@ class Scope:
         if self.start and self.end and self.start > self.end:
             raise ValueError(f"start {self.start} is after end {self.end}")
 
+    def forbid(self, *limits: str, because: str) -> None:
+        """Refuse limits that a job cannot honour, instead of ignoring them."""
+        for limit in limits:
+            if getattr(self, limit) is not None:
+                raise ValueError(f"this job cannot be limited by {limit}: {because}")
+
     def restrict(
         self, rows: DataFrame, *, fund: str | None = None, broker: str | None = None, day: str | None = None
     ) -> DataFrame:

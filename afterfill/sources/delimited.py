@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from afterfill.functions.sql import choose, first_that_applies, one_of, recode
+from afterfill.functions.sql import choose, first_that_applies, once, one_of, recode
 from afterfill.functions.text import present
 from afterfill.operators.relational.frames import derive, project, spread
 from afterfill.sources.archive import FILE
@@ -65,21 +65,20 @@ def table_lines(tables: DataFrame, cells: str, layouts: Sequence[Layout]) -> Dat
     """
     kept = [name for name in tables.columns if name not in ("records", "header_line", "problem")]
     from_header = "posexplode_outer(slice(records, header_line, greatest(size(records), 0))) AS (place, record)"
-    # Producing the cells in a generator keeps later filters from each splitting the record again.
     lines = project(
         tables.selectExpr(*kept, "header_line", "problem", from_header),
         *kept,
         line_no="IF(place > 0, header_line + place, NULL)",
         problem="IF(place > 0, NULL, problem)",
-        cells=f"explode(array(IF(place > 0, {cells}, NULL)))",
+        cells=once(f"IF(place > 0, {cells}, NULL)"),
     )
     ruler = choose("kind", {layout.kind: one_of("line_no", layout.skipped_lines) for layout in layouts}, "false")
     return lines.where(f"line_no IS NULL OR NOT (cells <=> header OR {ruler})")
 
 
-def cell_under(name: str) -> str:
-    """SQL: the cell of a line under the header ``name`` (an expression), or null."""
-    return f"get(cells, CAST(array_position(header, {name}) AS int) - 1)"
+def cell_under(name: str, names: str = "header") -> str:
+    """SQL: the cell of a line in the column that ``names`` calls ``name``, or null."""
+    return f"get(cells, CAST(array_position({names}, {name}) AS int) - 1)"
 
 
 def delimited_cells(archive: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import parse_amount
-from afterfill.functions.sql import array_of, choose, first_that_applies, literal, one_of, recode
+from afterfill.functions.sql import array_of, choose, first_that_applies, literal, map_of, once, one_of, recode
 from afterfill.operators.relational.frames import derive, project, stack
 from afterfill.operators.relational.ordering import carry_down
 from afterfill.sources.archive import FILE, files_in_use, only_bytes_of
-from afterfill.sources.delimited import table_lines, text_lines, text_tables
+from afterfill.sources.delimited import cell_under, table_lines, text_lines, text_tables
 from afterfill.sources.layouts import DATE_FIELDS, NUMBER_FIELDS, TABULAR_KINDS, Container, Layout, kinds_of, layouts_of
 from afterfill.sources.workbooks import workbook_sheets
 from afterfill.workspace import stage
@@ -42,45 +42,80 @@ class Reports:
 
 
 def read_reports(archive: DataFrame, kinds: Iterable[str], number_type: str = "double") -> Reports:
-    """Read the files in use, with numbers as ``number_type`` and dates as dates. Unreadable values are null."""
+    """Read the files in use into a column per field: numbers as ``number_type``, dates as dates, the rest as text.
+
+    Unreadable values are null.
+    """
     layouts = layouts_of(kinds)
-    lines = conformed_lines(archive, layouts)
-    typed = {name: _typed(name, layouts, number_type) for name in _fields_of(layouts)}
-    sections = ["section"] if "section" in lines.columns else []
-    return Reports(project(lines, *_LINE, *sections, **typed))
+    fields = _fields_of(layouts)
+    numbers = [name for name in fields if name in NUMBER_FIELDS]
+    others = [name for name in fields if name not in NUMBER_FIELDS]
+    lines = conformed_lines(archive, layouts, [*numbers, *others])
+    # One loop over the numbers keeps the generated code small enough for the JVM to compile.
+    parsed = f"transform(slice(positions, 1, {len(numbers)}), p -> {parse_amount('get(cells, p)', number_type)})"
+    texts = {name: f"get(cells, get(positions, {index}))" for index, name in enumerate(others, len(numbers))}
+    texts |= {name: f"coalesce({texts[name]}, {name}_above)" for name in _sparse_fields(layouts)}
+    return Reports(
+        project(
+            lines.selectExpr("*", f"{once(parsed)} AS numbers"),
+            *_LINE,
+            *(["section"] if "section" in lines.columns else []),
+            **{name: f"get(numbers, {index})" for index, name in enumerate(numbers)},
+            **{name: _as_date(name, text, layouts) if name in DATE_FIELDS else text for name, text in texts.items()},
+        )
+    )
 
 
-def conformed_lines(archive: DataFrame, layouts: Sequence[Layout], fields: Sequence[str] = ()) -> DataFrame:
-    """Data and status lines with a text column per field. ``<field>_carried`` marks values taken from above."""
-    fields = fields or _fields_of(layouts)
+def conformed_lines(archive: DataFrame, layouts: Sequence[Layout], wanted: Sequence[str] = ()) -> DataFrame:
+    """Data and status lines with their ``cells``, still as an array.
+
+    ``fields`` names the field of each cell, ``positions`` says where each ``wanted`` field is, and
+    ``<field>_above`` holds the last value of a sparse field so far.
+    """
     files = files_in_use(archive, kinds_of(layouts))
     parts = []
     for container, read_lines in ((Container.TEXT, _lines_of_text), (Container.WORKBOOK, _lines_of_sheets)):
         chosen = [layout for layout in layouts if layout.container is container]
         if chosen:
-            lines = read_lines(files.where(one_of("kind", kinds_of(chosen))), chosen, fields)
-            parts.append(_fill_sparse_fields(_pick_fields(lines, chosen, fields), chosen))
+            lines = read_lines(files.where(one_of("kind", kinds_of(chosen))), chosen, wanted)
+            lines = lines.where("line_no IS NULL OR exists(listed, p -> get(cells, p) IS NOT NULL)")
+            parts.append(_look_above(lines.selectExpr("report_key", *_LINE, "fields", "positions", "cells"), chosen))
     return stack(parts)
 
 
-def conformed_cells(archive: DataFrame, kinds: Iterable[str] = TABULAR_KINDS, fields: Sequence[str] = ()) -> DataFrame:
-    """One row per data line and non-null field, optionally for some fields only."""
-    layouts = [layout for layout in layouts_of(kinds) if not fields or set(fields) & set(layout.fields)]
-    lines = conformed_lines(archive, layouts, fields).where("line_no IS NOT NULL")
-    marks = {name: f"{name}_carried" for name in fields or _fields_of(layouts)}
-    entries = (
-        f"'{name}', {name}, {f'{mark} IS TRUE' if mark in lines.columns else 'false'}" for name, mark in marks.items()
+def conformed_cells(archive: DataFrame, kinds: Iterable[str] = TABULAR_KINDS) -> DataFrame:
+    """One row per data line and non-null field; ``carried`` marks the values taken from a line above."""
+    layouts = layouts_of(kinds)
+    fields = conformed_lines(archive, layouts).selectExpr("*", "posexplode_outer(fields) AS (place, field_name)")
+    above = choose("field_name", {name: f"{name}_above" for name in _sparse_fields(layouts)})
+    cells = project(
+        fields.where("line_no IS NOT NULL AND field_name IS NOT NULL"),
+        *"file_path sheet_name line_no field_name kind".split(),
+        cell=f"coalesce(get(cells, place), {above})",
+        carried="get(cells, place) IS NULL",
+    )
+    return cells.where("cell IS NOT NULL")
+
+
+def stated_cells(archive: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per data line and each of ``fields`` that the line itself states."""
+    layouts = [layout for layout in layouts_of(TABULAR_KINDS) if set(fields) & set(layout.fields)]
+    placed = conformed_lines(archive, layouts, fields).selectExpr("*", "posexplode_outer(positions) AS (index, place)")
+    cells = project(
+        placed, "file_path", "sheet_name", "line_no", field_name=f"{array_of(fields)}[index]", cell="get(cells, place)"
     )
-    unpivot = f"stack({len(marks)}, {', '.join(entries)}) AS (field_name, cell, carried)"
-    cells = lines.selectExpr("file_path", "sheet_name", "line_no", "kind", unpivot).where("cell IS NOT NULL")
-    return cells.select("file_path", "sheet_name", "line_no", "field_name", "kind", "cell", "carried")
+    return cells.where("cell IS NOT NULL")
 
 
 def _fields_of(layouts: Sequence[Layout]) -> list[str]:
     return list(dict.fromkeys(field for layout in layouts for field in layout.fields))
 
 
-def _lines_of_text(files: DataFrame, layouts: Sequence[Layout], fields: Sequence[str]) -> DataFrame:
+def _sparse_fields(layouts: Sequence[Layout]) -> list[str]:
+    return list(dict.fromkeys(field for layout in layouts for field in layout.carried))
+
+
+def _lines_of_text(files: DataFrame, layouts: Sequence[Layout], wanted: Sequence[str]) -> DataFrame:
     tables = text_tables(only_bytes_of(files, Container.TEXT), layouts)
     forms = {
         layout.kind: f"IF(array_contains(header, {literal(layout.marker)}), {literal(layout.name)}, kind)"
@@ -88,10 +123,10 @@ def _lines_of_text(files: DataFrame, layouts: Sequence[Layout], fields: Sequence
         if layout.marker
     }
     tables = derive(tables, layout=choose("kind", forms, "kind"), sheet_name="''")
-    return text_lines(_locate_fields(tables, layouts, fields), layouts)
+    return text_lines(_locate_fields(tables, layouts, wanted), layouts)
 
 
-def _lines_of_sheets(files: DataFrame, layouts: Sequence[Layout], fields: Sequence[str]) -> DataFrame:
+def _lines_of_sheets(files: DataFrame, layouts: Sequence[Layout], wanted: Sequence[str]) -> DataFrame:
     listed = {
         layout.name: f"kind = {literal(layout.kind)} AND {one_of('sheet_name', layout.sheets)}" for layout in layouts
     }
@@ -104,55 +139,39 @@ def _lines_of_sheets(files: DataFrame, layouts: Sequence[Layout], fields: Sequen
         header=f"get(records, {header_line} - 1)",
         records="IF(layout IS NULL, NULL, records)",
     )
-    return table_lines(_locate_fields(tables, layouts, fields), "record", layouts)
+    return table_lines(_locate_fields(tables, layouts, wanted), "record", layouts)
 
 
-def _locate_fields(tables: DataFrame, layouts: Sequence[Layout], fields: Sequence[str]) -> DataFrame:
-    """Add ``positions``, the column of each field in this table's header, and note the fields that it lacks."""
-    field_by_header = ", ".join(
-        f"{literal(f'{layout.name}|{header}')}, {literal(field)}"
-        for layout in layouts
-        for header, field in layout.columns.items()
-    )
-    found = f"transform(coalesce(header, array()), h -> try_element_at(map({field_by_header}), layout || '|' || h))"
-    expected = choose("layout", {layout.name: array_of(layout.fields) for layout in layouts})
+def _locate_fields(tables: DataFrame, layouts: Sequence[Layout], wanted: Sequence[str]) -> DataFrame:
+    """Read each table's header against its layout. Of two columns for one field, the first counts."""
+    known = {f"{layout.name}|{header}": field for layout in layouts for header, field in layout.columns.items()}
+    found = f"transform(coalesce(header, array()), h -> {map_of(known)}[layout || '|' || h])"
+    expected = f"split({map_of({layout.name: ' '.join(layout.fields) for layout in layouts})}[layout], ' ')"
     return derive(
         derive(tables, found=found),
-        positions=f"transform({array_of(fields)}, f -> CAST(array_position(found, f) AS int) - 1)",
+        fields="transform(found, (f, i) -> IF(array_position(found, f) = i + 1, f, NULL))",
+        listed="array_compact(transform(found, (f, i) -> IF(f IS NULL, NULL, i)))",
+        positions=f"transform({array_of(wanted)}, f -> CAST(array_position(found, string(f)) AS int) - 1)",
         problem=f"coalesce(problem, 'header lacks ' || nullif(array_join(array_except({expected}, found), ', '), ''))",
     ).drop("found")
 
 
-def _pick_fields(lines: DataFrame, layouts: Sequence[Layout], fields: Sequence[str]) -> DataFrame:
-    offered = set(_fields_of(layouts))
-    picked = {name: f"get(cells, get(positions, {index}))" for index, name in enumerate(fields) if name in offered}
-    has_value = "line_no IS NULL OR exists(positions, p -> get(cells, p) IS NOT NULL)"
-    return project(lines.where(has_value), "report_key", *_LINE, **picked)
+def _look_above(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add the last value so far of each sparse field, and the heading of the current ``section``."""
+    columns = {
+        f"{name}_above": choose("layout", {layout.name: _cell(name) for layout in layouts if name in layout.carried})
+        for name in _sparse_fields(layouts)
+    }
+    headings = {layout.name: one_of(_cell("label"), layout.sections) for layout in layouts if layout.sections}
+    if headings:
+        columns["section"] = f"IF({choose('layout', headings, 'false')}, {_cell('label')}, NULL)"
+    return carry_down(lines, ["report_key", "sheet_name"], "line_no", columns) if columns else lines
+
 
+def _cell(field: str) -> str:
+    return cell_under(literal(field), "fields")
 
-def _fill_sparse_fields(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    sparse = {
-        name: one_of("layout", (layout.name for layout in layouts if name in layout.carried))
-        for name in lines.columns
-        if any(name in layout.carried for layout in layouts)
-    }
-    from_above = {f"{name}_above": f"IF({applies}, {name}, NULL)" for name, applies in sparse.items()}
-    headings = {layout.name: one_of("label", layout.sections) for layout in layouts if layout.sections}
-    if headings and "label" in lines.columns:
-        from_above["section"] = f"IF({choose('layout', headings, 'false')}, label, NULL)"
-    if not from_above:
-        return lines
-    return derive(
-        carry_down(lines, ["report_key", "sheet_name"], "line_no", from_above),
-        **{name: f"coalesce({name}, {name}_above)" for name in sparse},
-        **{f"{name}_carried": f"{name} IS NULL" for name in sparse},
-    ).drop(*(f"{name}_above" for name in sparse))
-
-
-def _typed(field: str, layouts: Sequence[Layout], number_type: str) -> str:
-    if field in NUMBER_FIELDS:
-        return parse_amount(field, number_type)
-    if field in DATE_FIELDS:
-        formats = {layout.name: layout.date_format for layout in layouts if field in layout.fields}
-        return choose("layout", {name: f"try_to_date({field}, '{pattern}')" for name, pattern in formats.items()})
-    return field
+
+def _as_date(field: str, text: str, layouts: Sequence[Layout]) -> str:
+    formats = {layout.name: layout.date_format for layout in layouts if field in layout.fields}
+    return choose("layout", {name: f"try_to_date({text}, '{pattern}')" for name, pattern in formats.items()})

@@ -51,6 +51,21 @@ class Cash(Archive, Securities):
     def _trade_days(self):
         return {row.key("fund prime settle_date trade_date") for row in self.book_unwinds}
 
+    @property
+    def scan_ledger(self):
+        return self.table("cash_tickets")
+
+    @cached_property
+    def lookback_reports(self):
+        files = {"GS": self.latest("gs_activity"), "BOAML": self.latest("boaml_settle"), "UBS": self.latest("ubs_settle")}
+        rows = []
+        for run, unwinds in each_group([row for row in self.book_unwinds if row.prime in files], "fund prime settle_date"):
+            window = {weekday_after(run.settle_date, -back) for back in range(1, 6)}
+            for day in window | {unwind.trade_date for unwind in unwinds}:
+                path = files[run.prime].get((run.fund, day), NOTHING).file_path
+                rows.append(run.but(run_date=run.settle_date, report_date=day, file_path=path, in_window=day in window))
+        return rows
+
     def _is_searched(self, row):
         if not row.settle_date:
             return False

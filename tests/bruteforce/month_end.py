@@ -45,6 +45,12 @@ class MonthEnd(Cash):
                 rows.append(row.but(security_id=security, ticker=self.ticker(security, "OVERRIDE", "ISIN", "SEDOL")))
         return rows
 
+    @cached_property
+    def clean_rics(self):
+        swaps = [row for row in self.rows("admin_valuation") if row.product == "CFD" and row.security_id]
+        groups = each_group([row.but(ric=swap_id(row.security_id)) for row in swaps], "security_id ric")
+        return [key.but(ticker=self.ticker(key.ric, "RIC"), line_count=len(rows)) for key, rows in groups]
+
     @cached_property
     def unmapped_securities(self):
         origins = {"UNWIND": self.broker_unwinds, "DIVIDEND": self.broker_dividends, "VALUATION": self.admin_valuations}
