@@ -12,7 +12,7 @@ from afterfill.operators.mail.versions import INTAKE_MODES
 from afterfill.operators.trades.feeds import INTRADAY_VARIANTS
 from afterfill.scope import Scope
 from afterfill.session import build_session
-from afterfill.sources.archive import read_folder_tree
+from afterfill.sources.folders import read_folder_tree
 from afterfill.sources.inputs import Inputs
 from afterfill.streaming.base import StreamJob
 from afterfill.streaming.cash_breaks import CashBreaks
@@ -78,7 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, **settings)
     for name, stream in STREAMS.items():
         command = add_command(name, stream)
-        command.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
+        command.add_argument(
+            "--every", help="keep running at this interval, such as '1 minute'; else catch up and stop"
+        )
     return parser
 
 

@@ -5,8 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import MONEY
-from afterfill.functions.dates import compact_date
-from afterfill.functions.sql import array_of, literal
+from afterfill.functions.sql import array_of
 from afterfill.operators.cash import balances
 from afterfill.operators.cash.lookback import RUN, report_notices
 from afterfill.operators.reference import tag_own
@@ -28,7 +27,7 @@ _SECTIONS = ("UNWIND", "TOTAL", "INTEREST", "DIVIDEND", "NOTICE")
 
 
 def _run_file(name: str, day: str, order: tuple[str, ...], columns: str, **computed: str) -> FileFormat:
-    path = ("'cash'", "fund", compact_date(day), f"prime || {literal(f'_{name}.csv')}")
+    path = "cash/{fund}/{day}/{prime}_" + name + ".csv"
     return FileFormat(name, path, day, order, fields={column: column for column in columns.split()} | computed)
 
 
@@ -42,7 +41,11 @@ BALANCE_CHECK_FILE = _run_file(
     "breaks_for_balance", "run_date", ("row_no",), "trade_date settle_date ticker broker_amount book_amount diff label"
 )
 BOOK_DETAIL_FILE = _run_file(
-    "book_detail", "settle_date", ("cash_id",), "cash_id ticker trade_date settle_date cash financing amount", payable="-amount"
+    "book_detail",
+    "settle_date",
+    ("cash_id",),
+    "cash_id ticker trade_date settle_date cash financing amount",
+    payable="-amount",
 )
 BROKER_DETAIL_FILE = _run_file(
     "broker_detail",
@@ -74,10 +77,14 @@ def reconcile_cash(inputs: Inputs, output: str, scope: Scope = EVERYTHING, toler
         (BOOK_DETAIL_FILE, plan.book_unwinds),
         (BROKER_DETAIL_FILE, plan.broker_unwinds),
     )
-    lists = {"unmapped_securities": plan.unmapped, "rejected_lines": plan.rejects, "unreadable_files": plan.reports.problems}
+    lists = {
+        "unmapped_securities": plan.unmapped,
+        "rejected_lines": plan.rejects,
+        "unreadable_files": plan.reports.problems,
+    }
     with run_log(output, "cash", **lists):
         records = stage(stack(file_format.render(rows) for file_format, rows in files))
-        deliver(records, [file_format for file_format, _ in files], output)
+        deliver(records, [file_format for file_format, _ in files], output, scope)
     return report
 
 

@@ -9,7 +9,7 @@ from afterfill.operators.holdings import consolidated, spread_model
 from afterfill.operators.relational.frames import derive, stack
 from afterfill.plans.holdings import SWAP_KINDS, HoldingsPlan, SpreadPlan
 from afterfill.scope import EVERYTHING, Scope
-from afterfill.sinks.logs import run_log
+from afterfill.sinks.logs import run_log, write_log
 from afterfill.sinks.tables import Table
 from afterfill.sources.inputs import Inputs
 from afterfill.workspace import stage
@@ -62,8 +62,8 @@ def reconcile_positions(inputs: Inputs, output: str, scope: Scope = EVERYTHING)
     book = consolidated.book_positions(inputs.scan_ledger("book_holdings", scope), holdings, plan.master)
     book = stage(derive(book.select(*described, "z_sedol"), src="'BOOK'"))
     unresolved = stack([holdings, book]).where("z_sedol IS NULL").select("src", *described)
-    with run_log(output, "positions", unresolved_rows=unresolved):
-        return consolidated.reconcile_positions(holdings, book)
+    write_log(output, "positions", unresolved_rows=unresolved)
+    return consolidated.reconcile_positions(holdings, book)
 
 
 def estimate_missing_spreads(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -72,5 +72,5 @@ def estimate_missing_spreads(inputs: Inputs, output: str, scope: Scope = EVERYTH
     plan = HoldingsPlan(inputs, scope, SWAP_KINDS, shared=True)
     holdings = stage(plan.holdings.select(*described, "src", "on_swap", "report_date"))
     estimates = stage(spread_model.estimate_spreads(*spread_model.split_at_last_date(holdings)))
-    with run_log(output, "spread_estimates", errors=spread_model.estimation_errors(estimates)):
-        return estimates.select(*described, "estimated_spread")
+    write_log(output, "spread_estimates", errors=spread_model.estimation_errors(estimates))
+    return estimates.select(*described, "estimated_spread")

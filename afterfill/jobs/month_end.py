@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from afterfill.functions.dates import compact_date
-from afterfill.functions.sql import literal
 from afterfill.operators.securities.lines import unmapped_securities
 from afterfill.operators.valuation.administrator import PHYSICAL_PRODUCT, SWAP_PRODUCT
 from afterfill.operators.valuation.breaks import MONTH_END
@@ -30,7 +28,8 @@ def reconcile_nav_swaps(inputs: Inputs, output: str, scope: Scope = EVERYTHING)
     """Swap positions per prime in the book, in its cash adjustments and in the NAV pack."""
     plan = _plan(inputs, scope)
     unmapped = unmapped_securities(NAV_SWAP=plan.nav_swaps)
-    return _publish("nav_swaps", plan.nav_swap_breaks, output, unmapped, plan.unreadable_nav_files)
+    with run_log(output, "nav_swaps", unmapped_securities=unmapped, unreadable_files=plan.unreadable_nav_files):
+        return _publish("nav_swaps", plan.nav_swap_breaks, output, scope)
 
 
 def reconcile_nav_accruals(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -38,7 +37,8 @@ def reconcile_nav_accruals(inputs: Inputs, output: str, scope: Scope = EVERYTHIN
     plan = _plan(inputs, scope)
     differences = plan.nav_accrual_breaks
     unmapped = unmapped_securities(NAV_DIVIDEND=plan.nav_dividends, VALUATION=plan.valuations_of(PHYSICAL_PRODUCT))
-    return _publish("nav_accruals", differences, output, unmapped, plan.unreadable_files)
+    with run_log(output, "nav_accruals", unmapped_securities=unmapped, unreadable_files=plan.unreadable_files):
+        return _publish("nav_accruals", differences, output, scope)
 
 
 def _plan(inputs: Inputs, scope: Scope) -> MonthEndPlan:
@@ -48,18 +48,18 @@ def _plan(inputs: Inputs, scope: Scope) -> MonthEndPlan:
 
 def _reconcile_valuation(plan: MonthEndPlan, product: str, name: str, output: str) -> DataFrame:
     unmapped = unmapped_securities(VALUATION=plan.valuations_of(product))
-    return _publish(name, plan.valuation_breaks(product), output, unmapped, plan.valuation_reports.problems)
+    with run_log(output, name, unmapped_securities=unmapped, unreadable_files=plan.valuation_reports.problems):
+        return _publish(name, plan.valuation_breaks(product), output, plan.scope)
 
 
-def _publish(name: str, differences: DataFrame, output: str, unmapped: DataFrame, unreadable: DataFrame) -> DataFrame:
+def _publish(name: str, differences: DataFrame, output: str, scope: Scope) -> DataFrame:
     report_file = FileFormat(
         name,
-        path=("'month_end'", "fund", compact_date("valuation_date"), literal(f"{name}.csv")),
+        path="month_end/{fund}/{day}/" + name + ".csv",
         day="valuation_date",
         order=("rank_no",) if "rank_no" in differences.columns else (),
         fields={column: column for column in differences.columns if column not in MONTH_END},
     )
-    with run_log(output, name, unmapped_securities=unmapped, unreadable_files=unreadable):
-        report = stage(differences)
-        write_files(report, report_file, output)
+    report = stage(differences)
+    write_files(report, report_file, output, scope)
     return report

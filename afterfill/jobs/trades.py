@@ -72,7 +72,7 @@ def deliver_feed(
     built = _feed(_plan(inputs, scope), feed, client_code)
     with run_log(output, built.file_format.name, **built.left_out):
         rows = stage(built.rows)
-        write_files(rows, built.file_format, output)
+        write_files(rows, built.file_format, output, scope)
     return rows
 
 
@@ -82,7 +82,7 @@ def deliver_intraday_feed(
     """Write the same-day fills file of each variant, account and trade date, and return its rows."""
     plan = _plan(inputs, scope, shared=False)
     rows = stage(intraday_feed(plan.fund_trades, plan.accounts, variants))
-    write_files(rows, feed_files.INTRADAY_FILE, output)
+    write_files(rows, feed_files.INTRADAY_FILE, output, scope)
     return rows
 
 
@@ -113,7 +113,8 @@ def capture_trades(
     """
     spark, plan = inputs.spark, _plan(inputs, scope)
     concurrently(spark, lambda: plan.trades, partial(archive_blotter, inputs, output, Scope(end=scope.end)))
-    feeds = concurrently(spark, *(partial(_feed, plan, name, client_code) for mode in modes for name in CAPTURE_MODES[mode]))
+    names = dict.fromkeys(name for mode in modes for name in CAPTURE_MODES[mode])
+    feeds = concurrently(spark, *(partial(_feed, plan, name, client_code) for name in names))
 
     def store_trades() -> None:
         table = Table(spark, f"{output}/tables/trades", "trade_date", sort_by=("fund",))
@@ -121,11 +122,13 @@ def capture_trades(
 
     def deliver_feeds() -> DataFrame:
         records = stage(stack(feed.file_format.render(feed.rows, "trade_date", "fund", "quantity") for feed in feeds))
-        deliver(records, [feed.file_format for feed in feeds], output)
+        deliver(records, [feed.file_format for feed in feeds], output, scope)
         return records
 
     lists = {"rejected_orders": plan.rejected_orders, "markets_without_lag": markets_without_lag(plan.trades)}
-    with run_log(output, "trade_capture", **lists, **{name: rows for feed in feeds for name, rows in feed.left_out.items()}):
+    for feed in feeds:
+        lists |= feed.left_out
+    with run_log(output, "trade_capture", **lists):
         _, delivered = concurrently(spark, store_trades, deliver_feeds)
     return summarise(
         delivered.withColumnRenamed("format_name", "feed"),

@@ -16,7 +16,7 @@ UNWIND_KEY = ("fund", "prime", "settle_date", "ticker", "trade_date")
 DIVIDEND_KEY = (*RUN, "ticker", "settle_date")
 REPORT_COLUMNS = (
     *RUN,
-    *"section row_no label ticker trade_date settle_date broker_amount book_amount diff".split(),
+    "section", "row_no", "label", "ticker", "trade_date", "settle_date", "broker_amount", "book_amount", "diff",
 )
 
 # Weekdays from a book dividend's settle date to the run that checks it. The other primes' reports say when.
@@ -26,7 +26,9 @@ _DIVIDEND_RUN_LAGS = {"BOAML": 0, "GS": 1, "UBS": 1}
 def reconcile_unwinds(book: DataFrame, broker: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Compare unwind cash per ticker and trade date. Broker rows without a ticker cannot take part."""
     sides = {"book": book, "broker": broker.where("ticker IS NOT NULL")}
-    return _compare_cash({name: rows.select(*UNWIND_KEY, "amount") for name, rows in sides.items()}, UNWIND_KEY, tolerance)
+    return _compare_cash(
+        {name: rows.select(*UNWIND_KEY, "amount") for name, rows in sides.items()}, UNWIND_KEY, tolerance
+    )
 
 
 def reconcile_dividends(book: DataFrame, broker: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:

@@ -115,9 +115,8 @@ def reset_financing(rows: DataFrame, book_unwinds: DataFrame, last_weekday: bool
     GS charges on the month's last calendar day, so a month that ends on a weekend has none unless
     ``last_weekday`` is set.
     """
-    charges = rows.where(
-        f"{choose('kind', RESET_LINES, 'false')} AND (kind <> 'gs_activity' OR {is_month_end('report_date', last_weekday)})"
-    )
+    on_reset_day = f"kind <> 'gs_activity' OR {is_month_end('report_date', last_weekday)}"
+    charges = rows.where(choose("kind", RESET_LINES, "false")).where(on_reset_day)
     due = derive(charges, settle_date=f"IF(kind IN ('gs_activity', 'jpm_settle'), {_NEXT_WEEKDAY}, settle_date)")
     amounts = project(
         keep_searched_rows(due, book_unwinds),

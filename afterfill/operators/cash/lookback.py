@@ -31,7 +31,8 @@ def keep_searched_rows(rows: DataFrame, unwinds: DataFrame) -> DataFrame:
     )
     searched = dict.fromkeys(LOOKBACK_KINDS.values(), f"on_trade_date OR {recent}")
     flagged = look_up(rows, summarise(traded, keys, on_trade_date="true"), *keys)
-    return flagged.where(choose("kind", searched, f"report_date = {add_weekdays('settle_date', -1)}")).drop("on_trade_date")
+    day_before = f"report_date = {add_weekdays('settle_date', -1)}"
+    return flagged.where(choose("kind", searched, day_before)).drop("on_trade_date")
 
 
 def lookback_dates(unwinds: DataFrame, runs: DataFrame | None = None) -> DataFrame:

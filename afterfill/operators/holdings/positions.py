@@ -16,8 +16,12 @@ from afterfill.sources.layouts import layouts_of
 POSITION_TYPES = {
     **dict.fromkeys(("src", "prime", "side", "on_swap", "name", "bb_code", "ric", "sedol", "isin"), "string"),
     **dict.fromkeys(("cusip", "internal_id", "ref_index", "curr_swap", "curr_underlying", "src_ref"), "string"),
-    **dict.fromkeys(("quantity", "net_price_local", "net_price_usd", "net_notional_local", "net_notional_usd"), "double"),
-    **dict.fromkeys(("fx_rate", "ref_spread", "ref_rate", "accrued_interest_usd", "accrued_div_usd", "div_pct"), "double"),
+    **dict.fromkeys(
+        ("quantity", "net_price_local", "net_price_usd", "net_notional_local", "net_notional_usd"), "double"
+    ),
+    **dict.fromkeys(
+        ("fx_rate", "ref_spread", "ref_rate", "accrued_interest_usd", "accrued_div_usd", "div_pct"), "double"
+    ),
     "maturity": "date",
     "reject_reason": "string",
 }
@@ -97,8 +101,13 @@ def _attach_gs_ticker(rows: DataFrame, lines: DataFrame, master: DataFrame) -> D
     contracts = first_per(futures(lines), {"ric": "ric"}, "line_id", contract="ticker")
     index_swaps = clean_master(master).where("change_date IS NULL AND startswith(sedol, '_SWAP')")
     index_lines = first_per(
-        index_swaps, {"index_code": "bb_code"}, "master_id", index_line="struct(replace(bb_code_long, ' Equity') AS code)"
+        index_swaps,
+        {"index_code": "bb_code"},
+        "master_id",
+        index_line="struct(replace(bb_code_long, ' Equity') AS code)",
     )
     reported = "IF(contains(ric, ':NS'), coalesce(contract, ric), bb_code)"
     rows = derive(look_up(rows, contracts, "ric"), gs_ticker=reported, index_code=f"{reported} || ' Index'")
-    return derive(look_up(rows, index_lines, "index_code"), gs_ticker="IF(index_line IS NULL, gs_ticker, index_line.code)")
+    return derive(
+        look_up(rows, index_lines, "index_code"), gs_ticker="IF(index_line IS NULL, gs_ticker, index_line.code)"
+    )

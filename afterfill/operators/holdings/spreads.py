@@ -117,7 +117,10 @@ def rates_on_offer(weighted: DataFrame, means: DataFrame, loans: DataFrame) -> D
     """
     loans = derive(loans, src="'MS'", side="'S'", security_id="cusip")
     loan_rates = first_per(
-        loans.where("is_own"), {key: key for key in SPREAD_KEY}, "struct(file_path, member_name, line_no)", spread="rate / 100"
+        loans.where("is_own"),
+        {key: key for key in SPREAD_KEY},
+        "struct(file_path, member_name, line_no)",
+        spread="rate / 100",
     )
     tables = {
         "weighted": unmapped_rows(weighted, loans, ["fund", "report_date", "src"]),

@@ -33,5 +33,5 @@ def classify_recaps(attachments: DataFrame, default_fund: str = DEFAULT_FUND) ->
         *ATTACHMENT_KEY,
         "line_no",
         f"IF({is_recall}, 'recall', 'market trade') AS recap_type",
-        *"fund ticker side quantity commission".split(),
+        "fund", "ticker", "side", "quantity", "commission",
     )

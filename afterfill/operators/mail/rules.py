@@ -28,7 +28,7 @@ def expected_messages(messages: DataFrame, ref_data: DataFrame, rule_kinds: Sequ
     usable = f"{one_of('ref_kind', QUIRK_KINDS)} OR (dest IS NOT NULL AND broker IS NOT NULL)"
     entries = project(
         reference_list(ref_data, *rule_kinds, *QUIRK_KINDS).where(usable),
-        *"ref_id ref_kind title keywords market dest broker".split(),
+        "ref_id", "ref_kind", "title", "keywords", "market", "dest", "broker",
         phrase=ascii_lower("title"),
     )
     conditions = {

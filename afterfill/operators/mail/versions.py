@@ -32,7 +32,11 @@ def latest_versions(files: DataFrame) -> DataFrame:
     """Of a folder's names like ``core_N.ext`` keep those with the greatest N, so that ``_10`` beats ``_9``."""
     core, digits = (f"regexp_extract(report_name, r'{_VERSIONED_NAME}', {group})" for group in (1, 2))
     numbered = derive(
-        files, _series=f"IF({digits} = '', '=' || report_name, '_' || {core})", _number=f"trim(LEADING '0' FROM {digits})"
+        files,
+        _series=f"IF({digits} = '', '=' || report_name, '_' || {core})",
+        _number=f"trim(LEADING '0' FROM {digits})",
+    )
+    latest = top_per(
+        numbered, ["intake_mode", "folder", "_series"], "length(_number) DESC, _number DESC", keep_ties=True
     )
-    latest = top_per(numbered, ["intake_mode", "folder", "_series"], "length(_number) DESC, _number DESC", keep_ties=True)
     return latest.drop("_series", "_number")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add columns at the end, replacing any of the same name. A name that ``rows`` already has still means its old value."""
+    """Add columns at the end, replacing any of the same name; in the expressions it still means the old value."""
     replaced = ", ".join(f"`{name}`" for name in rows.columns if name in columns)
     return project(rows, f"* EXCEPT ({replaced})" if replaced else "*", **columns)
 
@@ -41,7 +41,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
 def flag_rejects(rows: DataFrame, reason: str) -> DataFrame:
     """Record why rows cannot be used in ``reject_reason``; a reason from an earlier step stands."""
-    return derive(rows, reject_reason=f"coalesce(reject_reason, {reason})" if "reject_reason" in rows.columns else reason)
+    if "reject_reason" in rows.columns:
+        reason = f"coalesce(reject_reason, {reason})"
+    return derive(rows, reject_reason=reason)
 
 
 def accepted(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], block: str, order: str, na
     """
     blocked = rows.selectExpr("*", f"struct(struct({', '.join(keys)}) AS `group`, {block} AS place) AS _block")
     sizes = summarise(blocked, ["_block"], size="count(*)")
-    offsets = project(sizes, "_block", _offset=f"sum(size) OVER {running_window(['_block.group'], '_block.place')} - size")
+    so_far = running_window(["_block.group"], "_block.place")
+    offsets = project(sizes, "_block", _offset=f"sum(size) OVER {so_far} - size")
     numbered = blocked.withColumn("_within", F.expr(f"row_number() OVER (PARTITION BY _block ORDER BY {order})"))
     return numbered.join(offsets, "_block").selectExpr(*rows.columns, f"_offset + _within AS {name}")
 

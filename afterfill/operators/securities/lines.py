@@ -73,5 +73,9 @@ def unmapped_securities(**origins: DataFrame) -> DataFrame:
         for origin, rows in origins.items()
     )
     return summarise(
-        unresolved, ["origin", "security_id"], name="min(name)", line_count="count(*)", fund_count="count(DISTINCT fund)"
+        unresolved,
+        ["origin", "security_id"],
+        name="min(name)",
+        line_count="count(*)",
+        fund_count="count(DISTINCT fund)",
     )

@@ -1,17 +1,15 @@
 """The file format of each trade feed: column titles and fixed codes as the recipients specify them."""
 
 from afterfill.functions.dates import compact_date
-from afterfill.functions.sql import literal
 from afterfill.sinks.formats import FileFormat
 
 _BLANK = "NULL"
-_DAY = compact_date("trade_date")
 _BY_LEG = ("emsx_sequence", "leg_no")
 _ORDERS_THEN_TICKETS = ("origin = 'TICKET'", "origin_id", "leg_no")
 
 FUND_FILLS_FILE = FileFormat(
     "feed_fund_fills",
-    path=("'funds'", "fund", f"'fills_' || {_DAY} || '.csv'"),
+    path="funds/{fund}/fills_{day}.csv",
     day="trade_date",
     order=_ORDERS_THEN_TICKETS,
     fields={
@@ -41,7 +39,7 @@ FUND_FILLS_FILE = FileFormat(
 
 ORDER_IMPORT_FILE = FileFormat(
     "feed_order_import",
-    path=("'funds'", "fund", f"'order_import_' || {_DAY} || '.csv'"),
+    path="funds/{fund}/order_import_{day}.csv",
     day="trade_date",
     order=_BY_LEG,
     titles=False,
@@ -66,7 +64,7 @@ ORDER_IMPORT_FILE = FileFormat(
 
 GS_FILE = FileFormat(
     "feed_gs",
-    path=("'brokers'", "'GS'", f"'tradefile.csv.' || {_DAY}"),
+    path="brokers/GS/tradefile.csv.{day}",
     day="trade_date",
     order=_BY_LEG,
     quote_text=True,
@@ -101,7 +99,7 @@ GS_FILE = FileFormat(
 
 PLATFORM_FILE = FileFormat(
     "feed_platform",
-    path=("'funds'", "fund", f"'platform_trades_' || {_DAY} || '.csv'"),
+    path="funds/{fund}/platform_trades_{day}.csv",
     day="trade_date",
     order=_ORDERS_THEN_TICKETS,
     fields={
@@ -114,7 +112,7 @@ PLATFORM_FILE = FileFormat(
         "Security Id": "ticker",
         "Fill Qty": "quantity",
         "Fill Price": "price",
-        "Trade Date": _DAY,
+        "Trade Date": compact_date("trade_date"),
         "Settlement Date": compact_date("settle_date"),
         "Execution Broker": "exec_broker",
         "Clearing Agent": "prime",
@@ -128,7 +126,7 @@ PLATFORM_FILE = FileFormat(
 
 INTRADAY_FILE = FileFormat(
     "feed_intraday",
-    path=("'intraday'", "account", f"feed_variant || '_' || {_DAY} || '.csv'"),
+    path="intraday/{account}/{feed_variant}_{day}.csv",
     day="trade_date",
     order=_BY_LEG,
     fields={
@@ -151,10 +149,9 @@ def boaml_file(client_code: str, batch_no: int = 1) -> FileFormat:
     """BOAML's trade file, whose name, header and trailer carry the code that BOAML gave the sender."""
     if not client_code.isalnum():
         raise ValueError("a client code consists of letters and digits")
-    file_name = f"{literal(f'{client_code}_EQTradeFile_')} || {_DAY} || '000000{batch_no}.txt'"
     return FileFormat(
         "feed_boaml",
-        path=("'brokers'", "'BOAML'", file_name),
+        path=f"brokers/BOAML/{client_code}_EQTradeFile_{{day}}000000{batch_no}.txt",
         day="trade_date",
         order=_BY_LEG,
         separator="|",

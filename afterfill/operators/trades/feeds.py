@@ -55,9 +55,9 @@ def fund_fills_feed(trades: DataFrame, tickets: DataFrame, accounts: DataFrame,
         "fund",
         "swap",
         "replace(ticker, ' Equity') AS ticker",
-        *"name side quantity price exec_broker prime settle_date entry_type net_amount".split(),
+        "name", "side", "quantity", "price", "exec_broker", "prime", "settle_date", "entry_type", "net_amount",
         "principal AS settle_total",
-        *"basket trader notes allocation short_notes".split(),
+        "basket", "trader", "notes", "allocation", "short_notes",
     )
 
 
@@ -66,7 +66,7 @@ def order_import_feed(trades: DataFrame, accounts: DataFrame) -> DataFrame:
     return project(
         mapped_rows(trades.where("filled > 0"), accounts, ["fund"]),
         *LEG_KEY,
-        *"fund ticker exec_broker side".split(),
+        "fund", "ticker", "exec_broker", "side",
         quantity="filled",
         price="price",
         prime=f"IF(prime = 'GS' AND swap = 'N' AND NOT {is_future('ticker')}, 'GSI', prime)",
@@ -98,7 +98,7 @@ def boaml_feed(cleared: DataFrame, ref_data: DataFrame) -> DataFrame:
         "string(emsx_date) AS order_date",
         f"{compact_date('settle_date')} AS settle_date",
         "filled AS quantity",
-        *"price currency commission fee net_amount".split(),
+        "price", "currency", "commission", "fee", "net_amount",
     )
 
 
@@ -132,7 +132,7 @@ def gs_feed(cleared: DataFrame, ref_data: DataFrame) -> DataFrame:
     return project(
         attach_rates(settled, ref_data, "exec_broker"),
         *LEG_KEY,
-        *"fund order_number account".split(),
+        "fund", "order_number", "account",
         security_id=f"coalesce({present('trim(emsx_sedol)')}, ticker)",
         exec_broker="exec_broker",
         prime="prime",
@@ -151,16 +151,26 @@ def platform_feed(
     trades: DataFrame, tickets: DataFrame, accounts: DataFrame, lines: DataFrame, ref_data: DataFrame
 ) -> DataFrame:
     """Each known fund's fills and tickets with instrument class, FX, and charges by GS's card."""
-    listed = first_per(listings(lines), {"ticker": "bb_code_traded"}, "line_id", currency="currency", market="country_exchange")
-    numbered = number_rows(tickets, ["fund", "trade_date"], f"shiftright(ticket_id, {_BLOCK_BITS})", "ticket_id", "place")
+    listed = first_per(
+        listings(lines), {"ticker": "bb_code_traded"}, "line_id", currency="currency", market="country_exchange"
+    )
+    numbered = number_rows(
+        tickets, ["fund", "trade_date"], f"shiftright(ticket_id, {_BLOCK_BITS})", "ticket_id", "place"
+    )
     manual = derive(
         look_up(_ticket_fills(numbered), listed, "ticker"),
         market="coalesce(market, 'HK')",
         order_id=f"{compact_date('trade_date')} || format_string('%03d', place - 1)",
     )
     orders = derive(_order_fills(trades).drop("fx"), order_id="string(emsx_sequence)")
-    fills = attach_fx(attach_settlement_dates(mapped_rows(stack([orders, manual]), accounts, ["fund"]), ref_data), ref_data)
-    classes = {"FWDFX": "contains(short_notes, 'FWD')", "FUT": is_future("ticker"), "EQSWAP": "swap = 'Y'", "CS": "true"}
+    known = mapped_rows(stack([orders, manual]), accounts, ["fund"])
+    fills = attach_fx(attach_settlement_dates(known, ref_data), ref_data)
+    classes = {
+        "FWDFX": "contains(short_notes, 'FWD')",
+        "FUT": is_future("ticker"),
+        "EQSWAP": "swap = 'Y'",
+        "CS": "true",
+    }
     return trade_charges(fills, ref_data, broker="'GS'", buying=("B",)).selectExpr(
         *FILL_KEY,
         "fund",
@@ -168,11 +178,11 @@ def platform_feed(
         f"{first_that_applies(classes)} AS security_type",
         "currency",
         f"{recode('side', PLATFORM_SIDES)} AS side_code",
-        *"ticker quantity price".split(),
+        "ticker", "quantity", "price",
         "rolled_date AS settle_date",
-        *"fx commission fee".split(),
+        "fx", "commission", "fee",
         "IF(swap = 'Y' OR currency IS NULL, 'USD', currency) AS settle_currency",
-        *"name exec_broker prime".split(),
+        "name", "exec_broker", "prime",
     )
 
 
@@ -193,14 +203,14 @@ def intraday_feed(
         derive(subscribed, feed_variant=f"explode({array_of(variants)})"),
         "feed_variant",
         *LEG_KEY,
-        *"market fund account".split(),
+        "market", "fund", "account",
         date_text="date_format(trade_date, 'MM/dd/yy')",
         transaction_type=recode("side", INTRADAY_SIDES),
         ticker="ticker",
         quantity=f"IF({as_filled}, filled, shares)",
         currency="currency",
         price="price",
-        settle_currency=f"CASE WHEN {as_filled} THEN {literal(settle_currency)} WHEN swap = 'Y' THEN 'USD' ELSE currency END",
+        settle_currency=f"IF({as_filled}, {literal(settle_currency)}, IF(swap = 'Y', 'USD', currency))",
         trs_id=f"IF(NOT {as_filled} AND swap = 'Y', emsx_ts_ordnum, NULL)",
     )
 

@@ -45,7 +45,9 @@ def enrich_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     found = look_up(orders, instruments, bb_code_traded="emsx_ticker")
     found = derive(found, rolled_from="IF(listing IS NULL, future.z_bb_code, NULL)")
-    found = look_up(found, instruments.selectExpr("bb_code_traded AS rolled_from", "listing AS underlying"), "rolled_from")
+    found = look_up(
+        found, instruments.selectExpr("bb_code_traded AS rolled_from", "listing AS underlying"), "rolled_from"
+    )
     return derive(
         found,
         ticker="emsx_ticker",

@@ -25,13 +25,14 @@ def clean_manual_tickets(tickets: DataFrame) -> DataFrame:
         **{name: rf"trim(replace({name}, '\r\n'))" for name, kind in tickets.dtypes if kind == "string"},
     )
     sector = "substring_index(bb_code, ' ', -1)"
+    before_sector = f"left(bb_code, length(bb_code) - length({sector}))"
     capitalised = f"upper(left({sector}, 1)) || lower(substring({sector}, 2))"
     return project(
         tidy,
         "ticket_id",
         "trade_date",
         fund="portfolio",
-        ticker=f"IF(contains(bb_code, ' '), left(bb_code, length(bb_code) - length({sector})) || {capitalised}, bb_code)",
+        ticker=f"IF(contains(bb_code, ' '), {before_sector} || {capitalised}, bb_code)",
         name="long_desc",
         side="trade_action",
         swap="cfd",

@@ -66,7 +66,9 @@ def nav_swap_lines(sheets: DataFrame) -> DataFrame:
 
 def resolve_nav_swaps(lines: DataFrame, offers: DataFrame) -> DataFrame:
     """Clean the identifiers of ``nav_swap_lines`` and add their ``ticker``."""
-    found = attach_tickers(derive(lines, security_id=admin_ric("security_id")), offers, "security_id", ("OVERRIDE", "RIC"))
+    found = attach_tickers(
+        derive(lines, security_id=admin_ric("security_id")), offers, "security_id", ("OVERRIDE", "RIC")
+    )
     return project(found, *lines.columns, ticker="coalesce(by_override, by_ric)")
 
 
@@ -91,7 +93,9 @@ def admin_dividend_accruals(sheets: DataFrame, offers: DataFrame, accounts: Data
 
 def book_adjustments(sheets: DataFrame) -> DataFrame:
     """The book's swap cash adjustments: ticker and amount from a sheet without a header, one workbook per prime."""
-    lines = project(_sheets_of(sheets, LAYOUTS["book_adjust"]), "fund", "report_date", "broker", cells="explode(records)")
+    lines = project(
+        _sheets_of(sheets, LAYOUTS["book_adjust"]), "fund", "report_date", "broker", cells="explode(records)"
+    )
     return project(
         lines,
         "fund",

@@ -97,7 +97,8 @@ class CashPlan(Plan):
     @cached_property
     def dividend_breaks(self) -> DataFrame:
         read_twice = self.broker_dividends if self._shared else stage(self.broker_dividends)
-        return breaks.reconcile_dividends(self.book_dividends, read_twice, self.tolerance)
+        compared = breaks.reconcile_dividends(self.book_dividends, read_twice, self.tolerance)
+        return self.scope.restrict(compared, day="run_date")
 
     @cached_property
     def report(self) -> DataFrame:
@@ -113,6 +114,20 @@ class CashPlan(Plan):
     @cached_property
     def rejects(self) -> DataFrame:
         """Book events and broker lines that lack a ticker or date."""
-        book = project(rejected(self.checked_events), "fund", "prime", source="'cash_tickets'", row_id="cash_id", reason="reject_reason")
-        broker = project(rejected(self.unwind_lines), "fund", prime="broker", source="file_path", row_id="line_no", reason="reject_reason")
+        book = project(
+            rejected(self.checked_events),
+            "fund",
+            "prime",
+            source="'cash_tickets'",
+            row_id="cash_id",
+            reason="reject_reason",
+        )
+        broker = project(
+            rejected(self.unwind_lines),
+            "fund",
+            prime="broker",
+            source="file_path",
+            row_id="line_no",
+            reason="reject_reason",
+        )
         return stack([book, broker])

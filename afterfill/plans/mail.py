@@ -36,7 +36,7 @@ class MailPlan(Plan):
     def candidates(self) -> DataFrame:
         """Accepted attachments per rule, without their bytes: choosing among them shuffles only these few columns."""
         return filter_attachments(self.attachments).select(
-            *ATTACHMENT_KEY, *"rule_id rule_kind mail_date folder report_name received_at sha256".split()
+            *ATTACHMENT_KEY, "rule_id", "rule_kind", "mail_date", "folder", "report_name", "received_at", "sha256"
         )
 
     @cached_property

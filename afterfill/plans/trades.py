@@ -77,7 +77,9 @@ class TradePlan(Plan):
             notes="emsx_notes",
             principal="filled * emsx_day_avg_price * multiplier",
         )
-        return self._reused(trades.selectExpr(*TRADE_COLUMNS, "card_broker", "emsx_sedol", "emsx_ts_ordnum", "reject_reason"))
+        return self._reused(
+            trades.selectExpr(*TRADE_COLUMNS, "card_broker", "emsx_sedol", "emsx_ts_ordnum", "reject_reason")
+        )
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -129,7 +131,7 @@ class TradePlan(Plan):
     @cached_property
     def unknown_fund_trades(self) -> DataFrame:
         unknown = unmapped_rows(self.trades.where("filled > 0"), self.accounts, ["fund"])
-        return project(unknown, *LEG_KEY, *"fund ticker basket filled price notes".split())
+        return project(unknown, *LEG_KEY, "fund", "ticker", "basket", "filled", "price", "notes")
 
     def with_card_broker(self, orders: DataFrame) -> DataFrame:
         """Add ``card_broker``, the name under which rate cards and confirmations know the prime."""

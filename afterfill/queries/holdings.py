@@ -126,7 +126,9 @@ def flag_expiring(spark: SparkSession, folder: str) -> DataFrame:
     """Swaps that mature within a week of their report, or have matured."""
     dated = _plan(spark, folder, "boaml_swap", "jpm_swap", "ms_", "cicc_").positions
     expiring = positions.flag_expiring(dated).where("is_expiring")
-    return expiring.select(*_LINE, *"fund report_date prime bb_code ric quantity maturity days_left".split())
+    return expiring.select(
+        *_LINE, "fund", "report_date", "prime", "bb_code", "ric", "quantity", "maturity", "days_left"
+    )
 
 
 def financing_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:

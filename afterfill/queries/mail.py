@@ -28,7 +28,9 @@ def extract_attachments(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_attachments(spark: SparkSession, folder: str) -> DataFrame:
     """Attachments that have no name or cannot be decoded."""
-    return rejected(_all_attachments(spark, folder)).select(*ATTACHMENT_KEY, "file_name", "content_type", "reject_reason")
+    return rejected(_all_attachments(spark, folder)).select(
+        *ATTACHMENT_KEY, "file_name", "content_type", "reject_reason"
+    )
 
 
 def match_mail_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,17 @@ def security_master_asof(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     dates = inputs.table("book_holdings").selectExpr("holding_date AS as_of")
     return master.master_asof(inputs.table("security_master"), dates).select(
-        *"as_of master_id change_date sedol bb_code isin fs_id_r sec_name country_exchange currency sedol_hist_0".split()
+        "as_of",
+        "master_id",
+        "change_date",
+        "sedol",
+        "bb_code",
+        "isin",
+        "fs_id_r",
+        "sec_name",
+        "country_exchange",
+        "currency",
+        "sedol_hist_0",
     )
 
 

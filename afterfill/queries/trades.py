@@ -40,7 +40,9 @@ def market_close_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Account, prime, executing broker, side and trader of each live order."""
-    return _plan(spark, folder).decoded.select(*ORDER_KEY, *"market account prime exec_broker side trader".split())
+    return _plan(spark, folder).decoded.select(
+        *ORDER_KEY, "market", "account", "prime", "exec_broker", "side", "trader"
+    )
 
 
 def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:

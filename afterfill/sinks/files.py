@@ -7,7 +7,7 @@ Each appears under its name only when complete; a repeated task or a rerun write
 import hashlib
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -16,9 +16,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from afterfill.operators.relational.frames import summarise
-from afterfill.sinks.formats import FileFormat
+from afterfill.operators.relational.frames import stack, summarise
+from afterfill.operators.relational.lookups import mapped_rows, unmapped_rows
+from afterfill.scope import EVERYTHING, Scope
+from afterfill.sinks.formats import PLACES, FileFormat
+from afterfill.sinks.logs import write_log
 from afterfill.sinks.tables import RowCountError
+from afterfill.sources.folders import list_files
 from afterfill.workspace import atomic_file, file_exists, open_filesystem, qualified, scratch_folder, stage
 
 # Up to this many records in all, one task may write a whole file.
@@ -26,7 +30,7 @@ RECORDS_PER_TASK = 1_000_000
 
 _MAX_NAME_BYTES = 255
 _FILE = ("path", "format_name", "file_day")
-_ORDER = ("path", "place_1", "place_2", "place_3")
+_ORDER = ("path", *PLACES)
 _PIECE_SCHEMA = "path string, format_name string, file_day string, piece_no int, piece string, records bigint"
 _PIECE_TYPES = (pa.string(), pa.string(), pa.string(), pa.int32(), pa.string(), pa.int64())
 
@@ -45,12 +49,34 @@ def safe_path(path: str) -> str:
     return "/".join(levels)
 
 
-def write_files(rows: DataFrame, file_format: FileFormat, root: str) -> None:
-    """Write ``rows`` under ``root`` in one format. No rows, no file. ``rows`` is read twice."""
-    deliver(file_format.render(rows), [file_format], root)
+def write_files(rows: DataFrame, file_format: FileFormat, root: str, scope: Scope = EVERYTHING) -> None:
+    """Deliver ``rows`` in one format. They are read more than once, so stage them if they are costly."""
+    deliver(file_format.render(rows), [file_format], root, scope)
 
 
-def deliver(records: DataFrame, formats: Iterable[FileFormat], root: str, per_task: int = RECORDS_PER_TASK) -> None:
+def deliver(records: DataFrame, formats: Sequence[FileFormat], root: str, scope: Scope = EVERYTHING) -> None:
+    """Write the files of the rendered ``records`` of a run over ``scope``, replacing those of an earlier run.
+
+    No records, no file. An earlier run's file for which there are no records any more is not this run's to remove;
+    it is logged as one of the ``stale_files``.
+    """
+    spark = records.sparkSession
+    filesystem, folder = open_filesystem(qualified(spark, root))
+    is_rerun = any(file_exists(filesystem, f"{folder}/{each.path.split('/')[0]}") for each in formats)
+    write_records(records, formats, root)
+    if is_rerun:
+        listing = stage(list_files(spark, root))
+        present = stack(each.recognise(listing, scope) for each in formats)
+        if scope.start and scope.end:
+            covered = scope.restrict(present, day="try_to_date(file_day, 'yyyyMMdd')")
+        else:
+            covered = mapped_rows(present, records, ["file_day"])
+        write_log(root, "delivery", stale_files=unmapped_rows(covered, records, ["path"]))
+
+
+def write_records(
+    records: DataFrame, formats: Sequence[FileFormat], root: str, per_task: int = RECORDS_PER_TASK
+) -> None:
     """Write rendered ``records`` to their files and check that every one of them was written.
 
     A large delivery is sorted by range, so that a file holding much of it is written in pieces by many tasks;

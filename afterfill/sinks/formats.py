@@ -1,21 +1,20 @@
 """Delimited file formats as data, and rows rendered in them."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from string import Formatter
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType, NumericType, StructField
+from pyspark.sql.types import FractionalType, NullType, NumericType, StringType, StructField
 
 from afterfill.functions.amounts import plain_number
 from afterfill.functions.dates import compact_date
-from afterfill.functions.sql import literal
+from afterfill.functions.sql import literal, unfused
 from afterfill.operators.relational.frames import project
+from afterfill.scope import Scope
 
-
-def relative_path(*segments: str) -> str:
-    """SQL: a path with one level per segment. Slashes in the data are escaped, so they add no levels."""
-    escaped = (f"replace(replace(coalesce({segment}, ''), '%', '%25'), '/', '%2F')" for segment in segments)
-    return f"concat_ws('/', {', '.join(escaped)})"
+PLACES = ("place_1", "place_2", "place_3")
 
 
 @dataclass(frozen=True)
@@ -23,8 +22,8 @@ class FileFormat:
     """One kind of outbound file.
 
     Attributes:
-        path: an expression per level of the file's path; rows with equal paths share a file.
-        day: the date of the file.
+        path: where a row goes, such as ``funds/{fund}/fills_{day}.csv``; braces name columns.
+        day: the column with the file's date, which ``{day}`` shows as yyyyMMdd.
         order: at most three integer expressions that order a file's records.
         fields: column title to expression.
         titles: whether the first line lists the column titles.
@@ -33,7 +32,7 @@ class FileFormat:
     """
 
     name: str
-    path: tuple[str, ...]
+    path: str
     day: str
     order: tuple[str, ...]
     fields: Mapping[str, str]
@@ -56,24 +55,46 @@ class FileFormat:
     def render(self, rows: DataFrame, *kept: str) -> DataFrame:
         """One ``record`` of text per row, with its file and place. Records of several formats can be stacked."""
         values = {f"_field{index}": expression for index, expression in enumerate(self.fields.values())}
-        places = dict(zip(("place_1", "place_2", "place_3"), (*self.order, "0", "0", "0")))
+        order = self.order + ("0",) * (len(PLACES) - len(self.order))
         typed = project(
             rows,
             *kept,
             format_name=literal(self.name),
-            path=relative_path(*self.path),
+            path=self._path_of_row(),
             file_day=compact_date(self.day),
-            **{name: f"CAST({place} AS bigint)" for name, place in places.items()},
+            **{name: f"CAST({place} AS bigint)" for name, place in zip(PLACES, order, strict=True)},
             **values,
         )
         texts = (self._text(field) for field in typed.schema if field.name in values)
-        record = rf"concat_ws({literal(self.separator)}, {', '.join(texts)}) || '\n'"
-        return project(typed, *kept, "format_name", "path", "file_day", *places, record=record)
+        record = f"concat_ws({literal(self.separator)}, {', '.join(texts)}) || chr(10)"
+        return project(typed, *kept, "format_name", "path", *PLACES, file_day=unfused("file_day"), record=record)
+
+    def recognise(self, files: DataFrame, scope: Scope) -> DataFrame:
+        """The ``path`` and ``file_day`` of those listed ``files`` that are of this format and within ``scope``."""
+        parts = [(text, name) for text, name, *_ in Formatter().parse(self.path)]
+        pattern = literal("^" + "".join(re.escape(text) + ("([^/]*)" if name else "") for text, name in parts) + "$")
+        found = {name: f"regexp_extract(file_path, {pattern}, {group})" for group, (_, name) in enumerate(parts, 1)}
+        ours = scope.restrict(files, fund=found.get("fund"), broker=found.get("prime"))
+        return project(ours.where(f"file_path RLIKE {pattern}"), path="file_path", file_day=found["day"])
+
+    def _path_of_row(self) -> str:
+        """Slashes in the data are escaped, so they add no levels to the path."""
+        pieces = []
+        for text, name, *_ in Formatter().parse(self.path):
+            pieces.append(literal(text))
+            if name:
+                value = compact_date(self.day) if name == "day" else name
+                pieces.append(f"replace(replace({value}, '%', '%25'), '/', '%2F')")
+        return f"concat_ws('', {', '.join(pieces)})"
 
     def _text(self, field: StructField) -> str:
         blank = literal('""' if self.quote_text else "")
+        if isinstance(field.dataType, NullType):
+            return blank
         text = plain_number(field.name) if isinstance(field.dataType, FractionalType) else f"string({field.name})"
-        if not isinstance(field.dataType, NumericType):
-            quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
-            text = quoted if self.quote_text else rf"""IF({text} RLIKE r'["\r\n\{self.separator}]', {quoted}, {text})"""
+        quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
+        if self.quote_text and not isinstance(field.dataType, NumericType):
+            text = quoted
+        elif isinstance(field.dataType, StringType):
+            text = rf"""IF({text} RLIKE r'["\r\n\{self.separator}]', {quoted}, {text})"""
         return f"coalesce({text}, {blank})"

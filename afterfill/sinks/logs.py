@@ -5,21 +5,26 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from afterfill.workspace import concurrently
 
-@contextmanager
-def run_log(output: str, job: str, /, **lists: DataFrame) -> Iterator[None]:
-    """Write each named list as CSV to ``<output>/logs/<job>/<run>/<name>`` while the enclosed work goes on."""
+
+def write_log(output: str, job: str, /, **lists: DataFrame) -> None:
+    """Write each named list as CSV to ``<output>/logs/<job>/<run>/<name>``."""
     folder = f"{output}/logs/{job}/{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+    writes = (partial(rows.write.csv, f"{folder}/{name}", header=True, escape='"') for name, rows in lists.items())
+    concurrently(next(iter(lists.values())).sparkSession, *writes)
 
-    def write(name: str) -> None:
-        lists[name].write.csv(f"{folder}/{name}", header=True, escape='"')
 
-    with ThreadPoolExecutor(len(lists)) as pool:
-        writes = [pool.submit(inheritable_thread_target(rows.sparkSession)(write), name) for name, rows in lists.items()]
+@contextmanager
+def run_log(output: str, job: str, /, **lists: DataFrame) -> Iterator[None]:
+    """``write_log`` in the background, while the enclosed work goes on."""
+    in_same_job_group = inheritable_thread_target(next(iter(lists.values())).sparkSession)
+    with ThreadPoolExecutor(1) as pool:
+        logging = pool.submit(in_same_job_group(write_log), output, job, **lists)
         yield
-        for written in writes:
-            written.result()
+        logging.result()

@@ -3,7 +3,7 @@
 Spark's overwrite modes delete old files before the new ones are in place, and cannot empty a date. Here each
 load goes to a new folder, is counted, and only then is entered in the table's list of current folders::
 
-    <table>/loads/<load id>/day=2024-10-31/part-*.parquet
+    <table>/loads/<load id>/_day=2024-10-31/part-*.parquet
     <table>/versions/00000007.json
 
 Readers see all of a load or none of it, and nothing from an earlier run is deleted. There must be one writer
@@ -132,13 +132,13 @@ class Table:
     def _load(self, rows: DataFrame) -> tuple[Folders, int]:
         load = f"loads/{uuid.uuid4().hex}"
         day = f"coalesce(CAST({self.date_column or 'NULL'} AS string), '{_UNDATED}')"
-        laid_out = rows.selectExpr("*", f"{day} AS `day`")
+        laid_out = rows.selectExpr("*", f"{day} AS _day")
         if self.date_column:
             # Rebalancing gathers a small date into few files and splits a large one over many tasks.
-            laid_out = laid_out.hint("rebalance", "day")
+            laid_out = laid_out.hint("rebalance", "_day")
         handed_over = Observation()
         counted = laid_out.observe(handed_over, F.expr("count(*) AS rows"))
-        counted.sortWithinPartitions("day", *self._sort_by).write.partitionBy("day").parquet(f"{self.path}/{load}")
+        counted.sortWithinPartitions("_day", *self._sort_by).write.partitionBy("_day").parquet(f"{self.path}/{load}")
         folders = self._folders_of(load)
         stored = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{load}").count() if folders else 0
         expected = handed_over.get["rows"]
@@ -157,7 +157,7 @@ class Table:
         self.version, self._folders, self._schema = self.version + 1, folders, schema
 
     def _folders_of(self, load: str) -> Folders:
-        return {name.removeprefix("day="): [f"{load}/{name}"] for name in self._list(load) if name.startswith("day=")}
+        return {name.removeprefix("_day="): [f"{load}/{name}"] for name in self._list(load) if name.startswith("_day=")}
 
     def _list(self, folder: str) -> list[str]:
         entries = self._filesystem.get_file_info(FileSelector(f"{self._root}/{folder}", allow_not_found=True))

@@ -2,36 +2,18 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from afterfill.functions.sql import choose, literal, one_of
-from afterfill.operators.relational.frames import derive, project, spread, summarise
+from afterfill.operators.relational.frames import derive, spread, summarise
 from afterfill.operators.relational.lookups import top_per
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sources.layouts import ALL_KINDS, Container, Layout, kinds_of, layouts_of
-from afterfill.workspace import qualified
 
 FOLDER = ("fund", "report_date", "broker")
 FILE = ("file_path", *FOLDER, "kind")
 
 
-def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """A folder tree in the shape of the ``report_files`` table.
-
-    The path comes from the scan's metadata, so filters on fund, date or kind skip files without opening them.
-    """
-    root = qualified(spark, root)
-    levels = len([level for level in root.split("/") if level])
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return project(
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root),
-        file_path=f"regexp_replace({path}, '^(?:[^/]+/+){{{levels}}}', '')",
-        modified_at="convert_timezone('UTC', _metadata.file_modification_time)",
-        file_size="_metadata.file_size",
-        file_bytes="content",
-    )
-
-
 def scan_archive(files: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """Tag each file with its fund, date, broker and kind. Paths of any other shape are ignored."""
     fund, day, broker, file_name = (f"split_part(file_path, '/', {level})" for level in (1, 2, 3, 4))

@@ -90,7 +90,7 @@ def conformed_cells(archive: DataFrame, kinds: Iterable[str] = TABULAR_KINDS) ->
     above = choose("field_name", {name: f"{name}_above" for name in _sparse_fields(layouts)})
     cells = project(
         fields.where("line_no IS NOT NULL AND field_name IS NOT NULL"),
-        *"file_path sheet_name line_no field_name kind".split(),
+        "file_path", "sheet_name", "line_no", "field_name", "kind",
         cell=f"coalesce(get(cells, place), {above})",
         carried="get(cells, place) IS NULL",
     )
@@ -133,8 +133,10 @@ def _lines_of_sheets(files: DataFrame, layouts: Sequence[Layout], wanted: Sequen
     sheets = derive(workbook_sheets(files), layout=first_that_applies(listed))
     header_line = recode("layout", {layout.name: layout.header_line for layout in layouts}, "1")
     # The first sheet stands in for a workbook that has none of the listed ones, so that every file has a status.
+    stands_in = f"sheet_no = 1 AND forall(all_names, sheet_name -> {first_that_applies(listed)} IS NULL)"
     tables = derive(
-        sheets.where("layout IS NOT NULL OR coalesce(sheet_no, 1) = 1"),
+        sheets.where(f"layout IS NOT NULL OR problem IS NOT NULL OR {stands_in}"),
+        problem="coalesce(problem, IF(layout IS NULL, 'none of the expected sheets', NULL))",
         header_line=header_line,
         header=f"get(records, {header_line} - 1)",
         records="IF(layout IS NULL, NULL, records)",

@@ -61,7 +61,8 @@ def _zipped_sheets(content: bytes) -> Iterator[tuple[str | None, Grid]]:
             for row in fromstring(book.read(part)).iter(f"{_SHEET}row"):
                 cells = []
                 for cell in row:
-                    _place(cells, column_number(cell.get("r", "").rstrip("0123456789")), _stored_text(cell, shared), None)
+                    letters = cell.get("r", "").rstrip("0123456789")
+                    _place(cells, column_number(letters), _stored_text(cell, shared), None)
                 _place(grid, row.get("r"), cells, [])
             yield sheet.get("name"), grid
 

@@ -28,7 +28,9 @@ def unpack(rows: DataFrame, column: str, open_one: Callable[[bytes], Iterable[di
                 if parts and (consumed >= _BYTES_PER_BATCH or index == batch.num_rows - 1):
                     kept = batch.drop_columns([column]).take(owners)
                     found = pa.RecordBatch.from_pylist(parts, part_schema)
-                    yield pa.RecordBatch.from_arrays(kept.columns + found.columns, kept.column_names + found.column_names)
+                    yield pa.RecordBatch.from_arrays(
+                        kept.columns + found.columns, kept.column_names + found.column_names
+                    )
                     owners, parts, consumed = [], [], 0
 
     kept_fields = [field for field in rows.schema if field.name != column]

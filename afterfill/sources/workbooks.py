@@ -10,7 +10,7 @@ from afterfill.sources.sheet_formats import read_sheets
 from afterfill.sources.unpack import unpack
 from afterfill.sources.zipped import ZIP_ERRORS
 
-_SHEET_SCHEMA = "sheet_no int, sheet_name string, records array<array<string>>, problem string"
+_SHEET_SCHEMA = "sheet_no int, sheet_name string, all_names array<string>, records array<array<string>>, problem string"
 _NO_VALUE = dict.fromkeys(MISSING_TOKENS)
 
 
@@ -21,8 +21,9 @@ def _open_workbook(content: bytes | None) -> list[dict]:
         sheets = read_sheets(content)
     except (*ZIP_ERRORS, SyntaxError, LookupError) as error:
         return [{"problem": f"unreadable workbook: {error}"}]
+    names = [name for name, _ in sheets]
     parts = [
-        {"sheet_no": number, "sheet_name": name, "records": [_tidy(row) for row in grid]}
+        {"sheet_no": number, "sheet_name": name, "all_names": names, "records": [_tidy(row) for row in grid]}
         for number, (name, grid) in enumerate(sheets, 1)
     ]
     return parts or [{"problem": "no sheets"}]

@@ -38,8 +38,12 @@ class CashBreaks(StreamJob):
         arrivals = self._newly_current(batch)
         arrived = stage(read_reports(arrivals, UNWIND_KINDS, MONEY).rows())
         if lines.exists:
-            changed = stack([mapped_rows(lines.read(distinct_dates(arrivals, "report_date")), arrivals, FOLDER), arrived])
-            days = stage(project(changed, "fund", "settle_date", prime="broker").where("settle_date IS NOT NULL").distinct())
+            changed = stack(
+                [mapped_rows(lines.read(distinct_dates(arrivals, "report_date")), arrivals, FOLDER), arrived]
+            )
+            days = stage(
+                project(changed, "fund", "settle_date", prime="broker").where("settle_date IS NOT NULL").distinct()
+            )
             settling = f"settle_date IS NULL OR {one_of('settle_date', distinct_dates(days, 'settle_date'))}"
             standing = unmapped_rows(lines.read().where(settling), arrivals, [*FOLDER, "kind"])
             breaks.replace(self._open_breaks(stack([standing, arrived]), days), ["fund", "prime"], covering=days)

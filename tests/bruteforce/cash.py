@@ -13,7 +13,9 @@ from tests.bruteforce.securities import NOTHING, Securities
 def compare(book, broker, names):
     book, broker = grouped(book, names), grouped([row for row in broker if row.ticker], names)
     for key in book.keys() | broker.keys():
-        ours, theirs = (Decimal(total(row.amount for row in side[key])) if side[key] else None for side in (book, broker))
+        ours, theirs = (
+            Decimal(total(row.amount for row in side[key])) if side[key] else None for side in (book, broker)
+        )
         diff = (theirs or 0) - (ours or 0)
         tests = {"BOOK_MISSING": ours is None, "BROKER_MISSING": theirs is None, "DIFF": abs(diff) > 10, "MATCH": True}
         row = Record(zip(names.split(), key), book_amount=ours, broker_amount=theirs, diff=diff)
@@ -57,9 +59,15 @@ class Cash(Archive, Securities):
 
     @cached_property
     def lookback_reports(self):
-        files = {"GS": self.latest("gs_activity"), "BOAML": self.latest("boaml_settle"), "UBS": self.latest("ubs_settle")}
+        files = {
+            "GS": self.latest("gs_activity"),
+            "BOAML": self.latest("boaml_settle"),
+            "UBS": self.latest("ubs_settle"),
+        }
         rows = []
-        for run, unwinds in each_group([row for row in self.book_unwinds if row.prime in files], "fund prime settle_date"):
+        for run, unwinds in each_group(
+            [row for row in self.book_unwinds if row.prime in files], "fund prime settle_date"
+        ):
             window = {weekday_after(run.settle_date, -back) for back in range(1, 6)}
             for day in window | {unwind.trade_date for unwind in unwinds}:
                 path = files[run.prime].get((run.fund, day), NOTHING).file_path
@@ -76,7 +84,9 @@ class Cash(Archive, Securities):
 
     @cached_property
     def broker_unwinds(self):
-        activity = first_by([row for row in self.flows("ubs_activity") if row.ref], lambda r: r.key("fund report_date ref"))
+        activity = first_by(
+            [row for row in self.flows("ubs_activity") if row.ref], lambda r: r.key("fund report_date ref")
+        )
         by_ric = [row for row in self.flows("gs_activity") if row.flag == "Close"] + [
             row.but(trade_date=activity.get(row.key("fund report_date ref"), NOTHING).trade_date)
             for row in self.flows("ubs_settle")
@@ -100,7 +110,9 @@ class Cash(Archive, Securities):
                 by_sedol.append(row.but(security_id=found and found[1]))
         next_day = [row.but(ticker=self.ticker(row.security_id, "SEDOL")) for row in by_sedol]
         paid = ("Trade", "Dividend", "SETTLED")
-        next_day += [row.but(amount=row.net) for row in self.flows("jpm_settle") if row.key("level event status") == paid]
+        next_day += [
+            row.but(amount=row.net) for row in self.flows("jpm_settle") if row.key("level event status") == paid
+        ]
         rows = [row.but(run_date=weekday_after(row.report_date, 1)) for row in next_day]
         for row in self.flows("boaml_settle"):
             if row.code == "RDV" and row.settle_date == weekday_after(row.report_date, 2):
@@ -122,10 +134,16 @@ class Cash(Archive, Securities):
             if (row.report_date + timedelta(1)).day == 1
         ]
         due = ("Trade", "Reset", "UNSETTLED")
-        next_day += [row.but(amount=row.net) for row in self.flows("jpm_settle") if row.key("level event status") == due]
+        next_day += [
+            row.but(amount=row.net) for row in self.flows("jpm_settle") if row.key("level event status") == due
+        ]
         settling = [row for row in self.flows("boaml_settle") if (row.event, row.code) == ("Reset", "RFIN")]
-        settling += [row.but(amount=row.financing) for row in self.flows("ms_settle") if row.is_own and row.event == "Reset"]
-        rows = [row.but(run_date=weekday_after(row.report_date, 1)) for row in next_day if row.report_date.weekday() < 5]
+        settling += [
+            row.but(amount=row.financing) for row in self.flows("ms_settle") if row.is_own and row.event == "Reset"
+        ]
+        rows = [
+            row.but(run_date=weekday_after(row.report_date, 1)) for row in next_day if row.report_date.weekday() < 5
+        ]
         rows += [row.but(run_date=row.settle_date) for row in settling if self._is_searched(row)]
         return [
             key.but(amount=amount, month_label=f"{key.run_date.replace(day=1) - timedelta(1):%b %y}")
@@ -181,10 +199,15 @@ class Cash(Archive, Securities):
             line = Record(fund=day.fund, prime=day.prime, run_date=day.settle_date, section="TOTAL")
             sums = zip(("WITHIN", "OVER", "ALL"), day.key("within_total over_total overall_total"))
             rows += [line.but(row_no=row_no, label=label, diff=diff) for row_no, (label, diff) in enumerate(sums, 1)]
-        rows += [row.but(section="INTEREST", row_no=1, label=row.month_label, diff=row.amount) for row in self.reset_financing]
+        rows += [
+            row.but(section="INTEREST", row_no=1, label=row.month_label, diff=row.amount)
+            for row in self.reset_financing
+        ]
         dividends = sorted(self.reconcile_dividends, key=lambda row: row.key("ticker settle_date"))
         for run in grouped(dividends, "fund prime run_date").values():
-            rows += [r.but(section="DIVIDEND", row_no=n, label=r.status, trade_date=r.ex_date) for n, r in enumerate(run, 1)]
+            rows += [
+                r.but(section="DIVIDEND", row_no=n, label=r.status, trade_date=r.ex_date) for n, r in enumerate(run, 1)
+            ]
         return rows
 
     @cached_property
@@ -203,7 +226,9 @@ class Cash(Archive, Securities):
         for row in self.flows("boaml_physical") + [row for row in self.flows("ubs_balance") if row.is_own]:
             key = row.key(f"{folder} currency")
             balances[key] = balances.get(key, 0) + (row.balance or 0)
-        return [Record(zip(f"{folder} currency".split(), key), balance=value) for key, value in balances.items() if key[3]]
+        return [
+            Record(zip(f"{folder} currency".split(), key), balance=value) for key, value in balances.items() if key[3]
+        ]
 
     @cached_property
     def broker_margin(self):

@@ -5,7 +5,19 @@ from decimal import ROUND_HALF_UP, Decimal
 from functools import cached_property
 from statistics import mean
 
-from tests.bruteforce.basics import absolute, each_group, first, first_by, grouped, minus, number, over, six, times, without
+from tests.bruteforce.basics import (
+    absolute,
+    each_group,
+    first,
+    first_by,
+    grouped,
+    minus,
+    number,
+    over,
+    six,
+    times,
+    without,
+)
 from tests.bruteforce.reports import Archive, read_date
 from tests.bruteforce.securities import NOTHING, Securities
 
@@ -44,7 +56,9 @@ class Holdings(Archive, Securities):
         """Report lines with the defaults that most layouts share."""
         src, on_swap = kind.split("_")[0].upper(), "SWAP" if kind.endswith("swap") else "PHYSICAL"
         return [
-            row.but(src_file=row.file_path, src=src, prime=src, on_swap=on_swap, maturity=read_date(row, "maturity")).but(
+            row.but(
+                src_file=row.file_path, src=src, prime=src, on_swap=on_swap, maturity=read_date(row, "maturity")
+            ).but(
                 sedol=six(row.sedol), side=side(row.quantity is not None and row.quantity >= 0)
             )
             for row in self.numeric(kind)
@@ -88,7 +102,9 @@ class Holdings(Archive, Securities):
 
     @cached_property
     def holdings_cs(self):
-        swaps, physicals = [row for row in self.drafts("cs_swap", own=True) if row.entity], self.drafts("cs_physical", own=True)
+        swaps, physicals = [
+            row for row in self.drafts("cs_swap", own=True) if row.entity
+        ], self.drafts("cs_physical", own=True)
         for row in swaps:
             row["side"] = side((row.flag or "").lower() == "long")
             row.update(ref_rate=over(row.rate, 100), ref_spread=over(row.spread, 10000 * SIGNS[row.side]))
@@ -103,7 +119,9 @@ class Holdings(Archive, Securities):
 
     @cached_property
     def holdings_boaml(self):
-        physicals = [row for row in self.drafts("boaml_physical") if (row.product, row.code) == ("Equities", "PHYSICAL")]
+        physicals = [
+            row for row in self.drafts("boaml_physical") if (row.product, row.code) == ("Equities", "PHYSICAL")
+        ]
         rows = [row.but(side=side(row.flag in ("l", "L"))) for row in physicals]
         for row in self.drafts("boaml_swap", own=True, is_open=True):
             row["on_swap"] = "SWAP" if row.product == "Equity Index" else self.swap_type.get(row.fund, "SWAP")
@@ -191,12 +209,16 @@ class Holdings(Archive, Securities):
     @cached_property
     def apply_security_overrides(self):
         names = first_by(self.reference("name_override"), lambda row: row.match_text)
-        swaps = first_by([r for r in self.master if "_SWAP_" in (r.sedol or "")], lambda r: without(r.bb_code, " Index"))
+        swaps = first_by(
+            [r for r in self.master if "_SWAP_" in (r.sedol or "")], lambda r: without(r.bb_code, " Index")
+        )
         blocked, rows = {row.match_text for row in self.reference("blocked_isin")}, []
         for row in self.assign_row_ids:
             ticker, sedol = names.get(row.name, row).key("bb_code sedol")
             new = (ticker, first(swaps.get(ticker, NOTHING).sedol, sedol), None if row.isin in blocked else row.isin)
-            rows.append(row.but(bb_code=new[0], sedol=new[1], isin=new[2], changed=new != row.key("bb_code sedol isin")))
+            rows.append(
+                row.but(bb_code=new[0], sedol=new[1], isin=new[2], changed=new != row.key("bb_code sedol isin"))
+            )
         return rows
 
     @cached_property
@@ -225,7 +247,12 @@ class Holdings(Archive, Securities):
     def weighted_spreads(self):
         boaml = self._boaml_lots((file.run_date, file) for file in self.fallback_report if file.broker == "BOAML")
         ubs = [
-            row.but(src="UBS", security_id=row.sedol, spread=over(minus(row.spread, row.borrow), 100), weight=absolute(row.quantity))
+            row.but(
+                src="UBS",
+                security_id=row.sedol,
+                spread=over(minus(row.spread, row.borrow), 100),
+                weight=absolute(row.quantity),
+            )
             for row in self.drafts("ubs_rates", own=True)
         ]
         return weigh([*boaml, *ubs, *self._ms_lots(lambda row: row.trade_date == row.report_date, float)])
@@ -240,7 +267,9 @@ class Holdings(Archive, Securities):
     @cached_property
     def mean_spreads(self):
         jpm = [row.but(spread=over(row.spread, -100)) for row in self.drafts("jpm_rates") if row.flag == "S"]
-        cicc = [r.but(spread=over(r.spread, 10000), bb_code=without(r.bb_code, " Equity")) for r in self.drafts("cicc_swap")]
+        cicc = [
+            r.but(spread=over(r.spread, 10000), bb_code=without(r.bb_code, " Equity")) for r in self.drafts("cicc_swap")
+        ]
         lots = [lot for lot in jpm + cicc if None not in (lot.bb_code, lot.spread)]
         groups = each_group(lots, "fund report_date src bb_code")
         return [key.but(spread=mean(lot.spread for lot in group), lot_count=len(group)) for key, group in groups]
@@ -255,7 +284,10 @@ class Holdings(Archive, Securities):
         loan_days = {file.key("fund report_date") for file in self.scan_report_archive if file.kind == "ms_loan"}
 
         def spread_of(row):
-            by = {name: weighted.get(row.key(f"fund report_date src side {name}")) for name in ("sedol", "ric", "internal_id")}
+            by = {
+                name: weighted.get(row.key(f"fund report_date src side {name}"))
+                for name in ("sedol", "ric", "internal_id")
+            }
             if row.src == "BOAML":
                 return first(*by.values(), over(row.spread, 100), 0.0)
             if row.src == "UBS":
@@ -267,12 +299,16 @@ class Holdings(Archive, Securities):
                 return by["ric"]
             return over(loans.get(row.key("fund report_date cusip"), NOTHING).rate, 100) if row.side == "S" else None
 
-        swaps = [row for row in self.holdings_boaml + self.holdings_ubs + self.holdings_jpm if row.on_swap != "PHYSICAL"]
+        swaps = [
+            row for row in self.holdings_boaml + self.holdings_ubs + self.holdings_jpm if row.on_swap != "PHYSICAL"
+        ]
         return [row.but(ref_spread=spread_of(row)) for row in swaps + self.holdings_ms]
 
     @cached_property
     def flag_expiring(self):
-        dated = [row.but(days_left=(row.maturity - row.report_date).days) for row in self.assign_row_ids if row.maturity]
+        dated = [
+            row.but(days_left=(row.maturity - row.report_date).days) for row in self.assign_row_ids if row.maturity
+        ]
         return [row for row in dated if row.days_left <= 7]
 
     @cached_property
@@ -290,14 +326,21 @@ class Holdings(Archive, Securities):
         reported = [row.but(party="broker") for row in self.consolidate_holdings if row.src != "BBG"]
         covered = {row.key("fund report_date prime") for row in reported}
         lots = [lot for lot in self.table("book_holdings") if lot.key("fund holding_date prime") in covered]
-        book = [lot.but(party="book", report_date=lot.holding_date, quantity=lot.quantity_adj) for lot in self.resolved(lots)]
+        book = [
+            lot.but(party="book", report_date=lot.holding_date, quantity=lot.quantity_adj)
+            for lot in self.resolved(lots)
+        ]
         rows = []
         for key, group in each_group([row for row in reported + book if row.z_sedol], "fund report_date prime z_sedol"):
             for (party,), lines in grouped(group, "party").items():
                 quantity = sum(Decimal(str(line.quantity or 0)) for line in lines)
                 key[f"{party}_quantity"] = quantity.quantize(Decimal("0.0001"), ROUND_HALF_UP)
             key["diff"] = (key.broker_quantity or 0) - (key.book_quantity or 0)
-            tests = {"BOOK_MISSING": key.book_quantity is None, "BROKER_MISSING": key.broker_quantity is None, "DIFF": key.diff}
+            tests = {
+                "BOOK_MISSING": key.book_quantity is None,
+                "BROKER_MISSING": key.broker_quantity is None,
+                "DIFF": key.diff,
+            }
             rows.append(key.but(status=next((status for status, holds in tests.items() if holds), "MATCH")))
         return rows
 

@@ -43,7 +43,9 @@ class Mail(Tables):
                 name = re.search('filename="(.+?)"', own.get("Content-Disposition", ""))
                 if name and re.search("xls|csv|application", own["Content-Type"]):
                     content = base64.b64decode(encoded)
-                    row = message.but(attachment_no=position, file_name=name[1], content=content, byte_count=len(content))
+                    row = message.but(
+                        attachment_no=position, file_name=name[1], content=content, byte_count=len(content)
+                    )
                     row.update(content_type=own["Content-Type"].split(";")[0], sent_utc=sent_utc(headers))
                     rows.append(row.but(sha256=hashlib.sha256(content).hexdigest()))
         return rows
@@ -57,7 +59,9 @@ class Mail(Tables):
                 if rule.ref_kind == "recap_rule":
                     applies = rule.market in (None, "IN") or mentions(message.subject, rule.market)
                 else:
-                    applies, day = rule.keywords is None or mentions(message.body, rule.keywords), weekday_after(day, -1)
+                    applies, day = rule.keywords is None or mentions(
+                        message.body, rule.keywords
+                    ), weekday_after(day, -1)
                 if applies and mentions(message.subject, rule.title) and None not in (rule.dest, rule.broker):
                     folder = f"{rule.dest}/{day:%Y%m%d}/{rule.broker}"
                     rows.append(message.but(rule_id=rule.ref_id, rule_kind=rule.ref_kind, mail_date=day, folder=folder))
@@ -93,7 +97,9 @@ class Mail(Tables):
                     is_recall = (number(lines[min(lines)].get("Commission Charge")) or 0) < 0
                     row = file.but(line_no=line_no, recap_type="recall" if is_recall else "market trade")
                     row.update(fund=line.get("SLE") or "FND_DEFAULT", ticker=line.get("Ticker"), side=line.get("Side"))
-                    rows.append(row.but(quantity=cash(line.get("Quantity")), commission=cash(line.get("Commission Charge"))))
+                    rows.append(
+                        row.but(quantity=cash(line.get("Quantity")), commission=cash(line.get("Commission Charge")))
+                    )
         return rows
 
     @cached_property

@@ -28,7 +28,11 @@ class MonthEnd(Cash):
         for lot in self.table("book_holdings"):
             size = None if lot.quantity_adj is None else float(lot.quantity_adj)
             close, cost = over(lot.price_local_now, lot.fx_rate_now), over(lot.price_local_adj, lot.fx_rate_adj)
-            figures = {"value": times(size, close), "paid": times(size, cost), "profit": times(size, minus(close, cost))}
+            figures = {
+                "value": times(size, close),
+                "paid": times(size, cost),
+                "profit": times(size, minus(close, cost)),
+            }
             lots.append(lot.but(valuation_date=lot.holding_date, ticker=lot.bb_code, close=close, **figures))
         return [lot for lot in lots if lot.ticker is not None]
 
@@ -71,12 +75,16 @@ class MonthEnd(Cash):
             wanted = words(row.name)
             best = dict(sorted((ticker, len(wanted & name) / len(wanted | name)) for ticker, name in listed))
             ranked = sorted((ticker for ticker in best if best[ticker] >= 0.5), key=lambda ticker: -best[ticker])
-            rows += [row.but(rank_no=n, ticker=ticker, similarity=best[ticker]) for n, ticker in enumerate(ranked[:3], 1)]
+            rows += [
+                row.but(rank_no=n, ticker=ticker, similarity=best[ticker]) for n, ticker in enumerate(ranked[:3], 1)
+            ]
         return rows
 
     def _sheets(self, kind):
         files = [file for file in self.latest_report if file.kind == kind]
-        return [(file.but(valuation_date=file.report_date), name, grid) for file in files for name, grid in sheets(file)]
+        return [
+            (file.but(valuation_date=file.report_date), name, grid) for file in files for name, grid in sheets(file)
+        ]
 
     @cached_property
     def nav_swap_lines(self):
@@ -86,7 +94,9 @@ class MonthEnd(Cash):
             if name.startswith("EQD_") and starts:
                 for row_no in takewhile(lambda row_no: leading(grid.get(row_no)), count(starts[0])):
                     line = dict(zip(grid.get(starts[0] - 1, []), grid[row_no]))
-                    row = file.but(prime=name[4:], row_no=row_no, security_id=line.get("Security"), name=line.get("Description"))
+                    row = file.but(
+                        prime=name[4:], row_no=row_no, security_id=line.get("Security"), name=line.get("Description")
+                    )
                     row.update(quantity=cash(line.get("SSNC Contracts")), mtm=cash(line.get("SSNC OTE")))
                     row.update(close_price=number(line.get("SSNC Closing Price")))
                     rows.append(row.but(adjustment=cash(line.get("Adjusted OTE Difference"))))
@@ -96,11 +106,17 @@ class MonthEnd(Cash):
     def admin_dividend_accruals(self):
         accounts, rows = grouped(self.table("fund_accounts"), "fund account"), []
         for file, name, grid in self._sheets("nav_pack"):
-            below = [row_no for row_no in grid if row_no > 14 and any(grid[row_no]) and name == "Accrued Dividend Break Summary"]
+            below = [
+                row_no
+                for row_no in grid
+                if row_no > 14 and any(grid[row_no]) and name == "Accrued Dividend Break Summary"
+            ]
             for row_no in takewhile(lambda row_no: "Overall" not in (leading(grid[row_no]) or ""), below):
                 line = dict(zip(grid[14], grid[row_no]))
                 security, account = swap_id(line.get("Investment Id")), line.get("Cash Account")
-                row = file.but(row_no=row_no, security_id=security, account=account, amount=cash(line.get("Accrued Amount")))
+                row = file.but(
+                    row_no=row_no, security_id=security, account=account, amount=cash(line.get("Accrued Amount"))
+                )
                 row["ticker"] = self.ticker(security, "RIC", "ISIN") or self.ticker(six(security), "SEDOL")
                 rows.append(row.but(prime=min((held.broker for held in accounts[file.fund, account]), default=None)))
         return rows
@@ -124,7 +140,11 @@ class MonthEnd(Cash):
                 row["status"] = "DIFF" if abs(row.diff) > 10 else "MATCH"
             rows.append(row)
         rows.sort(key=lambda row: (row.diff is None, -(row.diff or 0), row.ticker))
-        return [r.but(rank_no=n) for report in grouped(rows, "fund valuation_date").values() for n, r in enumerate(report, 1)]
+        return [
+            r.but(rank_no=n)
+            for report in grouped(rows, "fund valuation_date").values()
+            for n, r in enumerate(report, 1)
+        ]
 
     @cached_property
     def reconcile_swap_valuation(self):
@@ -139,7 +159,10 @@ class MonthEnd(Cash):
     @cached_property
     def reconcile_nav_swaps(self):
         book = [lot.but(party="book") for lot in self.lots if lot.on_swap == "SWAP"]
-        admin = [r.but(party="admin", ticker=self.ticker(swap_id(r.security_id), "OVERRIDE", "RIC")) for r in self.nav_swap_lines]
+        admin = [
+            r.but(party="admin", ticker=self.ticker(swap_id(r.security_id), "OVERRIDE", "RIC"))
+            for r in self.nav_swap_lines
+        ]
         adjustments = [
             file.but(party="adjustments", prime=file.broker, ticker=cells[0], adjustment=cash(cells[1]))
             for file, name, grid in self._sheets("book_adjust")
@@ -148,9 +171,15 @@ class MonthEnd(Cash):
         ]
         month_ends, rows = self.latest("nav_pack"), []
         for key, group in each_group(book + admin + adjustments, "fund valuation_date prime ticker"):
-            lots, lines, changes = ([r for r in group if r.party == party] for party in ("book", "admin", "adjustments"))
-            key.update(book_quantity=total(lot.quantity_adj for lot in lots), book_mtm=total(lot.profit for lot in lots))
-            key.update({f"admin_{name}": total(line[name] for line in lines) for name in ("quantity", "mtm", "adjustment")})
+            lots, lines, changes = (
+                [r for r in group if r.party == party] for party in ("book", "admin", "adjustments")
+            )
+            key.update(
+                book_quantity=total(lot.quantity_adj for lot in lots), book_mtm=total(lot.profit for lot in lots)
+            )
+            key.update(
+                {f"admin_{name}": total(line[name] for line in lines) for name in ("quantity", "mtm", "adjustment")}
+            )
             if len(grouped(lots, "sec_name close")) <= 1:
                 key["book_open"] = over(total(lot.paid for lot in lots), float(key.book_quantity)) or 0
                 key["book_close"] = total(lot.close for lot in lots[:1])

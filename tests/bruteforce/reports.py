@@ -186,7 +186,9 @@ class Archive(Tables):
     @cached_property
     def conform_report_rows(self):
         return [
-            Record(zip(("file_path", "sheet_name", "line_no", "kind"), row.key("file_path sheet_name line_no kind"))).but(
+            Record(
+                zip(("file_path", "sheet_name", "line_no", "kind"), row.key("file_path sheet_name line_no kind"))
+            ).but(
                 field_name=field, cell=row[field], carried=field not in row.stated
             )
             for row in self.report_rows
@@ -226,5 +228,7 @@ class Archive(Tables):
     def fallback_report(self):
         served = list((self.served_rate_files("boaml_extract") | self.served_rate_files("boaml_rates")).items())
         settlements = {key: file for key, file in self.latest("ms_settle").items() if key[1].weekday() < 5}
-        served += ({(fund, weekday_after(day, 1)): file for (fund, day), file in settlements.items()} | settlements).items()
+        served += (
+            {(fund, weekday_after(day, 1)): file for (fund, day), file in settlements.items()} | settlements
+        ).items()
         return [file.but(run_date=day, is_fallback=file.report_date != day) for (_, day), file in served]

@@ -71,7 +71,9 @@ class Securities(Tables):
             for mark, ending in (("-R TB", "_n.BK"), ("/F TB", "_f.BK")):
                 if ".BK" in (line.ric or "") and mark in (line.ticker or ""):
                     ric = line.ric.split(".BK")[0] + ending
-            offers += [(*pair, line.ticker) for pair in (("RIC", ric), ("ISIN", line.isin), ("SEDOL", line.sedol_traded))]
+            offers += [
+                (*pair, line.ticker) for pair in (("RIC", ric), ("ISIN", line.isin), ("SEDOL", line.sedol_traded))
+            ]
         return {(kind, key): ticker for kind, key, ticker in reversed(offers) if None not in (key, ticker)}
 
     def ticker(self, security_id, *id_types):
@@ -135,5 +137,7 @@ class Securities(Tables):
                 if (node := waiting.pop()) in neighbours:
                     group.append(node.split(":", 1))
                     waiting += neighbours.pop(node)
-            rows += [Record(id_type=kind, security_id=value, group_id=start, group_size=len(group)) for kind, value in group]
+            rows += [
+                Record(id_type=kind, security_id=value, group_id=start, group_size=len(group)) for kind, value in group
+            ]
         return rows

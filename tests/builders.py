@@ -107,7 +107,9 @@ def report(name: str, on: str, lines: Iterable[Mapping], fund: str = "FND_A", ve
         csv.writer(text := io.StringIO(), delimiter=layout.separator).writerows(grid)
         content = zipped({"LOANRATES_1.txt": text.getvalue()}) if layout.container is Container.ZIP else text.getvalue()
     folder = f"{fund}/{day(on):%Y%m%d}/{layout.kind.split('_')[0].upper()}"
-    return stored_file(f"{folder}/{layout.kind}.{version}{layout.container.value[0]}", content, f"11-20 08:{version:02d}")
+    return stored_file(
+        f"{folder}/{layout.kind}.{version}{layout.container.value[0]}", content, f"11-20 08:{version:02d}"
+    )
 
 
 def zipped(members: Mapping[str, str | bytes]) -> bytes:

@@ -43,3 +43,11 @@ def duck(folder: str) -> Iterator[duckdb.DuckDBPyConnection]:
 @pytest.fixture(scope="session")
 def brute_force(folder: str) -> BruteForce:
     return BruteForce(folder)
+
+
+@pytest.fixture
+def uncoalesced(spark: SparkSession) -> Iterator[None]:
+    """Keep small data spread over many partitions, as large data would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

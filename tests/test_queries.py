@@ -91,7 +91,9 @@ def test_distinct_counts_are_within_five_percent(run, duck):
         SELECT emsx_exchange, snapshot_at::date, count(*), count(DISTINCT emsx_sequence), count(DISTINCT emsx_ticker)
         FROM blotter_snapshots WHERE msg_sub_type = 'O' AND emsx_exchange IS NOT NULL
         GROUP BY GROUPING SETS ((1, 2), (1))""").fetchall()
-    found = {(row["emsx_exchange"], row["snapshot_date"]): row for row in run(trades.blotter_distinct_counts).to_pylist()}
+    found = {
+        (row["emsx_exchange"], row["snapshot_date"]): row for row in run(trades.blotter_distinct_counts).to_pylist()
+    }
     assert len(found) == len(exact)
     for exchange, snapshot_date, row_count, *counts in exact:
         row = found[exchange, snapshot_date]
