@@ -12,6 +12,7 @@ from afterfill.operators.mail.versions import INTAKE_MODES
 from afterfill.operators.trades.feeds import INTRADAY_VARIANTS
 from afterfill.scope import Scope
 from afterfill.session import build_session
+from afterfill.sources.exports import read_blotter_dumps
 from afterfill.sources.folders import read_folder_tree
 from afterfill.sources.inputs import Inputs
 from afterfill.streaming.base import StreamJob
@@ -69,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, options) in JOBS.items():
         command = add_command(name, job)
         command.add_argument("--reports", help="read reports from this folder tree instead of the report_files table")
+        command.add_argument("--blotter", help="read snapshots from this folder of CSV dumps instead of their table")
         command.add_argument("--funds", nargs="+")
         command.add_argument("--brokers", nargs="+")
         command.add_argument("--date", help="shorthand for equal --start and --end", **_DATE)
@@ -96,6 +98,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
     if "reports" in options:
         inputs = inputs.replacing(report_files=read_folder_tree(spark, options.pop("reports")))
+    if "blotter" in options:
+        inputs = inputs.replacing(blotter_snapshots=read_blotter_dumps(spark, options.pop("blotter")))
     names = {limit: tuple(options.pop(limit)) for limit in ("funds", "brokers") if limit in options}
     day = options.pop("date", None)
     scope = Scope(**names, start=options.pop("start", day), end=options.pop("end", day))

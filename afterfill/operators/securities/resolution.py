@@ -67,9 +67,9 @@ def complete_identifiers(cleaned: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def resolve_primary_listing(rows: DataFrame, current: DataFrame) -> DataFrame:
-    """Add ``z_sedol``, ``z_bb_code``, ``z_bb_code_long`` and ``z_bb_code_short`` from ``bb_code``, ``sedol``, ``isin``.
+    """Add the primary listing as ``z_sedol`` and ``z_bb_code``, and its ``_long`` and ``_short`` lines likewise.
 
-    A SEDOL is trusted above a ticker even if the master does not know it, and the ISIN is the last resort.
+    ``sedol`` is trusted above ``bb_code`` even if the master does not know it, and ``isin`` is the last resort.
     """
     aliases = security_aliases(current).where(f"priority < {INDIA_FUTURE_PRIORITY}")
     ticker = generic_ticker("bb_code")
@@ -79,7 +79,8 @@ def resolve_primary_listing(rows: DataFrame, current: DataFrame) -> DataFrame:
         f"""{generic_ticker(f"replace({line}, ' Equity')")} AS {line}"""
         for line in ("bb_code", "bb_code_long", "bb_code_short")
     )
-    by_isin = first_per(current, {"isin": "isin"}, "master_id", by_isin=f"struct(sedol_hist_0, {', '.join(lines)})")
+    listed = f"struct(sedol_hist_0, sedol_long, sedol_short, {', '.join(lines)})"
+    by_isin = first_per(current, {"isin": "isin"}, "master_id", by_isin=listed)
 
     found = derive(rows, own_ticker=composite_ticker("bb_code"), own_sedol=sedol_key("sedol"))
     found = look_up(look_up(found, by_sedol.toDF("own_sedol", "traded"), "own_sedol"), by_ticker, "own_ticker")
@@ -88,6 +89,8 @@ def resolve_primary_listing(rows: DataFrame, current: DataFrame) -> DataFrame:
     return found.selectExpr(
         *rows.columns,
         "coalesce(parent_sedol, by_isin.sedol_hist_0) AS z_sedol",
+        "coalesce(own_sedol, sedol_by_ticker, by_isin.sedol_long) AS z_sedol_long",
+        "coalesce(own_sedol, sedol_by_ticker, by_isin.sedol_short) AS z_sedol_short",
         "coalesce(parent.ticker, own_ticker, by_isin.bb_code) AS z_bb_code",
         "coalesce(own_ticker, traded.ticker, by_isin.bb_code_long) AS z_bb_code_long",
         "coalesce(own_ticker, traded.ticker, by_isin.bb_code_short) AS z_bb_code_short",

@@ -14,7 +14,9 @@ from afterfill.workspace import scratch_folder
 _LINE = ("src_file", "line_no")
 _POSITION = (*_LINE, "fund", "report_date", "src", "prime", "side", "on_swap", "quantity")
 _VALUES = "net_price_local net_price_usd net_notional_local net_notional_usd"
-_SWAP_TERMS = "ref_spread ref_index ref_rate accrued_interest_usd accrued_div_usd div_pct curr_swap curr_underlying src_ref"
+_SWAP_TERMS = (
+    "ref_spread ref_index ref_rate accrued_interest_usd accrued_div_usd div_pct curr_swap curr_underlying src_ref"
+)
 
 
 def _plan(spark: SparkSession, folder: str, *prefixes: str) -> HoldingsPlan:

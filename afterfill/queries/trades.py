@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.jobs import trades as jobs
 from afterfill.operators.reference import attach_fx
-from afterfill.operators.relational.frames import accepted
+from afterfill.operators.relational.frames import accepted, derive, project, summarise
+from afterfill.operators.relational.lookups import unmapped_rows
 from afterfill.operators.trades import charges, feeds, settlement, snapshots, tickets
 from afterfill.operators.trades.allocation import LEG_KEY, explode_legs, read_allocations
 from afterfill.operators.trades.snapshots import ORDER_KEY
 from afterfill.plans.trades import TRADE_COLUMNS, TradePlan
+from afterfill.sources.delimited import text_tables
+from afterfill.sources.folders import read_folder_tree
 from afterfill.sources.inputs import Inputs
 from afterfill.streaming.intraday_fills import IntradayFills
 from afterfill.workspace import scratch_folder
@@ -86,6 +89,14 @@ def unknown_fund_trades(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).unknown_fund_trades
 
 
+def unlisted_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers on live orders that no tradable line lists, so that their trades lack currency and lot size."""
+    plan = _plan(spark, folder)
+    used = {"order_count": "count(*)", "first_date": "min(trade_date)", "last_date": "max(trade_date)"}
+    tickers = summarise(plan.decoded.withColumnRenamed("emsx_ticker", "ticker"), ["ticker"], **used)
+    return unmapped_rows(tickers, plan.lines.selectExpr("bb_code_traded AS ticker"), ["ticker"])
+
+
 def settlement_dates(spark: SparkSession, folder: str) -> DataFrame:
     """When each live order settles. ``markets_without_lag`` lists where no date can be computed."""
     plan = _plan(spark, folder)
@@ -138,6 +149,21 @@ def feed_boaml(spark: SparkSession, folder: str) -> DataFrame:
     return _deliver(spark, folder, "boaml")
 
 
+def delivered_boaml_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write BOAML's files and read them back: each one's checksum, its records, and the count in its trailer."""
+    output = scratch_folder(spark, "feeds")
+    jobs.deliver_feed(Inputs(spark, folder), output, "boaml")
+    files = read_folder_tree(spark, output).where("startswith(file_path, 'brokers/')")
+    return project(
+        text_tables(derive(files, sha256="sha2(file_bytes, 256)")),
+        "file_path",
+        "file_size",
+        "sha256",
+        record_count="size(records) - 2L",
+        trailer_count="bigint(substring_index(element_at(records, -1), '|', -1))",
+    )
+
+
 def feed_gs(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the end-of-day trade file for GS."""
     return _deliver(spark, folder, "gs").drop("order_date")

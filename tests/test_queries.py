@@ -19,7 +19,7 @@ STATED_IN_SQL = {
     trades: """assign_trading_date market_close_snapshot decode_orders enrich_orders explode_allocations
         rescale_allocations allocate_fills allocated_trades unknown_fund_trades settlement_dates markets_without_lag
         trade_charges clean_dates clean_manual_tickets feed_fund_fills feed_order_import feed_boaml feed_gs
-        feed_platform feed_intraday trade_capture_run stream_intraday_fills""",
+        feed_platform feed_intraday trade_capture_run stream_intraday_fills unlisted_tickers""",
 }
 SQL_NAMES = {"trade_capture_run": "feed_manifest", "stream_intraday_fills": "current_intraday_fills"}
 STATED_IN_LOOPS = {
@@ -31,7 +31,8 @@ STATED_IN_LOOPS = {
         weighted_spreads mean_spreads attach_spreads flag_expiring financing_cost_rollup consolidate_holdings
         spread_history reconcile_positions""",
     cash: """scan_ledger lookback_reports broker_unwinds broker_dividends reset_financing reconcile_unwinds
-        reconcile_dividends break_totals rank_breaks cash_break_report cash_balances broker_margin stream_cash_breaks""",
+        reconcile_dividends break_totals rank_breaks cash_break_report cash_balances broker_margin
+        stream_cash_breaks""",
     month_end: """admin_valuations nav_swap_lines admin_dividend_accruals reconcile_swap_valuation
         reconcile_physical_valuation reconcile_nav_swaps""",
     mail: "extract_attachments match_mail_rules filter_attachments classify_recaps latest_attachments mailbox_intake",
@@ -126,6 +127,25 @@ def test_order_numbers_do_not_repeat_within_a_day(run):
     assert set(uses.values()) == {1}
 
 
+def test_delivered_files_hold_as_many_records_as_their_trailers_say(run, duck):
+    daily = f"SELECT count(*), count(*) FROM ({statement('feed_boaml')}) GROUP BY trade_date ORDER BY trade_date"
+    files = run(trades.delivered_boaml_files).sort_by("file_path").to_pylist()
+    assert [(file["record_count"], file["trailer_count"]) for file in files] == duck.sql(daily).fetchall()
+
+
+@pytest.mark.parametrize(
+    ("query", "key", "kept", "kept_key"),
+    [
+        (holdings.rejected_positions, "src_file line_no", "holdings_boaml", "src_file line_no"),
+        (cash.rejected_cash_lines, "source row_id", "broker_unwinds", "src_file line_no"),
+        (mail.rejected_attachments, "message_id attachment_no", "extract_attachments", "message_id attachment_no"),
+    ],
+)
+def test_nothing_is_both_rejected_and_kept(query, key, kept, kept_key, run, brute_force):
+    rejects = {tuple(row.values()) for row in run(query).select(key.split()).to_pylist()}
+    assert not rejects & {row.key(kept_key) for row in getattr(brute_force, kept)}
+
+
 def test_files_reported_unreadable_give_no_cells(run, brute_force):
     cells = brute_force.read_delimited_reports + brute_force.read_workbook_reports + brute_force.read_zipped_reports
     unreadable = set(run(archive.unreadable_reports)["file_path"].to_pylist())
