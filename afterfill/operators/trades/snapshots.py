@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from afterfill.functions.dates import at_time, is_weekday, trading_date
 from afterfill.functions.sql import array_of, choose, literal, one_of, recode
 from afterfill.operators.relational.frames import derive, project, summarise
+from afterfill.operators.relational.lookups import top_per
 from afterfill.operators.trades.markets import CUT_OFFS, END_OF_DAY, EXCHANGE_MARKETS
 
 ORDER_KEY = ("trade_date", "emsx_sequence")
@@ -40,14 +41,19 @@ def market_closes(snapshots: DataFrame) -> DataFrame:
     ).where("snapshot_at IS NOT NULL")
 
 
-def closing_orders(snapshots: DataFrame, closes: DataFrame) -> DataFrame:
-    """Each market's orders, once each, as they stood in the snapshot that ``market_closes`` chose for it."""
+def closing_messages(snapshots: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each market's order messages in the snapshot that ``market_closes`` chose for it, repeats included."""
     market = recode("emsx_exchange", EXCHANGE_MARKETS)
     cut_off = recode("emsx_exchange", {code: CUT_OFFS[name] for code, name in EXCHANGE_MARKETS.items()})
     orders = derive(snapshots.where("msg_sub_type = 'O'"), market=market, cut_off=cut_off)
     # There is one close per weekday and cut-off, about a thousand rows a year, whatever the blotter's size.
     chosen = orders.join(F.broadcast(closes.select("snapshot_at", "cut_off", "trade_date")), ["snapshot_at", "cut_off"])
-    return chosen.drop("cut_off").dropDuplicates([*ORDER_KEY, "snapshot_at"])
+    return chosen.drop("cut_off")
+
+
+def closing_orders(messages: DataFrame) -> DataFrame:
+    """Each order of a trade date once. If it was moved to another market during the day, the later close counts."""
+    return top_per(messages, ORDER_KEY, "snapshot_at DESC")
 
 
 def unknown_exchange_orders(snapshots: DataFrame) -> DataFrame:

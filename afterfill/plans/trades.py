@@ -17,7 +17,7 @@ from afterfill.operators.trades.allocation import (
     rescale_allocations,
 )
 from afterfill.operators.trades.orders import decode_orders, enrich_orders
-from afterfill.operators.trades.snapshots import ORDER_KEY, closing_orders, market_closes, unknown_exchange_orders
+from afterfill.operators.trades.snapshots import ORDER_KEY, closing_messages, closing_orders, market_closes, unknown_exchange_orders
 from afterfill.operators.trades.tickets import clean_manual_tickets
 from afterfill.plans.base import Plan
 
@@ -48,7 +48,7 @@ class TradePlan(Plan):
     @cached_property
     def closing(self) -> DataFrame:
         closes = self.scope.restrict(market_closes(self.snapshots).where("is_trading_day"), day="trade_date")
-        return closing_orders(self.snapshots, closes)
+        return closing_orders(closing_messages(self.snapshots, closes))
 
     @cached_property
     def decoded(self) -> DataFrame:

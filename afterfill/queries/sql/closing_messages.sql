@@ -9,4 +9,7 @@ chosen AS (
     FROM (SELECT DISTINCT snapshot_at::date AS trade_date FROM times WHERE isodow(snapshot_at) <= 5), markets, times
     WHERE snapshot_at >= trade_date AND snapshot_at < trade_date + to_minutes(minutes)
     GROUP BY ALL)
-SELECT DISTINCT * FROM chosen JOIN blotter_snapshots USING (emsx_exchange, snapshot_at) WHERE msg_sub_type = 'O'
+SELECT DISTINCT ON (trade_date, emsx_sequence) *
+FROM chosen JOIN blotter_snapshots USING (emsx_exchange, snapshot_at)
+WHERE msg_sub_type = 'O'
+ORDER BY snapshot_at DESC

@@ -6,7 +6,7 @@ from afterfill.operators.relational.asof import distinct_dates
 from afterfill.operators.relational.frames import summarise
 from afterfill.operators.relational.lookups import mapped_rows
 from afterfill.operators.trades.feeds import intraday_feed
-from afterfill.operators.trades.snapshots import closing_orders, market_closes
+from afterfill.operators.trades.snapshots import closing_messages, closing_orders, market_closes
 from afterfill.plans.trades import TradePlan
 from afterfill.sinks.tables import Table
 from afterfill.streaming.base import StreamJob, with_stored
@@ -31,9 +31,10 @@ class IntradayFills(StreamJob):
         dates = distinct_dates(arrived, "trade_date")
         best = {"is_trading_day": "bool_or(is_trading_day)", "snapshot_at": "max(snapshot_at)"}
         closes.replace_dates(summarise(with_stored(arrived, closes, dates), ["trade_date", "cut_off"], **best))
-        orders.replace_dates(closing_orders(with_stored(batch, orders, dates), closes.read(dates)), dates)
+        orders.replace_dates(closing_messages(with_stored(batch, orders, dates), closes.read(dates)), dates)
 
         plan = TradePlan(self.inputs)
-        plan.closing = mapped_rows(orders.read(dates), closes.read(dates).where("is_trading_day"), ["trade_date"])
+        trading_days = closes.read(dates).where("is_trading_day")
+        plan.closing = closing_orders(mapped_rows(orders.read(dates), trading_days, ["trade_date"]))
         feed = intraday_feed(plan.trades, plan.accounts, ("filled",)).drop("feed_variant", "trs_id")
         self.result.replace_dates(feed, dates)

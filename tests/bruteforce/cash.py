@@ -11,7 +11,7 @@ from tests.bruteforce.securities import NOTHING, Securities
 
 
 def compare(book, broker, names):
-    book, broker = grouped(book, names), grouped([row for row in broker if row.ticker], names)
+    book, broker = grouped(book, names), grouped([row for row in broker if row.ticker is not None], names)
     for key in book.keys() | broker.keys():
         ours, theirs = (
             Decimal(total(row.amount for row in side[key])) if side[key] else None for side in (book, broker)

@@ -4,7 +4,7 @@ import re
 from functools import cached_property
 from itertools import count, takewhile
 
-from tests.bruteforce.basics import Record, cash, each_group, grouped, minus, number, over, six, times, total
+from tests.bruteforce.basics import Record, cash, each_group, first, grouped, minus, number, over, six, times, total
 from tests.bruteforce.cash import Cash
 from tests.bruteforce.reports import sheets
 
@@ -70,7 +70,7 @@ class MonthEnd(Cash):
 
     @cached_property
     def suggest_ticker_mappings(self):
-        listed, rows = [(line.ticker, words(line.sec_name)) for line in self.lines("listing") if line.ticker], []
+        listed, rows = [(line.ticker, words(line.sec_name)) for line in self.lines("listing") if line.ticker is not None], []
         for row in (row for row in self.unmapped_securities if row.security_id and words(row.name)):
             wanted = words(row.name)
             best = dict(sorted((ticker, len(wanted & name) / len(wanted | name)) for ticker, name in listed))
@@ -117,14 +117,14 @@ class MonthEnd(Cash):
                 row = file.but(
                     row_no=row_no, security_id=security, account=account, amount=cash(line.get("Accrued Amount"))
                 )
-                row["ticker"] = self.ticker(security, "RIC", "ISIN") or self.ticker(six(security), "SEDOL")
+                row["ticker"] = first(self.ticker(security, "RIC", "ISIN"), self.ticker(six(security), "SEDOL"))
                 rows.append(row.but(prime=min((held.broker for held in accounts[file.fund, account]), default=None)))
         return rows
 
     def _valuation_breaks(self, product, lots, figure, book_line):
         names, month_ends = "fund valuation_date ticker", self.latest("admin_valuation")
         book = grouped([lot for lot in lots if lot.key("fund valuation_date") in month_ends], names)
-        admin = grouped([row for row in self.admin_valuations if row.product == product and row.ticker], names)
+        admin = grouped([row for row in self.admin_valuations if row.product == product and row.ticker is not None], names)
         rows = []
         for key in book.keys() | admin.keys():
             row = Record(zip(names.split(), key), status="ADMIN_MISSING" if book[key] else "BOOK_MISSING")
