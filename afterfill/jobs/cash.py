@@ -19,7 +19,7 @@ from afterfill.sinks.logs import run_log
 from afterfill.sinks.tables import Table
 from afterfill.sources.archive import FOLDER, files_in_use, scan_archive
 from afterfill.sources.inputs import Inputs
-from afterfill.sources.reports import read_reports
+from afterfill.sources.reports import data_rows, file_problems, read_reports
 from afterfill.sources.workbooks import workbook_sheets
 from afterfill.workspace import stage
 
@@ -62,10 +62,10 @@ def reconcile_cash(inputs: Inputs, output: str, scope: Scope = EVERYTHING, toler
     Each fund, prime and run date gets its report, with notices of missing broker files at the foot, the book's
     and the broker's lines behind it, and a copy of the unwind breaks for the balance check.
     """
-    plan = CashPlan(inputs, scope, tolerance=tolerance, shared=True)
-    report = plan.report
+    plan = CashPlan(inputs, scope, tolerance=tolerance)
+    report = plan.sharing("report_lines", "broker_unwinds", "broker_dividends", "unwind_breaks", "report").report
     notices = project(
-        report_notices(report.select(*RUN).distinct(), plan.book_unwinds, plan.reports),
+        report_notices(report.select(*RUN).distinct(), plan.book_unwinds, plan.report_lines),
         *RUN,
         section="'NOTICE'",
         row_no="unix_date(report_date)",
@@ -80,7 +80,7 @@ def reconcile_cash(inputs: Inputs, output: str, scope: Scope = EVERYTHING, toler
     lists = {
         "unmapped_securities": plan.unmapped,
         "rejected_lines": plan.rejects,
-        "unreadable_files": plan.reports.problems,
+        "unreadable_files": file_problems(plan.report_lines),
     }
     with run_log(output, "cash", **lists):
         records = stage(stack(file_format.render(rows) for file_format, rows in files))
@@ -91,16 +91,16 @@ def reconcile_cash(inputs: Inputs, output: str, scope: Scope = EVERYTHING, toler
 def load_cash_balances(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Store and return the cash held at each broker by currency; missing reports and unknown currencies are logged."""
     archive = scan_archive(inputs.table("report_files"), scope)
-    reports = read_reports(archive, balances.BALANCE_KINDS.values(), MONEY).staged()
-    files = reports.lines.where("line_no IS NULL").select(*FOLDER)
+    lines = stage(read_reports(archive, balances.BALANCE_KINDS.values(), MONEY))
+    files = lines.where("line_no IS NULL").select(*FOLDER)
     table = Table(inputs.spark, f"{output}/tables/cash_balances", "report_date", sort_by=("fund",))
     lists = {
         "missing_reports": balances.missing_balance_reports(archive, files),
-        "unknown_currencies": balances.unknown_gs_currencies(reports.rows()),
-        "unreadable_files": reports.problems,
+        "unknown_currencies": balances.unknown_gs_currencies(data_rows(lines)),
+        "unreadable_files": file_problems(lines),
     }
     with run_log(output, "cash_balances", **lists):
-        rows = tag_own(reports.rows(), inputs.table("fund_accounts"))
+        rows = tag_own(data_rows(lines), inputs.table("fund_accounts"))
         table.replace(balances.cash_balances(rows, files), ["fund", "broker"], covering=files)
     return scope.restrict(table.read(), fund="fund", broker="broker", day="report_date")
 

@@ -12,6 +12,7 @@ from afterfill.scope import EVERYTHING, Scope
 from afterfill.sinks.logs import run_log, write_log
 from afterfill.sinks.tables import Table
 from afterfill.sources.inputs import Inputs
+from afterfill.sources.reports import file_problems
 from afterfill.workspace import stage
 
 
@@ -26,7 +27,7 @@ def load_holdings(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> Dat
     greatest ``h_ref``.
     """
     scope.forbid("brokers", because="a fund's day is loaded whole")
-    plan, table = HoldingsPlan(inputs, scope, shared=True), holdings_table(inputs.spark, output)
+    plan, table = HoldingsPlan(inputs, scope).sharing("checked_positions"), holdings_table(inputs.spark, output)
     holdings = stage(consolidated.holdings_rows(plan.holdings))
     numbered = consolidated.assign_row_ids(holdings, table.read() if table.exists else None)
     numbered = numbered.select(*consolidated.HOLDINGS_COLUMNS)
@@ -49,7 +50,7 @@ def load_spread_history(inputs: Inputs, output: str, scope: Scope = EVERYTHING)
     """Create or replace the table of MS's and BOAML's daily weighted financing spreads."""
     plan = SpreadPlan(inputs, scope)
     table = Table(inputs.spark, f"{output}/tables/spread_history", "rate_date", sort_by=("fund",))
-    with run_log(output, "spread_history", unreadable_files=plan.history_reports.problems):
+    with run_log(output, "spread_history", unreadable_files=file_problems(plan.history_lines)):
         table.overwrite(plan.history)
     return table.read()
 
@@ -69,7 +70,7 @@ def reconcile_positions(inputs: Inputs, output: str, scope: Scope = EVERYTHING)
 def estimate_missing_spreads(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Estimate the spread of each swap on the last report date from earlier reports, and log how well that did."""
     described = ("src_file", "line_no", "z_sedol", "prime", "side", "ref_spread")
-    plan = HoldingsPlan(inputs, scope, SWAP_KINDS, shared=True)
+    plan = HoldingsPlan(inputs, scope, SWAP_KINDS).sharing("positions")
     holdings = stage(plan.holdings.select(*described, "src", "on_swap", "report_date"))
     estimates = stage(spread_model.estimate_spreads(*spread_model.split_at_last_date(holdings)))
     write_log(output, "spread_estimates", errors=spread_model.estimation_errors(estimates))

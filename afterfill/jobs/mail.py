@@ -27,7 +27,7 @@ def take_in_mail(inputs: Inputs, output: str, scope: Scope = EVERYTHING, modes:
     removal, since someone may already be working from it.
     """
     scope.forbid("funds", "brokers", because="mail is matched to rules by its subject alone")
-    plan = MailPlan(inputs, scope, sorted({INTAKE_MODES[mode] for mode in modes}), shared=True)
+    plan = MailPlan(inputs, scope, sorted({INTAKE_MODES[mode] for mode in modes})).sharing("attachments")
     index = Table(inputs.spark, f"{output}/tables/landed_files", "mail_date")
     labels = classify_recaps(plan.attachments).select(*ATTACHMENT_KEY, "recap_type").distinct()
     chosen = look_up(choose_attachments(plan.candidates, modes), labels, *ATTACHMENT_KEY)

@@ -11,6 +11,7 @@ from afterfill.sinks.files import write_files
 from afterfill.sinks.formats import FileFormat
 from afterfill.sinks.logs import run_log
 from afterfill.sources.inputs import Inputs
+from afterfill.sources.reports import file_problems
 from afterfill.workspace import stage
 
 
@@ -28,7 +29,7 @@ def reconcile_nav_swaps(inputs: Inputs, output: str, scope: Scope = EVERYTHING)
     """Swap positions per prime in the book, in its cash adjustments and in the NAV pack."""
     plan = _plan(inputs, scope)
     unmapped = unmapped_securities(NAV_SWAP=plan.nav_swaps)
-    with run_log(output, "nav_swaps", unmapped_securities=unmapped, unreadable_files=plan.unreadable_nav_files):
+    with run_log(output, "nav_swaps", unmapped_securities=unmapped, unreadable_files=file_problems(plan.nav_sheets)):
         return _publish("nav_swaps", plan.nav_swap_breaks, output, scope)
 
 
@@ -37,18 +38,19 @@ def reconcile_nav_accruals(inputs: Inputs, output: str, scope: Scope = EVERYTHIN
     plan = _plan(inputs, scope)
     differences = plan.nav_accrual_breaks
     unmapped = unmapped_securities(NAV_DIVIDEND=plan.nav_dividends, VALUATION=plan.valuations_of(PHYSICAL_PRODUCT))
-    with run_log(output, "nav_accruals", unmapped_securities=unmapped, unreadable_files=plan.unreadable_files):
+    unreadable = file_problems(plan.nav_sheets, plan.valuation_lines)
+    with run_log(output, "nav_accruals", unmapped_securities=unmapped, unreadable_files=unreadable):
         return _publish("nav_accruals", differences, output, scope)
 
 
 def _plan(inputs: Inputs, scope: Scope) -> MonthEndPlan:
     scope.forbid("brokers", because="the administrator values a fund whole")
-    return MonthEndPlan(inputs, scope, shared=True)
+    return MonthEndPlan(inputs, scope).sharing("valuation_lines", "nav_sheets")
 
 
 def _reconcile_valuation(plan: MonthEndPlan, product: str, name: str, output: str) -> DataFrame:
     unmapped = unmapped_securities(VALUATION=plan.valuations_of(product))
-    with run_log(output, name, unmapped_securities=unmapped, unreadable_files=plan.valuation_reports.problems):
+    with run_log(output, name, unmapped_securities=unmapped, unreadable_files=file_problems(plan.valuation_lines)):
         return _publish(name, plan.valuation_breaks(product), output, plan.scope)
 
 

@@ -7,18 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from afterfill.operators.relational.frames import derive, rejected, stack, summarise
+from afterfill.operators.relational.frames import derive, stack, summarise
 from afterfill.operators.trades import feed_files
-from afterfill.operators.trades.allocation import LEG_KEY
 from afterfill.operators.trades.feeds import INTRADAY_VARIANTS, intraday_feed
 from afterfill.operators.trades.settlement import markets_without_lag
 from afterfill.operators.trades.snapshots import SNAPSHOT_DATE, end_of_day_snapshots
-from afterfill.plans.trades import TRADE_COLUMNS, TradePlan
+from afterfill.plans.trades import TradePlan
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sinks.files import deliver, write_files
 from afterfill.sinks.formats import FileFormat
 from afterfill.sinks.loads import append_new_dates
-from afterfill.sinks.logs import run_log
+from afterfill.sinks.logs import run_log, write_log
 from afterfill.sinks.tables import Table
 from afterfill.sources.inputs import Inputs
 from afterfill.workspace import concurrently, stage
@@ -32,47 +31,38 @@ FEED_NAMES = tuple(name for names in CAPTURE_MODES.values() for name in names)
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's rows, their file format, and the fills that it had to leave out."""
+    """A feed's file format, and the steps of ``TradePlan`` with its rows, the fills it leaves out, and both."""
 
-    rows: DataFrame
     file_format: FileFormat
-    left_out: dict[str, DataFrame]
+    rows: str
+    left_out: str = "unknown_fund_trades"
+    source: str = "fills"
 
 
-def _plan(inputs: Inputs, scope: Scope, shared: bool = True) -> TradePlan:
-    scope.forbid("brokers", because="a feed's files cover all brokers")
-    return TradePlan(inputs, scope, shared=shared)
-
-
-def _feed(plan: TradePlan, name: str, client_code: str) -> Feed:
-    def unknown_funds() -> dict[str, DataFrame]:
-        return {"unknown_fund_trades": plan.unknown_fund_trades}
+def _feeds(client_code: str) -> dict[str, Feed]:
+    return {
+        "fund_fills": Feed(feed_files.FUND_FILLS_FILE, "fund_fills_feed"),
+        "order_import": Feed(feed_files.ORDER_IMPORT_FILE, "order_import_feed"),
+        "platform": Feed(feed_files.PLATFORM_FILE, "platform_feed"),
+        "boaml": Feed(feed_files.boaml_file(client_code), "boaml_feed", "boaml_trades_without_account", "boaml_fills"),
+        "gs": Feed(feed_files.GS_FILE, "gs_feed", "gs_trades_without_account", "gs_fills"),
+    }
 
-    def without_account(trades: DataFrame) -> dict[str, DataFrame]:
-        return {f"{name}_trades_without_account": rejected(trades).select(*LEG_KEY, "fund", "swap", "reject_reason")}
 
-    match name:
-        case "fund_fills":
-            return Feed(plan.fund_fills_feed, feed_files.FUND_FILLS_FILE, unknown_funds())
-        case "order_import":
-            return Feed(plan.order_import_feed, feed_files.ORDER_IMPORT_FILE, unknown_funds())
-        case "platform":
-            return Feed(plan.platform_feed, feed_files.PLATFORM_FILE, unknown_funds())
-        case "boaml":
-            return Feed(plan.boaml_feed, feed_files.boaml_file(client_code), without_account(plan.boaml_trades))
-        case "gs":
-            return Feed(plan.gs_feed, feed_files.GS_FILE, without_account(plan.gs_trades))
-    raise ValueError(f"unknown feed {name}")
+def _plan(inputs: Inputs, scope: Scope) -> TradePlan:
+    scope.forbid("brokers", because="a feed's files cover all brokers")
+    return TradePlan(inputs, scope)
 
 
 def deliver_feed(
     inputs: Inputs, output: str, feed: str, scope: Scope = EVERYTHING, client_code: str = DEFAULT_CLIENT_CODE
 ) -> DataFrame:
     """Write the files of one end-of-day feed and return its rows."""
-    built = _feed(_plan(inputs, scope), feed, client_code)
-    with run_log(output, built.file_format.name, **built.left_out):
-        rows = stage(built.rows)
-        write_files(rows, built.file_format, output, scope)
+    chosen = _feeds(client_code)[feed]
+    plan = _plan(inputs, scope).sharing(chosen.source)
+    with run_log(output, chosen.file_format.name, **{chosen.left_out: getattr(plan, chosen.left_out)}):
+        rows = stage(getattr(plan, chosen.rows))
+        write_files(rows, chosen.file_format, output, scope)
     return rows
 
 
@@ -80,8 +70,8 @@ def deliver_intraday_feed(
     inputs: Inputs, output: str, scope: Scope = EVERYTHING, variants: Sequence[str] = INTRADAY_VARIANTS
 ) -> DataFrame:
     """Write the same-day fills file of each variant, account and trade date, and return its rows."""
-    plan = _plan(inputs, scope, shared=False)
-    rows = stage(intraday_feed(plan.fund_trades, plan.accounts, variants))
+    plan = _plan(inputs, scope)
+    rows = stage(intraday_feed(scope.restrict(plan.trades, fund="fund"), plan.accounts, variants))
     write_files(rows, feed_files.INTRADAY_FILE, output, scope)
     return rows
 
@@ -111,25 +101,28 @@ def capture_trades(
 
     Returns a manifest: the records and quantity delivered per feed, trade date and fund.
     """
-    spark, plan = inputs.spark, _plan(inputs, scope)
-    concurrently(spark, lambda: plan.trades, partial(archive_blotter, inputs, output, Scope(end=scope.end)))
-    names = dict.fromkeys(name for mode in modes for name in CAPTURE_MODES[mode])
-    feeds = concurrently(spark, *(partial(_feed, plan, name, client_code) for name in names))
-
-    def store_trades() -> None:
-        table = Table(spark, f"{output}/tables/trades", "trade_date", sort_by=("fund",))
-        table.replace_dates(plan.trades.select(*TRADE_COLUMNS), _days_of(scope))
+    spark, plan = inputs.spark, _plan(inputs, scope).sharing("checked_trades")
+    wanted = {name for mode in modes for name in CAPTURE_MODES[mode]}
+    feeds = [feed for name, feed in _feeds(client_code).items() if name in wanted]
 
     def deliver_feeds() -> DataFrame:
-        records = stage(stack(feed.file_format.render(feed.rows, "trade_date", "fund", "quantity") for feed in feeds))
+        def render(feed: Feed) -> DataFrame:
+            return stage(feed.file_format.render(getattr(plan, feed.rows), "trade_date", "fund", "quantity"))
+
+        records = stack(concurrently(spark, *(partial(render, feed) for feed in feeds)))
         deliver(records, [feed.file_format for feed in feeds], output, scope)
         return records
 
-    lists = {"rejected_orders": plan.rejected_orders, "markets_without_lag": markets_without_lag(plan.trades)}
-    for feed in feeds:
-        lists |= feed.left_out
-    with run_log(output, "trade_capture", **lists):
-        _, delivered = concurrently(spark, store_trades, deliver_feeds)
+    def store_trades() -> None:
+        table = Table(spark, f"{output}/tables/trades", "trade_date", sort_by=("fund",))
+        table.replace_dates(plan.trade_table, _days_of(scope))
+
+    def log_exceptions() -> None:
+        lists = {name: getattr(plan, name) for name in ("rejected_orders", *(feed.left_out for feed in feeds))}
+        write_log(output, "trade_capture", **lists, markets_without_lag=markets_without_lag(plan.trades))
+
+    archive = partial(archive_blotter, inputs, output, Scope(end=scope.end))
+    delivered, *_ = concurrently(spark, deliver_feeds, store_trades, log_exceptions, archive)
     return summarise(
         delivered.withColumnRenamed("format_name", "feed"),
         ["feed", "trade_date", "fund"],

@@ -8,7 +8,6 @@ from afterfill.operators.cash.book import LOOKBACK_WEEKDAYS
 from afterfill.operators.relational.frames import derive, project, stack, summarise
 from afterfill.operators.relational.lookups import look_up
 from afterfill.sources.archive import FILE
-from afterfill.sources.reports import Reports
 
 RUN = ("fund", "prime", "run_date")
 # These primes report an unwind when it trades, so several days' reports are searched.
@@ -45,13 +44,13 @@ def lookback_dates(unwinds: DataFrame, runs: DataFrame | None = None) -> DataFra
     return derive(needed, kind=recode("prime", LOOKBACK_KINDS))
 
 
-def report_notices(runs: DataFrame, unwinds: DataFrame, reports: Reports) -> DataFrame:
+def report_notices(runs: DataFrame, unwinds: DataFrame, report_lines: DataFrame) -> DataFrame:
     """A ``notice`` for each report that one of ``runs`` needs but that is missing, unreadable or without lines."""
     previous_day = derive(runs, report_date=add_weekdays("run_date", -1), kind=recode("prime", PREVIOUS_DAY_KINDS))
     # UBS settlements take their trade date from the activity report of the same day.
     kinds = "explode(IF(kind = 'ubs_settle', array(kind, 'ubs_activity'), array(kind)))"
     needed = project(stack([lookback_dates(unwinds, runs), previous_day]), *RUN, "report_date", kind=kinds)
-    files = summarise(reports.lines, FILE, line_count="count(line_no)", problem="min(problem)")
+    files = summarise(report_lines, FILE, line_count="count(line_no)", problem="min(problem)")
     found = look_up(needed.where("kind IS NOT NULL"), files, "fund", "report_date", "kind", broker="prime")
     notice = "CASE WHEN file_path IS NULL THEN 'missing' WHEN line_count = 0 THEN coalesce(problem, 'no lines') END"
     return project(found, *RUN, "report_date", "kind", "file_path", notice=notice).where("notice IS NOT NULL")

@@ -8,19 +8,18 @@ from afterfill.functions.dates import add_weekdays, is_weekday
 from afterfill.functions.sql import one_of
 from afterfill.operators.relational.frames import derive, project, stack, summarise
 from afterfill.sources.archive import latest_reports
-from afterfill.sources.reports import Reports
 
 # BOAML's two rate reports, the preferred one first.
 BOAML_RATE_KINDS = ("boaml_rates", "boaml_extract")
 
 
-def boaml_rate_files(archive: DataFrame, reports: Reports, kinds: Sequence[str] = BOAML_RATE_KINDS) -> DataFrame:
+def boaml_rate_files(archive: DataFrame, report_lines: DataFrame, kinds: Sequence[str] = BOAML_RATE_KINDS) -> DataFrame:
     """The rate file for each fund and ``run_date`` that has one of ``kinds``.
 
     On a reset day the file arrives without lines; the same kind's file of the fund's previous archive date
     stands in for it, if there is one.
     """
-    lines = reports.lines.where(one_of("kind", kinds)).select("fund", "report_date", "kind", "file_path", "line_no")
+    lines = report_lines.where(one_of("kind", kinds)).select("fund", "report_date", "kind", "file_path", "line_no")
     days = summarise(
         stack([lines, archive.select("fund", "report_date")]),
         ["fund", "report_date"],

@@ -10,6 +10,7 @@ from afterfill.functions.identifiers import (
     sedol_without_check_digit,
     ticker_from_words,
 )
+from afterfill.functions.sql import once, unfused
 from afterfill.functions.text import present
 from afterfill.operators.relational.frames import derive, summarise
 from afterfill.operators.relational.lookups import first_per, look_up
@@ -24,18 +25,14 @@ _ALIAS_ORDER = "struct(priority, master_id)"
 
 def clean_identifiers(rows: DataFrame, ticker: str, sedol: str, isin: str) -> DataFrame:
     """Add ``bb_code``, ``generic_code``, ``sedol`` and ``isin`` in the master's form, from the named raw columns."""
-    trimmed = derive(
-        rows,
-        _words=f"split({present(f'trim({ticker})')}, ' +')",
-        _sedol=present(f"trim({sedol})"),
-        _isin=present(f"trim({isin})"),
-    )
+    ticker, sedol, isin = (present(f"trim({column})") for column in (ticker, sedol, isin))
+    trimmed = derive(rows, _given=once(f"struct(split({ticker}, ' +') AS words, {sedol} AS sedol, {isin} AS isin)"))
     return derive(
-        derive(trimmed, bb_code=ticker_from_words("_words")),
+        derive(trimmed, bb_code=once(ticker_from_words("_given.words"))),
         generic_code=generic_ticker("bb_code"),
-        sedol=sedol_without_check_digit("_sedol"),
-        isin="_isin",
-    ).drop("_words", "_sedol", "_isin")
+        sedol=sedol_without_check_digit("_given.sedol"),
+        isin="_given.isin",
+    ).drop("_given")
 
 
 def complete_sedols(rows: DataFrame, sedol: str = "sedol") -> DataFrame:
@@ -82,7 +79,7 @@ def resolve_primary_listing(rows: DataFrame, current: DataFrame) -> DataFrame:
     listed = f"struct(sedol_hist_0, sedol_long, sedol_short, {', '.join(lines)})"
     by_isin = first_per(current, {"isin": "isin"}, "master_id", by_isin=listed)
 
-    found = derive(rows, own_ticker=composite_ticker("bb_code"), own_sedol=sedol_key("sedol"))
+    found = derive(rows, own_ticker=unfused(composite_ticker("bb_code")), own_sedol=sedol_key("sedol"))
     found = look_up(look_up(found, by_sedol.toDF("own_sedol", "traded"), "own_sedol"), by_ticker, "own_ticker")
     found = derive(found, parent_sedol="coalesce(traded.z_sedol, own_sedol, sedol_by_ticker)")
     found = look_up(look_up(found, by_sedol.toDF("parent_sedol", "parent"), "parent_sedol"), by_isin, "isin")

@@ -1,8 +1,10 @@
 """The rows of each outbound trade feed. ``feed_files.py`` says how they are laid out in files.
 
-``trades`` are allocated trades with their ``card_broker``, the prime under its usual name.
+``fills`` are the allocated trades with a fill above zero, and ``card_broker`` is their prime under its usual name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from afterfill.functions.dates import compact_date
@@ -32,10 +34,10 @@ INTRADAY_SIDES = {"B": "Buy", "S": "Sell", "H": "SellShort", "C": "BuyToCover"}
 _BLOCK_BITS = 16
 
 
-def fund_fills_feed(trades: DataFrame, tickets: DataFrame, accounts: DataFrame, ref_data: DataFrame) -> DataFrame:
+def fund_fills_feed(fills: DataFrame, tickets: DataFrame, accounts: DataFrame, ref_data: DataFrame) -> DataFrame:
     """Each known fund's fills and manual tickets. A currency ticket has no ticker, and nets to its quantity."""
     orders = derive(
-        attach_settlement_dates(_order_fills(trades), ref_data),
+        attach_settlement_dates(_order_fills(fills), ref_data),
         settle_date="counted_date",
         entry_type="'OA'",
         net_amount="principal",
@@ -61,10 +63,10 @@ def fund_fills_feed(trades: DataFrame, tickets: DataFrame, accounts: DataFrame,
     )
 
 
-def order_import_feed(trades: DataFrame, accounts: DataFrame) -> DataFrame:
+def order_import_feed(fills: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each known fund's fills as market orders to load. GS holds physical shares under its GSI entity."""
     return project(
-        mapped_rows(trades.where("filled > 0"), accounts, ["fund"]),
+        mapped_rows(fills, accounts, ["fund"]),
         *LEG_KEY,
         "fund", "ticker", "exec_broker", "side",
         quantity="filled",
@@ -78,14 +80,14 @@ def order_import_feed(trades: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def boaml_trades(trades: DataFrame, accounts: DataFrame) -> DataFrame:
+def boaml_fills(fills: DataFrame, accounts: DataFrame) -> DataFrame:
     """The physical fills that BOAML clears, with the fund's ``account`` or a ``reject_reason``."""
-    cleared = trades.where("filled > 0 AND card_broker = 'BOAML' AND startswith(swap, 'N')")
+    cleared = fills.where("card_broker = 'BOAML' AND startswith(swap, 'N')")
     return _require_account(attach_account(cleared, accounts, "'physical'", "BOAML"))
 
 
 def boaml_feed(cleared: DataFrame, ref_data: DataFrame) -> DataFrame:
-    """``boaml_trades`` with charges and settlement date."""
+    """``boaml_fills`` with charges and settlement date."""
     settled = confirm_settlement(attach_settlement_dates(accepted(cleared), ref_data), ref_data)
     return trade_charges(settled, ref_data).selectExpr(
         *LEG_KEY,
@@ -102,9 +104,9 @@ def boaml_feed(cleared: DataFrame, ref_data: DataFrame) -> DataFrame:
     )
 
 
-def gs_trades(trades: DataFrame, accounts: DataFrame) -> DataFrame:
+def gs_fills(fills: DataFrame, accounts: DataFrame) -> DataFrame:
     """The fills that GS clears outside India, with the fund's swap or physical ``account`` or a ``reject_reason``."""
-    cleared = trades.where("filled > 0 AND card_broker = 'GS' AND market <> 'IN'")
+    cleared = fills.where("card_broker = 'GS' AND market <> 'IN'")
     return _require_account(attach_account(cleared, accounts, recode("swap", {"Y": "swap", "N": "physical"}), "GS"))
 
 
@@ -122,7 +124,7 @@ def assign_order_refs(trades: DataFrame) -> DataFrame:
 
 
 def gs_feed(cleared: DataFrame, ref_data: DataFrame) -> DataFrame:
-    """``gs_trades`` with order numbers, levies and the executing broker's commission. Swaps carry no charges."""
+    """``gs_fills`` with order numbers, levies and the executing broker's commission. Swaps carry no charges."""
     settled = confirm_settlement(attach_settlement_dates(assign_order_refs(accepted(cleared)), ref_data), ref_data)
     rates = {
         "commission": "commission_rate",
@@ -148,7 +150,7 @@ def gs_feed(cleared: DataFrame, ref_data: DataFrame) -> DataFrame:
 
 
 def platform_feed(
-    trades: DataFrame, tickets: DataFrame, accounts: DataFrame, lines: DataFrame, ref_data: DataFrame
+    fills: DataFrame, tickets: DataFrame, accounts: DataFrame, lines: DataFrame, ref_data: DataFrame
 ) -> DataFrame:
     """Each known fund's fills and tickets with instrument class, FX, and charges by GS's card."""
     listed = first_per(
@@ -162,16 +164,16 @@ def platform_feed(
         market="coalesce(market, 'HK')",
         order_id=f"{compact_date('trade_date')} || format_string('%03d', place - 1)",
     )
-    orders = derive(_order_fills(trades).drop("fx"), order_id="string(emsx_sequence)")
+    orders = derive(_order_fills(fills).drop("fx"), order_id="string(emsx_sequence)")
     known = mapped_rows(stack([orders, manual]), accounts, ["fund"])
-    fills = attach_fx(attach_settlement_dates(known, ref_data), ref_data)
+    dated = attach_fx(attach_settlement_dates(known, ref_data), ref_data)
     classes = {
         "FWDFX": "contains(short_notes, 'FWD')",
         "FUT": is_future("ticker"),
         "EQSWAP": "swap = 'Y'",
         "CS": "true",
     }
-    return trade_charges(fills, ref_data, broker="'GS'", buying=("B",)).selectExpr(
+    return trade_charges(dated, ref_data, broker="'GS'", buying=("B",)).selectExpr(
         *FILL_KEY,
         "fund",
         "order_id",
@@ -187,7 +189,7 @@ def platform_feed(
 
 
 def intraday_feed(
-    trades: DataFrame, accounts: DataFrame, variants: tuple[str, ...] = INTRADAY_VARIANTS, settle_currency: str = "USD"
+    trades: DataFrame, accounts: DataFrame, variants: Sequence[str] = INTRADAY_VARIANTS, settle_currency: str = "USD"
 ) -> DataFrame:
     """The orders entered on their trade date by funds with an intraday account, once per variant.
 
@@ -215,8 +217,8 @@ def intraday_feed(
     )
 
 
-def _order_fills(trades: DataFrame) -> DataFrame:
-    return derive(trades.where("filled > 0"), origin="'ORDER'", origin_id="emsx_sequence", quantity="filled")
+def _order_fills(fills: DataFrame) -> DataFrame:
+    return derive(fills, origin="'ORDER'", origin_id="emsx_sequence", quantity="filled")
 
 
 def _ticket_fills(tickets: DataFrame) -> DataFrame:

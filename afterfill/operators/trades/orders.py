@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 
 from afterfill.functions.sql import one_of, recode
 from afterfill.operators.reference import attach_broker
-from afterfill.operators.relational.frames import derive, summarise
+from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.operators.relational.lookups import look_up
 
 # The words traders use for a side: buy, sell, sell short, cover.
 SIDES = {"BUY": "B", "SELL": "S", "SHRT": "H", "SHORT": "H", "COVR": "C", "COVER": "C"}
+TRADE_COLUMNS = """
+    trade_date emsx_sequence leg_no fund shares filled allocation market prime exec_broker side trader ticker z_bb_code
+    z_sedol name currency multiplier fx price swap basket notes emsx_date principal
+    """.split()
 
 
 def decode_orders(orders: DataFrame, ref_data: DataFrame) -> DataFrame:
@@ -56,3 +60,16 @@ def enrich_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
         multiplier="coalesce(future.multiplier, 1)",
         **{name: f"coalesce(listing.{name}, underlying.{name})" for name in ("z_sedol", "currency", "lot_size")},
     ).drop("listing", "future", "rolled_from", "underlying")
+
+
+def as_trades(legs: DataFrame) -> DataFrame:
+    """Allocated legs under the trade table's column names, with what the feeds need besides but still without FX."""
+    stated = {
+        "price": "emsx_day_avg_price",
+        "swap": "emsx_cfd_flag",
+        "basket": "emsx_basket_name",
+        "notes": "emsx_notes",
+        "principal": "filled * emsx_day_avg_price * multiplier",
+    }
+    copied = (name for name in TRADE_COLUMNS if name not in (*stated, "fx"))
+    return project(legs, *copied, "card_broker", "emsx_sedol", "emsx_ts_ordnum", "reject_reason", **stated)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from afterfill.functions.dates import parse_typed_date, typed_date_pieces
+from afterfill.functions.sql import unfused
 from afterfill.operators.relational.frames import derive, project
 
 
@@ -13,7 +14,7 @@ def clean_dates(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     parsed = derive(
         derive(rows, _pieces=typed_date_pieces(text)),
-        **{name: parse_typed_date("_pieces"), f"{name}_us": parse_typed_date("_pieces", month_first=True)},
+        **{name: unfused(parse_typed_date("_pieces")), f"{name}_us": parse_typed_date("_pieces", month_first=True)},
     )
     return derive(parsed, rejected=f"(trim({text}) <> '' AND {name} IS NULL) IS TRUE").drop("_pieces")
 

@@ -1,5 +1,5 @@
 """How the operators of each area fit together.
 
-A plan's properties are the DataFrames of its steps, each built on first use. Queries take one of them; jobs take
-several, and ask for a ``shared`` plan so that the costly steps are computed only once.
+A plan's attributes are the DataFrames of its steps, each built on first use. Queries take one of them. Jobs take
+several, and name the steps that these have in common, which are then computed only once.
 """

@@ -1,7 +1,9 @@
 """What all plans have in common."""
 
-from collections.abc import Iterable
-from functools import cached_property, partial
+from collections.abc import Callable
+from functools import partial
+from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -10,21 +12,42 @@ from afterfill.operators.securities.master import current_master
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sources.archive import scan_archive
 from afterfill.sources.inputs import Inputs
-from afterfill.sources.reports import Reports, read_reports
 from afterfill.workspace import concurrently, stage
 
 
+def step(build: Callable[["Plan"], DataFrame]) -> property:
+    """Make a method a step of its plan: an attribute that is built once, even if several threads ask for it."""
+    return property(lambda plan: plan._step(build), doc=build.__doc__)
+
+
 class Plan:
-    """Steps over ``inputs`` within ``scope``. If ``shared``, steps with several readers are checkpointed."""
+    """Steps over ``inputs`` within ``scope``."""
+
+    # Steps that have several readers wherever they are used.
+    always_shared: tuple[str, ...] = ("master",)
 
-    def __init__(self, inputs: Inputs, scope: Scope = EVERYTHING, *, shared: bool = False):
+    def __init__(self, inputs: Inputs, scope: Scope = EVERYTHING):
         self.inputs = inputs
         self.scope = scope
-        self._shared = shared
+        self._shared = set(self.always_shared)
+        self._built: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
+
+    def sharing(self, *steps: str) -> Self:
+        """Have these steps checkpointed when they are built, because several results will read them."""
+        self._check_names(*steps)
+        self._shared.update(steps)
+        return self
+
+    def given(self, **steps: DataFrame) -> Self:
+        """Continue from steps that were computed elsewhere."""
+        self._check_names(*steps)
+        self._built.update(steps)
+        return self
 
     def prepare(self, *steps: str) -> None:
-        """Build independent steps side by side, so that their checkpoints do not wait for one another."""
-        concurrently(self.inputs.spark, *(partial(getattr, self, step) for step in steps))
+        """Build steps side by side, so that their checkpoints do not wait for one another."""
+        concurrently(self.inputs.spark, *(partial(getattr, self, name) for name in steps))
 
     @property
     def accounts(self) -> DataFrame:
@@ -38,21 +61,26 @@ class Plan:
     def ref_data(self) -> DataFrame:
         return self.inputs.table("ref_data")
 
-    @cached_property
+    @step
     def archive(self) -> DataFrame:
         return scan_archive(self.inputs.table("report_files"), self.scope)
 
-    @cached_property
+    @step
     def offers(self) -> DataFrame:
         return ticker_offers(self.lines, self.ref_data)
 
-    @cached_property
+    @step
     def master(self) -> DataFrame:
-        """The current security master. Every user derives several lookups from it, so it is always staged."""
-        return stage(current_master(self.inputs.table("security_master")))
+        return current_master(self.inputs.table("security_master"))
 
-    def _reused(self, rows: DataFrame) -> DataFrame:
-        return stage(rows) if self._shared else rows
+    def _step(self, build: Callable[["Plan"], DataFrame]) -> DataFrame:
+        name = build.__name__
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._built:
+                self._built[name] = stage(build(self)) if name in self._shared else build(self)
+        return self._built[name]
 
-    def _read(self, kinds: Iterable[str], number_type: str = "double") -> Reports:
-        return Reports(self._reused(read_reports(self.archive, kinds, number_type).lines))
+    def _check_names(self, *steps: str) -> None:
+        unknown = [name for name in steps if not hasattr(type(self), name)]
+        if unknown:
+            raise ValueError(f"{type(self).__name__} has no steps {unknown}")

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from decimal import Decimal
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +15,11 @@ from afterfill.operators.reference import tag_own
 from afterfill.operators.relational.compare import TOLERANCE
 from afterfill.operators.relational.frames import accepted, project, rejected, stack
 from afterfill.operators.securities.lines import unmapped_securities
-from afterfill.plans.base import Plan
+from afterfill.plans.base import Plan, step
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sources.archive import scan_archive
 from afterfill.sources.inputs import Inputs
-from afterfill.sources.reports import Reports
-from afterfill.workspace import stage
+from afterfill.sources.reports import data_rows, read_reports
 
 CASH_KINDS = tuple(dict.fromkeys((*brokers.UNWIND_KINDS, *brokers.DIVIDEND_LINES)))
 
@@ -35,28 +33,26 @@ class CashPlan(Plan):
         scope: Scope = EVERYTHING,
         kinds: Sequence[str] = CASH_KINDS,
         tolerance: Decimal = TOLERANCE,
-        *,
-        shared: bool = False,
     ):
-        super().__init__(inputs, scope, shared=shared)
+        super().__init__(inputs, scope)
         self.kinds = kinds
         self.tolerance = tolerance
 
-    @cached_property
+    @step
     def checked_events(self) -> DataFrame:
         return book_cash_events(self.inputs.scan_ledger("cash_tickets", self.scope))
 
-    @cached_property
+    @step
     def book_unwinds(self) -> DataFrame:
         return accepted(self.checked_events).where("event_kind = 'UNWIND'")
 
-    @cached_property
+    @step
     def book_dividends(self) -> DataFrame:
         """Of any settle date, since a broker's report decides which dates a run checks."""
         tickets = self.inputs.scan_ledger("cash_tickets", replace(self.scope, start=None, end=None))
         return accepted(book_cash_events(tickets)).where("event_kind = 'DIVIDEND'")
 
-    @cached_property
+    @step
     def archive(self) -> DataFrame:
         """The folders that the runs look back to."""
         earliest = self.scope.start and shift_weekdays(self.scope.start, -LOOKBACK_WEEKDAYS)
@@ -64,54 +60,52 @@ class CashPlan(Plan):
             earliest = min(earliest, self.book_unwinds.selectExpr("min(trade_date)").first()[0] or earliest)
         return scan_archive(self.inputs.table("report_files"), replace(self.scope, start=earliest))
 
-    @cached_property
-    def reports(self) -> Reports:
-        return self._read(self.kinds, MONEY)
+    @step
+    def report_lines(self) -> DataFrame:
+        return read_reports(self.archive, self.kinds, MONEY)
 
-    @cached_property
+    @step
     def rows(self) -> DataFrame:
-        return tag_own(self.reports.rows(), self.accounts)
+        return tag_own(data_rows(self.report_lines), self.accounts)
 
-    @cached_property
+    @step
     def unwind_lines(self) -> DataFrame:
         return brokers.unwind_lines(self.rows)
 
-    @cached_property
+    @step
     def broker_unwinds(self) -> DataFrame:
         unwinds = brokers.broker_unwinds(self.unwind_lines, self.book_unwinds, self.offers)
-        return self._reused(self.scope.restrict(unwinds, day="settle_date"))
+        return self.scope.restrict(unwinds, day="settle_date")
 
-    @cached_property
+    @step
     def broker_dividends(self) -> DataFrame:
         dividends = brokers.broker_dividends(self.rows, ms_settlement_files(self.archive), self.offers)
-        return self._reused(self.scope.restrict(dividends, day="run_date"))
+        return self.scope.restrict(dividends, day="run_date")
 
-    @cached_property
+    @step
     def interest(self) -> DataFrame:
         return self.scope.restrict(brokers.reset_financing(self.rows, self.book_unwinds), day="run_date")
 
-    @cached_property
+    @step
     def unwind_breaks(self) -> DataFrame:
-        return self._reused(breaks.reconcile_unwinds(self.book_unwinds, self.broker_unwinds, self.tolerance))
+        return breaks.reconcile_unwinds(self.book_unwinds, self.broker_unwinds, self.tolerance)
 
-    @cached_property
+    @step
     def dividend_breaks(self) -> DataFrame:
-        read_twice = self.broker_dividends if self._shared else stage(self.broker_dividends)
-        compared = breaks.reconcile_dividends(self.book_dividends, read_twice, self.tolerance)
+        compared = breaks.reconcile_dividends(self.book_dividends, self.broker_dividends, self.tolerance)
         return self.scope.restrict(compared, day="run_date")
 
-    @cached_property
+    @step
     def report(self) -> DataFrame:
-        self.prepare("rows", "offers", "book_unwinds")
         self.prepare("unwind_breaks", "dividend_breaks", "interest")
-        return self._reused(breaks.break_report(self.unwind_breaks, self.interest, self.dividend_breaks))
+        return breaks.break_report(self.unwind_breaks, self.interest, self.dividend_breaks)
 
-    @cached_property
+    @step
     def unmapped(self) -> DataFrame:
         """Broker identifiers that found no ticker; their rows are left out of the comparison."""
         return unmapped_securities(UNWIND=self.broker_unwinds, DIVIDEND=self.broker_dividends)
 
-    @cached_property
+    @step
     def rejects(self) -> DataFrame:
         """Book events and broker lines that lack a ticker or date."""
         book = project(

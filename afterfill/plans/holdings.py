@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -15,14 +14,13 @@ from afterfill.operators.reference import tag_own
 from afterfill.operators.relational.frames import accepted, derive, project, rejected, stack, summarise
 from afterfill.operators.relational.lookups import look_up
 from afterfill.operators.securities.resolution import resolve_primary_listing
-from afterfill.plans.base import Plan
+from afterfill.plans.base import Plan, step
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sources.archive import scan_archive
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.layouts import LAYOUTS, POSITION_LAYOUTS, kinds_of
-from afterfill.sources.reports import Reports, read_reports
+from afterfill.sources.reports import data_rows, file_problems, read_reports
 from afterfill.sources.zipped import zipped_lines
-from afterfill.workspace import stage
 
 POSITION_KINDS = kinds_of(POSITION_LAYOUTS)
 # The reports in which brokers state swaps.
@@ -40,7 +38,9 @@ def loan_lines(archive: DataFrame) -> DataFrame:
 class SpreadPlan(Plan):
     """The financing spreads in the brokers' rate reports."""
 
-    @cached_property
+    always_shared = (*Plan.always_shared, "rate_lines", "loans", "rates", "history_lines")
+
+    @step
     def rate_archive(self) -> DataFrame:
         """The archive in scope, reaching back to each fund's previous date for the files that may stand in."""
         if self.scope.start is None:
@@ -56,38 +56,38 @@ class SpreadPlan(Plan):
         earliest = funds.where("is_loaded").selectExpr("min(previous)").first()[0]
         return scan_archive(files, replace(self.scope, start=earliest or self.scope.start))
 
-    @cached_property
-    def rate_reports(self) -> Reports:
-        return read_reports(self.rate_archive, RATE_KINDS).staged()
+    @step
+    def rate_lines(self) -> DataFrame:
+        return read_reports(self.rate_archive, RATE_KINDS)
 
-    @cached_property
+    @step
     def loans(self) -> DataFrame:
-        return stage(loan_lines(self.archive))
+        return loan_lines(self.archive)
 
-    @cached_property
+    @step
     def weighted_spreads(self) -> DataFrame:
-        rows = tag_own(self.rate_reports.rows(), self.accounts)
-        boaml = spreads.boaml_lots(rows, boaml_rate_files(self.rate_archive, self.rate_reports))
+        rows = tag_own(data_rows(self.rate_lines), self.accounts)
+        boaml = spreads.boaml_lots(rows, boaml_rate_files(self.rate_archive, self.rate_lines))
         lots = stack([boaml, spreads.ubs_lots(rows), spreads.ms_lots(rows)])
         return spreads.weighted_spreads(self.scope.restrict(lots, day="report_date"))
 
-    @cached_property
+    @step
     def rates(self) -> DataFrame:
         self.prepare("weighted_spreads", "loans")
-        means = spreads.mean_spreads(self.rate_reports.rows())
-        return stage(spreads.rates_on_offer(self.weighted_spreads, means, tag_own(self.loans, self.accounts)))
+        means = spreads.mean_spreads(data_rows(self.rate_lines))
+        return spreads.rates_on_offer(self.weighted_spreads, means, tag_own(self.loans, self.accounts))
 
-    @cached_property
-    def history_reports(self) -> Reports:
+    @step
+    def history_lines(self) -> DataFrame:
         """BOAML's extracts, and each fund's last MS report, which repeats all earlier days."""
         last = summarise(self.rate_archive.where("kind = 'ms_rates'"), ["fund"], last_date="max(report_date)")
         files = look_up(self.rate_archive, last, "fund").where("kind <> 'ms_rates' OR report_date = last_date")
-        return read_reports(files, ("boaml_extract", "ms_rates")).staged()
+        return read_reports(files, ("boaml_extract", "ms_rates"))
 
-    @cached_property
+    @step
     def history(self) -> DataFrame:
-        rows = tag_own(self.history_reports.rows(), self.accounts)
-        files = boaml_rate_files(self.rate_archive, self.history_reports, ["boaml_extract"])
+        rows = tag_own(data_rows(self.history_lines), self.accounts)
+        files = boaml_rate_files(self.rate_archive, self.history_lines, ["boaml_extract"])
         lots = stack([spreads.boaml_lots(rows, files), spreads.ms_lots(rows, whole_history=True)])
         first_ric = "min_by(ric, coalesce(line_no, 0))"
         return spreads.weighted_spreads(self.scope.restrict(lots, day="report_date"), ric=first_ric).selectExpr(
@@ -98,45 +98,43 @@ class SpreadPlan(Plan):
 class HoldingsPlan(SpreadPlan):
     """The positions in the reports of ``kinds``."""
 
-    def __init__(
-        self, inputs: Inputs, scope: Scope = EVERYTHING, kinds: Sequence[str] = POSITION_KINDS, *, shared: bool = False
-    ):
-        super().__init__(inputs, scope, shared=shared)
+    def __init__(self, inputs: Inputs, scope: Scope = EVERYTHING, kinds: Sequence[str] = POSITION_KINDS):
+        super().__init__(inputs, scope)
         self.kinds = kinds
 
-    @cached_property
+    @step
     def checked_positions(self) -> DataFrame:
-        reported, master = read_reports(self.archive, self.kinds).lines, self.inputs.table("security_master")
-        return self._reused(normalise_positions(reported, self.kinds, self.accounts, self.lines, master))
+        reported, master = read_reports(self.archive, self.kinds), self.inputs.table("security_master")
+        return normalise_positions(reported, self.kinds, self.accounts, self.lines, master)
 
-    @cached_property
+    @step
     def positions(self) -> DataFrame:
         return accepted(self.checked_positions)
 
-    @cached_property
+    @step
     def corrected(self) -> DataFrame:
         self.prepare("positions", "master")
         return apply_security_overrides(self.positions, self.ref_data, self.master)
 
-    @cached_property
+    @step
     def resolved(self) -> DataFrame:
         return resolve_primary_listing(self.corrected, self.master)
 
-    @cached_property
+    @step
     def priced(self) -> DataFrame:
         """Positions with their financing spread but their identifiers as reported."""
         self.prepare("positions", "rates")
         return spreads.attach_spreads(self.positions, self.rates)
 
-    @cached_property
+    @step
     def holdings(self) -> DataFrame:
         """Positions with spreads and resolved identifiers. Rates are found by the identifiers as reported."""
         self.prepare("priced", "master")
         return resolve_primary_listing(apply_security_overrides(self.priced, self.ref_data, self.master), self.master)
 
-    @cached_property
+    @step
     def rejects(self) -> DataFrame:
         """Unreadable position and rate files, and the lines that could not be made into positions."""
-        rate_files = stack([self.rate_reports.problems, Reports(self.loans).problems])
+        rate_files = file_problems(self.rate_lines, self.loans)
         positions = rejected(self.checked_positions).select("src_file", "line_no", "bb_code", "reject_reason")
         return stack([positions, project(rate_files, src_file="file_path", reject_reason="problem")])

@@ -1,14 +1,13 @@
 """From stored messages to the attachments that are to be landed."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from afterfill.operators.mail.recaps import ATTACHMENT_KEY
 from afterfill.operators.mail.rules import RULE_KINDS, expected_messages, filter_attachments
 from afterfill.operators.relational.frames import rejected
-from afterfill.plans.base import Plan
+from afterfill.plans.base import Plan, step
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.mail import extract_attachments
@@ -17,29 +16,27 @@ from afterfill.sources.mail import extract_attachments
 class MailPlan(Plan):
     """The mail received on the dates in ``scope`` that rules of ``rule_kinds`` expect."""
 
-    def __init__(
-        self, inputs: Inputs, scope: Scope = EVERYTHING, rule_kinds: Sequence[str] = RULE_KINDS, *, shared: bool = False
-    ):
-        super().__init__(inputs, scope, shared=shared)
+    def __init__(self, inputs: Inputs, scope: Scope = EVERYTHING, rule_kinds: Sequence[str] = RULE_KINDS):
+        super().__init__(inputs, scope)
         self.rule_kinds = rule_kinds
 
-    @cached_property
+    @step
     def expected(self) -> DataFrame:
         messages = self.scope.restrict(self.inputs.table("mail_messages"), day="CAST(received_at AS date)")
         return expected_messages(messages, self.ref_data, self.rule_kinds)
 
-    @cached_property
+    @step
     def attachments(self) -> DataFrame:
-        return self._reused(extract_attachments(self.expected))
+        return extract_attachments(self.expected)
 
-    @cached_property
+    @step
     def candidates(self) -> DataFrame:
         """Accepted attachments per rule, without their bytes: choosing among them shuffles only these few columns."""
         return filter_attachments(self.attachments).select(
             *ATTACHMENT_KEY, "rule_id", "rule_kind", "mail_date", "folder", "report_name", "received_at", "sha256"
         )
 
-    @cached_property
+    @step
     def rejects(self) -> DataFrame:
         return rejected(self.attachments).select(*ATTACHMENT_KEY, "file_name", "content_type", "reject_reason")
 

@@ -1,22 +1,19 @@
 """From the book's lots and the administrator's workbooks to the month-end differences."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import MONEY
-from afterfill.operators.relational.frames import stack
 from afterfill.operators.valuation import administrator, book, breaks
-from afterfill.plans.base import Plan
-from afterfill.sources.archive import FILE, files_in_use
-from afterfill.sources.reports import Reports
+from afterfill.plans.base import Plan, step
+from afterfill.sources.archive import files_in_use
+from afterfill.sources.reports import data_rows, read_reports
 from afterfill.sources.workbooks import workbook_sheets
 
 
 class MonthEndPlan(Plan):
     """The month-end reconciliations for the funds and dates in ``scope``."""
 
-    @cached_property
+    @step
     def lots(self) -> DataFrame:
         return self.inputs.scan_ledger("book_holdings", self.scope)
 
@@ -24,13 +21,13 @@ class MonthEndPlan(Plan):
         """The funds and dates for which the administrator sent a ``kind`` of workbook."""
         return self.archive.where(f"kind = '{kind}'").selectExpr("fund", "report_date AS valuation_date")
 
-    @cached_property
-    def valuation_reports(self) -> Reports:
-        return self._read(["admin_valuation"], MONEY)
+    @step
+    def valuation_lines(self) -> DataFrame:
+        return read_reports(self.archive, ["admin_valuation"], MONEY)
 
-    @cached_property
+    @step
     def valuations(self) -> DataFrame:
-        return administrator.admin_valuations(self.valuation_reports.rows(), self.offers)
+        return administrator.admin_valuations(data_rows(self.valuation_lines), self.offers)
 
     def valuations_of(self, product: str) -> DataFrame:
         return self.valuations.where(f"product = '{product}'")
@@ -47,26 +44,26 @@ class MonthEndPlan(Plan):
     def sheets(self, *kinds: str) -> DataFrame:
         return workbook_sheets(files_in_use(self.archive, kinds))
 
-    @cached_property
+    @step
     def nav_sheets(self) -> DataFrame:
-        return self._reused(self.sheets("nav_pack", "book_adjust"))
+        return self.sheets("nav_pack", "book_adjust")
 
-    @cached_property
+    @step
     def nav_swaps(self) -> DataFrame:
         return administrator.resolve_nav_swaps(administrator.nav_swap_lines(self.nav_sheets), self.offers)
 
-    @cached_property
+    @step
     def nav_dividends(self) -> DataFrame:
         return administrator.admin_dividend_accruals(self.nav_sheets, self.offers, self.accounts)
 
-    @cached_property
+    @step
     def nav_swap_breaks(self) -> DataFrame:
         month_ends = self.month_ends("nav_pack")
         positions = breaks.on_month_ends(book.swap_positions(self.lots), month_ends)
         adjustments = breaks.on_month_ends(administrator.book_adjustments(self.nav_sheets), month_ends)
         return breaks.reconcile_nav_swaps(positions, self.nav_swaps, adjustments)
 
-    @cached_property
+    @step
     def nav_accrual_breaks(self) -> DataFrame:
         self.prepare("nav_dividends", "valuations")
         tickets = self.scope.restrict(self.inputs.table("cash_tickets"), fund="fund")
@@ -76,11 +73,3 @@ class MonthEndPlan(Plan):
             self.nav_dividends,
             self.valuations_of(administrator.PHYSICAL_PRODUCT),
         )
-
-    @cached_property
-    def unreadable_nav_files(self) -> DataFrame:
-        return self.nav_sheets.where("problem IS NOT NULL").select(*FILE, "problem")
-
-    @cached_property
-    def unreadable_files(self) -> DataFrame:
-        return stack([self.unreadable_nav_files, self.valuation_reports.problems])

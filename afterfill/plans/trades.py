@@ -1,31 +1,18 @@
 """From blotter snapshots and manual tickets to allocated trades and feeds."""
 
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from afterfill.operators.reference import attach_broker, attach_fx
-from afterfill.operators.relational.frames import accepted, derive, project, rejected, stack
+from afterfill.operators.relational.frames import accepted, rejected, stack
 from afterfill.operators.relational.lookups import unmapped_rows
-from afterfill.operators.trades import feeds
-from afterfill.operators.trades.allocation import (
-    LEG_KEY,
-    allocate_fills,
-    explode_legs,
-    read_allocations,
-    rescale_allocations,
-)
-from afterfill.operators.trades.orders import decode_orders, enrich_orders
-from afterfill.operators.trades.snapshots import ORDER_KEY, closing_messages, closing_orders, market_closes, unknown_exchange_orders
+from afterfill.operators.trades import allocation, feeds, snapshots
+from afterfill.operators.trades.allocation import LEG_KEY
+from afterfill.operators.trades.orders import TRADE_COLUMNS, as_trades, decode_orders, enrich_orders
+from afterfill.operators.trades.snapshots import ORDER_KEY
 from afterfill.operators.trades.tickets import clean_manual_tickets
-from afterfill.plans.base import Plan
-
-TRADE_COLUMNS = (
-    *LEG_KEY,
-    *"""fund shares filled allocation market prime exec_broker side trader ticker z_bb_code z_sedol name currency
-    multiplier fx price swap basket notes emsx_date principal""".split(),
-)
+from afterfill.plans.base import Plan, step
 
 
 class TradePlan(Plan):
@@ -35,7 +22,7 @@ class TradePlan(Plan):
     that are made per fund.
     """
 
-    @cached_property
+    @step
     def snapshots(self) -> DataFrame:
         """The snapshots that can close a trade date in scope, which include those of the next morning."""
         rows = self.inputs.table("blotter_snapshots")
@@ -45,94 +32,103 @@ class TradePlan(Plan):
             rows = rows.where(f"snapshot_at < TIMESTAMP_NTZ '{self.scope.end + timedelta(2)}'")
         return rows
 
-    @cached_property
+    @step
     def closing(self) -> DataFrame:
-        closes = self.scope.restrict(market_closes(self.snapshots).where("is_trading_day"), day="trade_date")
-        return closing_orders(closing_messages(self.snapshots, closes))
+        closes = self.scope.restrict(snapshots.market_closes(self.snapshots).where("is_trading_day"), day="trade_date")
+        return snapshots.closing_orders(snapshots.closing_messages(self.snapshots, closes))
 
-    @cached_property
+    @step
     def decoded(self) -> DataFrame:
         return decode_orders(self.closing, self.ref_data)
 
-    @cached_property
+    @step
     def enriched(self) -> DataFrame:
-        return enrich_orders(self.decoded, self.lines)
+        """Also has ``card_broker``, the name under which rate cards and confirmations know the prime."""
+        named = attach_broker(self.decoded, self.ref_data, "prime_alias", "prime", "card_broker")
+        return enrich_orders(named, self.lines)
+
+    @step
+    def requested(self) -> DataFrame:
+        return allocation.read_allocations(self.enriched, self.inputs.table("blotter_allocs"))
 
-    @cached_property
+    @step
     def scaled(self) -> DataFrame:
-        return rescale_allocations(read_allocations(self.enriched, self.inputs.table("blotter_allocs")))
+        return allocation.rescale_allocations(self.requested)
 
-    @cached_property
+    @step
     def allocated(self) -> DataFrame:
-        return allocate_fills(self.scaled)
+        return allocation.allocate_fills(self.scaled)
 
-    @cached_property
+    @step
     def checked_trades(self) -> DataFrame:
-        """A row per leg of every live order; those of orders that cannot be allocated have a ``reject_reason``."""
-        trades = derive(
-            explode_legs(self.with_card_broker(attach_fx(self.allocated, self.ref_data))),
-            price="emsx_day_avg_price",
-            swap="emsx_cfd_flag",
-            basket="emsx_basket_name",
-            notes="emsx_notes",
-            principal="filled * emsx_day_avg_price * multiplier",
-        )
-        return self._reused(
-            trades.selectExpr(*TRADE_COLUMNS, "card_broker", "emsx_sedol", "emsx_ts_ordnum", "reject_reason")
-        )
-
-    @cached_property
+        """A row per leg of every live order; an order that cannot be allocated has a ``reject_reason`` instead."""
+        return as_trades(allocation.explode_legs(self.allocated))
+
+    @step
     def trades(self) -> DataFrame:
         return accepted(self.checked_trades)
 
-    @cached_property
-    def fund_trades(self) -> DataFrame:
-        return self.scope.restrict(self.trades, fund="fund")
+    @step
+    def trade_table(self) -> DataFrame:
+        """The trades as they are stored."""
+        return attach_fx(self.trades, self.ref_data).selectExpr(*TRADE_COLUMNS)
 
-    @cached_property
+    @step
+    def fills(self) -> DataFrame:
+        return self.trades.where("filled > 0")
+
+    @step
+    def fund_fills(self) -> DataFrame:
+        return self.scope.restrict(self.fills, fund="fund")
+
+    @step
     def tickets(self) -> DataFrame:
         return clean_manual_tickets(self.inputs.scan_ledger("manual_tickets", self.scope))
 
-    @cached_property
+    @step
     def fund_fills_feed(self) -> DataFrame:
-        return feeds.fund_fills_feed(self.fund_trades, self.tickets, self.accounts, self.ref_data)
+        return feeds.fund_fills_feed(self.fund_fills, self.tickets, self.accounts, self.ref_data)
 
-    @cached_property
+    @step
     def order_import_feed(self) -> DataFrame:
-        return feeds.order_import_feed(self.fund_trades, self.accounts)
+        return feeds.order_import_feed(self.fund_fills, self.accounts)
 
-    @cached_property
+    @step
     def platform_feed(self) -> DataFrame:
-        return feeds.platform_feed(self.fund_trades, self.tickets, self.accounts, self.lines, self.ref_data)
+        return feeds.platform_feed(self.fund_fills, self.tickets, self.accounts, self.lines, self.ref_data)
 
-    @cached_property
-    def boaml_trades(self) -> DataFrame:
-        return feeds.boaml_trades(self.trades, self.accounts)
+    @step
+    def boaml_fills(self) -> DataFrame:
+        return feeds.boaml_fills(self.fills, self.accounts)
 
-    @cached_property
+    @step
     def boaml_feed(self) -> DataFrame:
-        return feeds.boaml_feed(self.boaml_trades, self.ref_data)
+        return feeds.boaml_feed(self.boaml_fills, self.ref_data)
 
-    @cached_property
-    def gs_trades(self) -> DataFrame:
-        return feeds.gs_trades(self.trades, self.accounts)
+    @step
+    def gs_fills(self) -> DataFrame:
+        return feeds.gs_fills(self.fills, self.accounts)
 
-    @cached_property
+    @step
     def gs_feed(self) -> DataFrame:
-        return feeds.gs_feed(self.gs_trades, self.ref_data)
+        return feeds.gs_feed(self.gs_fills, self.ref_data)
 
-    @cached_property
+    @step
     def rejected_orders(self) -> DataFrame:
         """One row per order that was set aside, with the reason."""
         unallocated = rejected(self.checked_trades).select(*ORDER_KEY, "ticker", "reject_reason")
-        unknown = self.scope.restrict(unknown_exchange_orders(self.snapshots), day="trade_date")
+        unknown = self.scope.restrict(snapshots.unknown_exchange_orders(self.snapshots), day="trade_date")
         return stack([unallocated, unknown.withColumnRenamed("emsx_ticker", "ticker")])
 
-    @cached_property
+    @step
     def unknown_fund_trades(self) -> DataFrame:
-        unknown = unmapped_rows(self.trades.where("filled > 0"), self.accounts, ["fund"])
-        return project(unknown, *LEG_KEY, "fund", "ticker", "basket", "filled", "price", "notes")
+        unknown = unmapped_rows(self.fills, self.accounts, ["fund"])
+        return unknown.select(*LEG_KEY, "fund", "ticker", "basket", "filled", "price", "notes")
+
+    @step
+    def boaml_trades_without_account(self) -> DataFrame:
+        return rejected(self.boaml_fills).select(*LEG_KEY, "fund", "swap", "reject_reason")
 
-    def with_card_broker(self, orders: DataFrame) -> DataFrame:
-        """Add ``card_broker``, the name under which rate cards and confirmations know the prime."""
-        return attach_broker(orders, self.ref_data, "prime_alias", "prime", "card_broker")
+    @step
+    def gs_trades_without_account(self) -> DataFrame:
+        return rejected(self.gs_fills).select(*LEG_KEY, "fund", "swap", "reject_reason")

@@ -7,11 +7,18 @@ from afterfill.operators.fallbacks import BOAML_RATE_KINDS, boaml_rate_files, ms
 from afterfill.operators.reference import tag_own
 from afterfill.operators.relational.frames import derive, stack, summarise
 from afterfill.plans.holdings import loan_lines
-from afterfill.sources.archive import FILE, FOLDER, files_in_use, latest_reports, scan_archive
+from afterfill.sources.archive import FOLDER, files_in_use, latest_reports, scan_archive
 from afterfill.sources.delimited import delimited_cells
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.layouts import LAYOUTS, TABULAR_KINDS, kinds_of, layouts_of
-from afterfill.sources.reports import conformed_cells, conformed_lines, read_reports, stated_cells
+from afterfill.sources.reports import (
+    conformed_cells,
+    conformed_lines,
+    data_rows,
+    file_problems,
+    read_reports,
+    stated_cells,
+)
 from afterfill.sources.workbooks import workbook_cells, workbook_sheets
 
 
@@ -41,7 +48,7 @@ def read_workbook_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_zipped_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Stock-loan rates from MS's zipped reports. ``unreadable_reports`` lists the archives set aside."""
-    lines = loan_lines(_archive(spark, folder)).where("line_no IS NOT NULL")
+    lines = data_rows(loan_lines(_archive(spark, folder)))
     return lines.select("file_path", "member_name", "line_no", "fund", "report_date", "account", "cusip", "rate")
 
 
@@ -66,7 +73,7 @@ def assign_funds(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts seen in each fund's reports, and whether they are the fund's own."""
     kinds = kinds_of(layout for layout in layouts_of(TABULAR_KINDS) if "account" in layout.fields)
     keys = ("fund", "broker", "kind", "account")
-    rows = read_reports(_archive(spark, folder), kinds).rows()
+    rows = data_rows(read_reports(_archive(spark, folder), kinds))
     seen = summarise(rows, keys, line_count="count(*)", first_date="min(report_date)", last_date="max(report_date)")
     tagged = tag_own(seen, Inputs(spark, folder).table("fund_accounts"))
     return tagged.select(*keys, "is_own", "line_count", "first_date", "last_date")
@@ -83,4 +90,4 @@ def unreadable_reports(spark: SparkSession, folder: str) -> DataFrame:
     archive = _archive(spark, folder)
     free_form = files_in_use(archive, kinds_of(layout for layout in LAYOUTS.values() if layout.free_form))
     checked = (conformed_lines(archive, layouts_of(TABULAR_KINDS)), workbook_sheets(free_form), loan_lines(archive))
-    return stack(files.where("problem IS NOT NULL").select(*FILE, "problem") for files in checked).distinct()
+    return file_problems(*checked).distinct()

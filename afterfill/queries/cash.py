@@ -107,7 +107,7 @@ def reconcile_unwinds(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_dividends(spark: SparkSession, folder: str) -> DataFrame:
     """Settled dividends in the book against the brokers' figures. ``unmapped_securities`` lists lines left out."""
-    return CashPlan(Inputs(spark, folder), kinds=tuple(DIVIDEND_LINES)).dividend_breaks
+    return CashPlan(Inputs(spark, folder), kinds=tuple(DIVIDEND_LINES)).sharing("broker_dividends").dividend_breaks
 
 
 def break_totals(spark: SparkSession, folder: str) -> DataFrame:

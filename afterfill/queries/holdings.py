@@ -8,8 +8,8 @@ from afterfill.operators.relational.frames import rejected
 from afterfill.plans.base import Plan
 from afterfill.plans.holdings import POSITION_KINDS, SWAP_KINDS, HoldingsPlan, SpreadPlan
 from afterfill.sources.inputs import Inputs
-from afterfill.sources.reports import read_reports
-from afterfill.workspace import scratch_folder
+from afterfill.sources.reports import data_rows, read_reports
+from afterfill.workspace import scratch_folder, stage
 
 _LINE = ("src_file", "line_no")
 _POSITION = (*_LINE, "fund", "report_date", "src", "prime", "side", "on_swap", "quantity")
@@ -102,8 +102,8 @@ def resolve_primary_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every position's gapless number within its fund."""
-    located = HoldingsPlan(Inputs(spark, folder), shared=True).positions.select(*_LINE, "fund", "report_date", "src")
-    return consolidated.assign_row_ids(located)
+    located = HoldingsPlan(Inputs(spark, folder)).positions.select(*_LINE, "fund", "report_date", "src")
+    return consolidated.assign_row_ids(stage(located))
 
 
 def weighted_spreads(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,8 @@ def weighted_spreads(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_spreads(spark: SparkSession, folder: str) -> DataFrame:
     """JPM's and CICC's plain mean financing spreads per ticker."""
-    return spreads.mean_spreads(read_reports(Plan(Inputs(spark, folder)).archive, ("jpm_rates", "cicc_swap")).rows())
+    lines = read_reports(Plan(Inputs(spark, folder)).archive, ("jpm_rates", "cicc_swap"))
+    return spreads.mean_spreads(data_rows(lines))
 
 
 def attach_spreads(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +136,8 @@ def flag_expiring(spark: SparkSession, folder: str) -> DataFrame:
 
 def financing_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Swap exposure and yearly spread cost by prime, fund and side, with subtotals."""
-    return consolidated.financing_cost_rollup(HoldingsPlan(Inputs(spark, folder), kinds=SWAP_KINDS, shared=True).priced)
+    plan = HoldingsPlan(Inputs(spark, folder), kinds=SWAP_KINDS).sharing("positions")
+    return consolidated.financing_cost_rollup(plan.priced)
 
 
 def consolidate_holdings(spark: SparkSession, folder: str) -> DataFrame:

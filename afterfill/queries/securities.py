@@ -11,6 +11,7 @@ from afterfill.plans.base import Plan
 from afterfill.plans.cash import CashPlan
 from afterfill.plans.month_end import MonthEndPlan
 from afterfill.sources.inputs import Inputs
+from afterfill.sources.reports import data_rows
 from afterfill.workspace import concurrently
 
 _ORDER_IDENTIFIERS = ("emsx_ticker", "emsx_sedol", "emsx_isin")
@@ -61,7 +62,7 @@ def complete_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 def clean_rics(spark: SparkSession, folder: str) -> DataFrame:
     """Each swap identifier that the administrator uses, the RIC behind it, and the listing that has that RIC."""
     plan = MonthEndPlan(Inputs(spark, folder))
-    swaps = plan.valuation_reports.rows().where(f"product = '{SWAP_PRODUCT}' AND security_id IS NOT NULL")
+    swaps = data_rows(plan.valuation_lines).where(f"product = '{SWAP_PRODUCT}' AND security_id IS NOT NULL")
     used = summarise(swaps, ["security_id"], ric=admin_ric("security_id"), line_count="count(*)")
     found = lines.attach_tickers(used, plan.offers, "ric", ["RIC"])
     return found.selectExpr("security_id", "ric", "by_ric AS ticker", "line_count")

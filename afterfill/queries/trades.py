@@ -7,14 +7,14 @@ from afterfill.operators.reference import attach_fx
 from afterfill.operators.relational.frames import accepted, derive, project, summarise
 from afterfill.operators.relational.lookups import unmapped_rows
 from afterfill.operators.trades import charges, feeds, settlement, snapshots, tickets
-from afterfill.operators.trades.allocation import LEG_KEY, explode_legs, read_allocations
+from afterfill.operators.trades.allocation import LEG_KEY, explode_legs
 from afterfill.operators.trades.snapshots import ORDER_KEY
-from afterfill.plans.trades import TRADE_COLUMNS, TradePlan
+from afterfill.plans.trades import TradePlan
 from afterfill.sources.delimited import text_tables
 from afterfill.sources.folders import read_folder_tree
 from afterfill.sources.inputs import Inputs
 from afterfill.streaming.intraday_fills import IntradayFills
-from afterfill.workspace import scratch_folder
+from afterfill.workspace import scratch_folder, stage
 
 
 def _plan(spark: SparkSession, folder: str) -> TradePlan:
@@ -57,8 +57,7 @@ def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_allocations(spark: SparkSession, folder: str) -> DataFrame:
     """The shares that each fund requested of each order."""
-    plan = _plan(spark, folder)
-    orders = read_allocations(plan.decoded, plan.inputs.table("blotter_allocs"))
+    orders = _plan(spark, folder).requested
     return accepted(explode_legs(orders)).select(*LEG_KEY, "is_split", "allocation", "fund", "requested")
 
 
@@ -76,7 +75,7 @@ def allocate_fills(spark: SparkSession, folder: str) -> DataFrame:
 
 def allocated_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched trades per fund: the table behind every feed."""
-    return _plan(spark, folder).trades.selectExpr(*TRADE_COLUMNS)
+    return _plan(spark, folder).trade_table
 
 
 def rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +99,7 @@ def unlisted_tickers(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_dates(spark: SparkSession, folder: str) -> DataFrame:
     """When each live order settles. ``markets_without_lag`` lists where no date can be computed."""
     plan = _plan(spark, folder)
-    computed = settlement.attach_settlement_dates(plan.with_card_broker(plan.enriched), plan.ref_data)
+    computed = settlement.attach_settlement_dates(plan.enriched, plan.ref_data)
     settled = settlement.confirm_settlement(computed, plan.ref_data)
     return settled.select(*ORDER_KEY, "market", "counted_date", "rolled_date", "settle_date")
 
@@ -113,14 +112,14 @@ def markets_without_lag(spark: SparkSession, folder: str) -> DataFrame:
 def trade_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Commission, fees and net amount of each fill."""
     plan = _plan(spark, folder)
-    charged = charges.trade_charges(plan.trades.where("filled > 0"), plan.ref_data)
+    charged = charges.trade_charges(plan.fills, plan.ref_data)
     return charged.select(*LEG_KEY, "card_broker", "principal", "commission", "fee", "net_amount")
 
 
 def assign_order_refs(spark: SparkSession, folder: str) -> DataFrame:
     """An order number for every fill, in which a day's repeats of one reference are told apart by letters."""
-    fills = TradePlan(Inputs(spark, folder), shared=True).trades.where("filled > 0")
-    return feeds.assign_order_refs(fills.select(*LEG_KEY, "fund", "notes")).drop("notes")
+    fills = stage(_plan(spark, folder).fills.select(*LEG_KEY, "fund", "notes"))
+    return feeds.assign_order_refs(fills).drop("notes")
 
 
 def clean_dates(spark: SparkSession, folder: str) -> DataFrame:

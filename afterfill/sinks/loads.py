@@ -48,7 +48,7 @@ def snapshot_table(live: DataFrame, date_column: str, archive: Table, keep: int
     if keep < 1:
         raise ValueError("an archive keeps at least one copy")
     taken_on = live.agg(F.max(date_column)).first()[0]
-    if taken_on is not None:
-        archive.replace_dates(derive(live, **{archive.date_column: literal(taken_on)}))
-        archive.expire(archive.dates[:-keep])
+    copy = derive(live, **{archive.date_column: f"date({literal(taken_on)})"})
+    archive.replace_dates(copy.where(f"{archive.date_column} IS NOT NULL"))
+    archive.expire(archive.dates[:-keep])
     return taken_on

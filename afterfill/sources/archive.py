@@ -1,6 +1,7 @@
 """The report archive: files under ``fund/yyyyMMdd/broker/``, held in a table or in a folder tree."""
 
 from collections.abc import Iterable
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,10 @@ FILE = ("file_path", *FOLDER, "kind")
 
 def scan_archive(files: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """Tag each file with its fund, date, broker and kind. Paths of any other shape are ignored."""
-    fund, day, broker, file_name = (f"split_part(file_path, '/', {level})" for level in (1, 2, 3, 4))
-    tagged = derive(
-        files.where(r"file_path RLIKE r'^[^/]*/[0-9]{8}/[^/]*/[^/]*\z'"),
-        fund=fund,
-        report_date=f"try_to_date({day}, 'yyyyMMdd')",
-        broker=broker,
-        file_name=file_name,
-        kind=f"substring_index({file_name}, '.', 1)",
-    )
+    if scope.funds:
+        # Unlike a test of the derived column, a prefix of the path lets Parquet skip row groups.
+        files = files.where(f"startswith(file_path, {literal(commonprefix(scope.funds))})")
+    tagged = _tag_by_path(files.where(r"file_path RLIKE r'^[^/]*/[0-9]{8}/[^/]*/[^/]*\z'"))
     return scope.restrict(tagged.where("report_date IS NOT NULL"), fund="fund", broker="broker", day="report_date")
 
 
@@ -51,7 +47,8 @@ def files_in_use(archive: DataFrame, kinds: Iterable[str]) -> DataFrame:
     files = spread(derive(_candidates(archive, layouts), report_key=report_key), "report_key")
     if not all(layout.additive for layout in layouts):
         files = top_per(files, ["report_key"], f"{_preference(layouts)} DESC")
-    return files.select("report_key", *FILE, "file_bytes")
+    # Tagging afresh makes the shuffle the same whichever columns a reader takes, so that readers share it.
+    return _tag_by_path(files).select("report_key", *FILE, "file_bytes")
 
 
 def only_bytes_of(files: DataFrame, container: Container) -> DataFrame:
@@ -59,6 +56,18 @@ def only_bytes_of(files: DataFrame, container: Container) -> DataFrame:
     return derive(files, file_bytes=f"IF({container.holds('file_path')}, file_bytes, NULL)")
 
 
+def _tag_by_path(files: DataFrame) -> DataFrame:
+    fund, day, broker, file_name = (f"split_part(file_path, '/', {level})" for level in (1, 2, 3, 4))
+    return derive(
+        files,
+        fund=fund,
+        report_date=f"try_to_date({day}, 'yyyyMMdd')",
+        broker=broker,
+        file_name=file_name,
+        kind=f"substring_index({file_name}, '.', 1)",
+    )
+
+
 def _candidates(archive: DataFrame, layouts: list[Layout]) -> DataFrame:
     marks = {layout.kind: layout.excluded_mark for layout in layouts if layout.excluded_mark}
     regional_copy = choose("kind", {kind: _is_named(mark) for kind, mark in marks.items()}, "false")

@@ -7,9 +7,10 @@ gathers the whole listing in one process, whereas this listing is made by the ta
 from collections.abc import Iterator
 from datetime import UTC
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ _ENTRY_COLUMNS = "file_path string, modified_at timestamp_ntz, file_size bigint"
 _ENTRY_SCHEMA = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "file_size": pa.int64()})
 # The folders of this many levels are shared out among tasks, which then list all that lies below theirs.
 _SHARED_LEVELS = 2
+# A task holds this many whole files in memory at once.
+_FILES_PER_BATCH = 16
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -40,13 +43,18 @@ def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
     """
     filesystem, folder = open_filesystem(qualified(spark, root))
 
-    # Not batched with Arrow, which would hold ten thousand whole files in memory at once.
-    @F.udf("binary", useArrow=False)
-    def read_file(path: str) -> bytes:
-        with filesystem.open_input_stream(f"{folder}/{path}", compression=None) as stream:
-            return stream.readall()
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for some in batched(paths.to_pylist(), _FILES_PER_BATCH):
+                yield pa.array([_read_bytes(filesystem, f"{folder}/{path}") for path in some], pa.binary())
 
-    return stage(list_files(spark, root)).withColumn("file_bytes", read_file("file_path"))
+    return stage(list_files(spark, root)).withColumn("file_bytes", read_files("file_path"))
+
+
+def _read_bytes(filesystem: FileSystem, path: str) -> bytes:
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        return stream.readall()
 
 
 def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,6 @@ choose among its versions; headers are resolved once per file, before its lines
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,34 +16,25 @@ from afterfill.sources.archive import FILE, files_in_use, only_bytes_of
 from afterfill.sources.delimited import cell_under, table_lines, text_lines, text_tables
 from afterfill.sources.layouts import DATE_FIELDS, NUMBER_FIELDS, TABULAR_KINDS, Container, Layout, kinds_of, layouts_of
 from afterfill.sources.workbooks import workbook_sheets
-from afterfill.workspace import stage
 
 _LINE = (*FILE, "layout", "sheet_name", "line_no", "problem")
 
 
-@dataclass(frozen=True)
-class Reports:
-    """Parsed reports: data lines, and for each file at least one status line, whose ``line_no`` is null."""
+def data_rows(lines: DataFrame) -> DataFrame:
+    """Report lines without the status lines."""
+    return lines.where("line_no IS NOT NULL").drop("problem")
 
-    lines: DataFrame
 
-    def rows(self, *kinds: str) -> DataFrame:
-        """The data lines, optionally of some kinds only."""
-        return self.lines.where(f"line_no IS NOT NULL AND {one_of('kind', kinds) if kinds else 'true'}").drop("problem")
+def file_problems(*read: DataFrame) -> DataFrame:
+    """The files that readers found empty or unreadable, or whose header does not fit their layout."""
+    return stack(lines.where("problem IS NOT NULL").select(*FILE, "problem") for lines in read)
 
-    @property
-    def problems(self) -> DataFrame:
-        """Files that are empty or unreadable, or whose header does not fit their layout."""
-        return self.lines.where("problem IS NOT NULL").select(*FILE, "problem")
 
-    def staged(self) -> "Reports":
-        return Reports(stage(self.lines))
-
-
-def read_reports(archive: DataFrame, kinds: Iterable[str], number_type: str = "double") -> Reports:
+def read_reports(archive: DataFrame, kinds: Iterable[str], number_type: str = "double") -> DataFrame:
     """Read the files in use into a column per field: numbers as ``number_type``, dates as dates, the rest as text.
 
-    Unreadable values are null.
+    Unreadable values are null. Besides its data lines each file gives at least one status line, which has a null
+    ``line_no`` and carries any ``problem``.
     """
     layouts = layouts_of(kinds)
     fields = _fields_of(layouts)
@@ -55,14 +45,12 @@ def read_reports(archive: DataFrame, kinds: Iterable[str], number_type: str = "d
     parsed = f"transform(slice(positions, 1, {len(numbers)}), p -> {parse_amount('get(cells, p)', number_type)})"
     texts = {name: f"get(cells, get(positions, {index}))" for index, name in enumerate(others, len(numbers))}
     texts |= {name: f"coalesce({texts[name]}, {name}_above)" for name in _sparse_fields(layouts)}
-    return Reports(
-        project(
-            lines.selectExpr("*", f"{once(parsed)} AS numbers"),
-            *_LINE,
-            *(["section"] if "section" in lines.columns else []),
-            **{name: f"get(numbers, {index})" for index, name in enumerate(numbers)},
-            **{name: _as_date(name, text, layouts) if name in DATE_FIELDS else text for name, text in texts.items()},
-        )
+    return project(
+        lines.selectExpr("*", f"{once(parsed)} AS numbers"),
+        *_LINE,
+        *(["section"] if "section" in lines.columns else []),
+        **{name: f"get(numbers, {index})" for index, name in enumerate(numbers)},
+        **{name: _as_date(name, text, layouts) if name in DATE_FIELDS else text for name, text in texts.items()},
     )
 
 

@@ -5,17 +5,16 @@ from pyspark.sql import DataFrame
 from afterfill.functions.amounts import MONEY
 from afterfill.functions.sql import one_of
 from afterfill.operators.cash.breaks import reconcile_unwinds
-from afterfill.operators.cash.brokers import UNWIND_KINDS, broker_unwinds, unwind_lines
-from afterfill.operators.reference import tag_own
+from afterfill.operators.cash.brokers import UNWIND_KINDS
 from afterfill.operators.relational.asof import distinct_dates
 from afterfill.operators.relational.frames import project, stack
 from afterfill.operators.relational.lookups import mapped_rows, unmapped_rows
 from afterfill.plans.cash import CashPlan
 from afterfill.sinks.tables import Table
 from afterfill.sources.archive import FOLDER, latest_reports, scan_archive
-from afterfill.sources.reports import read_reports
+from afterfill.sources.reports import data_rows, read_reports
 from afterfill.streaming.base import StreamJob, with_stored
-from afterfill.workspace import stage
+from afterfill.workspace import concurrently, stage
 
 _DAY = ("fund", "prime", "settle_date")
 
@@ -34,35 +33,38 @@ class CashBreaks(StreamJob):
         return self._table("open_breaks", "settle_date")
 
     def update(self, batch: DataFrame) -> None:
-        lines, breaks = self._table("settlement_lines", "report_date"), self.result
-        arrivals = self._newly_current(batch)
-        arrived = stage(read_reports(arrivals, UNWIND_KINDS, MONEY).rows())
-        if lines.exists:
-            changed = stack(
-                [mapped_rows(lines.read(distinct_dates(arrivals, "report_date")), arrivals, FOLDER), arrived]
-            )
-            days = stage(
-                project(changed, "fund", "settle_date", prime="broker").where("settle_date IS NOT NULL").distinct()
-            )
-            settling = f"settle_date IS NULL OR {one_of('settle_date', distinct_dates(days, 'settle_date'))}"
-            standing = unmapped_rows(lines.read().where(settling), arrivals, [*FOLDER, "kind"])
-            breaks.replace(self._open_breaks(stack([standing, arrived]), days), ["fund", "prime"], covering=days)
-        else:
-            breaks.overwrite(self._open_breaks(arrived))
-        # The lines go last: until then, a repeated batch still sees which lines it withdraws.
-        lines.replace(arrived, ["fund", "broker", "kind"], covering=arrivals)
-
-    def _newly_current(self, batch: DataFrame) -> DataFrame:
-        """Enter the batch in the listing, and keep its files that are now the current version of their report."""
+        listing, lines = self._table("settlement_files", "report_date"), self._table("settlement_lines", "report_date")
         files = scan_archive(batch).where(one_of("kind", UNWIND_KINDS))
-        listing, dates = self._table("settlement_files", "report_date"), distinct_dates(files, "report_date")
-        listing.replace_dates(with_stored(files.drop("file_bytes"), listing, dates).distinct())
-        return mapped_rows(files, latest_reports(listing.read(dates), UNWIND_KINDS), ["file_path"])
+        dates = distinct_dates(files, "report_date")
+        listed = with_stored(files.drop("file_bytes"), listing, dates).distinct()
+        current = mapped_rows(files, latest_reports(listed, UNWIND_KINDS), ["file_path"]) if listing.exists else files
+
+        def apply_current_files() -> None:
+            arrived = stage(data_rows(read_reports(current, UNWIND_KINDS, MONEY)))
+            if lines.exists:
+                days = _settlement_days(stack([mapped_rows(lines.read(dates), current, FOLDER), arrived]))
+                standing = unmapped_rows(_lines_for(lines, days), current, [*FOLDER, "kind"])
+                self.result.replace(self._open_breaks(stack([standing, arrived]), days), ["fund", "prime"], days)
+            else:
+                self.result.overwrite(self._open_breaks(arrived))
+            # The lines go last: until then, a repeated batch still sees which lines it withdraws.
+            lines.replace(arrived, ["fund", "broker", "kind"], covering=current)
+
+        concurrently(self.inputs.spark, apply_current_files, lambda: listing.replace_dates(listed))
 
     def _open_breaks(self, rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
-        plan = CashPlan(self.inputs)
-        book, reported = plan.book_unwinds, unwind_lines(tag_own(rows, plan.accounts))
-        broker = broker_unwinds(reported, book, plan.offers)
+        plan = CashPlan(self.inputs).given(report_lines=rows)
+        book, broker = plan.book_unwinds, plan.broker_unwinds
         if days is not None:
             book, broker = mapped_rows(book, days, _DAY), mapped_rows(broker, days, _DAY)
         return reconcile_unwinds(book, broker).where("status <> 'MATCH'")
+
+
+def _settlement_days(rows: DataFrame) -> DataFrame:
+    return stage(project(rows.where("settle_date IS NOT NULL"), "fund", "settle_date", prime="broker").distinct())
+
+
+def _lines_for(lines: Table, days: DataFrame) -> DataFrame:
+    """The stored lines that settle on one of ``days``, and the UBS activity lines that may date them."""
+    settling = one_of("settle_date", distinct_dates(days, "settle_date"))
+    return mapped_rows(lines.read().where(f"kind = 'ubs_activity' OR {settling}"), days, ["fund"])

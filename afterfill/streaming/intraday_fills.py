@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 
 from afterfill.operators.relational.asof import distinct_dates
 from afterfill.operators.relational.frames import summarise
-from afterfill.operators.relational.lookups import mapped_rows
 from afterfill.operators.trades.feeds import intraday_feed
 from afterfill.operators.trades.snapshots import closing_messages, closing_orders, market_closes
 from afterfill.plans.trades import TradePlan
 from afterfill.sinks.tables import Table
 from afterfill.streaming.base import StreamJob, with_stored
-from afterfill.workspace import stage
+from afterfill.workspace import concurrently, stage
 
 
 class IntradayFills(StreamJob):
@@ -26,15 +25,23 @@ class IntradayFills(StreamJob):
         return self._table("intraday_fills", "trade_date")
 
     def update(self, batch: DataFrame) -> None:
-        closes, orders = self._table("market_closes", "trade_date"), self._table("closing_orders", "trade_date")
+        close_table, message_table = self._table("market_closes", "trade_date"), self._table("orders", "trade_date")
         arrived = stage(market_closes(batch))
         dates = distinct_dates(arrived, "trade_date")
         best = {"is_trading_day": "bool_or(is_trading_day)", "snapshot_at": "max(snapshot_at)"}
-        closes.replace_dates(summarise(with_stored(arrived, closes, dates), ["trade_date", "cut_off"], **best))
-        orders.replace_dates(closing_messages(with_stored(batch, orders, dates), closes.read(dates)), dates)
-
-        plan = TradePlan(self.inputs)
-        trading_days = closes.read(dates).where("is_trading_day")
-        plan.closing = closing_orders(mapped_rows(orders.read(dates), trading_days, ["trade_date"]))
-        feed = intraday_feed(plan.trades, plan.accounts, ("filled",)).drop("feed_variant", "trs_id")
-        self.result.replace_dates(feed, dates)
+        closes = summarise(with_stored(arrived, close_table, dates), ["trade_date", "cut_off"], **best)
+        messages = with_stored(batch, message_table, dates)
+
+        def update_feed() -> None:
+            orders = closing_orders(closing_messages(messages, closes.where("is_trading_day")))
+            plan = TradePlan(self.inputs).given(closing=orders)
+            feed = intraday_feed(plan.trades, plan.accounts, ["filled"]).drop("feed_variant", "trs_id")
+            self.result.replace_dates(feed, dates)
+
+        # Each table follows from the batch and from either state of the others, so the order does not matter.
+        concurrently(
+            self.inputs.spark,
+            update_feed,
+            lambda: close_table.replace_dates(closes),
+            lambda: message_table.replace_dates(closing_messages(messages, closes).distinct(), dates),
+        )

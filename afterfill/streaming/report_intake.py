@@ -27,7 +27,7 @@ class ReportIntake(StreamJob):
         return self._table("landed_recaps", "mail_date")
 
     def update(self, batch: DataFrame) -> None:
-        plan = MailPlan(self.inputs.replacing(mail_messages=batch), rule_kinds=[RECAP_RULE], shared=True)
+        plan = MailPlan(self.inputs.replacing(mail_messages=batch), rule_kinds=[RECAP_RULE]).sharing("attachments")
         index = self.result
         first = top_per(plan.candidates, _NAME, "received_at, message_id, attachment_no")
         if index.exists:

@@ -70,7 +70,9 @@ class MonthEnd(Cash):
 
     @cached_property
     def suggest_ticker_mappings(self):
-        listed, rows = [(line.ticker, words(line.sec_name)) for line in self.lines("listing") if line.ticker is not None], []
+        listed, rows = [
+            (line.ticker, words(line.sec_name)) for line in self.lines("listing") if line.ticker is not None
+        ], []
         for row in (row for row in self.unmapped_securities if row.security_id and words(row.name)):
             wanted = words(row.name)
             best = dict(sorted((ticker, len(wanted & name) / len(wanted | name)) for ticker, name in listed))
@@ -124,7 +126,9 @@ class MonthEnd(Cash):
     def _valuation_breaks(self, product, lots, figure, book_line):
         names, month_ends = "fund valuation_date ticker", self.latest("admin_valuation")
         book = grouped([lot for lot in lots if lot.key("fund valuation_date") in month_ends], names)
-        admin = grouped([row for row in self.admin_valuations if row.product == product and row.ticker is not None], names)
+        admin = grouped(
+            [row for row in self.admin_valuations if row.product == product and row.ticker is not None], names
+        )
         rows = []
         for key in book.keys() | admin.keys():
             row = Record(zip(names.split(), key), status="ADMIN_MISSING" if book[key] else "BOOK_MISSING")

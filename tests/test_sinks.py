@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from afterfill.sinks.files import land_files, write_files, write_records
@@ -114,6 +115,20 @@ def test_a_file_written_in_pieces_equals_one_written_whole(spark, tmp_path, unco
     assert hot == ["H20240102", "id", *map(str, range(0, 90_000, 3)), "T30000"]
 
 
+def test_tasks_that_fail_midway_leave_no_partial_or_double_output(spark, tmp_path, open_table):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    numbers = spark.range(25_000, numPartitions=2).mapInArrow(fail_at_first_attempt, "id bigint")
+    assert open_table(None).overwrite(numbers) == 25_000
+    files = numbers.selectExpr("string(id % 7) AS path", "binary(string(id % 7)) AS content")
+    land_files(files, str(tmp_path / "landed"), keep_existing="true")
+    visible = {name: content for name, content in files_under(tmp_path / "landed").items() if not name.startswith(".")}
+    assert visible == {str(number): str(number).encode() for number in range(7)}
+
+
 def test_names_from_the_data_cannot_leave_the_output_folder(spark, tmp_path):
     # Hostile fund names, made up for the test.
     names = ["..", "../up", "/etc", "", None, "a\0b", "é" * 300, "é" * 301]
