@@ -1,5 +1,7 @@
 """The open unwind breaks, kept current as broker reports arrive or are re-sent."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import MONEY
@@ -33,24 +35,28 @@ class CashBreaks(StreamJob):
         return self._table("open_breaks", "settle_date")
 
     def update(self, batch: DataFrame) -> None:
-        listing, lines = self._table("settlement_files", "report_date"), self._table("settlement_lines", "report_date")
+        listing = self._table("settlement_files", "report_date")
         files = scan_archive(batch).where(one_of("kind", UNWIND_KINDS))
         dates = distinct_dates(files, "report_date")
         listed = with_stored(files.drop("file_bytes"), listing, dates).distinct()
-        current = mapped_rows(files, latest_reports(listed, UNWIND_KINDS), ["file_path"]) if listing.exists else files
-
-        def apply_current_files() -> None:
-            arrived = stage(data_rows(read_reports(current, UNWIND_KINDS, MONEY)))
-            if lines.exists:
-                days = _settlement_days(stack([mapped_rows(lines.read(dates), current, FOLDER), arrived]))
-                standing = unmapped_rows(_lines_for(lines, days), current, [*FOLDER, "kind"])
-                self.result.replace(self._open_breaks(stack([standing, arrived]), days), ["fund", "prime"], days)
-            else:
-                self.result.overwrite(self._open_breaks(arrived))
-            # The lines go last: until then, a repeated batch still sees which lines it withdraws.
-            lines.replace(arrived, ["fund", "broker", "kind"], covering=current)
-
-        concurrently(self.inputs.spark, apply_current_files, lambda: listing.replace_dates(listed))
+        winners = stage(mapped_rows(latest_reports(listed, UNWIND_KINDS), files, ["file_path"]))
+        concurrently(
+            self.inputs.spark, lambda: self._apply(files, winners, dates), lambda: listing.replace_dates(listed)
+        )
+
+    def _apply(self, files: DataFrame, winners: DataFrame, dates: list[date]) -> None:
+        """Let the ``winners``, those of ``files`` that are now current, replace their earlier versions."""
+        lines = self._table("settlement_lines", "report_date")
+        arrived = stage(data_rows(read_reports(mapped_rows(files, winners, ["file_path"]), UNWIND_KINDS, MONEY)))
+        if lines.exists:
+            days = _settlement_days(stack([mapped_rows(lines.read(dates), winners, FOLDER), arrived]))
+            standing = unmapped_rows(_lines_for(lines, days), winners, [*FOLDER, "kind"])
+            breaks = self._open_breaks(stage(stack([standing, arrived])), days)
+            self.result.replace(breaks, ["fund", "prime"], covering=days)
+        else:
+            self.result.overwrite(self._open_breaks(arrived))
+        # The lines go last: until then, a repeated batch still sees which lines it withdraws.
+        lines.replace(arrived, ["fund", "broker", "kind"], covering=winners)
 
     def _open_breaks(self, rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
         plan = CashPlan(self.inputs).given(report_lines=rows)

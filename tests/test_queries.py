@@ -1,6 +1,7 @@
 """Every query on the sample tables, against SQL or plain loops, or against the bounds of an estimate."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from statistics import mean
 
 import pytest
@@ -44,20 +45,23 @@ def listed(names_by_module):
     return [getattr(module, name) for module, names in names_by_module.items() for name in names.split()]
 
 
-@pytest.fixture
-def run(spark, folder, capsys):
-    """Run a query, checking on the way that its plan has no step that cannot scale."""
+@pytest.fixture(scope="module")
+def run(request, spark, folder):
+    """The rows of a query, whose plan is checked on the way. The selected tests' queries run ahead, a few at once."""
 
     def checked(query):
         result = query(spark, folder)
-        result.explain()
-        plan = capsys.readouterr().out
+        plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
         rows = result.toArrow()
         assert rows.num_rows > 0
         return rows
 
-    return checked
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    pool = ThreadPoolExecutor(4)
+    ahead = {case["query"]: pool.submit(checked, case["query"]) for case in cases if "query" in case}
+    yield lambda query: ahead.pop(query).result() if query in ahead else checked(query)
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", listed(STATED_IN_SQL))
