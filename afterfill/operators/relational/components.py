@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from afterfill.operators.relational.frames import project, summarise
+from afterfill.operators.relational.lookups import look_up
 from afterfill.workspace import stage
 
 # A task merges links until it has seen this many nodes and then starts afresh, which bounds its memory.
@@ -40,13 +41,13 @@ def _labels(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     least = summarise(links, ["node"], least="min(root)").toDF("root", "least")
-    return project(links.join(least, "root", "left"), "node", root="coalesce(least, root)")
+    return project(look_up(links, least, "root"), "node", root="coalesce(least, root)")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = summarise(links, ["node"], least="min(root)")
-    return project(links.join(least, "node"), node="IF(root = least, node, root)", root="least")
+    return project(look_up(links, least, "node"), node="IF(root = least, node, root)", root="least")
 
 
 def _merge_within_tasks(links: DataFrame, nodes_per_merge: int) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterfill.workspace import file_size
+
+# By default Spark cuts files into splits no smaller than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add columns at the end, replacing any of the same name; in the expressions it still means the old value."""
@@ -34,9 +40,11 @@ def align(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Let every core share costly per-row work. A scan that has enough splits already is not shuffled."""
+    """Let every core share costly per-row work on a small input. A large one has splits enough and is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    files = rows.inputFiles()
+    is_small = 0 < len(files) < cores and sum(file_size(unquote(file)) for file in files) < cores * _MIN_SPLIT_BYTES
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def flag_rejects(rows: DataFrame, reason: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from afterfill.operators.relational.frames import project, summarise
 
+_ANY_NUMBER_OF_PARTITIONS = 1 << 20
+
 
 def first_per(rows: DataFrame, keys: dict[str, str], order: str, /, **values: str) -> DataFrame:
     """A lookup table: for each wholly non-null key, the values of the row that is least in the unique ``order``.
@@ -24,7 +26,7 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, **renamed_keys: str)
     """Left-join a table with unique keys. ``renamed_keys`` maps a key of the table to the column of ``rows``."""
     if renamed_keys:
         table = table.withColumnsRenamed(renamed_keys)
-    return rows.join(table, [*keys, *renamed_keys.values()], "left")
+    return _join(rows, table, [*keys, *renamed_keys.values()], "left")
 
 
 def top_per(rows: DataFrame, keys: Sequence[str], order: str, keep_ties: bool = False) -> DataFrame:
@@ -36,9 +38,19 @@ def top_per(rows: DataFrame, keys: Sequence[str], order: str, keep_ties: bool =
 
 def unmapped_rows(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is null or absent from ``dimension``."""
-    return rows.join(dimension.select(*keys).distinct(), list(keys), "left_anti")
+    return _join(rows, dimension.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def mapped_rows(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``dimension`` lists, once each however often it is listed."""
-    return rows.join(dimension.select(*keys).distinct(), list(keys), "left_semi")
+    return _join(rows, dimension.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join so that adaptive execution can split a hot key of ``rows`` over many tasks.
+
+    It does that only if both sides come straight from a shuffle, and a table that was just grouped by the same
+    keys would be joined where it lies. Coalescing to more partitions than it has moves nothing but
+    hides that layout.
+    """
+    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), keys, how)

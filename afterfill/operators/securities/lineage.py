@@ -6,6 +6,7 @@ from afterfill.functions.identifiers import bare_ticker
 from afterfill.functions.text import present
 from afterfill.operators.relational.components import connected_components
 from afterfill.operators.relational.frames import project, summarise
+from afterfill.operators.relational.lookups import look_up
 
 
 def security_lineage(rows: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def security_lineage(rows: DataFrame) -> DataFrame:
     links = project(rows, nodes=f"array({nodes})").selectExpr("explode(nodes) AS node", "array_min(nodes)")
     members = connected_components(links.where("node IS NOT NULL"))
     return project(
-        members.join(summarise(members, ["root"], group_size="count(*)"), "root"),
+        look_up(members, summarise(members, ["root"], group_size="count(*)"), "root"),
         id_type="substring_index(node, ':', 1)",
         security_id="substring(node, instr(node, ':') + 1)",
         group_id="root",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from afterfill.functions.sql import literal
 from afterfill.operators.relational.frames import derive, project, stack, summarise
+from afterfill.operators.relational.lookups import look_up
 from afterfill.operators.relational.ordering import rank_rows
 from afterfill.operators.securities.lines import listings
 from afterfill.workspace import stage
@@ -44,7 +45,7 @@ def _words(name: str) -> str:
 def _rarest_words(names: DataFrame, min_similarity: float) -> DataFrame:
     """One row per name and ``word`` of the prefix that any similar name must overlap."""
     uses = derive(names, word="explode(words)")
-    counted = uses.join(summarise(uses, ["word"], uses="count(*)"), "word")
+    counted = look_up(uses, summarise(uses, ["word"], uses="count(*)"), "word")
     ranked = rank_rows(counted, ["words", "tickers"], "uses, word")
     shared_at_least = f"ceil(size(words) * {literal(min_similarity)} - 1e-9)"
     return ranked.where(f"rank_no <= size(words) - {shared_at_least} + 1").select("word", "words", "tickers")

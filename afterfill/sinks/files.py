@@ -1,52 +1,31 @@
 """Files that others collect by name: feeds, reports and landed attachments.
 
-Spark's writers choose their own file names and have no binary format, so tasks write these files themselves.
-Each appears under its name only when complete; a repeated task or a rerun writes the same file again.
+Spark's writers choose their own file names and have no binary format, so Spark sorts the records into place and
+its tasks write the files themselves.
 """
 
-import hashlib
-import shutil
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from afterfill.operators.relational.frames import stack, summarise
+from afterfill.functions.sql import literal
+from afterfill.operators.relational.frames import project, stack, summarise
 from afterfill.operators.relational.lookups import mapped_rows, unmapped_rows
 from afterfill.scope import EVERYTHING, Scope
+from afterfill.sinks.file_tasks import FILE_COLUMNS, RECEIPT, RecordWriter, land_partition
 from afterfill.sinks.formats import PLACES, FileFormat
 from afterfill.sinks.logs import write_log
 from afterfill.sinks.tables import RowCountError
 from afterfill.sources.folders import list_files
-from afterfill.workspace import atomic_file, file_exists, open_filesystem, qualified, scratch_folder, stage
+from afterfill.workspace import file_exists, qualified, scratch_folder, stage
 
 # Up to this many records in all, one task may write a whole file.
-RECORDS_PER_TASK = 1_000_000
+RECORDS_PER_TASK = 500_000
 
-_MAX_NAME_BYTES = 255
-_FILE = ("path", "format_name", "file_day")
-_ORDER = ("path", *PLACES)
-_PIECE_SCHEMA = "path string, format_name string, file_day string, piece_no int, piece string, records bigint"
-_PIECE_TYPES = (pa.string(), pa.string(), pa.string(), pa.int32(), pa.string(), pa.int64())
-
-
-def safe_path(path: str) -> str:
-    """Make a path built from data harmless: it cannot climb out of its root or exceed a name's length limit."""
-    levels = []
-    for level in path.replace("\0", "%00").split("/"):
-        if not level.strip("."):
-            level = f"%{level}"
-        encoded = level.encode()
-        if len(encoded) > _MAX_NAME_BYTES:
-            head, tail = (part.decode(errors="ignore") for part in (encoded[:150], encoded[-60:]))
-            level = f"{head}~{hashlib.sha256(encoded).hexdigest()[:32]}~{tail}"
-        levels.append(level)
-    return "/".join(levels)
+_RECEIPT_TYPE = from_arrow_schema(RECEIPT)
 
 
 def write_files(rows: DataFrame, file_format: FileFormat, root: str, scope: Scope = EVERYTHING) -> None:
@@ -60,48 +39,29 @@ def deliver(records: DataFrame, formats: Sequence[FileFormat], root: str, scope:
     No records, no file. An earlier run's file for which there are no records any more is not this run's to remove;
     it is logged as one of the ``stale_files``.
     """
-    spark = records.sparkSession
-    filesystem, folder = open_filesystem(qualified(spark, root))
-    is_rerun = any(file_exists(filesystem, f"{folder}/{each.path.split('/')[0]}") for each in formats)
+    root = qualified(records.sparkSession, root)
+    used_before = {each.folder for each in formats if file_exists(f"{root}/{each.folder}")}
     write_records(records, formats, root)
-    if is_rerun:
-        listing = stage(list_files(spark, root))
-        present = stack(each.recognise(listing, scope) for each in formats)
-        if scope.start and scope.end:
-            covered = scope.restrict(present, day="try_to_date(file_day, 'yyyyMMdd')")
-        else:
-            covered = mapped_rows(present, records, ["file_day"])
-        write_log(root, "delivery", stale_files=unmapped_rows(covered, records, ["path"]))
+    if used_before:
+        listings = {folder: list_files(records.sparkSession, f"{root}/{folder}") for folder in used_before}
+        listed = (project(files, file_path=f"{literal(f'{name}/')} || file_path") for name, files in listings.items())
+        write_log(root, "delivery", stale_files=_stale_files(stage(stack(listed)), records, formats, scope))
 
 
 def write_records(
     records: DataFrame, formats: Sequence[FileFormat], root: str, per_task: int = RECORDS_PER_TASK
 ) -> None:
-    """Write rendered ``records`` to their files and check that every one of them was written.
-
-    A large delivery is sorted by range, so that a file holding much of it is written in pieces by many tasks;
-    joining the pieces is then a plain copy of bytes.
-    """
+    """Write rendered ``records`` to their files and check that every one of them was written."""
     spark = records.sparkSession
-    by_name, root = {file_format.name: file_format for file_format in formats}, qualified(spark, root)
+    writer = RecordWriter({file_format.name: file_format for file_format in formats}, qualified(spark, root))
     expected = records.count()
     if expected <= per_task:
-        whole_files = records.repartition(spark.sparkContext.defaultParallelism, "path")
-        written = _write(whole_files, partial(_write_partition, by_name, root, None))
+        receipts = _write(records.repartition(spark.sparkContext.defaultParallelism, "path"), writer)
     else:
-        writer = partial(_write_partition, by_name, root, scratch_folder(spark, "pieces"))
-        written = stage(_write(records.repartitionByRange(*_ORDER), writer))
-        pieces = summarise(
-            written.where("piece IS NOT NULL"),
-            _FILE,
-            pieces="sort_array(collect_list(struct(piece_no, piece))).piece",
-            records="sum(records)",
-        ).repartition("path")
-        joined = pieces.mapInArrow(partial(_join_pieces, by_name, root), "records bigint")
-        written = written.where("piece IS NULL").select("records").union(joined)
-    total = written.selectExpr("coalesce(sum(records), 0)").first()[0]
-    if total != expected:
-        raise RowCountError(f"{root}: {total} of {expected} records were written")
+        receipts = _write_in_pieces(records, replace(writer, piece_root=scratch_folder(spark, "pieces")))
+    written = receipts.selectExpr("coalesce(sum(records), 0)").first()[0]
+    if written != expected:
+        raise RowCountError(f"{root}: {written} of {expected} records were written")
 
 
 def land_files(files: DataFrame, root: str, keep_existing: str = "false") -> int:
@@ -109,79 +69,32 @@ def land_files(files: DataFrame, root: str, keep_existing: str = "false") -> int
 
     Where the condition ``keep_existing`` holds, a file that is already there stays as it is.
     """
-    writer = partial(_land_partition, qualified(files.sparkSession, root))
-    landed = files.selectExpr("path", "content", f"{keep_existing} AS keep").mapInArrow(writer, "files bigint")
+    land = partial(land_partition, qualified(files.sparkSession, root))
+    landed = files.selectExpr("path", "content", f"{keep_existing} AS keep").mapInArrow(land, "files bigint")
     return landed.selectExpr("coalesce(sum(files), 0)").first()[0]
 
 
-def _write(records: DataFrame, writer: partial) -> DataFrame:
-    ordered = records.sortWithinPartitions(*_ORDER, "record")
-    return ordered.selectExpr(*_FILE, "CAST(record AS binary) AS record").mapInArrow(writer, _PIECE_SCHEMA)
+def _write(records: DataFrame, writer: RecordWriter) -> DataFrame:
+    ordered = records.sortWithinPartitions("path", *PLACES, "record")
+    return project(ordered, *FILE_COLUMNS, record="binary(record)").mapInArrow(writer.write_partition, _RECEIPT_TYPE)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+def _write_in_pieces(records: DataFrame, writer: RecordWriter) -> DataFrame:
+    """Sort by range, so that many tasks share a large file. Joining their pieces is a plain copy of bytes."""
+    receipts = stage(_write(records.repartitionByRange("path", *PLACES), writer))
+    unfinished = summarise(
+        receipts.where("piece IS NOT NULL"),
+        FILE_COLUMNS,
+        pieces="sort_array(collect_list(struct(piece_no, piece))).piece",
+        records="sum(records)",
+    ).repartition(records.sparkSession.sparkContext.defaultParallelism, "path")
+    return receipts.where("piece IS NULL").unionByName(unfinished.mapInArrow(writer.join_pieces, _RECEIPT_TYPE))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[bytes], bool]]:
-    """Runs of records of one file within a batch, and whether the run is known to be that file's last."""
-    for batch in batches:
-        runs = [(file, [row[-1] for row in run]) for file, run in groupby(_rows(iter([batch])), itemgetter(0, 1, 2))]
-        for index, (file, records) in enumerate(runs):
-            yield file, records, index < len(runs) - 1
-
-
-def _write_partition(
-    formats: Mapping[str, FileFormat], root: str, piece_root: str | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Write the files of one sorted partition.
-
-    With ``piece_root``, a file that may go on in a neighbouring partition is left there as a bare piece.
-    """
-    target, scratch = open_filesystem(root), piece_root and open_filesystem(piece_root)
-    written = []
-    for index, (file, chunks) in enumerate(groupby(_chunks(batches), itemgetter(0))):
-        path, format_name, day = file
-        _, first_records, ends_here = next(chunks)
-        piece = uuid.uuid4().hex if scratch and (index == 0 or not ends_here) else None
-        filesystem, folder = scratch if piece else target
-        with atomic_file(filesystem, f"{folder}/{piece or safe_path(path)}") as stream:
-            stream.write((b"" if piece else formats[format_name].opening(day)) + b"".join(first_records))
-            count = len(first_records)
-            for _, records, _ in chunks:
-                stream.write(b"".join(records))
-                count += len(records)
-            stream.write(b"" if piece else formats[format_name].closing(day, count))
-        written.append((*file, TaskContext.get().partitionId(), piece and f"{piece_root}/{piece}", count))
-    if written:
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*written), _PIECE_TYPES)]
-        yield pa.RecordBatch.from_arrays(columns, [*_FILE, "piece_no", "piece", "records"])
-
-
-def _join_pieces(
-    formats: Mapping[str, FileFormat], root: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = open_filesystem(root)
-    total = 0
-    for path, format_name, day, pieces, count in _rows(batches):
-        with atomic_file(filesystem, f"{folder}/{safe_path(path)}") as stream:
-            stream.write(formats[format_name].opening(day))
-            for scratch, piece in map(open_filesystem, pieces):
-                with scratch.open_input_stream(piece, compression=None) as source:
-                    shutil.copyfileobj(source, stream, 1 << 20)
-            stream.write(formats[format_name].closing(day, count))
-        total += count
-    yield pa.record_batch({"records": pa.array([total], pa.int64())})
-
-
-def _land_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = open_filesystem(root)
-    count = 0
-    for path, content, keep_existing in _rows(batches):
-        target = f"{folder}/{safe_path(path)}"
-        if not (keep_existing and file_exists(filesystem, target)):
-            with atomic_file(filesystem, target) as stream:
-                stream.write(content)
-            count += 1
-    yield pa.record_batch({"files": pa.array([count], pa.int64())})
+def _stale_files(listed: DataFrame, records: DataFrame, formats: Sequence[FileFormat], scope: Scope) -> DataFrame:
+    present = stack(file_format.recognise(listed, scope) for file_format in formats)
+    if scope.start and scope.end:
+        covered = scope.restrict(present, day="try_to_date(file_day, 'yyyyMMdd')")
+    else:
+        covered = mapped_rows(present, records, ["file_day"])
+    return unmapped_rows(covered, records, ["path"])

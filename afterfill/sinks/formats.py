@@ -42,6 +42,11 @@ class FileFormat:
     header: str | None = None
     trailer: str | None = None
 
+    @property
+    def folder(self) -> str:
+        """The top folder under which all files of this format lie."""
+        return self.path.split("/")[0]
+
     def opening(self, day: str) -> bytes:
         """What precedes the data records of a file."""
         lines = [self.header.format(day=day)] if self.header else []

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterfill.operators.relational.asof import distinct_dates
-from afterfill.workspace import atomic_file, file_exists, open_filesystem, qualified
+from afterfill.workspace import atomic_file, file_exists, open_filesystem, qualified, read_bytes
 
 _UNDATED = "none"
 Folders = dict[str, list[str]]
@@ -45,8 +45,7 @@ class Table:
         self._folders: Folders = {}
         self._schema: StructType | None = None
         if self.exists:
-            with self._filesystem.open_input_stream(self._version_file(self.version)) as stream:
-                stored = json.load(stream)
+            stored = json.loads(read_bytes(self._version_file(self.version)))
             self.date_column, self._folders = stored["date_column"], stored["folders"]
             self._schema = StructType.fromJson(stored["schema"])
 
@@ -149,10 +148,10 @@ class Table:
 
     def _publish(self, folders: Folders, schema: StructType) -> None:
         target = self._version_file(self.version + 1)
-        if file_exists(self._filesystem, target):
+        if file_exists(target):
             raise FileExistsError(f"{self.path} was changed by another writer")
         stored = {"date_column": self.date_column, "schema": schema.jsonValue(), "folders": folders}
-        with atomic_file(self._filesystem, target) as stream:
+        with atomic_file(target) as stream:
             stream.write(json.dumps(stored).encode())
         self.version, self._folders, self._schema = self.version + 1, folders, schema
 
@@ -164,7 +163,7 @@ class Table:
         return [entry.base_name for entry in entries]
 
     def _version_file(self, version: int) -> str:
-        return f"{self._root}/versions/{version:08d}.json"
+        return f"{self.path}/versions/{version:08d}.json"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

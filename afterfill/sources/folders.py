@@ -10,11 +10,11 @@ from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterfill.workspace import open_filesystem, qualified, stage
+from afterfill.workspace import open_filesystem, qualified, read_bytes, stage
 
 _ENTRY_COLUMNS = "file_path string, modified_at timestamp_ntz, file_size bigint"
 _ENTRY_SCHEMA = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "file_size": pa.int64()})
@@ -41,22 +41,17 @@ def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
 
     A file is opened only if it passes the filters on its path, such as fund, date and kind, and its bytes are used.
     """
-    filesystem, folder = open_filesystem(qualified(spark, root))
+    root = qualified(spark, root)
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for paths in batches:
             for some in batched(paths.to_pylist(), _FILES_PER_BATCH):
-                yield pa.array([_read_bytes(filesystem, f"{folder}/{path}") for path in some], pa.binary())
+                yield pa.array([read_bytes(f"{root}/{path}") for path in some], pa.binary())
 
     return stage(list_files(spark, root)).withColumn("file_bytes", read_files("file_path"))
 
 
-def _read_bytes(filesystem: FileSystem, path: str) -> bytes:
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        return stream.readall()
-
-
 def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder, which is an entry without a size, by what it holds."""
     filesystem, top = open_filesystem(root)

@@ -1,5 +1,6 @@
 """Shared storage: the cluster's checkpoint folder, and file access that works in tasks too."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -8,12 +9,15 @@ from contextlib import contextmanager
 from posixpath import dirname
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_URI = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
+_filesystems: dict[str, tuple[FileSystem, str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -52,24 +56,39 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def open_filesystem(uri: str) -> tuple[FileSystem, str]:
     """The file system behind a qualified path, and the path within it."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), "/" + rest.lstrip("/")
-    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    scheme, authority, path = _URI.fullmatch(uri).groups("")
+    top = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+    if top not in _filesystems:
+        _filesystems[top] = FileSystem.from_uri(top)
+    filesystem, base = _filesystems[top]
+    return filesystem, base.rstrip("/") + path
 
 
-def file_exists(filesystem: FileSystem, path: str) -> bool:
+def file_exists(uri: str) -> bool:
+    filesystem, path = open_filesystem(uri)
     return filesystem.get_file_info(path).type != FileType.NotFound
 
 
+def file_size(uri: str) -> int:
+    filesystem, path = open_filesystem(uri)
+    return filesystem.get_file_info(path).size or 0
+
+
+def read_bytes(uri: str) -> bytes:
+    filesystem, path = open_filesystem(uri)
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        return stream.readall()
+
+
 @contextmanager
-def atomic_file(filesystem: FileSystem, path: str) -> Iterator[NativeFile]:
+def atomic_file(uri: str) -> Iterator[NativeFile]:
     """Write under a hidden name and rename when complete, so a lost or repeated task leaves no partial file."""
-    folder = dirname(path)
-    filesystem.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    filesystem, path = open_filesystem(uri)
+    filesystem.create_dir(dirname(path))
+    draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"
+    stream = filesystem.open_output_stream(draft, compression=None)
     try:
-        with filesystem.open_output_stream(draft, compression=None) as stream:
+        with stream:
             yield stream
     except Exception:
         filesystem.delete_file(draft)

@@ -81,3 +81,22 @@ def test_short_and_long_phrase_lists_find_the_same(spark, max_shared):
         if None not in (text, phrase) and phrase in text
     ]
     assert rows_of(attach_contained(rows, "id", "text", listed, max_shared), "id", "explode(hits.rule)") == pairs
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, table: look_up(rows, table, "k"),
+        lambda rows, table: mapped_rows(rows, table, ["k"]),
+        lambda rows, table: unmapped_rows(rows, table, ["k"]),
+    ],
+)
+def test_a_hot_key_is_split_when_the_lookup_table_is_too_large_to_broadcast(spark, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
+    rows = session.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS k")
+    joined = join(rows, first_per(session.range(2000), {"k": "id % 1000"}, "id", v="id"))
+    joined.toArrow()
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
