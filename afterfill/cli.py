@@ -65,6 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         command.add_argument("--tables", required=True, help="folder holding the input tables as <name>.parquet")
         command.add_argument("--output", required=True, help="folder for tables, delivered files and logs")
+        command.add_argument("--result", help="new folder in which to save the job's result as Parquet")
         return command
 
     for name, (job, options) in JOBS.items():
@@ -88,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the parsed command and return its result."""
-    options = dict(vars(arguments))
+    options = {name: value for name, value in vars(arguments).items() if name != "result"}
     command, output, inputs = options.pop("command"), options.pop("output"), Inputs(spark, options.pop("tables"))
     if command in STREAMS:
         stream = STREAMS[command](inputs, output)
@@ -108,4 +109,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    run(build_session(), arguments).show()
+    result = run(build_session(), arguments)
+    if "result" in arguments:
+        result.write.parquet(arguments.result)
+    else:
+        result.show()

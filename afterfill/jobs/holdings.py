@@ -47,11 +47,13 @@ def reload_holdings(inputs: Inputs, output: str, scope: Scope) -> DataFrame:
 
 
 def load_spread_history(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """Create or replace the table of MS's and BOAML's daily weighted financing spreads."""
+    """Create the table of MS's and BOAML's daily weighted spreads, or replace the part of it in ``scope``."""
     plan = SpreadPlan(inputs, scope)
     table = Table(inputs.spark, f"{output}/tables/spread_history", "rate_date", sort_by=("fund",))
+    in_scope = scope.covers(fund="fund", broker="src", day="rate_date")
+    others = [table.read().where(f"NOT ({in_scope})")] if table.exists else []
     with run_log(output, "spread_history", unreadable_files=file_problems(plan.history_lines)):
-        table.overwrite(plan.history)
+        table.overwrite(stack([plan.history, *others]))
     return table.read()
 
 

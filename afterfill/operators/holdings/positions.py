@@ -13,15 +13,13 @@ from afterfill.operators.securities.lines import futures
 from afterfill.operators.securities.master import clean_master
 from afterfill.sources.layouts import layouts_of
 
+_TEXTS = """src prime side on_swap name bb_code ric sedol isin cusip internal_id ref_index curr_swap curr_underlying
+    src_ref"""
+_NUMBERS = """quantity net_price_local net_price_usd net_notional_local net_notional_usd fx_rate ref_spread ref_rate
+    accrued_interest_usd accrued_div_usd div_pct"""
 POSITION_TYPES = {
-    **dict.fromkeys(("src", "prime", "side", "on_swap", "name", "bb_code", "ric", "sedol", "isin"), "string"),
-    **dict.fromkeys(("cusip", "internal_id", "ref_index", "curr_swap", "curr_underlying", "src_ref"), "string"),
-    **dict.fromkeys(
-        ("quantity", "net_price_local", "net_price_usd", "net_notional_local", "net_notional_usd"), "double"
-    ),
-    **dict.fromkeys(
-        ("fx_rate", "ref_spread", "ref_rate", "accrued_interest_usd", "accrued_div_usd", "div_pct"), "double"
-    ),
+    **dict.fromkeys(_TEXTS.split(), "string"),
+    **dict.fromkeys(_NUMBERS.split(), "double"),
     "maturity": "date",
     "reject_reason": "string",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from afterfill.operators.mail.recaps import ATTACHMENT_KEY
 from afterfill.operators.mail.rules import RULE_KINDS, expected_messages, filter_attachments
-from afterfill.operators.relational.frames import rejected
+from afterfill.operators.relational.frames import rejected, spread
 from afterfill.plans.base import Plan, step
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sources.inputs import Inputs
@@ -27,7 +27,7 @@ class MailPlan(Plan):
 
     @step
     def attachments(self) -> DataFrame:
-        return extract_attachments(self.expected)
+        return extract_attachments(spread(self.expected, "message_id"))
 
     @step
     def candidates(self) -> DataFrame:

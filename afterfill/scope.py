@@ -27,10 +27,13 @@ class Scope:
             if getattr(self, limit) is not None:
                 raise ValueError(f"this job cannot be limited by {limit}: {because}")
 
-    def restrict(
-        self, rows: DataFrame, *, fund: str | None = None, broker: str | None = None, day: str | None = None
-    ) -> DataFrame:
-        """Filter ``rows`` on the named columns with plain predicates, which reach the scan."""
+    def restrict(self, rows: DataFrame, **columns: str | None) -> DataFrame:
+        """The rows in scope; see ``covers`` for the columns."""
+        condition = self.covers(**columns)
+        return rows if condition == "true" else rows.where(condition)
+
+    def covers(self, *, fund: str | None = None, broker: str | None = None, day: str | None = None) -> str:
+        """SQL: whether the named columns are in scope. The predicates are plain, so that they reach the scan."""
         conditions = []
         if fund and self.funds is not None:
             conditions.append(one_of(fund, self.funds))
@@ -40,7 +43,7 @@ class Scope:
             conditions.append(f"{day} >= {literal(self.start)}")
         if day and self.end:
             conditions.append(f"{day} <= {literal(self.end)}")
-        return rows.where(" AND ".join(conditions)) if conditions else rows
+        return " AND ".join(conditions) or "true"
 
 
 EVERYTHING = Scope()

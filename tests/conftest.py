@@ -18,8 +18,6 @@ def spark() -> Iterator[SparkSession]:
         # A zone with daylight saving, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # The jobs here are too short to gain from the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
     }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from afterfill.jobs.holdings import load_holdings, reconcile_positions, reload_holdings
+from afterfill.jobs.holdings import load_holdings, load_spread_history, reconcile_positions, reload_holdings
 from afterfill.operators.holdings.spread_model import estimate_spreads, split_at_last_date
 from afterfill.scope import Scope
 from tests.builders import accounts, day, inputs_of, logged, report, stored_file
@@ -120,6 +120,16 @@ def test_the_daily_load_replaces_two_days_and_continues_the_numbers(spark, tmp_p
     assert rows_of(stored, "right(fund, 1)", "h_ref", "day(report_date)") == expected
 
 
+def test_the_spread_history_is_replaced_only_within_the_scope(spark, tmp_path):
+    def load(spread, scope):
+        lots = [{**MS_LOT, "trade_date": f"2024-{on}", "spread": spread} for on in ("10-30", "10-31")]
+        files = [report("ms_rates", "10-31", lots), report("ms_rates", "10-30", [{**lots[0], "spread": 900}])]
+        return load_spread_history(inputs_of(spark, report_files=files, fund_accounts=ACCOUNTS), str(tmp_path), scope)
+
+    load(-100, Scope())
+    assert rows_of(load(200, Scope(start=day("10-31"))), "day(rate_date)", "spread") == [(30, 0.01), (31, 0.02)]
+
+
 def test_a_load_cannot_be_limited_to_one_broker(spark, tmp_path):
     with pytest.raises(ValueError, match="loaded whole"):
         load_holdings(inputs_of(spark), str(tmp_path), Scope(brokers=("GS",)))
