@@ -42,7 +42,7 @@ def cumulative_share(rows: DataFrame, keys: Sequence[str], value: str, tie_break
     """Rank by ``value`` descending and add the running sum as a share of the greatest running sum.
 
     The greatest running sum is the total of the positive values, so the curve peaks at 1 and then falls by
-    the negative ones.
+    the negative ones. Each group is sorted in one task, so sum it to a row per security first.
     """
     order = f"{value} DESC, {tie_break}"
     running = derive(rank_rows(rows, keys, order), _running=f"sum({value}) OVER {running_window(keys, order)}")

@@ -2,7 +2,8 @@
 
 The search is exact. It uses prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search",
 WWW 2007): with words ordered from rare to common, two names that are similar enough must share a word among
-their first few, so the join runs on rare words and the likes of LTD seldom take part.
+their first few, and for the shorter name it must be among fewer still. So the join runs on rare words, and two names
+are not paired merely because both end in LTD.
 """
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,11 @@ def suggest_tickers(unmapped: DataFrame, lines: DataFrame, min_similarity: float
     listed = summarise(listed, ["words"], tickers="collect_list(ticker)")
 
     probes = stage(_rarest_words(stack([listed, wanted.select("words").distinct()]), min_similarity))
-    offered = probes.where("tickers IS NOT NULL").withColumnRenamed("words", "listed_words")
+    # A word that is not among the very first of the wanted name has to be so in the listed one.
+    meets = "explode(IF(is_leading, array(true, false), array(true)))"
+    offered = project(probes.where("tickers IS NOT NULL"), "word", "tickers", listed_words="words", is_leading=meets)
     similar = derive(
-        probes.where("tickers IS NULL").drop("tickers").join(offered, "word"),
+        probes.where("tickers IS NULL").drop("tickers").join(offered, ["word", "is_leading"]),
         similarity="size(array_intersect(words, listed_words)) / size(array_union(words, listed_words))",
     ).where(f"similarity >= {literal(min_similarity)}")
     candidates = project(similar, "words", "similarity", ticker="explode(tickers)")
@@ -43,9 +46,13 @@ def _words(name: str) -> str:
 
 
 def _rarest_words(names: DataFrame, min_similarity: float) -> DataFrame:
-    """One row per name and ``word`` of the prefix that any similar name must overlap."""
+    """The words of which any similar name shares one; a name that is no shorter shares one that ``is_leading``."""
     uses = derive(names, word="explode(words)")
     counted = look_up(uses, summarise(uses, ["word"], uses="count(*)"), "word")
     ranked = rank_rows(counted, ["words", "tickers"], "uses, word")
-    shared_at_least = f"ceil(size(words) * {literal(min_similarity)} - 1e-9)"
-    return ranked.where(f"rank_no <= size(words) - {shared_at_least} + 1").select("word", "words", "tickers")
+
+    def within_prefix(least_share: float) -> str:
+        return f"rank_no <= size(words) - ceil(size(words) * {literal(least_share)} - 1e-9) + 1"
+
+    is_leading = within_prefix(2 * min_similarity / (1 + min_similarity))
+    return project(ranked.where(within_prefix(min_similarity)), "word", "words", "tickers", is_leading=is_leading)
