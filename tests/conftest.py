@@ -19,7 +19,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
