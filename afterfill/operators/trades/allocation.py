@@ -4,13 +4,15 @@ An order's legs come from one cell of text, so they stay in its row as the array
 needs no shuffle, and costs nothing for the many orders that fit as they are. All arithmetic is in decimals and
 multiplies before it divides, so no lot is lost to rounding. An order that cannot be allocated gets a
 ``reject_reason``; it never stops the others.
+
+Within ``legs``, ``shares`` and ``filled`` stay null unless they had to be worked out; ``explode_legs`` completes them.
 """
 
 from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from afterfill.functions.amounts import money
+from afterfill.functions.amounts import MONEY, money
 from afterfill.functions.sql import first_that_applies, literal, once
 from afterfill.operators.relational.frames import derive, flag_rejects
 from afterfill.operators.relational.lookups import first_per, look_up
@@ -20,6 +22,7 @@ LEG_KEY = (*ORDER_KEY, "leg_no")
 # Traders may leave this prefix off a fund's code.
 FUND_PREFIX = "FND_"
 
+_LEG_TYPES = {"leg_no": "int", "fund": "string", "requested": "bigint", "shares": MONEY, "filled": MONEY}
 _WELL_FORMED = r"^(?: *+[^:;]++:[0-9]{1,15}+ *+;)++\z"
 _HAS_NO_LOT = "coalesce(lot_size, 0) <= 0"
 
@@ -48,9 +51,9 @@ def read_allocations(orders: DataFrame, allocs: DataFrame, fund_prefix: str = FU
 
     code, shares, prefix = "split_part(trim(piece), ':', 1)", "split_part(trim(piece), ':', 2)", literal(fund_prefix)
     fund = f"IF(contains({code}, {prefix}), '', {prefix}) || {code}"
-    leg = f"struct(i + 1 AS leg_no, {fund} AS fund, {money(shares)} AS requested)"
+    leg = _leg(leg_no="i + 1", fund=fund, requested=shares)
     legs = f"""CASE
-        WHEN NOT is_split THEN array(struct(1 AS leg_no, account AS fund, emsx_amount AS requested))
+        WHEN NOT is_split THEN array({_leg(leg_no="1", fund="account")})
         WHEN (allocation || ';') RLIKE r'{_WELL_FORMED}' THEN transform(split(allocation, ';'), (piece, i) -> {leg})
         END"""
     reason = "IF(legs IS NULL, IF(allocation IS NULL, 'no allocation', 'malformed allocation'), NULL)"
@@ -65,10 +68,12 @@ def rescale_allocations(orders: DataFrame, remainder: Remainder = Remainder.FIRS
         "nothing requested": f"{needs_scaling} AND all_requested = 0",
         "no lot size": f"{needs_scaling} AND {_HAS_NO_LOT}",
     }
-    checked = flag_rejects(derive(orders, all_requested=once(_total("legs.requested"))), first_that_applies(faults))
+    checked = flag_rejects(
+        derive(orders, all_requested=once(_total("legs.requested", "decimal(24,0)"))), first_that_applies(faults)
+    )
 
     # A leg's target is wanted / per_lot lots. Structs sort by their fields in order.
-    wanted, per_lot = "(CAST(leg.requested AS decimal(15,0)) * emsx_amount)", "(ceil(all_requested) * lot_size)"
+    wanted, per_lot = "(CAST(leg.requested AS decimal(15,0)) * emsx_amount)", "(all_requested * lot_size)"
     base = money(f"({wanted} DIV {per_lot}) * lot_size")
     entry = f"struct({wanted} % {per_lot} AS lost, {base} AS base, -leg.leg_no AS earliness, leg)"
     queue = f"sort_array(transform(legs, leg -> {entry}), false)"
@@ -78,11 +83,10 @@ def rescale_allocations(orders: DataFrame, remainder: Remainder = Remainder.FIRS
         Remainder.FIRST: "IF(turn = 0, left_over, 0)",
         Remainder.SPREAD: "IF(left_over > turn * lot_size, least(lot_size, left_over - turn * lot_size), 0)",
     }[remainder]
-    scaled = _leg("entry.leg", ("requested",), shares=f"entry.base + {extra}")
-    as_requested = _leg("leg", ("requested",), shares="leg.requested")
+    scaled = _leg("entry.leg", shares=f"entry.base + {extra}")
     return derive(
         derive(queued, left_over=f"emsx_amount - {_total('queue.base')}"),
-        legs=f"coalesce(transform(queue, (entry, turn) -> {scaled}), transform(legs, leg -> {as_requested}))",
+        legs=f"coalesce(transform(queue, (entry, turn) -> {scaled}), legs)",
     ).drop("all_requested", "queue", "left_over")
 
 
@@ -98,11 +102,12 @@ def allocate_fills(orders: DataFrame) -> DataFrame:
         "no lot size": f"{partly_filled} AND {_HAS_NO_LOT}",
         "too large for exact arithmetic": f"{partly_filled} AND emsx_amount >= 1e15",
     }
+    allotted = "coalesce(leg.shares, leg.requested)"
     shares, fill, size = (
-        f"CAST({quantity} * 10000 AS decimal(20,0))" for quantity in ("leg.shares", "emsx_day_fill", "emsx_amount")
+        f"CAST({quantity} * 10000 AS decimal(20,0))" for quantity in (allotted, "emsx_day_fill", "emsx_amount")
     )
     base = money(f"(({shares} * {fill}) DIV ({size} * 10000 * lot_size)) * lot_size")
-    entry = "struct(base - leg.shares AS shortfall, base, leg.fund, leg)"
+    entry = f"struct(base - {allotted} AS shortfall, base, leg.fund, leg)"
     queue = f"sort_array(zip_with(legs, transform(legs, leg -> {base}), (leg, base) -> {entry}))"
     queued = derive(
         flag_rejects(orders, first_that_applies(faults)),
@@ -114,24 +119,29 @@ def allocate_fills(orders: DataFrame) -> DataFrame:
     step = f"""IF(walk.stopped OR walk.rest + entry.shortfall < 0,
         struct(walk.served, walk.rest, true AS stopped),
         struct(walk.served + 1 AS served, {money("walk.rest + entry.shortfall")} AS rest, false AS stopped))"""
-    taken = "IF(turn < handout.served, entry.leg.shares, entry.base + IF(turn = handout.served, handout.rest, 0))"
-    shared = _leg("entry.leg", ("shares",), filled=taken)
-    whole = _leg("leg", ("shares",), filled="IF(is_split, leg.shares, emsx_day_fill)")
+    taken = "CASE WHEN turn < handout.served THEN -entry.shortfall WHEN turn = handout.served THEN handout.rest END"
+    shared = _leg("entry.leg", filled=f"entry.base + coalesce({taken}, 0)")
     return derive(
         derive(queued, handout=f"aggregate(queue, {start}, (walk, entry) -> {step})"),
-        legs=f"coalesce(transform(queue, (entry, turn) -> {shared}), transform(legs, leg -> {whole}))",
+        legs=f"coalesce(transform(queue, (entry, turn) -> {shared}), legs)",
     ).drop("queue", "handout")
 
 
 def explode_legs(orders: DataFrame) -> DataFrame:
-    """A row per leg. A rejected order keeps a single row, without a leg."""
-    return orders.selectExpr("* EXCEPT (legs)", "inline_outer(IF(reject_reason IS NULL, legs, NULL))")
+    """A row per leg; an unsplit order's leg has its size and fill. A rejected order keeps one row, without a leg."""
+    return derive(
+        orders.selectExpr("* EXCEPT (legs)", "inline_outer(IF(reject_reason IS NULL, legs, NULL))"),
+        requested=money("coalesce(requested, emsx_amount)"),
+        shares=money("coalesce(shares, requested, emsx_amount)"),
+        filled=money("coalesce(filled, shares, requested, emsx_day_fill)"),
+    )
 
 
-def _total(quantities: str) -> str:
-    return f"aggregate({quantities}, CAST(0 AS decimal(28,4)), (total, part) -> CAST(total + part AS decimal(28,4)))"
+def _total(quantities: str, number_type: str = "decimal(28,4)") -> str:
+    return f"aggregate({quantities}, CAST(0 AS {number_type}), (total, part) -> CAST(total + part AS {number_type}))"
 
 
-def _leg(leg: str, kept: tuple[str, ...], **added: str) -> str:
-    fields = [f"{leg}.{name} AS {name}" for name in ("leg_no", "fund", *kept)]
-    return f"struct({', '.join(fields + [f'{money(value)} AS {name}' for name, value in added.items()])})"
+def _leg(like: str | None = None, **given: str) -> str:
+    """A leg with the ``given`` fields; the others are those of the leg ``like``, or null."""
+    values = {name: given.get(name, f"{like}.{name}" if like else "NULL") for name in _LEG_TYPES}
+    return f"struct({', '.join(f'CAST({values[name]} AS {kind}) AS {name}' for name, kind in _LEG_TYPES.items())})"
