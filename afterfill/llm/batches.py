@@ -31,6 +31,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def padded_lower(texts: pa.Array, before: str, after: str) -> pa.Array:
+    before, after, nothing = (pa.scalar(padding, texts.type) for padding in (before, after, ""))
+    return pc.binary_join_element_wise(before, pc.utf8_lower(texts.fill_null("")), after, nothing)
+
+
 def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space: the distinct words, every word's index among them, and the bounds of each text.
 

@@ -15,7 +15,7 @@ DOCUMENT_COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "sou
 ROW_KEY = "concat_ws(':', doc_id, xxhash64(text, isnull(text), lang, isnull(lang), source))"
 
 # The most rows of a few short columns that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def typed_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -56,13 +56,15 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     )
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
+def lookup_side(rows: DataFrame, weight: str = "1") -> DataFrame:
     """Stage narrow ``rows`` for a join, and broadcast them if a count shows that they are few.
 
     Otherwise both sides of the join are plain shuffles, the shape in which adaptive execution splits a hot key.
+    A row that holds a list counts as ``weight`` rows.
     """
     staged = stage(rows)
-    return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
+    size = staged.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
+    return F.broadcast(staged) if size <= BROADCAST_ROWS else staged
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], lane: str, order: str, amount: str, name: str) -> DataFrame:
