@@ -4,18 +4,30 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from afterfill.llm.corpus import documents, typed_columns
+from afterfill.llm.embedding_duplicates import link_embeddings
+from afterfill.llm.language import fit_languages, identify_languages
 from afterfill.llm.licence_templates import NAMES, NOTICES
 from afterfill.llm.licences import scan_licences
 from afterfill.llm.mixing import Mix, Recipe
+from afterfill.llm.near_duplicates import near_duplicate_classes
 from afterfill.llm.packing import pack_pieces
 from afterfill.llm.quality import judge_documents
+from afterfill.llm.repeats import remove_repeats
+from afterfill.llm.secrets import BASE_DETECTORS, scan_secrets
 from afterfill.llm.tokens import token_pieces
+from afterfill.llm.toxicity import fit_toxicity, score_toxicity
 from afterfill.operators.relational.frames import derive, project
 
 RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.7
+
+# The documents that each classifier does not learn from, so that its accuracy can be measured on them.
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
+LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -60,3 +72,54 @@ def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=False)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of two thirds of the ids."""
+    docs = read_table(spark, folder)
+    labels = typed_columns(read_table(spark, folder, "labels"), {"doc_id": "bigint", "toxic": "int"})
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(f"NOT ({TOXICITY_HELD_OUT})")))
+    return project(scored, "doc_id", held_out=TOXICITY_HELD_OUT, score="score", predicted=f"int(score >= {TOXIC_FROM})")
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the component they put it in."""
+    return link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    return project(
+        remove_repeats(read_table(spark, folder)),
+        "doc_id",
+        "n_bytes",
+        n_removed="aggregate(removed, 0L, (total, span) -> total + span.stop - span.start)",
+        n_spans="bigint(size(removed))",
+        kept_sha256="sha2(kept, 256)",
+    )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in each document. The counts and the digest cover those of the base kinds that are not encoded."""
+    kinds = [detector.kind for detector in BASE_DETECTORS]
+    is_base = f"size(one.layers) = 0 AND one.kind IN {tuple(kinds)}"
+    listed = "array_join(transform({}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')".format
+    return project(
+        derive(scan_secrets(read_table(spark, folder)), base=f"filter(findings, one -> {is_base})"),
+        "doc_id",
+        **{f"n_{kind}": f"bigint(size(filter(base, one -> one.kind = '{kind}')))" for kind in kinds},
+        base_sha256=f"sha2({listed('base')}, 256)",
+        spans=listed("findings"),
+    )
+
+
+def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 or more over five-word shingles."""
+    return near_duplicate_classes(read_table(spark, folder))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the ids."""
+    docs = documents(read_table(spark, folder))
+    identified = identify_languages(docs, fit_languages(docs.where(f"NOT ({LANGUAGE_HELD_OUT})")))
+    return identified.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score", "rejected")
