@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 # Texts are worked on in slices of about this many bytes, which keeps the arrays made from them small.
 SLICE_BYTES = 1 << 19
@@ -46,6 +47,11 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy().astype(np.int64)
 
 
+def hashed_words(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 

@@ -1,72 +1,65 @@
-"""Interpolated Kneser-Ney models of byte n-grams (Chen and Goodman, 1999), several over one list of n-grams.
-
-An n-gram is a number whose lowest byte is its oldest, so a mask gives its context and a shift its backoff n-gram.
-"""
+"""Interpolated Kneser-Ney bigram models (Chen and Goodman, 1999), one per class over a common vocabulary."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
 DISCOUNT = 0.75
+# A word is a hash of this many bits. A bigram has its first word above them and its second word in them.
+WORD_BITS = 31
+WORD_MASK = 2**WORD_BITS - 1
 
 
 @dataclass(frozen=True)
-class KneserNey:
-    """The seen n-grams and contexts of one order, sorted, with a column of logarithms per model."""
+class BigramModels:
+    """Sorted words and bigrams, with a column of numbers per class. A last row serves whatever is not listed."""
 
-    order: int
-    grams: np.ndarray
-    log_probabilities: np.ndarray
-    contexts: np.ndarray
-    log_backoffs: np.ndarray
-    lower: "KneserNey | None"
+    words: np.ndarray
+    unigram_shares: np.ndarray
+    backoff_weights: np.ndarray
+    bigrams: np.ndarray
+    bigram_shares: np.ndarray
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray, order: int) -> "KneserNey":
-        """Smooth ``counts``, which has a row for each of the sorted ``grams`` and a column for each model.
-
-        Lower orders count the distinct bytes that precede an n-gram. All models share the counts of single bytes.
+    def estimate(
+        cls,
+        words: np.ndarray,
+        continuations: np.ndarray,
+        shared: np.ndarray,
+        unlisted: np.ndarray,
+        bigrams: np.ndarray,
+        counts: np.ndarray,
+    ) -> "BigramModels":
+        """Smooth each class's ``counts`` of ``bigrams``, whose first words must be among ``words``.
+
+        A bigram backs off to the class's ``continuations``, the number of distinct words before each word, and those
+        to the ``shared`` ones of all classes. ``unlisted`` says how often each word starts a bigram that is left out;
+        that mass backs off whole.
         """
-        lower = None
-        if order > 1:
-            suffixes, suffix_of = np.unique(grams >> 8, return_inverse=True)
-            lower = cls.estimate(suffixes, _totals(suffix_of, counts > 0), order - 1)
-        else:
-            counts = np.broadcast_to(counts.max(axis=1, keepdims=True), counts.shape)
-        contexts, context_of = np.unique(_context(grams, order), return_inverse=True)
-        discounts, totals = np.minimum(counts, DISCOUNT), _totals(context_of, counts)
-        divisors = np.where(totals > 0, totals, 1)
-        backoffs = np.where(totals > 0, _totals(context_of, discounts) / divisors, 1)
-        shorter = np.exp(_backed_off(lower, grams))
-        probabilities = (counts - discounts) / divisors[context_of] + backoffs[context_of] * shorter
-        return cls(order, grams, np.log(probabilities), contexts, np.log(backoffs), lower)
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram and model, the log-probability of its last byte after the others."""
-        scores, is_seen = _looked_up(self.grams, self.log_probabilities, grams)
-        unseen = grams[~is_seen]
-        backoffs, _ = _looked_up(self.contexts, self.log_backoffs, _context(unseen, self.order))
-        scores[~is_seen] = backoffs + _backed_off(self.lower, unseen)
-        return scores
-
+        floor = np.append(shared, 1) / (shared.sum() + 1)
+        own, [left_over] = _discounted(continuations, np.zeros(len(words), np.int64), np.zeros(1))
+        bigram_shares, weights = _discounted(counts, places_in(words, bigrams >> WORD_BITS), np.append(unlisted, 0))
+        return cls(words, own + left_over * floor[:, None], weights, bigrams, bigram_shares)
 
-def _context(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & (256 ** (order - 1) - 1)
+    def probabilities(self, vocabulary: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """For each class, the probability of every second word after its first; both index ``vocabulary``."""
+        rows = places_in(self.words, vocabulary)
+        bigram_rows = places_in(self.bigrams, vocabulary[firsts] << WORD_BITS | vocabulary[seconds])
+        backed_off = self.backoff_weights[rows].take(firsts, axis=0) * self.unigram_shares[rows].take(seconds, axis=0)
+        return self.bigram_shares.take(bigram_rows, axis=0) + backed_off
 
 
-def _backed_off(lower: KneserNey | None, grams: np.ndarray) -> np.ndarray | float:
-    return lower.score(grams >> 8) if lower else -np.log(256)
-
-
-def _totals(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column) for column in values.T])
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among the sorted ``keys``, or the place after the last."""
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, len(keys)) if len(keys) else places
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row of ``values`` for each wanted key, or zeros, and whether the key was there."""
-    places = np.searchsorted(keys, wanted)
-    is_there = places < len(keys)
-    is_there[is_there] = keys[places[is_there]] == wanted[is_there]
-    found = np.zeros((len(wanted), values.shape[1]))
-    found[is_there] = values[places[is_there]]
-    return found, is_there
+def _discounted(counts: np.ndarray, contexts: np.ndarray, unlisted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each count's discounted share of its context, with a last row of zeros, and the share each context has left."""
+    kept = np.maximum(counts - DISCOUNT, 0)
+    totals, kept_totals = (
+        np.column_stack([np.bincount(contexts, column, len(unlisted)) for column in table.T]) for table in (counts, kept)
+    )
+    totals = np.maximum(totals + unlisted[:, None], DISCOUNT)
+    return np.pad(kept / totals[contexts], ((0, 1), (0, 0))), 1 - kept_totals / totals

@@ -9,9 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from afterfill.llm.batches import bounds_of, coded_words, owners_of, ranges, scramble
+from afterfill.llm.batches import bounds_of, coded_words, hashed_words, owners_of, ranges, scramble
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,9 +27,7 @@ class Bags:
     def of(cls, texts: pa.Array, shingle_words: int) -> "Bags":
         """Shingle the lower-cased words between white space. A text with too few has one shingle of all of them."""
         vocabulary, codes, word_bounds = coded_words(pc.utf8_lower(texts))
-        spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
-        words = np.insert(hashes.take(codes), np.repeat(word_bounds[1:], shingle_words), 0)
+        words = np.insert(hashed_words(vocabulary).take(codes), np.repeat(word_bounds[1:], shingle_words), 0)
         windows = np.zeros(len(words) - shingle_words, np.uint64)
         for place in range(shingle_words):
             windows = windows * _ODD + words[place : place + len(windows)]

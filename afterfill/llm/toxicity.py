@@ -1,11 +1,11 @@
-"""Score toxicity by comparing two class-conditional Kneser-Ney models.
+"""Score toxicity by comparing two class-conditional Kneser-Ney models of word bigrams.
 
-A text's margin is its mean log-likelihood per byte under the toxic model less that under the ordinary one. Byte
-n-grams let a stem seen in one insult count for its other spellings.
+A text's margin is its mean log-likelihood per word under the toxic model less that under the ordinary one.
 
 Toxic examples are few, and mostly ordinary language. On their counts alone the toxic model would find every rare
-expression unlikely, and would favour whichever language its examples happen to be in. So both models share the
-ordinary counts to back off on, and the toxic model has its own counts on top of them.
+expression unlikely, and would favour whichever language its examples happen to be in. So an expression has counts of
+its own per class only where the examples show it to be typical of toxic texts. For all others, the rare ones above
+all, both models use the same pooled counts, and both back off to those in the end.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,112 +13,164 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterfill.llm.batches import bounds_of, eight_byte_windows, padded_lower, slices, text_bytes
+from afterfill.llm.batches import coded_words, hashed_words, owners_of, slices
 from afterfill.llm.corpus import documents, lookup_side, typed_columns
-from afterfill.llm.kneser_ney import KneserNey
-from afterfill.operators.relational.frames import derive, project, stack, summarise
+from afterfill.llm.kneser_ney import WORD_BITS, WORD_MASK, BigramModels, places_in
+from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.workspace import stage
 
 SLICE_BYTES = 2 << 20
-MAX_ORDER = 7
+# An expression is typical if a G-test at the 1% level shows it to be this many times as frequent in toxic texts.
+TYPICAL_RATIO = 3
+G_TEST_LIMIT = 6.63
+# A bigram must also follow about this many different words, which the passages of near copies do not.
+MIN_SETTINGS = 5
 
-# Examples fall into two halves by the hash of their text, so that each half can be scored by the other's models.
-_HALVES = (0, 1)
-# Linear around 0 and logarithmic beyond a hundredth of a nat, so that extreme texts do not steer the calibration.
-_EVIDENCE = "asinh(100 * (toxic_likelihood - ordinary_likelihood))"
+# Linear around 0 and logarithmic beyond a tenth of a nat, so that extreme texts do not steer the calibration.
+_EVIDENCE = "asinh(10 * (toxic_likelihood - ordinary_likelihood))"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The ordinary and the toxic model, and the logistic curve that turns their margin into a score."""
 
-    ngrams: KneserNey
+    classes: BigramModels
     slope: float
     intercept: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, order: int = 5, toxic_weight: float = 1.0, max_ngrams: int = 1_000_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 1_000_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    N-grams of ``order`` bytes are counted over all those texts. The model keeps the ``max_ngrams`` most frequent,
-    which bounds what is collected and broadcast; others are scored by backing off. The toxic model counts its own
-    examples ``toxic_weight`` times. Null labels and ids teach nothing, and of conflicting labels the toxic one holds.
+    Bigrams are counted over all those texts, each once per text and copies once, so that a single rant does not look
+    like a habit. The model lists the ``max_entries`` most frequent words and bigrams, which bounds what is collected
+    and broadcast; others are scored by backing off. Null labels and ids teach nothing, and of conflicting labels the
+    toxic one holds.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-    marks = typed_columns(labels, {"doc_id": "bigint", "toxic": "int"}).where("toxic IN (0, 1)")
-    labelled = documents(docs).join(lookup_side(summarise(marks, ["doc_id"], toxic="max(toxic)")), "doc_id")
-    examples = project(labelled, "toxic", "text", half="int(pmod(xxhash64(text), 2))")
-    grams, counts = _frequent_ngrams(examples, order, max_ngrams)
-
-    def models(class_counts: np.ndarray) -> KneserNey:
-        ordinary, toxic = class_counts.T
-        return KneserNey.estimate(grams, np.column_stack([ordinary, ordinary + toxic_weight * toxic]), order)
-
-    unseen = stack(
-        _likelihoods(examples.where(f"half <> {half}").drop("half"), models(counts[:, half])) for half in _HALVES
-    )
-    histogram = project(unseen, "toxic", evidence=f"round({_EVIDENCE}, 2)").groupBy("evidence", "toxic").count()
-    curve = _logistic_curve(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T)
-    return ToxicityModel(models(counts.sum(axis=1)), *curve)
+    examples = _examples(documents(docs), labels)
+    classes = _class_models(_most_frequent(_counts(examples), max_entries))
+    likelihoods = _likelihoods(examples, docs.sparkSession.sparkContext.broadcast(classes))
+    histogram = project(likelihoods, "toxic", evidence=f"round({_EVIDENCE}, 2)").groupBy("evidence", "toxic").count()
+    return ToxicityModel(classes, *_logistic_curve(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of ``docs``: doc_id, both mean log-likelihoods, and a ``score`` from 0 to 1 that it is toxic.
 
-    Only the text decides. A null or empty text is scored as a single space. A model without examples scores 0.5, and
-    one without toxic examples less. Repeated rows and null ids are passed on.
+    Only the text decides; words are its lower-cased runs of letters and digits. A text without any, null included,
+    counts as one empty word. A model without examples scores 0.5. Repeated rows and null ids are passed on.
     """
-    likelihoods = _likelihoods(documents(docs).select("doc_id", "text"), model.ngrams)
+    shared = docs.sparkSession.sparkContext.broadcast(model.classes)
+    likelihoods = _likelihoods(documents(docs).select("doc_id", "text"), shared)
     return derive(likelihoods, score=f"1 / (1 + exp(-({model.slope!r}D * {_EVIDENCE} + {model.intercept!r}D)))")
 
 
-def _ngrams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches, each with the n-gram that ends at every byte of its texts and their number per text."""
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled texts. Copies are told by their hashes, so no text is shuffled for it."""
+    marks = typed_columns(labels, {"doc_id": "bigint", "toxic": "int"}).where("toxic IN (0, 1)")
+    hashed = project(docs, "doc_id", "text", content="xxhash64(text)")
+    firsts = summarise(hashed.join(marks, "doc_id"), ["content"], doc_id="min(doc_id)", toxic="max(toxic)")
+    return hashed.join(lookup_side(firsts), ["doc_id", "content"]).select("toxic", "text")
+
+
+def _bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Slices of the batches, each with its vocabulary, every bigram's two places in it, and each text's bounds."""
     for batch in slices(batches, SLICE_BYTES):
-        content, bounds = text_bytes(padded_lower(batch["text"], " " * (order - 1), " "))
-        is_inside = np.ones(len(content), bool)
-        is_inside[bounds[1:, None] - np.arange(1, order)] = False
-        windows = eight_byte_windows(np.maximum(content, ord(" "))).view("<i8")
-        yield batch, (windows & (256**order - 1))[is_inside], np.diff(bounds) - (order - 1)
+        spaced = pc.replace_substring_regex(pc.utf8_lower(batch["text"]), r"[^\pL\pM\pN ]+", " ")
+        words, seconds, bounds = coded_words(spaced)
+        firsts = np.roll(seconds, 1)
+        firsts[bounds[:-1]] = len(words)
+        start_of_text = 0
+        yield batch, np.append(hashed_words(words).view(np.int64) & WORD_MASK, start_of_text), firsts, seconds, bounds
+
 
+def _counts(examples: DataFrame) -> DataFrame:
+    """For each bigram and word seen twice: its count per class, and how many distinct bigrams end in it.
 
-def _frequent_ngrams(examples: DataFrame, order: int, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams, sorted, and their counts by half and class."""
+    ``settings`` has a bit, by hash, for each word that comes before a bigram in a toxic text.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, grams, sizes in _ngrams(batches, order):
-            cells = 2 * batch["half"].to_numpy() + batch["toxic"].to_numpy()
-            keys, counts = np.unique(grams << 2 | np.repeat(cells, sizes), return_counts=True)
-            yield pa.record_batch({"gram": keys >> 2, "cell": keys & 3, "n": counts})
+        for batch, vocabulary, firsts, seconds, bounds in _bigrams(batches):
+            owners = owners_of(bounds)
+            _, once = np.unique((owners * len(vocabulary) + firsts) * len(vocabulary) + seconds, return_index=True)
+            toxic = batch["toxic"].to_numpy().astype(np.int64)[owners[once]]
+            earlier = firsts[np.maximum(once - 1, bounds[owners[once]])]
+            bigrams = vocabulary[firsts[once]] << WORD_BITS | vocabulary[seconds[once]]
+            yield pa.record_batch({"bigram": bigrams, "toxic": toxic, "setting": toxic << (vocabulary[earlier] % 16)})
+
+    seen = examples.mapInArrow(count, "bigram long, toxic long, setting long")
+    bigrams = summarise(seen, ["bigram"], ordinary="sum(1 - toxic)", toxic="sum(toxic)", settings="bit_or(setting)")
+    # Each bigram counts for its second word and, unless it was seen only once, for itself.
+    roles = derive(bigrams, is_word="explode(IF(ordinary + toxic > 1, array(true, false), array(true)))")
+    return summarise(
+        derive(roles, key=f"IF(is_word, bigram & {WORD_MASK}, bigram)"),
+        ["is_word", "key"],
+        ordinary="sum(ordinary)",
+        toxic="sum(toxic)",
+        n_settings="bit_count(bit_or(settings))",
+        ordinary_contexts="count_if(ordinary > 0)",
+        toxic_contexts="count_if(toxic > 0)",
+        contexts="count(*)",
+    ).where("ordinary + toxic > 1")
+
+
+def _most_frequent(counts: DataFrame, max_entries: int) -> pa.Table:
+    """Whole levels of frequency from the top, as many as fit, so that nothing has to be sorted or collected first."""
+    levelled = stage(derive(counts, level="int(log2(ordinary + toxic) * 16)"))
+    levels = summarise(levelled, ["level"], n_entries="count(*)")
+    fitting = derive(levels, n_above="sum(n_entries) OVER (ORDER BY level DESC)").where(f"n_above <= {max_entries}")
+    return levelled.join(F.broadcast(fitting), "level", "left_semi").toArrow().sort_by("key")
+
+
+def _class_models(entries: pa.Table) -> BigramModels:
+    def columns(table: pa.Table, *names: str) -> np.ndarray:
+        return np.column_stack([table[name].to_numpy() for name in names])
+
+    word_rows, bigram_rows = entries.filter(pc.field("is_word")), entries.filter(~pc.field("is_word"))
+    words, shared = word_rows["key"].to_numpy(), word_rows["contexts"].to_numpy()
+    bigram_rows = bigram_rows.filter(places_in(words, bigram_rows["key"].to_numpy() >> WORD_BITS) < len(words))
+    bigrams, counts = bigram_rows["key"].to_numpy(), columns(bigram_rows, "ordinary", "toxic")
+    occurrences = columns(word_rows, "ordinary", "toxic")
+    continuations = columns(word_rows, "ordinary_contexts", "toxic_contexts")
+
+    # A class's own counts are scaled up to the size of the pool, to stand beside the pooled ones.
+    sizes = (occurrences.sum(axis=0) + 1) / (occurrences.sum() + 2)
+    typical_words = _is_typical(continuations, sizes)
+    is_phrase = _is_typical(counts, sizes) & (bigram_rows["n_settings"].to_numpy() >= MIN_SETTINGS)
+    typical_bigrams = is_phrase | np.isin(bigrams & WORD_MASK, words[typical_words])
+    listed = np.bincount(places_in(words, bigrams >> WORD_BITS), counts.sum(axis=1), len(words))
+    return BigramModels.estimate(
+        words,
+        np.where(typical_words[:, None], continuations / sizes, shared[:, None]),
+        shared,
+        np.maximum(occurrences.sum(axis=1) - listed, 0),
+        bigrams,
+        np.where(typical_bigrams[:, None], counts / sizes, counts.sum(axis=1, keepdims=True)),
+    )
+
 
-    cells = {f"n{cell}": f"sum(IF(cell = {cell}, n, 0))" for cell in range(4)}
-    counted = examples.mapInArrow(count, "gram long, cell long, n long")
-    totals = stage(summarise(counted, ["gram"], level="int(log2(sum(n)) * 16)", **cells))
-    # Whole levels of frequency are kept, from the top, so no task or collect sees more than the model will hold.
-    levels = summarise(totals, ["level"], n_grams="count(*)")
-    fitting = derive(levels, n_above="sum(n_grams) OVER (ORDER BY level DESC)").where(f"n_above <= {max_ngrams}")
-    table = totals.join(F.broadcast(fitting), "level", "left_semi").toArrow().sort_by("gram")
-    return table["gram"].to_numpy(), np.column_stack([table[name].to_numpy() for name in cells]).reshape(-1, 2, 2)
+def _is_typical(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    odds = sizes * (1, TYPICAL_RATIO)
+    expected = counts.sum(axis=1, keepdims=True) * odds / odds.sum()
+    g_statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    return (counts[:, 1] > expected[:, 1]) & (g_statistic > G_TEST_LIMIT)
 
 
-def _likelihoods(texts: DataFrame, ngrams: KneserNey) -> DataFrame:
-    """Replace the column ``text`` by its mean log-likelihood per byte under each model."""
-    shared = texts.sparkSession.sparkContext.broadcast(ngrams)
+def _likelihoods(texts: DataFrame, classes: Broadcast) -> DataFrame:
+    """Replace the column ``text`` by its mean log-likelihood per word under each model."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, grams, sizes in _ngrams(batches, shared.value.order):
-            coded, starts, batch = pa.array(grams).dictionary_encode(), bounds_of(sizes)[:-1], batch.drop_columns("text")
-            codes = coded.indices.to_numpy().astype(np.intp)
-            for name, scores in zip(("ordinary", "toxic"), shared.value.score(coded.dictionary.to_numpy()).T):
-                means = np.add.reduceat(scores.take(codes), starts) / sizes
-                batch = batch.append_column(f"{name}_likelihood", pa.array(means))
-            yield batch
+        for batch, *bigrams, bounds in _bigrams(batches):
+            totals = np.add.reduceat(np.log(classes.value.probabilities(*bigrams)), bounds[:-1])
+            ordinary, toxic = (pa.array(column / np.diff(bounds)) for column in totals.T)
+            scored = batch.drop_columns("text").append_column("ordinary_likelihood", ordinary)
+            yield scored.append_column("toxic_likelihood", toxic)
 
     others = [f"{name} {kind}" for name, kind in texts.dtypes if name != "text"]
     return texts.mapInArrow(score, ", ".join([*others, "ordinary_likelihood double", "toxic_likelihood double"]))
@@ -129,7 +181,7 @@ def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray)
     n_toxic, n_ordinary = counts @ toxic, counts @ (1 - toxic)
     targets = np.where(toxic == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     design, curve = np.column_stack([evidence, np.ones_like(evidence)]), np.zeros(2)
-    for _ in range(200):
+    for _ in range(500):
         chances = (1 + np.tanh(design @ curve / 2)) / 2
         curvature = (design.T * counts * chances * (1 - chances)) @ design + 1e-6 * np.eye(2)
         step = np.linalg.solve(curvature, design.T @ (counts * (targets - chances)))
