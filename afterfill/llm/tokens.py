@@ -1,7 +1,10 @@
 """Turn texts into token ids inside tasks, and cut them into pieces that fit a sequence."""
 
+import re
+import string
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -13,64 +16,81 @@ from tokenizers import Tokenizer
 from afterfill.llm.batches import bounds_of, coded_words, ranges, slices, text_bytes
 from afterfill.llm.corpus import documents
 
-# A worker remembers the ids of at most about this many words, none longer than LONGEST_REMEMBERED characters.
+# A worker remembers the ids of at most this many words, none longer than LONGEST_REMEMBERED characters.
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 40
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
-_SPACING_PROBE = " Words, it's  12\tapart\r\nhere "
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_PROBE = f" {_LETTERS} Words{_MARKS} it's  12\tapart.\r\ncamelCase, " + " ".join(f"end{mark}" for mark in _MARKS)
 _ID = np.dtype("<u4")
 
 
 class Encoder:
     """Encodes texts as a ``tokenizers`` definition does, without adding special tokens.
 
-    Where the definition drops white space, each distinct word is encoded once, which is several times faster.
+    If a probe shows that the definition drops white space and parts letters from closing marks, texts are encoded
+    word by word from a lexicon, which is many times faster. Any other definition gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _lexicon(self) -> "_Lexicon":
+        return _Lexicon(Tokenizer.from_str(self._definition))
 
     @cached_property
-    def _drops_spacing(self) -> bool:
-        return self._whole(_SPACING_PROBE) == b"".join(map(self._whole, _SPACING_PROBE.split()))
+    def goes_by_words(self) -> bool:
+        return self._lexicon.whole(_PROBE) == b"".join(self._lexicon[word] for word in _PROBE.split())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
-        if self._drops_spacing:
+        if self.goes_by_words:
             words, codes, word_bounds = coded_words(texts)
-            content, bounds = text_bytes(self._words(words.to_pylist()).take(codes))
+            encoded = list(map(self._lexicon.__getitem__, words.to_numpy(zero_copy_only=False)))
+            content, bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(codes))
             bounds = bounds[word_bounds]
         else:
-            content, bounds = text_bytes(pa.array([self._whole(text or "") for text in texts.to_pylist()]))
+            content, bounds = text_bytes(pa.array([self._lexicon.whole(text or "") for text in texts.to_pylist()]))
         return content.view(_ID), bounds // _ID.itemsize
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
-
-    def _words(self, words: list[str], step: int = 2000) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), step):
-            places = unknown[start : start + step]
-            new_words = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, _ID).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(places) + 1)) * _ID.itemsize).tolist()
-            has_room = len(self._known) < REMEMBERED_WORDS
-            for place, word, begin, end in zip(places, new_words, bounds, bounds[1:]):
-                encoded[place] = ids[begin:end]
-                if has_room and len(word) <= LONGEST_REMEMBERED:
-                    self._known[word] = encoded[place]
-        return pa.array(encoded, pa.large_binary())
+
+class _Lexicon(dict):
+    """The packed ids of each word asked for. A run of Latin letters goes straight to the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
+
+    def whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self.whole(word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the normaliser and the pre-tokeniser hand it to the model."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normaliser is None else normaliser.normalize_str(letter)
+        return letter if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, with_ids: bool = True) -> DataFrame:
