@@ -74,8 +74,9 @@ class Mix:
             block=f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length}))",
         )
         first = f"greatest(start, block * {length})"
+        # Slots grow with the corpus but are exploded from few rows, so their estimated size would have them broadcast.
         return derive(
-            blocks.join(self._slots, ["source_key", "block"]),
+            blocks.join(self._slots.hint("merge"), ["source_key", "block"]),
             first_word=f"{first} - start",
             block_offset=f"{first} - block * {length}",
             n_words=f"least(start + size, block * {length} + slot_words) - {first}",
@@ -160,7 +161,7 @@ def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
         "source_key",
         n_slots=f"(quota DIV source_size) * n_blocks + (quota % source_size + {length - 1}) DIV {length}",
     )
-    bundles = derive(quotas, first=f"explode(sequence(0L, n_slots - 1, {LANES}))").repartition("source_key", "first")
+    bundles = _spread(derive(quotas, first=f"explode(sequence(0L, n_slots - 1, {LANES}))"), "source_key", "first")
     tickets = derive(bundles, ticket=f"explode(sequence(first, least(first + {LANES}, n_slots) - 1))")
     urn = project(tickets, "source_key", luck=f"xxhash64({recipe.seed}, source_key, ticket)")
     drawn = running_total(urn, [], f"pmod(luck, {LANES})", "luck, source_key", "1", "turn")
@@ -171,7 +172,8 @@ def _slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The block behind every slot. A source's short last block ends each epoch; its last slot ends at its quota."""
     length = recipe.block_words
     counts = running_total(counts, ["source_key"], f"shard DIV {LANES}", "shard", "drawn", "first_slot")
-    slots = derive(counts.join(sources, "source_key"), slot="explode(sequence(first_slot, first_slot + drawn - 1))")
+    counts = _spread(counts.join(sources, "source_key"), "shard")
+    slots = derive(counts, slot="explode(sequence(first_slot, first_slot + drawn - 1))")
     slots = derive(slots, epoch="slot DIV n_blocks", turn="slot % n_blocks", n_full=f"source_size DIV {length}")
     shuffled = f"ORDER BY xxhash64({recipe.seed}, slot, source_key), source_key, slot"
     return project(
@@ -185,6 +187,11 @@ def _slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be exploded. A stated count keeps adaptive execution from gathering them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def permuted(index: str, size: str, secret: str) -> str:
     """SQL for a keyed permutation of 0 to ``size`` - 1: the swap-or-not shuffle of Hoang, Morris and Rogaway (2012)."""
     partner = f"pmod(pmod(xxhash64({secret}, step), {size}) - place, {size})"
