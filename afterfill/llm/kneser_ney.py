@@ -59,7 +59,7 @@ def _discounted(counts: np.ndarray, contexts: np.ndarray, unlisted: np.ndarray)
     """Each count's discounted share of its context, with a last row of zeros, and the share each context has left."""
     kept = np.maximum(counts - DISCOUNT, 0)
     totals, kept_totals = (
-        np.column_stack([np.bincount(contexts, column, len(unlisted)) for column in table.T]) for table in (counts, kept)
+        np.column_stack([np.bincount(contexts, column, len(unlisted)) for column in part.T]) for part in (counts, kept)
     )
     totals = np.maximum(totals + unlisted[:, None], DISCOUNT)
     return np.pad(kept / totals[contexts], ((0, 1), (0, 0))), 1 - kept_totals / totals

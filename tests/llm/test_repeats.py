@@ -33,7 +33,8 @@ def tangled_texts(length: int) -> list[str]:
     texts = [f"{prose(n + 10, 20)}{excerpt}{prose(n + 100, 20)}" for n, excerpt in enumerate(excerpts)]
     texts += [f"{prose(n + 200, n % 70)}{passage}{prose(n + 600, n % 50)}" for n in range(300)]
     exact, short, own = prose(2, length)[:length], prose(3, length)[: length - 1], prose(4, length)
-    texts += [f"<{exact}>", f"({exact})", f"<{short}>", f"({short})", f"{own}|{own}", f"é{own[::-1]}é", f"©{own[::-1]}è"]
+    texts += [f"<{exact}>", f"({exact})", f"<{short}>", f"({short})", f"{own}|{own}"]
+    texts += [f"é{own[::-1]}é", f"©{own[::-1]}è"]
     return texts + ["x" * length, "y" * (length + 1), "abc" * length, prose(5, 12_000), prose(5, 12_000)[30_000:70_000]]
 
 
