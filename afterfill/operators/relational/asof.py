@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterfill.operators.relational.frames import project, summarise
+from afterfill.operators.relational.frames import derive, project, summarise
 
 
 def distinct_dates(rows: DataFrame, day: str) -> list[date | None]:
@@ -37,3 +37,14 @@ def on_each_date(rows: DataFrame, dates: DataFrame, when: str = "true") -> DataF
     name = dates.columns[0]
     listed = rows.withColumn("_dates", _sorted_dates(dates).scalar())
     return listed.selectExpr(*rows.columns, f"explode(filter(_dates, {name} -> {when})) AS {name}")
+
+
+def on_dates_between(rows: DataFrame, dates: DataFrame, first: str, last: str) -> DataFrame:
+    """Repeat each row for those of ``dates`` (one column) from its ``first`` to its ``last``, trying no others."""
+    name = dates.columns[0]
+    calendar = dates.distinct()
+    extent = calendar.selectExpr(f"struct(min({name}) AS first, max({name}) AS last)")
+    bounded = rows.withColumn("_all", extent.scalar())
+    clipped = derive(bounded, _first=f"greatest({first}, _all.first)", _last=f"least({last}, _all.last)")
+    days = clipped.selectExpr(*rows.columns, f"explode(IF(_first <= _last, sequence(_first, _last), NULL)) AS {name}")
+    return days.join(F.broadcast(calendar), name, "left_semi")

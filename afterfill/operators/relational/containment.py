@@ -26,11 +26,10 @@ def attach_contained(
         found = derive(shared, hits=once("filter(hits, hit -> contains(_text, hit.phrase))"))
         return found.where("size(hits) > 0").drop("_text")
 
-    windows = (
-        f"transform(sequence(1, length(_text) + 1), i -> substring(_text, i, {length}))"
-        for length in range(_ANCHOR_LENGTH + 1)
-    )
-    probes = project(rows, key, "_text", anchor=f"explode(array_distinct(concat({', '.join(windows)})))")
     anchored = derive(listed, anchor=f"left(hit.phrase, {_ANCHOR_LENGTH})")
+    # Only the lengths in use are tried: every text has the shortest anchors, and would pile up under them.
+    [lengths] = summarise(anchored, [], lengths="collect_set(length(anchor))").first()
+    windows = (f"transform(sequence(1, length(_text) + 1), i -> substring(_text, i, {length}))" for length in lengths)
+    probes = project(rows, key, "_text", anchor=f"explode(array_distinct(concat({', '.join(windows)})))")
     matches = probes.join(anchored, "anchor").where("contains(_text, hit.phrase)")
     return rows.drop("_text").join(summarise(matches, [key], hits="collect_list(hit)"), key)

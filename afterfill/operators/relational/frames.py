@@ -11,6 +11,7 @@ from afterfill.workspace import file_size
 
 # By default Spark cuts files into splits no smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
+_MAX_SMALL_BYTES = 32 << 20
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -39,12 +40,16 @@ def align(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, list(keys), "full"), tables)
 
 
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read from files too few and too small to give every core a split."""
+    cores, files = rows.sparkSession.sparkContext.defaultParallelism, rows.inputFiles()
+    limit = min(cores * _MIN_SPLIT_BYTES, _MAX_SMALL_BYTES)
+    return 0 < len(files) < cores and sum(file_size(unquote(file)) for file in files) < limit
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Let every core share costly per-row work on a small input. A large one has splits enough and is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    is_small = 0 < len(files) < cores and sum(file_size(unquote(file)) for file in files) < cores * _MIN_SPLIT_BYTES
-    return rows.repartition(cores, key) if is_small else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if has_small_input(rows) else rows
 
 
 def flag_rejects(rows: DataFrame, reason: str) -> DataFrame:

@@ -1,18 +1,30 @@
 """Lookups that never add or drop a row.
 
-Nothing here forces a broadcast. Spark broadcasts a side that is under its size threshold, and otherwise
-shuffles and splits skewed partitions.
+Only ``broadcast_if_few`` forces a broadcast. Elsewhere Spark broadcasts a side that is under its size threshold, and
+otherwise shuffles and splits skewed partitions.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from afterfill.operators.relational.frames import project, summarise
+from afterfill.operators.relational.frames import has_small_input, project, summarise
+
+# The most rows of a few short columns that are sent to every executor.
+BROADCAST_ROWS = 500_000
 
 _ANY_NUMBER_OF_PARTITIONS = 1 << 20
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Have narrow, cheap ``keys`` of one table broadcast if its size or their count shows that they are few.
+
+    Left to itself Spark would overestimate them, and shuffle the wide rows that they are joined to.
+    """
+    return F.broadcast(keys) if has_small_input(keys) or keys.count() <= BROADCAST_ROWS else keys
+
+
 def first_per(rows: DataFrame, keys: dict[str, str], order: str, /, **values: str) -> DataFrame:
     """A lookup table: for each wholly non-null key, the values of the row that is least in the unique ``order``.
 

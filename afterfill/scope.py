@@ -1,7 +1,8 @@
 """Which funds, brokers and dates a run covers."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,17 @@ class Scope:
         if self.start and self.end and self.start > self.end:
             raise ValueError(f"start {self.start} is after end {self.end}")
 
+    @property
+    def days(self) -> list[date]:
+        """Every date from start to end; none if either is open."""
+        if not (self.start and self.end):
+            return []
+        return [self.start + timedelta(offset) for offset in range((self.end - self.start).days + 1)]
+
+    def among(self, dates: Iterable[date]) -> list[date]:
+        """Those of ``dates`` that are in scope."""
+        return [day for day in dates if (self.start or day) <= day <= (self.end or day)]
+
     def forbid(self, *limits: str, because: str) -> None:
         """Refuse limits that a job cannot honour, instead of ignoring them."""
         for limit in limits:
