@@ -1,29 +1,44 @@
 """The report archive: files under ``fund/yyyyMMdd/broker/``, held in a table or in a folder tree."""
 
-from collections.abc import Iterable
-from os.path import commonprefix
+from collections.abc import Iterable, Sequence
+from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from afterfill.functions.sql import choose, literal, one_of
 from afterfill.operators.relational.frames import derive, spread, summarise
-from afterfill.operators.relational.lookups import top_per
+from afterfill.operators.relational.lookups import broadcast_if_few
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sources.layouts import ALL_KINDS, Container, Layout, kinds_of, layouts_of
 
 FOLDER = ("fund", "report_date", "broker")
 FILE = ("file_path", *FOLDER, "kind")
 
+_MAX_PATH_RANGES = 50
+
 
 def scan_archive(files: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
-    """Tag each file with its fund, date, broker and kind. Paths of any other shape are ignored."""
+    """Tag each file with its fund, date, broker and kind. Paths of any other shape are ignored.
+
+    Tests of the derived columns cannot reach the scan. So the scope is also put as ranges of paths, by which Parquet
+    skips row groups, and applied to the table's own ``report_date`` if it is partitioned by one.
+    """
+    if "report_date" in files.columns:
+        files = scope.restrict(files, day="report_date")
     if scope.funds:
-        # Unlike a test of the derived column, a prefix of the path lets Parquet skip row groups.
-        files = files.where(f"startswith(file_path, {literal(commonprefix(scope.funds))})")
+        files = files.where(_path_ranges(scope))
     tagged = _tag_by_path(files.where(r"file_path RLIKE r'^[^/]*/[0-9]{8}/[^/]*/[^/]*\z'"))
     return scope.restrict(tagged.where("report_date IS NOT NULL"), fund="fund", broker="broker", day="report_date")
 
 
+def scan_folders(files: DataFrame, folders: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """``scan_archive`` for just the ``folders``, which have some of its columns and lie on ``dates``."""
+    on_dates = one_of("report_date", dates)
+    listed = scan_archive(files.where(on_dates) if "report_date" in files.columns else files).where(on_dates)
+    return listed.join(broadcast_if_few(folders.distinct()), folders.columns, "left_semi")
+
+
 def latest_reports(archive: DataFrame, kinds: Iterable[str] = ALL_KINDS) -> DataFrame:
     """The current version of each folder's reports, and how many candidates there were. Opens no file."""
     layouts = layouts_of(kinds)
@@ -36,19 +51,23 @@ def latest_reports(archive: DataFrame, kinds: Iterable[str] = ALL_KINDS) -> Data
 
 
 def files_in_use(archive: DataFrame, kinds: Iterable[str]) -> DataFrame:
-    """Every file of the additive ``kinds`` and the current version of the others, with their bytes.
+    """Every file of the additive ``kinds`` and the current version of the others, with their bytes."""
+    layouts = layouts_of(kinds)
+    files, versioned = _candidates(archive, layouts), kinds_of(layout for layout in layouts if not layout.additive)
+    if versioned:
+        files = without_superseded(files, _preference(layouts), among=one_of("kind", versioned))
+    # Tagging afresh makes a small input's shuffle the same whichever columns a reader takes, so that readers share it.
+    return _tag_by_path(spread(files.select("file_path", "file_bytes"), "file_path")).select(*FILE, "file_bytes")
 
-    The result is partitioned by ``report_key``, which never spans two files in use, so later per-file windows
-    need no shuffle of their own.
+
+def without_superseded(files: DataFrame, preference: str, among: str = "true") -> DataFrame:
+    """Of the files of one folder and kind, keep the one with the greatest ``preference``.
+
+    The choice is made on the listing and only the few losers are joined, so no file's bytes are shuffled for it.
     """
-    layouts = layouts_of(kinds)
-    additive = one_of("kind", kinds_of(layout for layout in layouts if layout.additive))
-    report_key = f"IF({additive}, file_path, substring_index(file_path, '/', 3) || '/' || kind)"
-    files = spread(derive(_candidates(archive, layouts), report_key=report_key), "report_key")
-    if not all(layout.additive for layout in layouts):
-        files = top_per(files, ["report_key"], f"{_preference(layouts)} DESC")
-    # Tagging afresh makes the shuffle the same whichever columns a reader takes, so that readers share it.
-    return _tag_by_path(files).select("report_key", *FILE, "file_bytes")
+    ranking = f"row_number() OVER (PARTITION BY {', '.join(FOLDER)}, kind ORDER BY {preference} DESC)"
+    superseded = derive(files.where(among), place=ranking).where("place > 1").select("file_path")
+    return files.join(broadcast_if_few(superseded), "file_path", "left_anti")
 
 
 def only_bytes_of(files: DataFrame, container: Container) -> DataFrame:
@@ -56,6 +75,16 @@ def only_bytes_of(files: DataFrame, container: Container) -> DataFrame:
     return derive(files, file_bytes=f"IF({container.holds('file_path')}, file_bytes, NULL)")
 
 
+def _path_ranges(scope: Scope) -> str:
+    """SQL: a range of paths per fund, or per run of neighbouring funds if there are many."""
+    first, last = (str(day).replace("-", "") for day in (scope.start or date.min, scope.end or date.max))
+    folders = sorted(f"{fund}/" for fund in scope.funds)
+    return " OR ".join(
+        f"file_path >= {literal(run[0] + first)} AND file_path < {literal(f'{run[-1]}{last}0')}"
+        for run in batched(folders, -(-len(folders) // _MAX_PATH_RANGES))
+    )
+
+
 def _tag_by_path(files: DataFrame) -> DataFrame:
     fund, day, broker, file_name = (f"split_part(file_path, '/', {level})" for level in (1, 2, 3, 4))
     return derive(

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from afterfill.functions.sql import choose, first_that_applies, once, one_of, recode
 from afterfill.functions.text import present
-from afterfill.operators.relational.frames import derive, project, spread
-from afterfill.sources.archive import FILE
-from afterfill.sources.layouts import LAYOUTS, Container, Layout, kinds_of
+from afterfill.operators.relational.frames import derive, project
+from afterfill.sources.layouts import Layout
 
 # Possessive patterns run in linear time and constant stack however long a record or a quoted cell is.
 _RECORD = r'(?!\z)(?:\A\x{FEFF})?+((?:[^"\r\n]++|"[^"]*+"?)*+)(?:\r\n|\r|\n|\z)'
 _CELL = '[{0}]((?:[^"{0}]++|"[^"]*+"?)*+)'
+# Every quote is closed, and only one that opens a cell may run over a line end. Any other swallows whole records.
+_SOUND_QUOTING = r'\A\x{FEFF}?+(?:(?<![^,|\r\n\x{FEFF}]) *+(?:"[^"]*+")++|[^" ]++| |"[^"\r\n]*+")*+\z'
 
 
 def _cells(record: str, separator: str) -> str:
@@ -32,20 +33,23 @@ def _cells_by_layout(record: str, layouts: Sequence[Layout]) -> str:
     return choose("kind", {layout.kind: _cells(record, layout.separator) for layout in layouts}, _cells(record, ","))
 
 
-def text_tables(files: DataFrame, layouts: Sequence[Layout] = (), content: str = "file_bytes") -> DataFrame:
+def text_tables(
+    files: DataFrame, layouts: Sequence[Layout] = (), content: str = "file_bytes", header_line: str = "1"
+) -> DataFrame:
     """One row per file, with its ``header``, its ``records`` and any ``problem`` that makes it unreadable.
 
-    Without ``layouts`` every file is comma-separated with its header on line 1.
+    Without ``layouts`` every file is comma-separated with its header on ``header_line``.
     """
     text = f"CAST({content} AS string)"
     tables = derive(
         files,
-        header_line=recode("kind", {layout.kind: layout.header_line for layout in layouts}, "1"),
+        header_line=recode("kind", {layout.kind: layout.header_line for layout in layouts}, header_line),
         records=f"regexp_extract_all(try_validate_utf8({text}), r'{_RECORD}', 1)",
     )
     problems = {
         "empty file": f"length({content}) = 0",
-        "not a UTF-8 text file": "records IS NULL",
+        "not a UTF-8 text file": f"records IS NULL OR contains(substring({content}, 1, 2), X'00')",
+        "stray or unclosed quote": f"""contains({text}, '"') AND NOT {text} RLIKE r'{_SOUND_QUOTING}'""",
         "no header line": "size(records) < header_line",
     }
     header = _cells_by_layout("get(records, header_line - 1)", layouts)
@@ -79,15 +83,3 @@ def table_lines(tables: DataFrame, cells: str, layouts: Sequence[Layout]) -> Dat
 def cell_under(name: str, names: str = "header") -> str:
     """SQL: the cell of a line in the column that ``names`` calls ``name``, or null."""
     return f"get(cells, CAST(array_position({names}, {name}) AS int) - 1)"
-
-
-def delimited_cells(archive: DataFrame) -> DataFrame:
-    """Every named, non-null data cell of every text report, superseded versions included."""
-    layouts = [layout for layout in LAYOUTS.values() if layout.container is Container.TEXT]
-    files = archive.where(f"{one_of('kind', kinds_of(layouts))} AND {Container.TEXT.holds('file_path')}")
-    lines = text_lines(text_tables(spread(files.select(*FILE, "file_bytes"), "file_path"), layouts), layouts)
-    cells = lines.selectExpr("file_path", "line_no", "kind", "header", "posexplode(cells) AS (place, cell)")
-    named = cells.selectExpr(
-        "file_path", "line_no", "place + 1 AS col_no", "kind", "get(header, place) AS column_name", "cell"
-    )
-    return named.where("cell IS NOT NULL AND column_name IS NOT NULL")

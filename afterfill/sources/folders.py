@@ -14,6 +14,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterfill.scope import EVERYTHING, Scope
 from afterfill.workspace import open_filesystem, qualified, read_bytes, stage
 
 _ENTRY_COLUMNS = "file_path string, modified_at timestamp_ntz, file_size bigint"
@@ -24,8 +25,11 @@ _SHARED_LEVELS = 2
 _FILES_PER_BATCH = 16
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: its relative ``file_path``, ``modified_at`` in UTC, and ``file_size``."""
+def list_files(spark: SparkSession, root: str, wanted: str = "true") -> DataFrame:
+    """Every file under ``root``: its relative ``file_path``, ``modified_at`` in UTC, and ``file_size``.
+
+    Of the entries two levels down, only those whose ``file_path`` meets the condition ``wanted`` are listed or opened.
+    """
     lister = partial(_open_folders, qualified(spark, root))
     entries = spark.range(1, numPartitions=1).selectExpr(
         "'' AS file_path", "CAST(NULL AS timestamp_ntz) AS modified_at", "bigint(NULL) AS file_size"
@@ -33,11 +37,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(_SHARED_LEVELS):
         entries = entries.mapInArrow(partial(lister, False), _ENTRY_COLUMNS)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return entries.mapInArrow(partial(lister, True), _ENTRY_COLUMNS).where("file_size IS NOT NULL")
+    return entries.where(wanted).mapInArrow(partial(lister, True), _ENTRY_COLUMNS).where("file_size IS NOT NULL")
 
 
-def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """A folder tree in the shape of the ``report_files`` table.
+def read_folder_tree(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """A folder tree in the shape of the ``report_files`` table. Fund and date folders outside ``scope`` stay shut.
 
     A file is opened only if it passes the filters on its path, such as fund, date and kind, and its bytes are used.
     """
@@ -49,7 +53,9 @@ def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
             for some in batched(paths.to_pylist(), _FILES_PER_BATCH):
                 yield pa.array([read_bytes(f"{root}/{path}") for path in some], pa.binary())
 
-    return stage(list_files(spark, root)).withColumn("file_bytes", read_files("file_path"))
+    fund, day = (f"split_part(file_path, '/', {level})" for level in (1, 2))
+    wanted = scope.covers(fund=fund, day=f"try_to_date(regexp_extract({day}, '^[0-9]{{8}}$', 0), 'yyyyMMdd')")
+    return stage(list_files(spark, root, wanted)).withColumn("file_bytes", read_files("file_path"))
 
 
 def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

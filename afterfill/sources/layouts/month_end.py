@@ -2,6 +2,15 @@
 
 from afterfill.sources.layouts.model import Container, Layout
 
+# The sheets of the accrual pack, and the component of the NAV that each one states.
+ACCRUAL_SHEETS = {
+    "Accrued Dividends": "DIVIDEND",
+    "Swap Payables": "SWAP_PAYABLE",
+    "Swap Interest": "SWAP_INTEREST",
+    "Cash Interest": "CASH_INTEREST",
+    "Physical Positions": "PHYSICAL",
+}
+
 MONTH_END_LAYOUTS = (
     Layout(
         "admin_valuation",
@@ -40,4 +49,18 @@ MONTH_END_LAYOUTS = (
         columns={"Investment Id": "security_id", "Cash Account": "account", "Accrued Amount": "amount"},
     ),
     Layout("book_adjust", container=Container.WORKBOOK, sheets=("summary",), free_form=True),
+    Layout(
+        "nav_accruals",
+        container=Container.WORKBOOK,
+        sheets=tuple(ACCRUAL_SHEETS),
+        header_line=14,
+        free_form=True,
+        columns={
+            "Investment Id": "security_id",
+            "Cash Account": "account",
+            "Currency": "currency",
+            "Accrued Amount": "amount",
+            "Quantity": "quantity",
+        },
+    ),
 )

@@ -1,7 +1,7 @@
 """Report rows: the lines of the files in use, under common field names.
 
-Any number of layouts are read in one scan of the archive. The only shuffle moves each file's bytes once, to
-choose among its versions; headers are resolved once per file, before its lines are exploded.
+Any number of layouts are read in one scan of the archive, and each file is parsed where it lies. Headers are resolved
+once per file, before its lines are exploded.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import parse_amount
 from afterfill.functions.sql import array_of, choose, first_that_applies, literal, map_of, once, one_of, recode
-from afterfill.operators.relational.frames import derive, project, stack
+from afterfill.operators.relational.frames import derive, project, spread, stack
 from afterfill.operators.relational.ordering import carry_down
 from afterfill.sources.archive import FILE, files_in_use, only_bytes_of
 from afterfill.sources.delimited import cell_under, table_lines, text_lines, text_tables
-from afterfill.sources.layouts import DATE_FIELDS, NUMBER_FIELDS, TABULAR_KINDS, Container, Layout, kinds_of, layouts_of
+from afterfill.sources.layouts import (
+    DATE_FIELDS,
+    LAYOUTS,
+    NUMBER_FIELDS,
+    TABULAR_KINDS,
+    Container,
+    Layout,
+    kinds_of,
+    layouts_of,
+)
 from afterfill.sources.workbooks import workbook_sheets
 
 _LINE = (*FILE, "layout", "sheet_name", "line_no", "problem")
@@ -37,10 +46,26 @@ def read_reports(archive: DataFrame, kinds: Iterable[str], number_type: str = "d
     ``line_no`` and carries any ``problem``.
     """
     layouts = layouts_of(kinds)
+    lines = conformed_lines(files_in_use(archive, kinds_of(layouts)), layouts, _fields_of(layouts))
+    return _typed(lines, layouts, number_type)
+
+
+def typed_lines(lines: DataFrame, kinds: Iterable[str], number_type: str = "double") -> DataFrame:
+    """Lines whose ``cells`` are already named by ``fields``, in the shape that ``read_reports`` gives."""
+    layouts = layouts_of(kinds)
+    located = derive(
+        lines.where(one_of("kind", kinds_of(layouts))),
+        layout="kind",
+        sheet_name="''",
+        positions=_positions(_fields_of(layouts), "fields"),
+    )
+    return _typed(_look_above(located, layouts), layouts, number_type)
+
+
+def _typed(lines: DataFrame, layouts: Sequence[Layout], number_type: str) -> DataFrame:
     fields = _fields_of(layouts)
     numbers = [name for name in fields if name in NUMBER_FIELDS]
-    others = [name for name in fields if name not in NUMBER_FIELDS]
-    lines = conformed_lines(archive, layouts, [*numbers, *others])
+    others = fields[len(numbers) :]
     # One loop over the numbers keeps the generated code small enough for the JVM to compile.
     parsed = f"transform(slice(positions, 1, {len(numbers)}), p -> {parse_amount('get(cells, p)', number_type)})"
     texts = {name: f"get(cells, get(positions, {index}))" for index, name in enumerate(others, len(numbers))}
@@ -54,27 +79,27 @@ def read_reports(archive: DataFrame, kinds: Iterable[str], number_type: str = "d
     )
 
 
-def conformed_lines(archive: DataFrame, layouts: Sequence[Layout], wanted: Sequence[str] = ()) -> DataFrame:
-    """Data and status lines with their ``cells``, still as an array.
+def conformed_lines(files: DataFrame, layouts: Sequence[Layout], wanted: Sequence[str] = ()) -> DataFrame:
+    """The data and status lines of ``files`` with their ``cells``, still as an array.
 
     ``fields`` names the field of each cell, ``positions`` says where each ``wanted`` field is, and
     ``<field>_above`` holds the last value of a sparse field so far.
     """
-    files = files_in_use(archive, kinds_of(layouts))
     parts = []
     for container, read_lines in ((Container.TEXT, _lines_of_text), (Container.WORKBOOK, _lines_of_sheets)):
         chosen = [layout for layout in layouts if layout.container is container]
         if chosen:
             lines = read_lines(files.where(one_of("kind", kinds_of(chosen))), chosen, wanted)
             lines = lines.where("line_no IS NULL OR exists(listed, p -> get(cells, p) IS NOT NULL)")
-            parts.append(_look_above(lines.selectExpr("report_key", *_LINE, "fields", "positions", "cells"), chosen))
+            parts.append(_look_above(lines.selectExpr(*_LINE, "fields", "positions", "cells"), chosen))
     return stack(parts)
 
 
 def conformed_cells(archive: DataFrame, kinds: Iterable[str] = TABULAR_KINDS) -> DataFrame:
     """One row per data line and non-null field; ``carried`` marks the values taken from a line above."""
     layouts = layouts_of(kinds)
-    fields = conformed_lines(archive, layouts).selectExpr("*", "posexplode_outer(fields) AS (place, field_name)")
+    lines = conformed_lines(files_in_use(archive, kinds_of(layouts)), layouts)
+    fields = lines.selectExpr("*", "posexplode_outer(fields) AS (place, field_name)")
     above = choose("field_name", {name: f"{name}_above" for name in _sparse_fields(layouts)})
     cells = project(
         fields.where("line_no IS NOT NULL AND field_name IS NOT NULL"),
@@ -88,15 +113,36 @@ def conformed_cells(archive: DataFrame, kinds: Iterable[str] = TABULAR_KINDS) ->
 def stated_cells(archive: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per data line and each of ``fields`` that the line itself states."""
     layouts = [layout for layout in layouts_of(TABULAR_KINDS) if set(fields) & set(layout.fields)]
-    placed = conformed_lines(archive, layouts, fields).selectExpr("*", "posexplode_outer(positions) AS (index, place)")
+    lines = conformed_lines(files_in_use(archive, kinds_of(layouts)), layouts, fields)
+    placed = lines.selectExpr("*", "posexplode_outer(positions) AS (index, place)")
     cells = project(
         placed, "file_path", "sheet_name", "line_no", field_name=f"{array_of(fields)}[index]", cell="get(cells, place)"
     )
     return cells.where("cell IS NOT NULL")
 
 
+def delimited_cells(archive: DataFrame) -> DataFrame:
+    """Every named, non-null data cell of every text report, superseded versions included.
+
+    A file that is unreadable, or whose header does not fit its layout, also gives a row with that ``problem``.
+    """
+    layouts = [layout for layout in LAYOUTS.values() if layout.container is Container.TEXT]
+    files = archive.where(f"{one_of('kind', kinds_of(layouts))} AND {Container.TEXT.holds('file_path')}")
+    lines = _lines_of_text(spread(files.select(*FILE, "file_bytes"), "file_path"), layouts, ())
+    line = (*FILE, "problem", "line_no")
+    cells = lines.selectExpr(*line, "header", "posexplode_outer(cells) AS (place, cell)")
+    named = project(cells, *line, "cell", col_no="place + 1", column_name="get(header, place)")
+    return named.where("cell IS NOT NULL AND column_name IS NOT NULL OR problem IS NOT NULL")
+
+
 def _fields_of(layouts: Sequence[Layout]) -> list[str]:
-    return list(dict.fromkeys(field for layout in layouts for field in layout.fields))
+    """The layouts' fields, numbers first."""
+    fields = dict.fromkeys(field for layout in layouts for field in layout.fields)
+    return sorted(fields, key=lambda field: field not in NUMBER_FIELDS)
+
+
+def _positions(wanted: Sequence[str], fields: str) -> str:
+    return f"transform({array_of(wanted)}, f -> CAST(array_position({fields}, string(f)) AS int) - 1)"
 
 
 def _sparse_fields(layouts: Sequence[Layout]) -> list[str]:
@@ -141,7 +187,7 @@ def _locate_fields(tables: DataFrame, layouts: Sequence[Layout], wanted: Sequenc
         derive(tables, found=found),
         fields="transform(found, (f, i) -> IF(array_position(found, f) = i + 1, f, NULL))",
         listed="array_compact(transform(found, (f, i) -> IF(f IS NULL, NULL, i)))",
-        positions=f"transform({array_of(wanted)}, f -> CAST(array_position(found, string(f)) AS int) - 1)",
+        positions=_positions(wanted, "found"),
         problem=f"coalesce(problem, 'header lacks ' || nullif(array_join(array_except({expected}, found), ', '), ''))",
     ).drop("found")
 
@@ -155,7 +201,7 @@ def _look_above(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     headings = {layout.name: one_of(_cell("label"), layout.sections) for layout in layouts if layout.sections}
     if headings:
         columns["section"] = f"IF({choose('layout', headings, 'false')}, {_cell('label')}, NULL)"
-    return carry_down(lines, ["report_key", "sheet_name"], "line_no", columns) if columns else lines
+    return carry_down(lines, ["file_path", "sheet_name"], "line_no", columns) if columns else lines
 
 
 def _cell(field: str) -> str:

@@ -1,5 +1,7 @@
 """Schemas of the input tables. Declaring them saves a pass over the files and lets the tables be streamed."""
 
+_FILES = "file_path string, modified_at timestamp_ntz, file_size bigint, file_bytes binary"
+
 SCHEMAS = {
     "blotter_snapshots": """
         emsx_sequence bigint, snapshot_at timestamp_ntz, msg_sub_type string, emsx_status string,
@@ -23,7 +25,12 @@ SCHEMAS = {
         fx_rate_adj double, price_local_now double, fx_rate_now double""",
     "fund_accounts": "fund string, broker string, account string, account_role string, swap_ff boolean",
     "mail_messages": "message_id bigint, received_at timestamp_ntz, subject string, body string, raw_message binary",
-    "report_files": "file_path string, modified_at timestamp_ntz, file_size bigint, file_bytes binary",
+    "report_files": _FILES,
+    "accrual_packs": _FILES,
+    "broker_inbox": _FILES,
+    "inbox_rules": """
+        rule_id bigint, broker string, kind string, includes array<string>, excludes array<string>,
+        header_line bigint, data_line bigint, fields array<string>""",
     "security_master": """
         master_id bigint, change_date date, sedol string, bb_code string, isin string, fs_id_r string,
         sec_name string, country_exchange string, currency string, sedol_hist_0 string,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from afterfill.functions.text import MISSING_TOKENS
-from afterfill.operators.relational.frames import spread
-from afterfill.sources.archive import only_bytes_of
+from afterfill.operators.relational.frames import project, spread
+from afterfill.sources.archive import FILE, only_bytes_of
 from afterfill.sources.layouts import Container
 from afterfill.sources.sheet_formats import read_sheets
 from afterfill.sources.unpack import unpack
@@ -34,21 +34,24 @@ def _tidy(cells: list[str | None]) -> list[str | None]:
     return [_NO_VALUE.get(cell, cell) for cell in trimmed]
 
 
-def workbook_sheets(files: DataFrame) -> DataFrame:
+def open_workbooks(files: DataFrame) -> DataFrame:
     """One row per sheet, with ``records`` holding its rows of trimmed cells, blank rows included.
 
     A file that cannot be read gives a single row with the ``problem`` instead.
     """
-    return unpack(only_bytes_of(files, Container.WORKBOOK), "file_bytes", _open_workbook, _SHEET_SCHEMA)
+    return unpack(files, "file_bytes", _open_workbook, _SHEET_SCHEMA)
+
+
+def workbook_sheets(files: DataFrame) -> DataFrame:
+    """``open_workbooks`` for files that must also be named as workbooks."""
+    return open_workbooks(only_bytes_of(files, Container.WORKBOOK))
 
 
 def workbook_cells(archive: DataFrame) -> DataFrame:
-    """Every non-null cell of every workbook, superseded versions included."""
-    files = archive.where(Container.WORKBOOK.holds("file_path")).select("file_path", "file_bytes")
-    sheets = workbook_sheets(spread(files, "file_path"))
-    sheet = ("file_path", "sheet_no", "sheet_name")
-    rows = sheets.selectExpr(*sheet, "posexplode(records) AS (row_index, cells)")
-    cells = rows.selectExpr(*sheet, "row_index", "posexplode(cells) AS (col_index, cell)").where("cell IS NOT NULL")
-    return cells.selectExpr(
-        "file_path", "sheet_no", "row_index + 1 AS row_no", "col_index + 1 AS col_no", "sheet_name", "cell"
-    )
+    """Every non-null cell of every workbook, superseded versions included, and a row with each file's ``problem``."""
+    files = archive.where(Container.WORKBOOK.holds("file_path")).select(*FILE, "file_bytes")
+    sheet = (*FILE, "problem", "sheet_no", "sheet_name")
+    rows = open_workbooks(spread(files, "file_path")).selectExpr(*sheet, "posexplode_outer(records) AS (line, cells)")
+    cells = rows.selectExpr(*sheet, "line", "posexplode_outer(cells) AS (place, cell)")
+    placed = project(cells, *sheet, "cell", row_no="line + 1", col_no="place + 1")
+    return placed.where("cell IS NOT NULL OR problem IS NOT NULL")
