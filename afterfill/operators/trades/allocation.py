@@ -100,13 +100,9 @@ def allocate_fills(orders: DataFrame) -> DataFrame:
         "no valid fill": "is_split AND (emsx_day_fill IS NULL OR emsx_day_fill < 0)",
         "over-filled": "is_split AND emsx_day_fill > emsx_amount",
         "no lot size": f"{partly_filled} AND {_HAS_NO_LOT}",
-        "too large for exact arithmetic": f"{partly_filled} AND emsx_amount >= 1e15",
     }
     allotted = "coalesce(leg.shares, leg.requested)"
-    shares, fill, size = (
-        f"CAST({quantity} * 10000 AS decimal(20,0))" for quantity in (allotted, "emsx_day_fill", "emsx_amount")
-    )
-    base = money(f"(({shares} * {fill}) DIV ({size} * 10000 * lot_size)) * lot_size")
+    base = money(f"({_whole_proportion(allotted, 'emsx_day_fill', 'emsx_amount')} DIV lot_size) * lot_size")
     entry = f"struct(base - {allotted} AS shortfall, base, leg.fund, leg)"
     queue = f"sort_array(zip_with(legs, transform(legs, leg -> {base}), (leg, base) -> {entry}))"
     queued = derive(
@@ -137,6 +133,17 @@ def explode_legs(orders: DataFrame) -> DataFrame:
     )
 
 
+def _whole_proportion(quantity: str, part: str, whole: str) -> str:
+    """SQL: ``quantity * part / whole`` rounded down, exactly, for any decimal(20,4) values with part <= whole.
+
+    In ten-thousandths the product can have 40 digits, so the part's units and its fraction are multiplied apart.
+    """
+    quantity, part, whole = (f"CAST({number} * 10000 AS decimal(20,0))" for number in (quantity, part, whole))
+    by_units = f"({quantity} * CAST({part} DIV 10000 AS decimal(16,0)))"
+    rest = f"({by_units} % {whole}) * 10000 + {quantity} * CAST({part} % 10000 AS decimal(4,0))"
+    return f"({by_units} DIV {whole} + ({rest}) DIV ({whole} * 10000))"
+
+
 def _total(quantities: str, number_type: str = "decimal(28,4)") -> str:
     return f"aggregate({quantities}, CAST(0 AS {number_type}), (total, part) -> CAST(total + part AS {number_type}))"
 

@@ -80,10 +80,17 @@ def test_a_bad_order_is_set_aside_alone(spark):
     assert rows_of(allocate(spark, reasons), "emsx_sequence", "reject_reason") == list(enumerate(reasons.values()))
 
 
+def test_the_largest_order_that_the_type_holds_is_shared_exactly(spark):
+    size, fill, requests = "9999999999999999.9999", "7777777777777777.7777", [10**15 - 1, 123456789012345]
+    legs = allocate(spark, [("A:{};B:{}".format(*requests), size, fill, 3)])
+    expected = by_hand("AB", requests, Fraction(size), Fraction(fill), 3)
+    assert [leg[1:] for leg in rows_of(legs, "leg_no", "shares", "filled")] == list(expected)
+
+
 @st.composite
 def split_orders(draw):
-    magnitude = draw(st.sampled_from([5, 10**4, 10**13]))
-    requests = draw(st.lists(st.integers(0, magnitude), min_size=2, max_size=6).filter(sum))
+    magnitude = draw(st.sampled_from([5, 10**4, 10**13, 10**16 - 1]))
+    requests = draw(st.lists(st.integers(0, min(magnitude, 10**15 - 1)), min_size=2, max_size=6).filter(sum))
     size = draw(
         st.one_of(st.just(Decimal(sum(requests))), st.decimals(0, magnitude, places=draw(st.sampled_from([0, 4]))))
     )
