@@ -3,7 +3,6 @@
 Each file appears under its name only when complete, so a repeated task simply writes the same file again.
 """
 
-import hashlib
 import shutil
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
@@ -23,8 +22,6 @@ RECEIPT = pa.schema(
     {**dict.fromkeys((*FILE_COLUMNS, "piece"), pa.string()), "piece_no": pa.int32(), "records": pa.int64()}
 )
 
-_MAX_NAME_BYTES = 255
-
 
 class _Run(NamedTuple):
     """Consecutive records of one file within one batch. If another run follows in the batch, the file ends here."""
@@ -34,20 +31,6 @@ class _Run(NamedTuple):
     ends_file: bool
 
 
-def safe_path(path: str) -> str:
-    """Make a path built from data harmless: it cannot climb out of its root or exceed a name's length limit."""
-    levels = []
-    for level in path.replace("\0", "%00").split("/"):
-        if not level.strip("."):
-            level = f"%{level}"
-        encoded = level.encode()
-        if len(encoded) > _MAX_NAME_BYTES:
-            head, tail = (part.decode(errors="ignore") for part in (encoded[:150], encoded[-60:]))
-            level = f"{head}~{hashlib.sha256(encoded).hexdigest()[:32]}~{tail}"
-        levels.append(level)
-    return "/".join(levels)
-
-
 @dataclass(frozen=True)
 class RecordWriter:
     """Writes files of ``formats`` under ``root``, and answers with a ``RECEIPT`` for each.
@@ -75,7 +58,7 @@ class RecordWriter:
             files = batch.to_pylist()
             for file in files:
                 file_format = self.formats[file["format_name"]]
-                with atomic_file(f"{self.root}/{safe_path(file['path'])}") as stream:
+                with atomic_file(f"{self.root}/{file['path']}") as stream:
                     stream.write(file_format.opening(file["file_day"]))
                     for filesystem, piece in map(open_filesystem, file["pieces"]):
                         with filesystem.open_input_stream(piece, compression=None) as source:
@@ -85,7 +68,7 @@ class RecordWriter:
 
     def _write_file(self, file: dict[str, str], runs: Iterable[_Run]) -> dict:
         file_format = self.formats[file["format_name"]]
-        with atomic_file(f"{self.root}/{safe_path(file['path'])}") as stream:
+        with atomic_file(f"{self.root}/{file['path']}") as stream:
             stream.write(file_format.opening(file["file_day"]))
             count = _copy(runs, stream)
             stream.write(file_format.closing(file["file_day"], count))
@@ -102,7 +85,7 @@ def land_partition(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     count = 0
     for batch in batches:
         for file in batch.to_pylist():
-            target = f"{root}/{safe_path(file['path'])}"
+            target = f"{root}/{file['path']}"
             if not (file["keep"] and file_exists(target)):
                 with atomic_file(target) as stream:
                     stream.write(file["content"])

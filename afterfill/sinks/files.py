@@ -11,16 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from afterfill.functions.sql import literal
+from afterfill.functions.dates import compact_date
+from afterfill.functions.sql import literal, one_of
 from afterfill.operators.relational.frames import project, stack, summarise
 from afterfill.operators.relational.lookups import mapped_rows, unmapped_rows
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sinks.file_tasks import FILE_COLUMNS, RECEIPT, RecordWriter, land_partition
-from afterfill.sinks.formats import PLACES, FileFormat
+from afterfill.sinks.formats import PLACES, FileFormat, safe_path
 from afterfill.sinks.logs import write_log
 from afterfill.sinks.tables import RowCountError
 from afterfill.sources.folders import list_files
-from afterfill.workspace import file_exists, qualified, scratch_folder, stage
+from afterfill.workspace import file_exists, open_filesystem, qualified, scratch_folder, stage
 
 # Up to this many records in all, one task may write a whole file.
 RECORDS_PER_TASK = 500_000
@@ -28,24 +29,45 @@ RECORDS_PER_TASK = 500_000
 _RECEIPT_TYPE = from_arrow_schema(RECEIPT)
 
 
-def write_files(rows: DataFrame, file_format: FileFormat, root: str, scope: Scope = EVERYTHING) -> None:
-    """Deliver ``rows`` in one format. They are read more than once, so stage them if they are costly."""
-    deliver(file_format.render(rows), [file_format], root, scope)
+def write_files(
+    rows: DataFrame,
+    file_format: FileFormat,
+    root: str,
+    scope: Scope = EVERYTHING,
+    days: DataFrame | None = None,
+    only: DataFrame | None = None,
+) -> None:
+    """``deliver`` rows in one format. They are read more than once, so stage them if they are costly."""
+    deliver(file_format.render(rows), [file_format], root, scope, days, only)
 
 
-def deliver(records: DataFrame, formats: Sequence[FileFormat], root: str, scope: Scope = EVERYTHING) -> None:
+def deliver(
+    records: DataFrame,
+    formats: Sequence[FileFormat],
+    root: str,
+    scope: Scope = EVERYTHING,
+    days: DataFrame | None = None,
+    only: DataFrame | None = None,
+) -> None:
     """Write the files of the rendered ``records`` of a run over ``scope``, replacing those of an earlier run.
 
-    No records, no file. An earlier run's file for which there are no records any more is not this run's to remove;
-    it is logged as one of the ``stale_files``.
+    An earlier file that the run covers but has no records for is written anew without any, so that nobody loads a
+    cancelled trade from it, and logged under ``emptied_files``. Unless ``scope`` has both dates, the run covers the
+    ``days`` given (one column), or else those of its records. ``only`` narrows it to the files whose paths have the
+    values in its columns.
     """
-    root = qualified(records.sparkSession, root)
+    spark, root = records.sparkSession, qualified(records.sparkSession, root)
     used_before = {each.folder for each in formats if file_exists(f"{root}/{each.folder}")}
     write_records(records, formats, root)
-    if used_before:
-        listings = {folder: list_files(records.sparkSession, f"{root}/{folder}") for folder in used_before}
-        listed = (project(files, file_path=f"{literal(f'{name}/')} || file_path") for name, files in listings.items())
-        write_log(root, "delivery", stale_files=_stale_files(stage(stack(listed)), records, formats, scope))
+    if not used_before:
+        return
+    listings = {folder: list_files(spark, f"{root}/{folder}") for folder in used_before}
+    listed = (project(files, file_path=f"{literal(f'{name}/')} || file_path") for name, files in listings.items())
+    stale = _stale_files(stage(stack(listed)), records, formats, scope, days)
+    stale = stale if only is None else mapped_rows(stale, only, only.columns)
+    hollow = project(stale, *FILE_COLUMNS, pieces="CAST(array() AS array<string>)", records="0L")
+    emptied = hollow.mapInArrow(_writer(formats, root).join_pieces, _RECEIPT_TYPE)
+    write_log(root, "delivery", emptied_files=emptied.select("path"))
 
 
 def write_records(
@@ -53,27 +75,31 @@ def write_records(
 ) -> None:
     """Write rendered ``records`` to their files and check that every one of them was written."""
     spark = records.sparkSession
-    writer = RecordWriter({file_format.name: file_format for file_format in formats}, qualified(spark, root))
+    writer = _writer(formats, qualified(spark, root))
     expected = records.count()
     if expected <= per_task:
         receipts = _write(records.repartition(spark.sparkContext.defaultParallelism, "path"), writer)
     else:
-        receipts = _write_in_pieces(records, replace(writer, piece_root=scratch_folder(spark, "pieces")))
+        receipts = _write_in_pieces(records, writer)
     written = receipts.selectExpr("coalesce(sum(records), 0)").first()[0]
     if written != expected:
         raise RowCountError(f"{root}: {written} of {expected} records were written")
 
 
 def land_files(files: DataFrame, root: str, keep_existing: str = "false") -> int:
-    """Write each row's ``content`` to its ``path`` under ``root``, byte for byte; returns how many were written.
+    """Write each row's ``content`` to the ``safe_path`` of its ``path`` under ``root``; returns how many were written.
 
     Where the condition ``keep_existing`` holds, a file that is already there stays as it is.
     """
     land = partial(land_partition, qualified(files.sparkSession, root))
-    landed = files.selectExpr("path", "content", f"{keep_existing} AS keep").mapInArrow(land, "files bigint")
+    landed = project(files, "content", path=safe_path("path"), keep=keep_existing).mapInArrow(land, "files bigint")
     return landed.selectExpr("coalesce(sum(files), 0)").first()[0]
 
 
+def _writer(formats: Sequence[FileFormat], root: str) -> RecordWriter:
+    return RecordWriter({file_format.name: file_format for file_format in formats}, root)
+
+
 def _write(records: DataFrame, writer: RecordWriter) -> DataFrame:
     ordered = records.sortWithinPartitions("path", *PLACES, "record")
     return project(ordered, *FILE_COLUMNS, record="binary(record)").mapInArrow(writer.write_partition, _RECEIPT_TYPE)
@@ -81,6 +107,8 @@ def _write(records: DataFrame, writer: RecordWriter) -> DataFrame:
 
 def _write_in_pieces(records: DataFrame, writer: RecordWriter) -> DataFrame:
     """Sort by range, so that many tasks share a large file. Joining their pieces is a plain copy of bytes."""
+    own_folder = scratch_folder(records.sparkSession, "pieces")
+    writer = replace(writer, piece_root=own_folder)
     receipts = stage(_write(records.repartitionByRange("path", *PLACES), writer))
     unfinished = summarise(
         receipts.where("piece IS NOT NULL"),
@@ -88,13 +116,19 @@ def _write_in_pieces(records: DataFrame, writer: RecordWriter) -> DataFrame:
         pieces="sort_array(collect_list(struct(piece_no, piece))).piece",
         records="sum(records)",
     ).repartition(records.sparkSession.sparkContext.defaultParallelism, "path")
-    return receipts.where("piece IS NULL").unionByName(unfinished.mapInArrow(writer.join_pieces, _RECEIPT_TYPE))
+    joined = stage(unfinished.mapInArrow(writer.join_pieces, _RECEIPT_TYPE))
+    filesystem, pieces = open_filesystem(own_folder)
+    filesystem.delete_dir(pieces)
+    return receipts.where("piece IS NULL").unionByName(joined)
 
 
-def _stale_files(listed: DataFrame, records: DataFrame, formats: Sequence[FileFormat], scope: Scope) -> DataFrame:
+def _stale_files(
+    listed: DataFrame, records: DataFrame, formats: Sequence[FileFormat], scope: Scope, days: DataFrame | None
+) -> DataFrame:
     present = stack(file_format.recognise(listed, scope) for file_format in formats)
-    if scope.start and scope.end:
-        covered = scope.restrict(present, day="try_to_date(file_day, 'yyyyMMdd')")
+    if scope.days:
+        covered = present.where(one_of("file_day", (f"{day:%Y%m%d}" for day in scope.days)))
     else:
-        covered = mapped_rows(present, records, ["file_day"])
+        dated = records if days is None else project(days, file_day=compact_date(days.columns[0]))
+        covered = mapped_rows(present, dated, ["file_day"])
     return unmapped_rows(covered, records, ["path"])

@@ -16,6 +16,18 @@ from afterfill.scope import Scope
 
 PLACES = ("place_1", "place_2", "place_3")
 
+_MAX_NAME_BYTES = 255
+
+
+def safe_path(path: str) -> str:
+    """SQL: a path built from data, made harmless. It cannot climb out of its root or exceed a name's length limit."""
+    shortened = "concat_ws('~', left(name, 35), left(sha2(name, 256), 32), right(name, 20))"
+    level = f"""CASE
+        WHEN octet_length(name) > {_MAX_NAME_BYTES} THEN {shortened}
+        WHEN replace(name, '.') = '' THEN '%' || name
+        ELSE name END"""
+    return f"array_join(transform(split(replace({path}, chr(0), '%00'), '/'), name -> {level}), '/')"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -75,12 +87,17 @@ class FileFormat:
         return project(typed, *kept, "format_name", "path", *PLACES, file_day=unfused("file_day"), record=record)
 
     def recognise(self, files: DataFrame, scope: Scope) -> DataFrame:
-        """The ``path`` and ``file_day`` of those listed ``files`` that are of this format and within ``scope``."""
+        """Those listed ``files`` that are of this format and within ``scope``, with what their ``path`` says."""
         parts = [(text, name) for text, name, *_ in Formatter().parse(self.path)]
         pattern = literal("^" + "".join(re.escape(text) + ("([^/]*)" if name else "") for text, name in parts) + "$")
-        found = {name: f"regexp_extract(file_path, {pattern}, {group})" for group, (_, name) in enumerate(parts, 1)}
+        found = {
+            name: f"replace(replace(regexp_extract(file_path, {pattern}, {group}), '%2F', '/'), '%25', '%')"
+            for group, (_, name) in enumerate(parts, 1)
+            if name
+        }
+        described = {"path": "file_path", "format_name": literal(self.name), "file_day": found.pop("day"), **found}
         ours = scope.restrict(files, fund=found.get("fund"), broker=found.get("prime"))
-        return project(ours.where(f"file_path RLIKE {pattern}"), path="file_path", file_day=found["day"])
+        return project(ours.where(f"file_path RLIKE {pattern}"), **described)
 
     def _path_of_row(self) -> str:
         """Slashes in the data are escaped, so they add no levels to the path."""
@@ -90,7 +107,7 @@ class FileFormat:
             if name:
                 value = compact_date(self.day) if name == "day" else name
                 pieces.append(f"replace(replace({value}, '%', '%25'), '/', '%2F')")
-        return f"concat_ws('', {', '.join(pieces)})"
+        return safe_path(f"concat_ws('', {', '.join(pieces)})")
 
     def _text(self, field: StructField) -> str:
         blank = literal('""' if self.quote_text else "")
