@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from afterfill.functions.sql import array_of
+from afterfill.operators.reference import attach_account
 from afterfill.operators.relational.frames import derive, stack, summarise
+from afterfill.operators.relational.lookups import mapped_rows
 from afterfill.operators.trades import feed_files
+from afterfill.operators.trades.allocation import Remainder
 from afterfill.operators.trades.feeds import INTRADAY_VARIANTS, intraday_feed
 from afterfill.operators.trades.settlement import markets_without_lag
 from afterfill.operators.trades.snapshots import SNAPSHOT_DATE, end_of_day_snapshots
@@ -49,30 +53,46 @@ def _feeds(client_code: str) -> dict[str, Feed]:
     }
 
 
-def _plan(inputs: Inputs, scope: Scope) -> TradePlan:
+def _plan(inputs: Inputs, scope: Scope, remainder: Remainder) -> TradePlan:
     scope.forbid("brokers", because="a feed's files cover all brokers")
-    return TradePlan(inputs, scope)
+    return TradePlan(inputs, scope, remainder)
 
 
 def deliver_feed(
-    inputs: Inputs, output: str, feed: str, scope: Scope = EVERYTHING, client_code: str = DEFAULT_CLIENT_CODE
+    inputs: Inputs,
+    output: str,
+    feed: str,
+    scope: Scope = EVERYTHING,
+    client_code: str = DEFAULT_CLIENT_CODE,
+    remainder: Remainder = Remainder.FIRST,
 ) -> DataFrame:
     """Write the files of one end-of-day feed and return its rows."""
     chosen = _feeds(client_code)[feed]
-    plan = _plan(inputs, scope).sharing(chosen.source)
+    plan = _plan(inputs, scope, remainder).sharing(chosen.source)
     with run_log(output, chosen.file_format.name, **{chosen.left_out: getattr(plan, chosen.left_out)}):
         rows = stage(getattr(plan, chosen.rows))
-        write_files(rows, chosen.file_format, output, scope)
+        write_files(rows, chosen.file_format, output, scope, plan.closes.select("trade_date"))
     return rows
 
 
 def deliver_intraday_feed(
-    inputs: Inputs, output: str, scope: Scope = EVERYTHING, variants: Sequence[str] = INTRADAY_VARIANTS
+    inputs: Inputs,
+    output: str,
+    scope: Scope = EVERYTHING,
+    variants: Sequence[str] = INTRADAY_VARIANTS,
+    remainder: Remainder = Remainder.FIRST,
 ) -> DataFrame:
-    """Write the same-day fills file of each variant, account and trade date, and return its rows."""
-    plan = _plan(inputs, scope)
-    rows = stage(intraday_feed(scope.restrict(plan.trades, fund="fund"), plan.accounts, variants))
-    write_files(rows, feed_files.INTRADAY_FILE, output, scope)
+    """Write the same-day fills file of each variant, account and trade date, and return its rows.
+
+    A file covers an account, so a run for some funds also takes in the funds that share their accounts.
+    """
+    plan = _plan(inputs, scope, remainder)
+    funds = scope.restrict(plan.accounts, fund="fund").select("fund").distinct()
+    accounts = attach_account(funds, plan.accounts, "'intraday'").select("account")
+    feed = intraday_feed(plan.trades, plan.accounts, variants)
+    rows = stage(mapped_rows(feed, accounts, ["account"]).select(*feed.columns))
+    files = derive(accounts, feed_variant=f"explode({array_of(variants)})")
+    write_files(rows, feed_files.INTRADAY_FILE, output, scope, plan.closes.select("trade_date"), only=files)
     return rows
 
 
@@ -86,7 +106,8 @@ def archive_blotter(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> D
     snapshots = inputs.table("blotter_snapshots")
     today = scope.end or snapshots.selectExpr(f"max({SNAPSHOT_DATE})").first()[0] or date.min
     archive = Table(inputs.spark, f"{output}/tables/blotter_archive", "snapshot_date")
-    append_new_dates(derive(end_of_day_snapshots(snapshots, today), run_no=str(archive.version + 1)), archive)
+    missing = end_of_day_snapshots(snapshots, today, archive.dates)
+    append_new_dates(derive(missing, run_no=str(archive.version + 1)), archive)
     return archive.read()
 
 
@@ -96,12 +117,13 @@ def capture_trades(
     scope: Scope = EVERYTHING,
     modes: Sequence[str] = tuple(CAPTURE_MODES),
     client_code: str = DEFAULT_CLIENT_CODE,
+    remainder: Remainder = Remainder.FIRST,
 ) -> DataFrame:
     """Store the allocated trades of the dates in ``scope``, deliver the feeds of ``modes``, and archive the blotter.
 
     Returns a manifest: the records and quantity delivered per feed, trade date and fund.
     """
-    spark, plan = inputs.spark, _plan(inputs, scope).sharing("checked_trades")
+    spark, plan = inputs.spark, _plan(inputs, scope, remainder).sharing("checked_trades")
     wanted = {name for mode in modes for name in CAPTURE_MODES[mode]}
     feeds = [feed for name, feed in _feeds(client_code).items() if name in wanted]
 
@@ -110,12 +132,12 @@ def capture_trades(
             return stage(feed.file_format.render(getattr(plan, feed.rows), "trade_date", "fund", "quantity"))
 
         records = stack(concurrently(spark, *(partial(render, feed) for feed in feeds)))
-        deliver(records, [feed.file_format for feed in feeds], output, scope)
+        deliver(records, [feed.file_format for feed in feeds], output, scope, plan.closes.select("trade_date"))
         return records
 
     def store_trades() -> None:
         table = Table(spark, f"{output}/tables/trades", "trade_date", sort_by=("fund",))
-        table.replace_dates(plan.trade_table, _days_of(scope))
+        table.replace_dates(plan.trade_table, scope.days)
 
     def log_exceptions() -> None:
         lists = {name: getattr(plan, name) for name in ("rejected_orders", *(feed.left_out for feed in feeds))}
@@ -129,9 +151,3 @@ def capture_trades(
         record_count="count(*)",
         total_quantity="CAST(coalesce(sum(quantity), 0) AS decimal(20,4))",
     )
-
-
-def _days_of(scope: Scope) -> list[date]:
-    if not (scope.start and scope.end):
-        return []
-    return [scope.start + timedelta(offset) for offset in range((scope.end - scope.start).days + 1)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from afterfill.functions.dates import compact_date
 from afterfill.functions.identifiers import is_future
 from afterfill.functions.sql import array_of, first_that_applies, literal, recode
-from afterfill.functions.text import letter_count, present
+from afterfill.functions.text import present
 from afterfill.operators.reference import attach_account, attach_fx
 from afterfill.operators.relational.frames import accepted, derive, flag_rejects, project, stack
 from afterfill.operators.relational.lookups import first_per, look_up, mapped_rows
@@ -19,6 +19,7 @@ from afterfill.operators.securities.lines import listings
 from afterfill.operators.trades.allocation import LEG_KEY
 from afterfill.operators.trades.charges import attach_rates, trade_charges
 from afterfill.operators.trades.markets import OTHER_LEVIES, TRADE_TAXES
+from afterfill.operators.trades.order_numbers import assign_order_refs
 from afterfill.operators.trades.settlement import attach_settlement_dates, confirm_settlement
 
 FILL_KEY = ("trade_date", "origin", "origin_id", "leg_no")
@@ -110,19 +111,6 @@ def gs_fills(fills: DataFrame, accounts: DataFrame) -> DataFrame:
     return _require_account(attach_account(cleared, accounts, recode("swap", {"Y": "swap", "N": "physical"}), "GS"))
 
 
-def assign_order_refs(trades: DataFrame) -> DataFrame:
-    """Add ``order_number``: the reference in the notes, else the order's id. A day's repeats end in b, c and so on."""
-    reference = "coalesce(nullif(replace(substring_index(notes, '|', 1), '#'), ''), string(emsx_sequence))"
-    counted = number_rows(
-        derive(trades, order_number=reference),
-        ["trade_date", "order_number"],
-        block=f"shiftright(emsx_sequence, {_BLOCK_BITS})",
-        order="emsx_sequence, leg_no",
-        name="use_no",
-    )
-    return derive(counted, order_number=f"order_number || IF(use_no = 1, '', {letter_count('use_no')})").drop("use_no")
-
-
 def gs_feed(cleared: DataFrame, ref_data: DataFrame) -> DataFrame:
     """``gs_fills`` with order numbers, levies and the executing broker's commission. Swaps carry no charges."""
     settled = confirm_settlement(attach_settlement_dates(assign_order_refs(accepted(cleared)), ref_data), ref_data)

@@ -49,9 +49,9 @@ def enrich_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     found = look_up(orders, instruments, bb_code_traded="emsx_ticker")
     found = derive(found, rolled_from="IF(listing IS NULL, future.z_bb_code, NULL)")
-    found = look_up(
-        found, instruments.selectExpr("bb_code_traded AS rolled_from", "listing AS underlying"), "rolled_from"
-    )
+    # The many orders that have not rolled get a key of their own, so that they do not pile up under a null.
+    keyed = derive(found, roll_key="coalesce('#' || rolled_from, string(emsx_sequence))")
+    found = look_up(keyed, project(instruments, roll_key="'#' || bb_code_traded", underlying="listing"), "roll_key")
     return derive(
         found,
         ticker="emsx_ticker",
@@ -59,7 +59,7 @@ def enrich_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
         name="listing.sec_name",
         multiplier="coalesce(future.multiplier, 1)",
         **{name: f"coalesce(listing.{name}, underlying.{name})" for name in ("z_sedol", "currency", "lot_size")},
-    ).drop("listing", "future", "rolled_from", "underlying")
+    ).drop("listing", "future", "rolled_from", "roll_key", "underlying")
 
 
 def as_trades(legs: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 The choice is made on the distinct snapshot times; the blotter itself is then only filtered, not shuffled.
 """
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterfill.functions.dates import at_time, is_weekday, trading_date
-from afterfill.functions.sql import array_of, choose, literal, one_of, recode
+from afterfill.functions.sql import array_of, choose, one_of, recode
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.operators.relational.lookups import top_per
 from afterfill.operators.trades.markets import CUT_OFFS, END_OF_DAY, EXCHANGE_MARKETS
@@ -67,10 +69,19 @@ def unknown_exchange_orders(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def end_of_day_snapshots(snapshots: DataFrame, today: date) -> DataFrame:
-    """All rows of each finished day's last snapshot before the end of the day, with their ``snapshot_date``."""
-    dated = derive(snapshots, snapshot_date=SNAPSHOT_DATE)
-    finished = dated.where(f"snapshot_date < {literal(today)} AND snapshot_at < {at_time('snapshot_date', END_OF_DAY)}")
+def end_of_day_snapshots(snapshots: DataFrame, today: date, archived: Iterable[date] = ()) -> DataFrame:
+    """All rows of the last snapshot before the end of each finished day not yet ``archived``, with ``snapshot_date``.
+
+    The missing days are put as ranges of time, so that the scan skips the rest of the blotter.
+    """
+    ends = sorted({today, *(day for day in archived if day < today)})
+    gaps = [f"snapshot_at < TIMESTAMP_NTZ '{ends[0]}'"] + [
+        f"snapshot_at >= TIMESTAMP_NTZ '{done + timedelta(1)}' AND snapshot_at < TIMESTAMP_NTZ '{end}'"
+        for done, end in pairwise(ends)
+        if (end - done).days > 1
+    ]
+    dated = derive(snapshots.where(" OR ".join(gaps)), snapshot_date=SNAPSHOT_DATE)
+    finished = dated.where(f"snapshot_at < {at_time('snapshot_date', END_OF_DAY)}")
     # One row per calendar day.
     last = F.broadcast(summarise(finished, ["snapshot_date"], snapshot_at="max(snapshot_at)"))
     return finished.join(last, ["snapshot_date", "snapshot_at"], "left_semi")

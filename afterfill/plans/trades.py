@@ -8,20 +8,26 @@ from afterfill.operators.reference import attach_broker, attach_fx
 from afterfill.operators.relational.frames import accepted, rejected, stack
 from afterfill.operators.relational.lookups import unmapped_rows
 from afterfill.operators.trades import allocation, feeds, snapshots
-from afterfill.operators.trades.allocation import LEG_KEY
+from afterfill.operators.trades.allocation import LEG_KEY, Remainder
 from afterfill.operators.trades.orders import TRADE_COLUMNS, as_trades, decode_orders, enrich_orders
 from afterfill.operators.trades.snapshots import ORDER_KEY
 from afterfill.operators.trades.tickets import clean_manual_tickets
 from afterfill.plans.base import Plan, step
+from afterfill.scope import EVERYTHING, Scope
+from afterfill.sources.inputs import Inputs
 
 
 class TradePlan(Plan):
     """The trades of the dates in ``scope``.
 
     Orders are shared among funds and a broker's file covers all funds, so the scope's funds limit only the feeds
-    that are made per fund.
+    that are made per fund. ``remainder`` says who gets the shares that rounding to lots leaves over.
     """
 
+    def __init__(self, inputs: Inputs, scope: Scope = EVERYTHING, remainder: Remainder = Remainder.FIRST):
+        super().__init__(inputs, scope)
+        self.remainder = remainder
+
     @step
     def snapshots(self) -> DataFrame:
         """The snapshots that can close a trade date in scope, which include those of the next morning."""
@@ -32,10 +38,13 @@ class TradePlan(Plan):
             rows = rows.where(f"snapshot_at < TIMESTAMP_NTZ '{self.scope.end + timedelta(2)}'")
         return rows
 
+    @step
+    def closes(self) -> DataFrame:
+        return self.scope.restrict(snapshots.market_closes(self.snapshots).where("is_trading_day"), day="trade_date")
+
     @step
     def closing(self) -> DataFrame:
-        closes = self.scope.restrict(snapshots.market_closes(self.snapshots).where("is_trading_day"), day="trade_date")
-        return snapshots.closing_orders(snapshots.closing_messages(self.snapshots, closes))
+        return snapshots.closing_orders(snapshots.closing_messages(self.snapshots, self.closes))
 
     @step
     def decoded(self) -> DataFrame:
@@ -53,7 +62,7 @@ class TradePlan(Plan):
 
     @step
     def scaled(self) -> DataFrame:
-        return allocation.rescale_allocations(self.requested)
+        return allocation.rescale_allocations(self.requested, self.remainder)
 
     @step
     def allocated(self) -> DataFrame:

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.jobs import trades as jobs
 from afterfill.operators.reference import attach_fx
-from afterfill.operators.relational.frames import accepted, derive, project, summarise
+from afterfill.operators.relational.frames import accepted, project, summarise
 from afterfill.operators.relational.lookups import unmapped_rows
-from afterfill.operators.trades import charges, feeds, settlement, snapshots, tickets
+from afterfill.operators.trades import charges, order_numbers, settlement, snapshots, tickets
 from afterfill.operators.trades.allocation import LEG_KEY, explode_legs
 from afterfill.operators.trades.snapshots import ORDER_KEY
 from afterfill.plans.trades import TradePlan
-from afterfill.sources.delimited import text_tables
-from afterfill.sources.folders import read_folder_tree
 from afterfill.sources.inputs import Inputs
 from afterfill.streaming.intraday_fills import IntradayFills
 from afterfill.workspace import scratch_folder, stage
@@ -119,7 +117,7 @@ def trade_charges(spark: SparkSession, folder: str) -> DataFrame:
 def assign_order_refs(spark: SparkSession, folder: str) -> DataFrame:
     """An order number for every fill, in which a day's repeats of one reference are told apart by letters."""
     fills = stage(_plan(spark, folder).fills.select(*LEG_KEY, "fund", "notes"))
-    return feeds.assign_order_refs(fills).drop("notes")
+    return order_numbers.assign_order_refs(fills).drop("notes")
 
 
 def clean_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,17 +147,17 @@ def feed_boaml(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivered_boaml_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write BOAML's files and read them back: each one's checksum, its records, and the count in its trailer."""
+    """Write BOAML's files and read them back by line: each one's checksum, its records, and its trailer's count."""
     output = scratch_folder(spark, "feeds")
-    jobs.deliver_feed(Inputs(spark, folder), output, "boaml")
-    files = read_folder_tree(spark, output).where("startswith(file_path, 'brokers/')")
-    return project(
-        text_tables(derive(files, sha256="sha2(file_bytes, 256)")),
-        "file_path",
-        "file_size",
-        "sha256",
-        record_count="size(records) - 2L",
-        trailer_count="bigint(substring_index(element_at(records, -1), '|', -1))",
+    delivered = jobs.deliver_feed(Inputs(spark, folder), output, "boaml")
+    lines = spark.read.text([] if delivered.isEmpty() else f"{output}/brokers/BOAML")
+    trailer = rf"^{jobs.DEFAULT_CLIENT_CODE}\|1\|([0-9]+)$"
+    return summarise(
+        project(lines, "value", file_name="substring_index(input_file_name(), '/', -1)"),
+        ["file_name"],
+        checksum="sum(crc32(value))",
+        record_count="count(*) - 2",
+        trailer_count=f"max(try_cast(regexp_extract(value, r'{trailer}', 1) AS bigint))",
     )
 
 

@@ -1,10 +1,12 @@
 """From a small blotter to delivered feeds."""
 
+from dataclasses import replace
+
 import pytest
 
-from afterfill.jobs.trades import archive_blotter, capture_trades, deliver_intraday_feed
+from afterfill.jobs.trades import archive_blotter, capture_trades, deliver_feed, deliver_intraday_feed
 from afterfill.operators.trades.charges import trade_charges
-from afterfill.operators.trades.feeds import assign_order_refs
+from afterfill.operators.trades.order_numbers import assign_order_refs
 from afterfill.operators.trades.settlement import attach_settlement_dates
 from afterfill.plans.trades import TradePlan
 from afterfill.scope import Scope
@@ -130,6 +132,14 @@ def test_repeated_references_are_lettered_across_blocks_of_ids(spark):
     assert numbers[:3] + numbers[25:] == ["R", "Rb", "Rc", "Rz", "Raa", "Rab", "Rac", "1450000"]
 
 
+def test_a_repeat_passes_over_references_and_earlier_numbers(spark):
+    references = ["R", "R", "Rb", "Rb", "Ra", "Ra", *["R"] * 25, "Ra", "S", "S"]
+    fills = spark.createDataFrame(enumerate(references), "emsx_sequence bigint, notes string")
+    numbered = assign_order_refs(fills.selectExpr("*", "DATE '2024-10-21' AS trade_date", "1 AS leg_no"))
+    numbers = [number for _, number in rows_of(numbered, "emsx_sequence", "order_number")]
+    assert numbers[:7] + numbers[-6:] == "R Rc Rb Rbb Ra Rab Rd Rz Raa Rac Rad S Sb".split()
+
+
 def test_the_manifest_counts_what_each_feed_holds(captured):
     assert [(feed.removeprefix("feed_"), *rest) for feed, _, *rest in captured[1]] == [
         ("boaml", "FND_A", 1, 100),
@@ -184,8 +194,9 @@ def test_a_rerun_replaces_its_own_day_and_leaves_the_others(spark, tmp_path):
     ) == [(1, 40), (6, 100)]
     assert [line[10] for line in read_csv(tmp_path / "brokers/GS/tradefile.csv.20241021")] == ["Quantity", "40"]
     assert files_under(tmp_path / "brokers")["GS/tradefile.csv.20241022"] == tuesday
-    stale = [row["path"] for row in logged(tmp_path, "stale_files")]
-    assert stale == ["brokers/BOAML/CLNT_EQTradeFile_202410210000001.txt"]
+    emptied = [row["path"] for row in logged(tmp_path, "emptied_files")]
+    assert emptied == ["brokers/BOAML/CLNT_EQTradeFile_202410210000001.txt"]
+    assert read_csv(tmp_path / emptied[0], "|") == [["TRADE", "1", "20241021000000", "CLNT"], ["CLNT", "1", "0"]]
     assert not (tmp_path / "funds").exists()
 
 
@@ -197,6 +208,23 @@ def test_the_intraday_file_holds_the_days_own_orders(spark, tmp_path):
     assert read_csv(tmp_path / "intraday/003/ordered_20241021.csv")[1:] == [expected]
 
 
+def test_a_cancelled_trade_is_in_no_file_after_a_rerun(spark, tmp_path):
+    for orders in ([order(1)], [order(1), order(1, "10-21 17:00", status="CANCEL")]):
+        deliver_feed(inputs_of(spark, blotter_snapshots=orders, **DESK), str(tmp_path), "order_import")
+    assert files_under(tmp_path / "funds") == {"FND_A/order_import_20241021.csv": b""}
+
+
+def test_a_run_for_one_fund_and_variant_leaves_the_other_intraday_rows_and_files(spark, tmp_path):
+    held = [row for fund, account in ("A1", "B1", "C2") for row in accounts(f"FND_{fund}", f"ADMIN intraday {account}")]
+    orders = [order(number, account=f"FND_{fund}") for number, fund in enumerate("ABC")]
+    inputs = inputs_of(spark, blotter_snapshots=orders, fund_accounts=held)
+    deliver_intraday_feed(inputs, str(tmp_path), MONDAY)
+    before = files_under(tmp_path / "intraday")
+    deliver_intraday_feed(inputs, str(tmp_path), replace(MONDAY, funds=("FND_A",)), ["filled"])
+    assert len(before) == 4 and files_under(tmp_path / "intraday") == before
+    assert logged(tmp_path, "emptied_files") == []
+
+
 def test_a_days_snapshot_is_archived_once(spark, tmp_path):
     snapshots = [order(1, at) for at in ("10-21 09:00", "10-21 18:29:59", "10-21 18:30", "10-22 10:00")]
     archive_blotter(inputs_of(spark, blotter_snapshots=snapshots), str(tmp_path))
