@@ -1,49 +1,68 @@
 """Mailbox intake: landing brokers' mailed recaps and reports in dated folders."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from afterfill.functions.sql import one_of
-from afterfill.operators.mail.recaps import ATTACHMENT_KEY, classify_recaps
-from afterfill.operators.mail.versions import INTAKE_MODES, LANDED_KEY, choose_attachments, latest_versions
+from afterfill.operators.mail.recaps import ATTACHMENT_KEY
+from afterfill.operators.mail.versions import (
+    INTAKE_MODES,
+    LANDED_KEY,
+    WINNER_FIRST,
+    choose_attachments,
+    latest_versions,
+)
 from afterfill.operators.relational.asof import distinct_dates
 from afterfill.operators.relational.frames import derive, project, stack
-from afterfill.operators.relational.lookups import look_up, top_per, unmapped_rows
+from afterfill.operators.relational.lookups import mapped_rows, top_per, unmapped_rows
 from afterfill.plans.mail import MailPlan
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sinks.files import land_files
+from afterfill.sinks.formats import safe_path
 from afterfill.sinks.logs import run_log
 from afterfill.sinks.tables import Table
 from afterfill.sources.inputs import Inputs
 from afterfill.workspace import stage
 
+# The reports mailed from Saturday to Monday all land in Friday's folder.
+_SHARED_FOLDER_SPAN = timedelta(2)
+
 
 def take_in_mail(inputs: Inputs, output: str, scope: Scope = EVERYTHING, modes: Sequence[str] = ("auto",)) -> DataFrame:
-    """Land the mail received in ``scope`` under ``<output>/mail/<mode>``, and return those days' current files.
+    """Land the mail received in ``scope`` under ``<output>/mail``, and return the current files of its folders.
 
-    The table ``landed_files`` lists the current files and labels the recaps among them. A version that is
+    The table ``landed_files`` lists the current files with their ``path``. Files of earlier runs compete with the new
+    ones by the same rule as those do among themselves, except that auto mode never overwrites. A version that is
     superseded within a run is never written. One that an earlier run landed leaves the table and is logged for
     removal, since someone may already be working from it.
     """
     scope.forbid("funds", "brokers", because="mail is matched to rules by its subject alone")
     plan = MailPlan(inputs, scope, sorted({INTAKE_MODES[mode] for mode in modes})).sharing("attachments")
-    index = Table(inputs.spark, f"{output}/tables/landed_files", "mail_date")
-    labels = classify_recaps(plan.attachments).select(*ATTACHMENT_KEY, "recap_type").distinct()
-    chosen = look_up(choose_attachments(plan.candidates, modes), labels, *ATTACHMENT_KEY)
-    files = project(chosen, *LANDED_KEY, *ATTACHMENT_KEY, "sha256", "mail_date", "recap_type", is_new="true")
+    index, dates = Table(inputs.spark, f"{output}/tables/landed_files", "mail_date"), []
+    chosen = project(
+        choose_attachments(plan.labelled_candidates, modes),
+        *LANDED_KEY,
+        *ATTACHMENT_KEY,
+        *("sha256", "mail_date", "received_at", "recap_type", "plain_name"),
+        path=safe_path(f"concat_ws('/', {', '.join(LANDED_KEY)})"),
+        is_new="true",
+    )
     lists = {"rejected_attachments": plan.rejects}
     if index.exists:
-        earlier = index.read(distinct_dates(plan.candidates, "mail_date"))
-        keep_first_in_auto = "IF(intake_mode = 'auto', is_new, NOT is_new)"
-        files = top_per(stack([files, derive(earlier, is_new="false")]), LANDED_KEY, keep_first_in_auto)
-        current = stage(latest_versions(files))
+        days = distinct_dates(plan.candidates, "mail_date")
+        dates = [stored for stored in index.dates if any(abs(stored - day) <= _SHARED_FOLDER_SPAN for day in days)]
+        earlier = index.read(dates)
+        keep_first_in_auto = f"intake_mode = 'auto' AND is_new, {WINNER_FIRST}, NOT is_new"
+        winners = top_per(stack([chosen, derive(earlier, is_new="false")]), LANDED_KEY, keep_first_in_auto)
+        current = stage(latest_versions(winners))
         lists["superseded_files"] = unmapped_rows(earlier, current, LANDED_KEY)
     else:
-        current = stage(latest_versions(files))
+        current = stage(latest_versions(chosen))
 
     with run_log(output, "mail", **lists):
-        arrivals = derive(plan.with_content(current.where("is_new")), path=f"concat_ws('/', {', '.join(LANDED_KEY)})")
-        land_files(arrivals, f"{output}/mail", keep_existing="intake_mode = 'auto'")
-        index.replace_dates(current.drop("is_new"))
-    return current.where(one_of("intake_mode", modes)).drop("is_new")
+        land_files(plan.with_content(current.where("is_new")), f"{output}/mail", keep_existing="intake_mode = 'auto'")
+        index.replace_dates(current.drop("is_new"), dates)
+    ours = current.where(one_of("intake_mode", modes)).drop("is_new")
+    return mapped_rows(ours, plan.candidates, ["folder"]).select(*ours.columns) if dates else ours

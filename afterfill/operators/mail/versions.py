@@ -5,38 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from afterfill.functions.sql import array_of, choose
+from afterfill.operators.mail.recaps import ATTACHMENT_KEY
 from afterfill.operators.mail.rules import RECAP_RULE, REPORT_RULE
 from afterfill.operators.relational.frames import derive
-from afterfill.operators.relational.lookups import top_per
+from afterfill.operators.relational.lookups import look_up, top_per
 
-# The rules that each intake mode serves. ``auto`` takes one attachment per rule and day and never overwrites;
+# The rules that each intake mode serves. ``auto`` takes one attachment per rule, day and label and never overwrites;
 # ``manual`` takes all recaps, the newest winning a name; ``report`` takes all reports, the oldest winning.
 INTAKE_MODES = {"auto": RECAP_RULE, "manual": RECAP_RULE, "report": REPORT_RULE}
 LANDED_KEY = ("intake_mode", "folder", "report_name")
 
+_NEWEST_FIRST = "received_at DESC, message_id DESC"
+# Orders the attachments that claim one name.
+WINNER_FIRST = f"IF(intake_mode = 'report', struct(received_at, message_id), NULL), {_NEWEST_FIRST}, attachment_no DESC"
+
 _VERSIONED_NAME = r"(?s)^(.*)_([0-9]++)\.[^.]*+\z"
 
 
+def labelled(candidates: DataFrame, recaps: DataFrame) -> DataFrame:
+    """Add each recap's ``recap_type`` and put it in its name, so that a recall lands beside the market trade.
+
+    ``plain_name`` keeps the name as it was.
+    """
+    rows = look_up(candidates, recaps.select(*ATTACHMENT_KEY, "recap_type").distinct(), *ATTACHMENT_KEY)
+    renamed = r"regexp_replace(report_name, r'\.csv\z', ' - ' || recap_type || '.csv')"
+    return derive(rows, plain_name="report_name", report_name=f"coalesce({renamed}, report_name)")
+
+
 def choose_attachments(candidates: DataFrame, modes: Sequence[str]) -> DataFrame:
-    """For each ``intake_mode``, the one ``filter_attachments`` row that lands under each folder and name."""
+    """For each ``intake_mode``, the one of the ``labelled`` candidates that lands under each folder and name."""
     served = {kind: array_of(mode for mode in modes if INTAKE_MODES[mode] == kind) for kind in INTAKE_MODES.values()}
     rows = derive(candidates, intake_mode=f"explode({choose('rule_kind', served)})")
     each_its_own = "IF(intake_mode = 'auto', NULL, struct(message_id, attachment_no))"
-    newest_first = "received_at DESC, message_id DESC"
-    taken = top_per(rows, ["intake_mode", "rule_id", "mail_date", each_its_own], f"{newest_first}, attachment_no")
-    oldest_report_first = "IF(intake_mode = 'report', struct(received_at, message_id), NULL)"
-    return top_per(taken, LANDED_KEY, f"{oldest_report_first}, {newest_first}, attachment_no DESC, rule_id")
+    rivals = ["intake_mode", "rule_id", "mail_date", "recap_type", each_its_own]
+    return top_per(top_per(rows, rivals, f"{_NEWEST_FIRST}, attachment_no"), LANDED_KEY, f"{WINNER_FIRST}, rule_id")
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """Of a folder's names like ``core_N.ext`` keep those with the greatest N, so that ``_10`` beats ``_9``."""
-    core, digits = (f"regexp_extract(report_name, r'{_VERSIONED_NAME}', {group})" for group in (1, 2))
+    """Of a folder's equally labelled names like ``core_N.ext`` keep those with the greatest N. Recalls all stay."""
+    core, digits = (f"regexp_extract(plain_name, r'{_VERSIONED_NAME}', {group})" for group in (1, 2))
     numbered = derive(
         files,
-        _series=f"IF({digits} = '', '=' || report_name, '_' || {core})",
+        _series=f"IF({digits} = '' OR recap_type = 'recall', '=' || report_name, '_' || {core})",
         _number=f"trim(LEADING '0' FROM {digits})",
     )
-    latest = top_per(
-        numbered, ["intake_mode", "folder", "_series"], "length(_number) DESC, _number DESC", keep_ties=True
-    )
-    return latest.drop("_series", "_number")
+    series = ["intake_mode", "folder", "recap_type", "_series"]
+    return top_per(numbered, series, "length(_number) DESC, _number DESC", keep_ties=True).drop("_series", "_number")

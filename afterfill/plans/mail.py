@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from afterfill.operators.mail.recaps import ATTACHMENT_KEY
+from afterfill.operators.mail.recaps import ATTACHMENT_KEY, classify_recaps
 from afterfill.operators.mail.rules import RULE_KINDS, expected_messages, filter_attachments
+from afterfill.operators.mail.versions import labelled
 from afterfill.operators.relational.frames import rejected, spread
 from afterfill.plans.base import Plan, step
 from afterfill.scope import EVERYTHING, Scope
@@ -36,6 +37,10 @@ class MailPlan(Plan):
             *ATTACHMENT_KEY, "rule_id", "rule_kind", "mail_date", "folder", "report_name", "received_at", "sha256"
         )
 
+    @step
+    def labelled_candidates(self) -> DataFrame:
+        return labelled(self.candidates, classify_recaps(self.attachments))
+
     @step
     def rejects(self) -> DataFrame:
         return rejected(self.attachments).select(*ATTACHMENT_KEY, "file_name", "content_type", "reject_reason")

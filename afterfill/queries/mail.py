@@ -52,7 +52,8 @@ def classify_recaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_attachments(spark: SparkSession, folder: str) -> DataFrame:
     """What each intake mode would land, without writing anything."""
-    chosen = versions.choose_attachments(MailPlan(Inputs(spark, folder)).candidates, tuple(versions.INTAKE_MODES))
+    plan = MailPlan(Inputs(spark, folder)).sharing("attachments")
+    chosen = versions.choose_attachments(plan.labelled_candidates, tuple(versions.INTAKE_MODES))
     return versions.latest_versions(chosen).select(*_LANDED, "received_at")
 
 
@@ -64,4 +65,4 @@ def mailbox_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_report_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the mailbox to its end, and return the landed recaps."""
-    return ReportIntake(Inputs(spark, folder), scratch_folder(spark, "report_intake")).catch_up()
+    return ReportIntake(Inputs(spark, folder), scratch_folder(spark, "report_intake")).catch_up().drop("path")

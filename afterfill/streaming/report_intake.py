@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from afterfill.operators.mail.recaps import ATTACHMENT_KEY
 from afterfill.operators.mail.rules import RECAP_RULE
 from afterfill.operators.relational.asof import distinct_dates
-from afterfill.operators.relational.frames import derive
+from afterfill.operators.relational.frames import project
 from afterfill.operators.relational.lookups import top_per, unmapped_rows
 from afterfill.plans.mail import MailPlan
 from afterfill.sinks.files import land_files
+from afterfill.sinks.formats import safe_path
 from afterfill.sinks.logs import run_log
 from afterfill.sinks.tables import Table
 from afterfill.streaming.base import StreamJob
@@ -33,8 +34,8 @@ class ReportIntake(StreamJob):
         if index.exists:
             first = unmapped_rows(first, index.read(distinct_dates(plan.candidates, "mail_date")), _NAME)
         with run_log(self.output, "report_intake", rejected_attachments=plan.rejects):
-            arrivals = stage(first.select(*_NAME, "mail_date", *ATTACHMENT_KEY, "sha256"))
+            path = safe_path("folder || '/' || report_name")
+            arrivals = stage(project(first, *_NAME, "mail_date", *ATTACHMENT_KEY, "sha256", path=path))
             # Files land before they are listed. A repeated batch picks the same winners and finds them in place.
-            files = derive(plan.with_content(arrivals), path="folder || '/' || report_name")
-            land_files(files, f"{self.output}/recaps", keep_existing="true")
+            land_files(plan.with_content(arrivals), f"{self.output}/recaps", keep_existing="true")
             index.append(arrivals)

@@ -104,9 +104,14 @@ class Mail(Tables):
 
     @cached_property
     def mailbox_intake(self):
-        by_age = sorted(self.filter_attachments, key=lambda row: (row.received_at, row.message_id, -row.attachment_no))
+        labels, named = {row.key("message_id attachment_no"): row.recap_type for row in self.classify_recaps}, []
+        for row in self.filter_attachments:
+            label = labels.get(row.key("message_id attachment_no"))
+            name = f"{row.report_name[:-4]} - {label}.csv" if label else row.report_name
+            named.append(row.but(label=label, plain_name=row.report_name, report_name=name))
+        by_age = sorted(named, key=lambda row: (row.received_at, row.message_id, -row.attachment_no))
         recaps = [row for row in by_age if row.rule_kind == "recap_rule"]
-        newest = {row.key("rule_id mail_date"): row for row in recaps}.values()
+        newest = {row.key("rule_id mail_date label"): row for row in recaps}.values()
         # Each mode writes its files in this order, later ones over earlier ones.
         writes = {
             "auto": sorted(newest, key=lambda row: row.key("received_at message_id attachment_no")),
@@ -117,10 +122,10 @@ class Mail(Tables):
         for mode, files in writes.items():
             landed = []
             for file in {file.key("folder report_name"): file for file in files}.values():
-                numbered = re.fullmatch(r"(.*)_([0-9]+)\.[^.]*", file.report_name)
+                numbered = file.label != "recall" and re.fullmatch(r"(.*)_([0-9]+)\.[^.]*", file.plain_name)
                 series, version = ((numbered[1],), int(numbered[2])) if numbered else (file.report_name, 0)
                 landed.append(file.but(intake_mode=mode, series=series, version=version))
-            for versions in grouped(landed, "folder series").values():
+            for versions in grouped(landed, "folder label series").values():
                 rows += [file for file in versions if file.version == max(other.version for other in versions)]
         return rows
 

@@ -3,8 +3,9 @@
 from afterfill.jobs.mail import take_in_mail
 from afterfill.operators.mail.recaps import classify_recaps
 from afterfill.plans.mail import MailPlan
+from afterfill.scope import Scope
 from afterfill.sources.mail import extract_attachments
-from tests.builders import files_under, inputs_of, logged, message, table
+from tests.builders import day, files_under, inputs_of, logged, message, table
 from tests.comparing import rows_of
 
 RULES = [
@@ -81,7 +82,21 @@ def test_each_mode_chooses_among_resent_files_in_its_own_way(spark, tmp_path):
     assert [row["report_name"] for row in logged(tmp_path, "superseded_files")] == [f"{SUBJECT} - r_9.csv"]
 
 
-def test_landed_recaps_are_labelled(spark, tmp_path):
-    recall = message(SUBJECT, "10-21 09:00", {"Preallocation.csv": b"Commission Charge\n-1\n"})
-    landed = take_in_mail(inputs_of(spark, mail_messages=[recall], ref_data=RULES), str(tmp_path))
-    assert rows_of(landed, "recap_type") == [("recall",)]
+def test_a_recall_lands_beside_the_market_trade_under_its_label(spark, tmp_path):
+    commissions = {"Preallocation_1.csv": -1, "Preallocation_2.csv": 1, "Preallocation_3.csv": 1}
+    recaps = {name: b"Commission Charge\n%d\n" % commission for name, commission in commissions.items()}
+    inputs = inputs_of(spark, mail_messages=[message(SUBJECT, "10-21 09:00", recaps)], ref_data=RULES)
+    assert rows_of(take_in_mail(inputs, str(tmp_path), modes=["manual"]), "report_name", "recap_type") == [
+        (f"{SUBJECT} - Preallocation_1 - recall.csv", "recall"),
+        (f"{SUBJECT} - Preallocation_3 - market trade.csv", "market trade"),
+    ]
+
+
+def test_daily_runs_land_the_same_report_as_one_run_and_list_its_real_path(spark, tmp_path):
+    days, name = ("10-19", "10-21"), f"{'long' * 70}.csv"
+    messages = [message("Rates", f"{on} 09:00", {name: on.encode()}, body="final") for on in days]
+    inputs = inputs_of(spark, mail_messages=messages, ref_data=RULES)
+    for on in days:
+        landed = take_in_mail(inputs, str(tmp_path), Scope(start=day(on), end=day(on)), ["report"])
+    assert files_under(tmp_path / "mail") == {row.path: b"10-19" for row in landed.collect()}
+    assert landed.count() == 1
