@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from afterfill.functions.amounts import MONEY
 from afterfill.functions.sql import array_of
 from afterfill.operators.cash import balances
-from afterfill.operators.cash.lookback import RUN, report_notices
+from afterfill.operators.cash.lookback import RUN, runs_due
 from afterfill.operators.reference import tag_own
 from afterfill.operators.relational.compare import TOLERANCE
 from afterfill.operators.relational.frames import accepted, project, rejected, stack
@@ -56,16 +56,19 @@ BROKER_DETAIL_FILE = _run_file(
 )
 
 
-def reconcile_cash(inputs: Inputs, output: str, scope: Scope = EVERYTHING, tolerance: Decimal = TOLERANCE) -> DataFrame:
+def reconcile_cash(
+    inputs: Inputs, output: str, scope: Scope = EVERYTHING, tolerance: Decimal = TOLERANCE, last_weekday: bool = False
+) -> DataFrame:
     """Reconcile unwinds and dividends for the run dates in ``scope``, and return the break report.
 
     Each fund, prime and run date gets its report, with notices of missing broker files at the foot, the book's
-    and the broker's lines behind it, and a copy of the unwind breaks for the balance check.
+    and the broker's lines behind it, and a copy of the unwind breaks for the balance check. A run for
+    which no file came at all still gets a report, of notices alone.
     """
-    plan = CashPlan(inputs, scope, tolerance=tolerance)
+    plan = CashPlan(inputs, scope, tolerance=tolerance, last_weekday=last_weekday)
     report = plan.sharing("report_lines", "broker_unwinds", "broker_dividends", "unwind_breaks", "report").report
     notices = project(
-        report_notices(report.select(*RUN).distinct(), plan.book_unwinds, plan.report_lines),
+        plan.notices,
         *RUN,
         section="'NOTICE'",
         row_no="unix_date(report_date)",
@@ -94,8 +97,9 @@ def load_cash_balances(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -
     lines = stage(read_reports(archive, balances.BALANCE_KINDS.values(), MONEY))
     files = lines.where("line_no IS NULL").select(*FOLDER)
     table = Table(inputs.spark, f"{output}/tables/cash_balances", "report_date", sort_by=("fund",))
+    runs = runs_due(inputs.table("fund_accounts"), scope, balances.BALANCE_KINDS)
     lists = {
-        "missing_reports": balances.missing_balance_reports(archive, files),
+        "missing_reports": balances.missing_balance_reports(archive, files, runs),
         "unknown_currencies": balances.unknown_gs_currencies(data_rows(lines)),
         "unreadable_files": file_problems(lines),
     }

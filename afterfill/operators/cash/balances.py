@@ -52,11 +52,12 @@ def unknown_gs_currencies(rows: DataFrame) -> DataFrame:
     return unknown.select("file_path", "sheet_name", "line_no", "currency", "balance")
 
 
-def missing_balance_reports(archive: DataFrame, files: DataFrame) -> DataFrame:
-    """For each day on which a fund has any report, the balance reports that its brokers did not send."""
+def missing_balance_reports(archive: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+    """The balance reports that did not come: for the ``runs`` asked for, and on each day a fund has other reports."""
     brokers = f"collect_set(broker) FILTER (WHERE {one_of('broker', BALANCE_KINDS)})"
     days = archive.select("fund", "report_date").distinct().join(summarise(archive, ["fund"], brokers=brokers), "fund")
-    expected = project(days, "fund", "report_date", broker="explode(brokers)")
+    usual = project(days, "fund", "report_date", broker="explode(brokers)")
+    expected = stack([usual, project(runs, "fund", report_date="run_date", broker="prime")]).distinct()
     return derive(unmapped_rows(expected, files, FOLDER), kind=recode("broker", BALANCE_KINDS), notice="'missing'")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from afterfill.functions.amounts import money
 from afterfill.functions.dates import add_weekdays, is_month_end, is_weekday, previous_month_label
 from afterfill.functions.sql import first_that_applies, one_of
-from afterfill.operators.relational.asof import on_each_date
-from afterfill.operators.relational.frames import project, summarise
+from afterfill.operators.relational.asof import on_dates_between
+from afterfill.operators.relational.frames import derive, project, summarise
 
 # The primes whose cash is reconciled daily.
 CASH_PRIMES = ("GS", "BOAML", "UBS", "JPM", "MS")
@@ -44,19 +44,26 @@ def book_cash_events(tickets: DataFrame) -> DataFrame:
 
 
 def open_tickets(tickets: DataFrame, dates: DataFrame, keys: Sequence[str], opens_on: str, amount: str) -> DataFrame:
-    """Per key and each of ``dates`` (one column), the tickets that have opened but not settled: sum and count.
+    """Per key and each of ``dates`` (one column), the tickets that have opened but not settled: sum and counts.
 
-    Tickets with the same interval are added up first, so only those sums are repeated over the dates.
+    A ticket adds to its key on the day it opens and comes off on the day it settles. The running sums of these changes
+    hold until the next one, so the work follows the result instead of tickets times dates.
     """
     day = dates.columns[0]
-    intervals = summarise(
-        project(tickets, *keys, "date_settle", opens_on=opens_on, amount=amount),
-        [*keys, "opens_on", "date_settle"],
-        amount="sum(amount)",
-        ticket_count="count(*)",
+    spans = project(tickets, *keys, "date_settle", opens_on=opens_on, amount=amount).where("opens_on < date_settle")
+    changes = summarise(
+        spans.selectExpr(*keys, "amount", "stack(2, opens_on, 1, date_settle, -1) AS (since, sign)"),
+        [*keys, "since"],
+        amount="sum(IF(sign > 0, amount, -amount))",
+        ticket_count="sum(sign)",
+        valued="sum(IF(amount IS NULL, 0, sign))",
     )
-    daily = on_each_date(intervals, dates, f"opens_on <= {day} AND {day} < date_settle")
-    return summarise(daily, [*keys, day], amount=money("sum(amount)"), ticket_count="sum(ticket_count)")
+    by_day = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY since)"
+    totals = {name: f"sum({name}) {by_day}" for name in ("amount", "ticket_count", "valued")}
+    periods = derive(changes, **totals, until=f"lead(since) {by_day} - 1").where("ticket_count > 0")
+    daily = on_dates_between(periods, dates, "since", "until")
+    total = money("IF(valued > 0, amount, NULL)")
+    return project(daily, *keys, day, "ticket_count", amount=total, unvalued="ticket_count - valued")
 
 
 def unsettled_accruals(tickets: DataFrame, dates: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ REPORT_COLUMNS = (
 )
 
 # Weekdays from a book dividend's settle date to the run that checks it. The other primes' reports say when.
-_DIVIDEND_RUN_LAGS = {"BOAML": 0, "GS": 1, "UBS": 1}
+DIVIDEND_RUN_LAGS = {"BOAML": 0, "GS": 1, "UBS": 1}
 
 
 def reconcile_unwinds(book: DataFrame, broker: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
@@ -33,7 +33,7 @@ def reconcile_unwinds(book: DataFrame, broker: DataFrame, tolerance: Decimal = T
 
 def reconcile_dividends(book: DataFrame, broker: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Compare settled dividends per run, ticker and settle date. ``broker`` is read twice."""
-    lagged = {prime: add_weekdays("settle_date", lag) for prime, lag in _DIVIDEND_RUN_LAGS.items()}
+    lagged = {prime: add_weekdays("settle_date", lag) for prime, lag in DIVIDEND_RUN_LAGS.items()}
     reported = project(
         broker.where(f"NOT {one_of('prime', lagged)}"), "fund", "prime", "run_date", settle_date="book_date"
     ).distinct()

@@ -11,7 +11,7 @@ from afterfill.functions.dates import add_weekdays, is_month_end, is_weekday, pr
 from afterfill.functions.sql import choose, first_that_applies, one_of
 from afterfill.operators.cash.lookback import RUN, keep_searched_rows
 from afterfill.operators.relational.frames import accepted, derive, flag_rejects, project, summarise
-from afterfill.operators.relational.lookups import first_per, look_up
+from afterfill.operators.relational.lookups import look_up
 from afterfill.operators.securities.lines import attach_tickers
 from afterfill.sources.archive import FOLDER
 
@@ -53,10 +53,11 @@ def unwind_lines(rows: DataFrame) -> DataFrame:
 
     UBS's settlement report has no trade date; it comes from the activity report in the same folder.
     """
-    keys = {key: key for key in (*FOLDER, "ref")}
-    activity = first_per(rows.where("kind = 'ubs_activity'"), keys, "line_no", activity_date="trade_date")
-    lines = look_up(rows.where(choose("kind", UNWIND_LINES, "false")), activity, *keys)
-    dated = derive(lines, trade_date="coalesce(trade_date, activity_date)").drop("activity_date")
+    lines = rows.where(f"kind = 'ubs_activity' OR {choose('kind', UNWIND_LINES, 'false')}")
+    # A window, unlike a join, reads and parses the reports once. No partition of it outgrows one folder's files.
+    first_activity = "min_by(trade_date, IF(kind = 'ubs_activity' AND ref IS NOT NULL, line_no, NULL))"
+    traded = f"coalesce(trade_date, {first_activity} OVER (PARTITION BY {', '.join(FOLDER)}, ref))"
+    dated = derive(lines, trade_date=traded).where("kind <> 'ubs_activity'")
     gaps = {"no readable settle date": "settle_date IS NULL", "no readable trade date": "trade_date IS NULL"}
     return flag_rejects(dated, first_that_applies(gaps))
 

@@ -1,12 +1,15 @@
 """Which reports a day's cash reconciliation reads, and which of them are missing."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from afterfill.functions.dates import add_weekdays, is_weekday
-from afterfill.functions.sql import choose, one_of, recode
+from afterfill.functions.sql import array_of, choose, one_of, recode
 from afterfill.operators.cash.book import LOOKBACK_WEEKDAYS
 from afterfill.operators.relational.frames import derive, project, stack, summarise
 from afterfill.operators.relational.lookups import look_up
+from afterfill.scope import Scope
 from afterfill.sources.archive import FILE
 
 RUN = ("fund", "prime", "run_date")
@@ -44,15 +47,28 @@ def lookback_dates(unwinds: DataFrame, runs: DataFrame | None = None) -> DataFra
     return derive(needed, kind=recode("prime", LOOKBACK_KINDS))
 
 
+def runs_due(accounts: DataFrame, scope: Scope, primes: Iterable[str]) -> DataFrame:
+    """The runs that a scope with both dates asks for, whatever has arrived.
+
+    They are its weekdays for each fund and prime with an account, or for exactly those it names if it names both.
+    """
+    if scope.funds and scope.brokers:
+        named = {"fund": f"explode({array_of(scope.funds)})", "broker": f"explode({array_of(scope.brokers)})"}
+        accounts = project(accounts.sparkSession.range(1), **named)
+    held = scope.restrict(accounts.where(one_of("broker", primes)), fund="fund", broker="broker")
+    days = f"explode(CAST({array_of(scope.days)} AS array<date>))"
+    return derive(project(held, "fund", prime="broker").distinct(), run_date=days).where(is_weekday("run_date"))
+
+
 def report_notices(runs: DataFrame, unwinds: DataFrame, report_lines: DataFrame) -> DataFrame:
-    """A ``notice`` for each report that one of ``runs`` needs but that is missing, unreadable or without lines."""
+    """A ``notice`` for each report that one of ``runs`` needs but that is missing, faulty or without lines."""
     previous_day = derive(runs, report_date=add_weekdays("run_date", -1), kind=recode("prime", PREVIOUS_DAY_KINDS))
     # UBS settlements take their trade date from the activity report of the same day.
     kinds = "explode(IF(kind = 'ubs_settle', array(kind, 'ubs_activity'), array(kind)))"
     needed = project(stack([lookback_dates(unwinds, runs), previous_day]), *RUN, "report_date", kind=kinds)
     files = summarise(report_lines, FILE, line_count="count(line_no)", problem="min(problem)")
     found = look_up(needed.where("kind IS NOT NULL"), files, "fund", "report_date", "kind", broker="prime")
-    notice = "CASE WHEN file_path IS NULL THEN 'missing' WHEN line_count = 0 THEN coalesce(problem, 'no lines') END"
+    notice = "IF(file_path IS NULL, 'missing', coalesce(problem, IF(line_count = 0, 'no lines', NULL)))"
     return project(found, *RUN, "report_date", "kind", "file_path", notice=notice).where("notice IS NOT NULL")
 
 

@@ -2,22 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import MONEY
-from afterfill.functions.dates import shift_weekdays
+from afterfill.functions.dates import add_weekdays, shift_weekdays
+from afterfill.functions.sql import literal, one_of
 from afterfill.operators.cash import breaks, brokers
-from afterfill.operators.cash.book import LOOKBACK_WEEKDAYS, book_cash_events
+from afterfill.operators.cash.book import CASH_PRIMES, LOOKBACK_WEEKDAYS, book_cash_events
+from afterfill.operators.cash.lookback import RUN, report_notices, runs_due
 from afterfill.operators.fallbacks import ms_settlement_files
 from afterfill.operators.reference import tag_own
+from afterfill.operators.relational.asof import distinct_dates
 from afterfill.operators.relational.compare import TOLERANCE
 from afterfill.operators.relational.frames import accepted, project, rejected, stack
 from afterfill.operators.securities.lines import unmapped_securities
 from afterfill.plans.base import Plan, step
 from afterfill.scope import EVERYTHING, Scope
-from afterfill.sources.archive import scan_archive
+from afterfill.sources.archive import scan_archive, scan_folders
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.reports import data_rows, read_reports
 
@@ -25,7 +30,10 @@ CASH_KINDS = tuple(dict.fromkeys((*brokers.UNWIND_KINDS, *brokers.DIVIDEND_LINES
 
 
 class CashPlan(Plan):
-    """The cash reconciliation for the run dates in ``scope``, reading only the reports of ``kinds``."""
+    """The cash reconciliation for the run dates in ``scope``, reading only the reports of ``kinds``.
+
+    With ``last_weekday``, GS's reset interest is looked for on a month's last weekday instead of its last day.
+    """
 
     def __init__(
         self,
@@ -33,10 +41,12 @@ class CashPlan(Plan):
         scope: Scope = EVERYTHING,
         kinds: Sequence[str] = CASH_KINDS,
         tolerance: Decimal = TOLERANCE,
+        last_weekday: bool = False,
     ):
         super().__init__(inputs, scope)
         self.kinds = kinds
         self.tolerance = tolerance
+        self.last_weekday = last_weekday
 
     @step
     def checked_events(self) -> DataFrame:
@@ -48,17 +58,34 @@ class CashPlan(Plan):
 
     @step
     def book_dividends(self) -> DataFrame:
-        """Of any settle date, since a broker's report decides which dates a run checks."""
+        """Those that settle around the run dates, or on a date that one of the runs' broker reports names."""
         tickets = self.inputs.scan_ledger("cash_tickets", replace(self.scope, start=None, end=None))
+        if self.scope.start:
+            named = one_of("date_settle", filter(None, distinct_dates(self.broker_dividends, "book_date")))
+            tickets = tickets.where(f"{self.lookback.covers(day='date_settle')} OR {named}")
         return accepted(book_cash_events(tickets)).where("event_kind = 'DIVIDEND'")
 
+    @property
+    def lookback(self) -> Scope:
+        """The scope with the few weekdays before it that every run searches."""
+        return replace(self.scope, start=self.scope.start and shift_weekdays(self.scope.start, -LOOKBACK_WEEKDAYS))
+
+    @cached_property
+    def earlier_trade_dates(self) -> list[date]:
+        """The dates before ``lookback`` on which unwinds in scope were traded."""
+        if not self.scope.start:
+            return []
+        return distinct_dates(self.book_unwinds.where(f"trade_date < {literal(self.lookback.start)}"), "trade_date")
+
     @step
     def archive(self) -> DataFrame:
-        """The folders that the runs look back to."""
-        earliest = self.scope.start and shift_weekdays(self.scope.start, -LOOKBACK_WEEKDAYS)
-        if earliest:
-            earliest = min(earliest, self.book_unwinds.selectExpr("min(trade_date)").first()[0] or earliest)
-        return scan_archive(self.inputs.table("report_files"), replace(self.scope, start=earliest))
+        """The folders of the look-back days, and for each older unwind the one folder of its fund, prime and day."""
+        files = self.inputs.table("report_files")
+        recent = scan_archive(files, self.lookback)
+        if not self.earlier_trade_dates:
+            return recent
+        traded = project(self.book_unwinds, "fund", broker="prime", report_date="trade_date")
+        return stack([recent, scan_folders(files, traded, self.earlier_trade_dates)])
 
     @step
     def report_lines(self) -> DataFrame:
@@ -84,7 +111,8 @@ class CashPlan(Plan):
 
     @step
     def interest(self) -> DataFrame:
-        return self.scope.restrict(brokers.reset_financing(self.rows, self.book_unwinds), day="run_date")
+        charged = brokers.reset_financing(self.rows, self.book_unwinds, self.last_weekday)
+        return self.scope.restrict(charged, day="run_date")
 
     @step
     def unwind_breaks(self) -> DataFrame:
@@ -100,6 +128,15 @@ class CashPlan(Plan):
         self.prepare("unwind_breaks", "dividend_breaks", "interest")
         return breaks.break_report(self.unwind_breaks, self.interest, self.dividend_breaks)
 
+    @step
+    def notices(self) -> DataFrame:
+        """The reports that are missing or faulty, also for runs that have nothing to compare for lack of them."""
+        awaiting_report = self.book_dividends.where(f"NOT {one_of('prime', breaks.DIVIDEND_RUN_LAGS)}")
+        unconfirmed = project(awaiting_report, "fund", "prime", run_date=add_weekdays("settle_date", 1))
+        runs = [self.report, runs_due(self.accounts, self.scope, CASH_PRIMES), unconfirmed]
+        in_scope = self.scope.restrict(stack(rows.select(*RUN) for rows in runs), day="run_date")
+        return report_notices(in_scope.distinct(), self.book_unwinds, self.report_lines)
+
     @step
     def unmapped(self) -> DataFrame:
         """Broker identifiers that found no ticker; their rows are left out of the comparison."""

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.functions.amounts import money
 from afterfill.jobs import cash as jobs
+from afterfill.jobs.register import update_break_register
 from afterfill.operators import reference
 from afterfill.operators.cash import book, breaks
 from afterfill.operators.cash.brokers import DIVIDEND_LINES, RESET_LINES, UNWIND_KINDS
 from afterfill.operators.cash.lookback import LOOKBACK_KINDS, RUN, lookback_dates
 from afterfill.operators.relational.frames import accepted, align, project, summarise
-from afterfill.operators.relational.lookups import look_up
+from afterfill.operators.relational.lookups import look_up, mapped_rows
 from afterfill.plans.cash import CashPlan
 from afterfill.scope import EVERYTHING, Scope
-from afterfill.sources.archive import latest_reports
+from afterfill.sources.archive import latest_reports, scan_archive
 from afterfill.sources.inputs import LEDGER_KEYS, Inputs
 from afterfill.streaming.cash_breaks import CashBreaks
 from afterfill.workspace import scratch_folder
@@ -22,9 +23,12 @@ def _unwind_plan(spark: SparkSession, folder: str) -> CashPlan:
     return CashPlan(Inputs(spark, folder), kinds=UNWIND_KINDS)
 
 
-def scan_ledger(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """The book's cash tickets for the funds, primes and settle dates in ``scope``."""
-    return Inputs(spark, folder).scan_ledger("cash_tickets", scope)
+def scan_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The cash tickets that the archive covers: those of its funds that settle between its first and last day."""
+    inputs = Inputs(spark, folder)
+    archive = scan_archive(inputs.table("report_files"))
+    first_day, last_day = archive.selectExpr("min(report_date)", "max(report_date)").first()
+    return mapped_rows(inputs.scan_ledger("cash_tickets", Scope(start=first_day, end=last_day)), archive, ["fund"])
 
 
 def book_cash_events(spark: SparkSession, folder: str, scope: Scope = EVERYTHING) -> DataFrame:
@@ -130,6 +134,11 @@ def cash_break_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.reconcile_cash(Inputs(spark, folder), scratch_folder(spark, "cash"))
 
 
+def cash_break_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill and return the register of unwind breaks: when each opened, when it cleared, and its age."""
+    return update_break_register(Inputs(spark, folder), scratch_folder(spark, "register"))
+
+
 def cash_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Load and return the cash held at each broker by currency."""
     return jobs.load_cash_balances(Inputs(spark, folder), scratch_folder(spark, "cash_balances"))

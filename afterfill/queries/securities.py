@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.functions.identifiers import admin_ric
-from afterfill.operators.cash.brokers import DIVIDEND_LINES, UNWIND_KINDS
 from afterfill.operators.relational.frames import derive, stack, summarise
 from afterfill.operators.securities import futures, lineage, lines, master, resolution, suggestions
 from afterfill.operators.valuation.administrator import SWAP_PRODUCT
@@ -12,7 +11,6 @@ from afterfill.plans.cash import CashPlan
 from afterfill.plans.month_end import MonthEndPlan
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.reports import data_rows
-from afterfill.workspace import concurrently
 
 _ORDER_IDENTIFIERS = ("emsx_ticker", "emsx_sedol", "emsx_isin")
 
@@ -101,13 +99,8 @@ def security_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_securities(spark: SparkSession, folder: str) -> DataFrame:
     """The brokers' and the administrator's identifiers that resolve to no ticker and need a manual mapping."""
     inputs = Inputs(spark, folder)
-    unwinds, dividends, valuations = concurrently(
-        spark,
-        lambda: CashPlan(inputs, kinds=UNWIND_KINDS).broker_unwinds,
-        lambda: CashPlan(inputs, kinds=tuple(DIVIDEND_LINES)).broker_dividends,
-        lambda: MonthEndPlan(inputs).valuations,
-    )
-    return lines.unmapped_securities(UNWIND=unwinds, DIVIDEND=dividends, VALUATION=valuations)
+    cash, valuations = CashPlan(inputs).sharing("report_lines"), MonthEndPlan(inputs).valuations
+    return lines.unmapped_securities(UNWIND=cash.broker_unwinds, DIVIDEND=cash.broker_dividends, VALUATION=valuations)
 
 
 def suggest_ticker_mappings(spark: SparkSession, folder: str) -> DataFrame:

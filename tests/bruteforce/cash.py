@@ -55,7 +55,23 @@ class Cash(Archive, Securities):
 
     @property
     def scan_ledger(self):
-        return self.table("cash_tickets")
+        funds, days = ({file[name] for file in self.scan_report_archive} for name in ("fund", "report_date"))
+        dated = [row for row in self.table("cash_tickets") if row.fund in funds and row.date_settle]
+        return [row for row in dated if min(days) <= row.date_settle <= max(days)]
+
+    @cached_property
+    def cash_break_register(self):
+        today, breaks = max(row.settle_date for row in self.reconcile_unwinds), []
+        for item, rows in each_group(self.reconcile_unwinds, "fund prime ticker trade_date"):
+            balance, current = 0, None
+            for row in sorted(rows, key=lambda row: row.settle_date):
+                balance += row.diff
+                if current is None and abs(balance) > 10:
+                    breaks.append(current := item.but(opened_on=row.settle_date, opening_diff=balance, cleared_on=None))
+                if current is not None:
+                    current.update(last_diff=balance, cleared_on=None if abs(balance) > 10 else row.settle_date)
+                    current = None if current.cleared_on else current
+        return [row.but(age_days=((row.cleared_on or today) - row.opened_on).days) for row in breaks]
 
     @cached_property
     def lookback_reports(self):

@@ -98,6 +98,20 @@ def test_one_days_run_equals_that_day_of_the_whole_run(spark, folder, brute_forc
     assert_same_rows(reconcile_cash(Inputs(spark, folder), str(tmp_path), FRIDAY), expected)
 
 
+@pytest.mark.parametrize("scope", [Scope(("FND_A",), ("JPM",), FRIDAY.start, FRIDAY.end), Scope()])
+def test_a_day_without_any_file_still_gets_its_notice(spark, tmp_path, scope):
+    dividend = booked("A", 5000, prime="JPM", event_name="cash dividend", date_settle="10-31")
+    reconcile_cash(inputs_of(spark, cash_tickets=[] if scope.funds else [dividend]), str(tmp_path), scope)
+    _, notice = read_csv(tmp_path / "cash/FND_A/20241101/JPM_breaks.csv")
+    assert notice[:2] == ["NOTICE", "jpm_settle of 2024-10-31: missing"]
+
+
+def test_a_balance_run_without_any_file_gives_notice(spark, tmp_path):
+    inputs = inputs_of(spark, fund_accounts=accounts("FND_A", "UBS report OURS", "GS swap 1"))
+    load_cash_balances(inputs, str(tmp_path), Scope(None, ("UBS",), FRIDAY.start, FRIDAY.end))
+    assert [(row["fund"], row["kind"]) for row in logged(tmp_path, "missing_reports")] == [("FND_A", "ubs_balance")]
+
+
 def test_totals_round_half_to_even(spark):
     breaks = [
         ("F", "GS", day("11-01"), "MATCH", Decimal("0.125")),
