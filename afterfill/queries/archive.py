@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.functions.amounts import parse_amount
+from afterfill.functions.sql import one_of
+from afterfill.jobs import inbox
 from afterfill.operators.fallbacks import BOAML_RATE_KINDS, boaml_rate_files, ms_settlement_files
 from afterfill.operators.reference import tag_own
-from afterfill.operators.relational.frames import derive, stack, summarise
+from afterfill.operators.relational.frames import derive, spread, stack, summarise
 from afterfill.plans.holdings import loan_lines
-from afterfill.sources.archive import FOLDER, files_in_use, latest_reports, scan_archive
-from afterfill.sources.delimited import delimited_cells
+from afterfill.sources.archive import FOLDER, latest_reports, scan_archive
+from afterfill.sources.inbox import classify_files, inbox_lines
 from afterfill.sources.inputs import Inputs
-from afterfill.sources.layouts import LAYOUTS, TABULAR_KINDS, kinds_of, layouts_of
+from afterfill.sources.layouts import LAYOUTS, TABULAR_KINDS, Container, kinds_of, layouts_of
 from afterfill.sources.reports import (
     conformed_cells,
     conformed_lines,
     data_rows,
+    delimited_cells,
     file_problems,
     read_reports,
     stated_cells,
 )
 from afterfill.sources.workbooks import workbook_cells, workbook_sheets
+from afterfill.workspace import scratch_folder
 
 
 def _archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,12 +42,14 @@ def latest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_delimited_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The named cells of all comma- and pipe-separated reports. ``unreadable_reports`` lists the files set aside."""
-    return delimited_cells(_archive(spark, folder))
+    cells = delimited_cells(_archive(spark, folder)).where("cell IS NOT NULL AND column_name IS NOT NULL")
+    return cells.select("file_path", "line_no", "col_no", "kind", "column_name", "cell")
 
 
 def read_workbook_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of all workbooks, whatever their real format. ``unreadable_reports`` lists the files set aside."""
-    return workbook_cells(_archive(spark, folder))
+    cells = workbook_cells(_archive(spark, folder)).where("cell IS NOT NULL")
+    return cells.select("file_path", "sheet_no", "row_no", "col_no", "sheet_name", "cell")
 
 
 def read_zipped_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +92,22 @@ def fallback_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unreadable_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in use that are empty or unreadable, or whose header does not fit their layout, with the reason."""
-    archive = _archive(spark, folder)
-    free_form = files_in_use(archive, kinds_of(layout for layout in LAYOUTS.values() if layout.free_form))
-    checked = (conformed_lines(archive, layouts_of(TABULAR_KINDS)), workbook_sheets(free_form), loan_lines(archive))
-    return file_problems(*checked).distinct()
+    """The reports that are empty or unreadable or whose header does not fit, with the reason.
+
+    It covers every version in the archive, superseded or not, and the current files of the broker inbox.
+    """
+    inputs, archive = Inputs(spark, folder), _archive(spark, folder)
+    is_tabular = one_of("kind", TABULAR_KINDS)
+    free_form = one_of("kind", kinds_of(layout for layout in LAYOUTS.values() if layout.free_form))
+    other_workbooks = archive.where(f"NOT {is_tabular} AND ({free_form} OR {Container.WORKBOOK.holds('file_path')})")
+    return file_problems(
+        conformed_lines(spread(archive.where(is_tabular), "file_path"), layouts_of(TABULAR_KINDS)),
+        workbook_sheets(spread(other_workbooks, "file_path")),
+        loan_lines(archive),
+        inbox_lines(classify_files(scan_archive(inputs.table("broker_inbox")), inputs.table("inbox_rules"))),
+    ).distinct()
+
+
+def ingest_broker_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the broker inbox, and return the cells of its current files under their templates' field names."""
+    return inbox.ingest_broker_reports(Inputs(spark, folder), scratch_folder(spark, "inbox"))

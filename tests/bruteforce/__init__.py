@@ -4,9 +4,10 @@ Nothing here shares logic with the library; only the layouts' header lists are i
 """
 
 from tests.bruteforce.holdings import Holdings
+from tests.bruteforce.inbox import Inbox
 from tests.bruteforce.mail import Mail
 from tests.bruteforce.month_end import MonthEnd
 
 
-class BruteForce(Holdings, MonthEnd, Mail):
+class BruteForce(Holdings, MonthEnd, Mail, Inbox):
     """Has a property with the expected rows for each query of the same name."""

@@ -82,8 +82,11 @@ def sheets(file):
 class Archive(Tables):
     @cached_property
     def scan_report_archive(self):
+        return self.listing("report_files")
+
+    def listing(self, table):
         files = []
-        for file in self.table("report_files"):
+        for file in self.table(table):
             try:
                 fund, day, broker, name = file.file_path.split("/")
                 report_date = datetime.strptime(day if len(day) == 8 else "", "%Y%m%d").date()
