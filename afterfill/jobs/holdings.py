@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.functions.dates import shift_weekdays
 from afterfill.operators.holdings import consolidated, spread_model
-from afterfill.operators.relational.frames import derive, stack
+from afterfill.operators.relational.frames import derive, rejected, stack, summarise
 from afterfill.plans.holdings import SWAP_KINDS, HoldingsPlan, SpreadPlan
 from afterfill.scope import EVERYTHING, Scope
 from afterfill.sinks.logs import run_log, write_log
@@ -29,13 +29,23 @@ def load_holdings(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> Dat
     scope.forbid("brokers", because="a fund's day is loaded whole")
     plan, table = HoldingsPlan(inputs, scope).sharing("checked_positions"), holdings_table(inputs.spark, output)
     holdings = stage(consolidated.holdings_rows(plan.holdings))
-    numbered = consolidated.assign_row_ids(holdings, table.read() if table.exists else None)
-    numbered = numbered.select(*consolidated.HOLDINGS_COLUMNS)
+    last_refs = Table(inputs.spark, f"{output}/tables/holdings_last_refs")
+    taken = _numbers_taken(table, last_refs) if table.exists else None
+    numbered = consolidated.assign_row_ids(holdings, taken).select(*consolidated.HOLDINGS_COLUMNS)
     with run_log(output, "holdings", rejects=plan.rejects):
         table.replace(numbered, ["fund"], covering=holdings)
+    if taken is not None:
+        loaded = table.read(scope.among(table.dates)).select("fund", "h_ref")
+        last_refs.overwrite(summarise(stack([taken, loaded]), ["fund"], h_ref="max(h_ref)", as_of=str(table.version)))
     return table.read()
 
 
+def _numbers_taken(table: Table, last_refs: Table) -> DataFrame:
+    """Each fund's noted last ``h_ref``, or the whole table if no note was made of its current version."""
+    is_noted = last_refs.exists and not last_refs.read().where(f"as_of = {table.version}").isEmpty()
+    return (last_refs if is_noted else table).read().select("fund", "h_ref")
+
+
 def reload_holdings(inputs: Inputs, output: str, scope: Scope) -> DataFrame:
     """The daily holdings load for the run date, which is the end of ``scope``.
 
@@ -50,22 +60,22 @@ def load_spread_history(inputs: Inputs, output: str, scope: Scope = EVERYTHING)
     """Create the table of MS's and BOAML's daily weighted spreads, or replace the part of it in ``scope``."""
     plan = SpreadPlan(inputs, scope)
     table = Table(inputs.spark, f"{output}/tables/spread_history", "rate_date", sort_by=("fund",))
-    in_scope = scope.covers(fund="fund", broker="src", day="rate_date")
-    others = [table.read().where(f"NOT ({in_scope})")] if table.exists else []
+    in_scope, dates = scope.covers(fund="fund", broker="src"), scope.among(table.dates)
+    others = [table.read(dates).where(f"NOT ({in_scope})")] if table.exists else []
     with run_log(output, "spread_history", unreadable_files=file_problems(plan.history_lines)):
-        table.overwrite(stack([plan.history, *others]))
+        table.replace_dates(stack([plan.history, *others]), dates)
     return table.read()
 
 
 def reconcile_positions(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
-    """Compare the brokers' positions with the book's; rows of either side without a primary listing are logged."""
+    """Compare the brokers' positions with the book's; rows of either side that cannot take part are logged."""
     plan = HoldingsPlan(inputs, scope)
     described = ("fund", "report_date", "prime", "bb_code", "quantity")
     holdings = stage(plan.resolved.where(consolidated.FROM_BROKERS).select(*described, "src", "z_sedol"))
     book = consolidated.book_positions(inputs.scan_ledger("book_holdings", scope), holdings, plan.master)
     book = stage(derive(book.select(*described, "z_sedol"), src="'BOOK'"))
-    unresolved = stack([holdings, book]).where("z_sedol IS NULL").select("src", *described)
-    write_log(output, "positions", unresolved_rows=unresolved)
+    left_out = rejected(consolidated.comparable_positions(stack([holdings, book])))
+    write_log(output, "positions", unresolved_rows=left_out.select("src", *described, "reject_reason"))
     return consolidated.reconcile_positions(holdings, book)
 
 

@@ -5,11 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterfill.functions.sql import array_of
+from afterfill.functions.amounts import MONEY
+from afterfill.functions.sql import array_of, first_that_applies
 from afterfill.operators.holdings.positions import flag_expiring
 from afterfill.operators.holdings.rules import SOURCES
 from afterfill.operators.relational.compare import break_status, compare_sides, difference, side_total
-from afterfill.operators.relational.frames import derive, project, summarise
+from afterfill.operators.relational.frames import accepted, derive, flag_rejects, project, summarise
 from afterfill.operators.relational.lookups import look_up, mapped_rows
 from afterfill.operators.relational.ordering import number_rows
 from afterfill.operators.securities.resolution import resolve_primary_listing
@@ -48,11 +49,20 @@ def book_positions(lots: DataFrame, holdings: DataFrame, current: DataFrame) ->
     return resolve_primary_listing(derive(reported, sedol="string(NULL)", isin="string(NULL)"), current)
 
 
+def comparable_positions(rows: DataFrame) -> DataFrame:
+    """Give a ``reject_reason`` to the rows without a primary listing or with a quantity beyond what a book holds."""
+    faults = {
+        "no primary listing": "z_sedol IS NULL",
+        "quantity out of range": f"quantity IS NOT NULL AND try_cast(quantity AS {MONEY}) IS NULL",
+    }
+    return flag_rejects(rows, first_that_applies(faults))
+
+
 def reconcile_positions(holdings: DataFrame, book: DataFrame) -> DataFrame:
-    """Compare the brokers' quantities with ``book_positions`` per prime and primary listing."""
+    """Compare the brokers' ``comparable_positions`` with ``book_positions`` per prime and primary listing."""
     keys = ["fund", "report_date", "prime", "z_sedol"]
     sides = {
-        name: project(rows.where("z_sedol IS NOT NULL"), *keys, quantity="CAST(quantity AS decimal(28,10))")
+        name: project(accepted(comparable_positions(rows)), *keys, quantity="CAST(quantity AS decimal(28,10))")
         for name, rows in {"broker": holdings.where(FROM_BROKERS), "book": book}.items()
     }
     totals = compare_sides(

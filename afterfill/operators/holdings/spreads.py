@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from afterfill.functions.sql import choose, one_of
 from afterfill.operators.fallbacks import BOAML_RATE_KINDS
 from afterfill.operators.relational.frames import derive, project, stack, summarise
-from afterfill.operators.relational.lookups import first_per, look_up, top_per, unmapped_rows
+from afterfill.operators.relational.lookups import first_per, look_up, unmapped_rows
 
 SPREAD_KEY = ("fund", "report_date", "src", "security_id", "side")
 # The positions whose spread comes from rate reports.
@@ -131,7 +131,7 @@ def rates_on_offer(weighted: DataFrame, means: DataFrame, loans: DataFrame) -> D
 
 
 def attach_spreads(positions: DataFrame, rates: DataFrame) -> DataFrame:
-    """All positions with their final ``ref_spread``. Only the rated ones are shuffled; ``positions`` is read twice."""
+    """All positions with their final ``ref_spread``. Only the rated ones are shuffled; stage ``positions`` first."""
     return rated_positions(positions, rates).unionByName(positions.where(f"{RATED_POSITIONS} IS NOT TRUE"))
 
 
@@ -139,14 +139,15 @@ def rated_positions(positions: DataFrame, rates: DataFrame) -> DataFrame:
     """The ``RATED_POSITIONS``, with ``ref_spread`` found through their broker's chain of ``rates_on_offer``.
 
     Rates grow with the positions, so each lookup is a shuffle. The links of all chains are therefore tried in
-    one join, and the first hit is kept.
+    one join of the keys alone, and the first hit is kept.
     """
     chains = {
         src: "array(" + ", ".join(f"struct('{basis}' AS basis, {key} AS id)" for basis, key in chain) + ")"
         for src, chain in _RATE_CHAINS.items()
     }
     links = f"posexplode({choose('src', chains)}) AS (link_no, link)"
-    tries = derive(positions.where(RATED_POSITIONS).selectExpr("*", links), basis="link.basis", security_id="link.id")
-    hits = top_per(look_up(tries, rates, "basis", *SPREAD_KEY), ["src_file", "line_no"], "spread IS NULL, link_no")
-    final = f"IF({RATED_POSITIONS}, {choose('src', _FINAL_SPREADS)}, ref_spread)"
-    return derive(hits, ref_spread=final).select(*positions.columns)
+    rated, line = positions.where(RATED_POSITIONS), ("src_file", "line_no")
+    tries = derive(rated.selectExpr("*", links), basis="link.basis", security_id="link.id")
+    offered = look_up(tries.select(*line, "link_no", "basis", *SPREAD_KEY), rates, "basis", *SPREAD_KEY)
+    hits = summarise(offered.where("spread IS NOT NULL"), line, spread="min_by(spread, link_no)")
+    return derive(look_up(rated, hits, *line), ref_spread=choose("src", _FINAL_SPREADS)).select(*positions.columns)

@@ -2,25 +2,27 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import parse_amount
-from afterfill.functions.sql import literal
 from afterfill.operators.fallbacks import BOAML_RATE_KINDS, boaml_rate_files
 from afterfill.operators.holdings import spreads
 from afterfill.operators.holdings.positions import apply_security_overrides, normalise_positions
 from afterfill.operators.reference import tag_own
+from afterfill.operators.relational.asof import distinct_dates
 from afterfill.operators.relational.frames import accepted, derive, project, rejected, stack, summarise
-from afterfill.operators.relational.lookups import look_up
+from afterfill.operators.relational.lookups import look_up, mapped_rows, unmapped_rows
 from afterfill.operators.securities.resolution import resolve_primary_listing
 from afterfill.plans.base import Plan, step
 from afterfill.scope import EVERYTHING, Scope
-from afterfill.sources.archive import scan_archive
+from afterfill.sources.archive import scan_archive, scan_folders
 from afterfill.sources.inputs import Inputs
 from afterfill.sources.layouts import LAYOUTS, POSITION_LAYOUTS, kinds_of
 from afterfill.sources.reports import data_rows, file_problems, read_reports
 from afterfill.sources.zipped import zipped_lines
+from afterfill.workspace import stage
 
 POSITION_KINDS = kinds_of(POSITION_LAYOUTS)
 # The reports in which brokers state swaps.
@@ -40,25 +42,23 @@ class SpreadPlan(Plan):
 
     always_shared = (*Plan.always_shared, "rate_lines", "loans", "rates", "history_lines")
 
-    @step
-    def rate_archive(self) -> DataFrame:
-        """The archive in scope, reaching back to each fund's previous date for the files that may stand in."""
-        if self.scope.start is None:
-            return self.archive
-        files = self.inputs.table("report_files")
-        in_scope = f"report_date >= {literal(self.scope.start)}"
-        funds = summarise(
-            scan_archive(files, replace(self.scope, start=None)),
-            ["fund"],
-            previous=f"max(report_date) FILTER (WHERE NOT {in_scope})",
-            is_loaded=f"bool_or({in_scope})",
-        )
-        earliest = funds.where("is_loaded").selectExpr("min(previous)").first()[0]
-        return scan_archive(files, replace(self.scope, start=earliest or self.scope.start))
-
     @step
     def rate_lines(self) -> DataFrame:
-        return read_reports(self.rate_archive, RATE_KINDS)
+        return self._with_stand_ins(read_reports(self.archive, RATE_KINDS), BOAML_RATE_KINDS)
+
+    def _with_stand_ins(self, lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        """Add the one file from before the scope that stands in for each empty BOAML file on a fund's first date."""
+        if self.scope.start is None:
+            return lines
+        lines, files = stage(lines), self.inputs.table("report_files")
+        first_dates = summarise(self.archive, ["fund"], run_date="min(report_date)")
+        first_files = mapped_rows(boaml_rate_files(self.archive, lines, kinds), first_dates, ["fund", "run_date"])
+        empty = stage(unmapped_rows(first_files, data_rows(lines), ["file_path"]).select("fund", "kind"))
+        if empty.isEmpty():
+            return lines
+        earlier = scan_archive(files, replace(self.scope, start=None, end=self.scope.start - timedelta(1)))
+        folders = stage(summarise(earlier, ["fund"], report_date="max(report_date)").join(empty, "fund"))
+        return stack([lines, read_reports(scan_folders(files, folders, distinct_dates(folders, "report_date")), kinds)])
 
     @step
     def loans(self) -> DataFrame:
@@ -67,7 +67,7 @@ class SpreadPlan(Plan):
     @step
     def weighted_spreads(self) -> DataFrame:
         rows = tag_own(data_rows(self.rate_lines), self.accounts)
-        boaml = spreads.boaml_lots(rows, boaml_rate_files(self.rate_archive, self.rate_lines))
+        boaml = spreads.boaml_lots(rows, boaml_rate_files(self.archive, self.rate_lines))
         lots = stack([boaml, spreads.ubs_lots(rows), spreads.ms_lots(rows)])
         return spreads.weighted_spreads(self.scope.restrict(lots, day="report_date"))
 
@@ -80,14 +80,14 @@ class SpreadPlan(Plan):
     @step
     def history_lines(self) -> DataFrame:
         """BOAML's extracts, and each fund's last MS report, which repeats all earlier days."""
-        last = summarise(self.rate_archive.where("kind = 'ms_rates'"), ["fund"], last_date="max(report_date)")
-        files = look_up(self.rate_archive, last, "fund").where("kind <> 'ms_rates' OR report_date = last_date")
-        return read_reports(files, ("boaml_extract", "ms_rates"))
+        last = summarise(self.archive.where("kind = 'ms_rates'"), ["fund"], last_date="max(report_date)")
+        files = look_up(self.archive, last, "fund").where("kind <> 'ms_rates' OR report_date = last_date")
+        return self._with_stand_ins(read_reports(files, ("boaml_extract", "ms_rates")), ["boaml_extract"])
 
     @step
     def history(self) -> DataFrame:
         rows = tag_own(data_rows(self.history_lines), self.accounts)
-        files = boaml_rate_files(self.rate_archive, self.history_lines, ["boaml_extract"])
+        files = boaml_rate_files(self.archive, self.history_lines, ["boaml_extract"])
         lots = stack([spreads.boaml_lots(rows, files), spreads.ms_lots(rows, whole_history=True)])
         first_ric = "min_by(ric, coalesce(line_no, 0))"
         return spreads.weighted_spreads(self.scope.restrict(lots, day="report_date"), ric=first_ric).selectExpr(

@@ -161,3 +161,12 @@ def test_spread_estimates_back_off_and_ignore_the_last_day(spark):
     )
     estimates = rows_of(estimate_spreads(*split_at_last_date(holdings)), "z_sedol", "side", "estimated_spread")
     assert estimates == [(None, "S", -0.03), ("S1", "L", 0), ("S1", "S", -0.01), ("S2", "S", -0.03)]
+
+
+def test_an_absurd_quantity_is_logged_instead_of_stopping_the_reconciliation(spark, tmp_path):
+    lines = [{**OURS, "name": "A LTD", "sedol": "SEDOL17", "quantity": quantity} for quantity in ("1e30", "5")]
+    master = [{"sedol": "SEDOL1", "sedol_hist_0": "SEDOL1", "bb_code": "A HK Equity"}]
+    files = [report("ubs_swap", "10-31", lines)]
+    inputs = inputs_of(spark, report_files=files, fund_accounts=ACCOUNTS, security_master=master)
+    assert rows_of(reconcile_positions(inputs, str(tmp_path)), "broker_quantity") == [(5,)]
+    assert [row["reject_reason"] for row in logged(tmp_path, "unresolved_rows")] == ["quantity out of range"]
