@@ -35,12 +35,14 @@ def reconcile_nav_swaps(inputs: Inputs, output: str, scope: Scope = EVERYTHING)
 
 def reconcile_nav_accruals(inputs: Inputs, output: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The rest of the NAV: dividend, swap and interest accruals, and physical positions."""
-    plan = _plan(inputs, scope)
-    differences = plan.nav_accrual_breaks
-    unmapped = unmapped_securities(NAV_DIVIDEND=plan.nav_dividends, VALUATION=plan.valuations_of(PHYSICAL_PRODUCT))
-    unreadable = file_problems(plan.nav_sheets, plan.valuation_lines)
-    with run_log(output, "nav_accruals", unmapped_securities=unmapped, unreadable_files=unreadable):
-        return _publish("nav_accruals", differences, output, scope)
+    plan = _plan(inputs, scope).sharing("accrual_sheets", "admin_accruals")
+    lists = {
+        "unmapped_securities": unmapped_securities(ACCRUAL=plan.admin_accruals.where("security_id IS NOT NULL")),
+        "unreadable_files": file_problems(plan.accrual_sheets),
+        "missing_packs": plan.missing_accrual_packs,
+    }
+    with run_log(output, "nav_accruals", **lists):
+        return _publish("nav_accruals", plan.nav_accrual_breaks, output, scope)
 
 
 def _plan(inputs: Inputs, scope: Scope) -> MonthEndPlan:

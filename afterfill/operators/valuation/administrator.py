@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import MONEY, parse_amount
 from afterfill.functions.identifiers import admin_ric
-from afterfill.functions.sql import literal, one_of
+from afterfill.functions.sql import literal, one_of, recode
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.operators.relational.lookups import look_up
 from afterfill.operators.securities.lines import attach_tickers
 from afterfill.sources.delimited import cell_under
 from afterfill.sources.layouts import LAYOUTS, Layout
+from afterfill.sources.layouts.month_end import ACCRUAL_SHEETS
 
 # The NAV pack has a sheet of swap positions per prime, named with this prefix.
 SWAP_SHEET_PREFIX = "EQD_"
@@ -74,21 +75,28 @@ def resolve_nav_swaps(lines: DataFrame, offers: DataFrame) -> DataFrame:
 
 def admin_dividend_accruals(sheets: DataFrame, offers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The NAV pack's accrued dividends, with the ticker and the prime that holds the cash account."""
-    layout = LAYOUTS["nav_dividends"]
+    lines = _accrual_lines(sheets, LAYOUTS["nav_dividends"], offers, accounts)
+    described = ("fund", "valuation_date", "row_no", "security_id", "ticker", "account", "prime")
+    return project(lines, *described, amount=parse_amount("amount", MONEY))
+
+
+def admin_accruals(sheets: DataFrame, offers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accrual pack's lines by ``component``. ``amount`` is in ``currency``, or a number of shares if physical."""
+    return project(
+        _accrual_lines(sheets, LAYOUTS["nav_accruals"], offers, accounts),
+        *("fund", "valuation_date", "security_id", "ticker", "account", "prime", "currency"),
+        component=recode("sheet_name", ACCRUAL_SHEETS),
+        amount=parse_amount("coalesce(amount, quantity)", MONEY),
+    )
+
+
+def _accrual_lines(sheets: DataFrame, layout: Layout, offers: DataFrame, accounts: DataFrame) -> DataFrame:
     start = str(layout.header_line + 1)
     lines = extract_block(_sheets_of(sheets, layout), layout, start, stops="contains(get(line, 0), 'Overall')")
     lines = derive(lines, security_id=admin_ric("security_id"), sedol=f"left({admin_ric('security_id')}, 6)")
     lines = attach_tickers(attach_tickers(lines, offers, "security_id", ("RIC", "ISIN")), offers, "sedol", ("SEDOL",))
-    return look_up(lines, summarise(accounts, ["fund", "account"], prime="min(broker)"), "fund", "account").selectExpr(
-        "fund",
-        "report_date AS valuation_date",
-        "row_no",
-        "security_id",
-        "coalesce(by_ric, by_isin, by_sedol) AS ticker",
-        "account",
-        "prime",
-        f"{parse_amount('amount', MONEY)} AS amount",
-    )
+    held = look_up(lines, summarise(accounts, ["fund", "account"], prime="min(broker)"), "fund", "account")
+    return derive(held, valuation_date="report_date", ticker="coalesce(by_ric, by_isin, by_sedol)")
 
 
 def book_adjustments(sheets: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import money
-from afterfill.functions.sql import choose, first_that_applies, one_of
+from afterfill.functions.sql import choose, first_that_applies
 from afterfill.operators.cash.book import open_tickets
-from afterfill.operators.reference import attach_fx
 from afterfill.operators.relational.compare import (
     TOLERANCE,
     break_status,
@@ -26,12 +25,10 @@ MONTH_END = ("fund", "valuation_date")
 # The book's cash events that accrue until they settle.
 ACCRUAL_COMPONENTS = {
     "DIVIDEND": "event_name = 'cash dividend'",
-    "SWAP": "event_name = 'close trade' AND on_swap = 'SWAP'",
+    "SWAP_PAYABLE": "event_name = 'close trade' AND on_swap = 'SWAP'",
     "SWAP_INTEREST": "event_name = 'reset'",
     "CASH_INTEREST": "event_name = 'interest'",
 }
-# The components for which the administrator's workbooks state figures.
-ADMIN_COMPONENTS = ("DIVIDEND", "PHYSICAL")
 
 
 def on_month_ends(book: DataFrame, month_ends: DataFrame) -> DataFrame:
@@ -87,11 +84,11 @@ def reconcile_nav_swaps(book: DataFrame, admin: DataFrame, adjustments: DataFram
     return derive(totals, diff=_cents("book_mtm - admin_mtm - admin_adjustment"))
 
 
-def book_accruals(tickets: DataFrame, month_ends: DataFrame, ref_data: DataFrame) -> DataFrame:
-    """What the book has earned or owes but not settled at each month end, in US dollars at that day's rates.
+def book_accruals(tickets: DataFrame, lots: DataFrame, month_ends: DataFrame) -> DataFrame:
+    """What the book has earned or owes but not settled at each month end, and the shares it holds, by component.
 
-    A dividend accrues from its ex-date and is kept per ticker; the other components accrue from their trade
-    date and are kept per prime. ``amount`` is null where the currency has no rate.
+    A dividend accrues from its ex-date and is kept per ticker; other cash accrues from its trade date and is kept per
+    prime and currency. A closed swap has no value until its financing is known, as in ``unsettled_accruals``.
     """
     accruing = derive(tickets, component=first_that_applies(ACCRUAL_COMPONENTS)).where("component IS NOT NULL")
     balances = open_tickets(
@@ -99,40 +96,40 @@ def book_accruals(tickets: DataFrame, month_ends: DataFrame, ref_data: DataFrame
         month_ends.select("valuation_date"),
         ["fund", "component", "prime", "ticker", "currency"],
         opens_on=choose("component", {"DIVIDEND": "date_trade_entry"}, "trade_date"),
-        amount="coalesce(cash_local, 0) + coalesce(accrued_fin, 0)",
+        amount="cash_local + IF(component = 'SWAP_PAYABLE', accrued_fin, coalesce(accrued_fin, 0))",
     )
-    converted = attach_fx(mapped_rows(balances, month_ends, MONTH_END), ref_data, "valuation_date")
-    return derive(converted, amount="try_divide(amount, fx)")
+    shares = project(
+        lots.where("on_swap = 'PHYSICAL' AND NOT contains(bb_code, 'CASH')"),
+        "fund",
+        "prime",
+        valuation_date="holding_date",
+        component="'PHYSICAL'",
+        ticker="bb_code",
+        amount="quantity_adj",
+    )
+    return mapped_rows(stack([balances, shares]), month_ends, MONTH_END)
 
 
-def reconcile_nav_accruals(
-    accruals: DataFrame,
-    physicals: DataFrame,
-    admin_dividends: DataFrame,
-    admin_physicals: DataFrame,
-    tolerance: Decimal = TOLERANCE,
-) -> DataFrame:
-    """Compare ``book_accruals`` and physical market values with the administrator's, per component of the NAV.
+def reconcile_nav_accruals(book: DataFrame, admin: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Compare ``book_accruals`` with ``admin_accruals`` per component, prime, ticker and currency.
 
-    Components for which the administrator states nothing are listed with status ``BOOK_ONLY``.
-    ``unvalued_items`` counts the contributions that had no amount, price or rate and were taken as 0.
+    Cash may differ by ``tolerance`` units of its currency, and shares not at all. An identifier or account that the
+    book does not know gets rows of its own, as ``unmapped_id`` or ``unmapped_account``. ``unvalued_items`` counts the
+    contributions that had no amount and were taken as 0.
     """
-    keys = [*MONTH_END, "component", "prime", "ticker"]
-    sides = {
-        "book": [accruals, derive(physicals, component="'PHYSICAL'", amount="value_usd")],
-        "admin": [derive(admin_dividends, component="'DIVIDEND'"), derive(admin_physicals, component="'PHYSICAL'")],
-    }
+    keys = [*MONTH_END, "component", "prime", "ticker", "currency", "unmapped_id", "unmapped_account"]
+    admin = derive(admin, unmapped_id="nvl2(ticker, NULL, security_id)", unmapped_account="nvl2(prime, NULL, account)")
     totals = compare_sides(
-        {name: project(stack(parts), *keys, amount=money("amount")) for name, parts in sides.items()},
+        {"book": book, "admin": admin},
         keys,
         book_amount=side_total("book", "amount"),
         admin_amount=side_total("admin", "amount"),
-        unvalued_items="count_if(amount IS NULL)",
+        unvalued_items="sum(coalesce(unvalued, nvl2(amount, 0, 1)))",
     )
-    comparable = one_of("component", ADMIN_COMPONENTS)
+    for_cash, for_shares = (break_status("book_amount", "admin_amount", "ADMIN", limit) for limit in (tolerance, 0))
     return derive(
-        derive(totals, diff=f"IF({comparable}, {difference('admin_amount', 'book_amount')}, NULL)"),
-        status=f"IF({comparable}, {break_status('book_amount', 'admin_amount', 'ADMIN', tolerance)}, 'BOOK_ONLY')",
+        derive(totals, diff=difference("admin_amount", "book_amount")),
+        status=choose("component", {"PHYSICAL": for_shares}, for_cash),
     )
 
 

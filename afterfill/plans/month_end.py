@@ -1,11 +1,14 @@
 """From the book's lots and the administrator's workbooks to the month-end differences."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import MONEY
+from afterfill.operators.relational.lookups import unmapped_rows
 from afterfill.operators.valuation import administrator, book, breaks
 from afterfill.plans.base import Plan, step
-from afterfill.sources.archive import files_in_use
+from afterfill.sources.archive import files_in_use, scan_archive
 from afterfill.sources.reports import data_rows, read_reports
 from afterfill.sources.workbooks import workbook_sheets
 
@@ -63,13 +66,27 @@ class MonthEndPlan(Plan):
         adjustments = breaks.on_month_ends(administrator.book_adjustments(self.nav_sheets), month_ends)
         return breaks.reconcile_nav_swaps(positions, self.nav_swaps, adjustments)
 
+    @step
+    def accrual_sheets(self) -> DataFrame:
+        packs = scan_archive(self.inputs.table("accrual_packs"), self.scope)
+        return workbook_sheets(files_in_use(packs, ["nav_accruals"]))
+
+    @step
+    def admin_accruals(self) -> DataFrame:
+        return administrator.admin_accruals(self.accrual_sheets, self.offers, self.accounts)
+
+    @step
+    def accrual_month_ends(self) -> DataFrame:
+        """The funds and dates with a readable accrual pack."""
+        return self.accrual_sheets.where("problem IS NULL").selectExpr("fund", "report_date AS valuation_date")
+
+    @step
+    def missing_accrual_packs(self) -> DataFrame:
+        """The month ends that have a NAV pack but no readable accrual pack."""
+        return unmapped_rows(self.month_ends("nav_pack").distinct(), self.accrual_month_ends, breaks.MONTH_END)
+
     @step
     def nav_accrual_breaks(self) -> DataFrame:
-        self.prepare("nav_dividends", "valuations")
-        tickets = self.scope.restrict(self.inputs.table("cash_tickets"), fund="fund")
-        return breaks.reconcile_nav_accruals(
-            breaks.book_accruals(tickets, self.month_ends("nav_pack"), self.ref_data),
-            breaks.on_month_ends(book.physical_market_value(self.lots), self.month_ends("admin_valuation")),
-            self.nav_dividends,
-            self.valuations_of(administrator.PHYSICAL_PRODUCT),
-        )
+        tickets = self.inputs.scan_ledger("cash_tickets", replace(self.scope, end=None))
+        book_side = breaks.book_accruals(tickets, self.lots, self.accrual_month_ends)
+        return breaks.reconcile_nav_accruals(book_side, self.admin_accruals)

@@ -4,7 +4,7 @@ import pytest
 
 from afterfill.jobs import month_end
 from afterfill.sources.layouts import LAYOUTS
-from tests.builders import accounts, inputs_of, listing, logged, read_csv, report, stored_file, xml_workbook
+from tests.builders import accounts, inputs_of, listing, logged, read_csv, report, stored_file, table, xml_workbook
 from tests.comparing import rows_of
 
 SWAP = {
@@ -68,20 +68,12 @@ def inputs(spark):
         {**SWAP, "on_swap": "PHYSICAL"},
         {**SWAP, "on_swap": "PHYSICAL", "bb_code": "_CASH_USD"},
     ]
-    tickets = [
-        {**TICKET, "event_name": "cash dividend", "date_trade_entry": "10-20", "currency": "HKD", "cash_local": 160},
-        {**TICKET, "event_name": "cash dividend", "date_trade_entry": "10-20", "date_settle": "10-31", "cash_local": 9},
-        {**TICKET, "event_name": "close trade", "on_swap": "SWAP", "cash_local": 50, "accrued_fin": -2},
-        {**TICKET, "event_name": "interest", "currency": "XXX", "cash_local": 3},
-    ]
     return inputs_of(
         spark,
         report_files=files,
         book_holdings=lots,
-        cash_tickets=tickets,
         fund_accounts=accounts("FND_A", "GS swap 001", "UBS swap 001"),
         traded_lines=[listing(ticker, ric=f"{ticker}.R", sedol_traded=f"SEDOL{ticker}") for ticker in "ABC"],
-        ref_data=[{"ref_kind": "fx", "ref_date": "10-30", "currency": "HKD", "fx": 8.0}],
     )
 
 
@@ -104,14 +96,43 @@ def test_the_nav_difference_ignores_the_books_own_adjustment(inputs, tmp_path):
     assert figures == [("A", 100, 90, 7, 4, 6), ("B", 0, 0, 0, 0, 0)]
 
 
-def test_accruals_are_compared_where_the_administrator_states_them(inputs, tmp_path):
-    breaks = month_end.reconcile_nav_accruals(inputs, str(tmp_path))
-    assert rows_of(
-        breaks, "component", "prime", "ticker", "book_amount", "admin_amount", "unvalued_items", "status"
-    ) == [
-        ("CASH_INTEREST", "GS", None, 0, None, 1, "BOOK_ONLY"),
-        ("DIVIDEND", "GS", "A", 20, 25, 0, "MATCH"),
-        ("DIVIDEND", "GS", "B", None, 30, 0, "BOOK_MISSING"),
-        ("PHYSICAL", None, "A", 200, 250, 0, "DIFF"),
-        ("SWAP", "GS", None, 48, None, 0, "BOOK_ONLY"),
+def test_every_component_of_the_accrual_pack_is_compared(spark, inputs, tmp_path):
+    cash, secured = ["Cash Account", "Currency", "Accrued Amount"], ["Investment Id"]
+    dividends = [[name, "001", "USD", amount] for name, amount in (("A.R.USDDEC30", 25), ("NEW1", 7), ("NEW2", "(7)"))]
+    sheets = {
+        "Accrued Dividends": [secured + cash, *dividends, ["Overall total"], ["A.R", "001", "USD", 999]],
+        "Swap Payables": [cash, ["001", "USD", 30], ["001", "USD", 18], ["SUSPENSE", "USD", 5]],
+        "Swap Interest": [cash, ["001", "HKD", 100]],
+        "Cash Interest": [cash, ["001", "USD", "tba"]],
+        "Physical Positions": [[*secured, "Cash Account", "Quantity"], ["SEDOLA7", "001", 101]],
+    }
+    pack = xml_workbook({name: [*[[]] * 13, *rows] for name, rows in sheets.items()})
+    tickets = [
+        {**TICKET, "event_name": "cash dividend", "date_trade_entry": "10-15", "cash_local": 20},
+        {**TICKET, "event_name": "close trade", "on_swap": "SWAP", "cash_local": 50, "accrued_fin": -2},
+        {**TICKET, "event_name": "reset", "currency": "HKD", "cash_local": 60},
+        {**TICKET, "event_name": "interest", "cash_local": 40},
+        {**TICKET, "event_name": "interest", "cash_local": 1, "trade_date": "10-30", "date_settle": "10-31"},
+    ]
+    given = {
+        "accrual_packs": [stored_file("FND_A/20241031/ADMIN/nav_accruals.xlsx", pack)],
+        "cash_tickets": tickets,
+        "book_holdings": [{**SWAP, "on_swap": "PHYSICAL"}],
+    }
+    inputs = inputs.replacing(**{name: table(spark, name, rows) for name, rows in given.items()})
+    compared = ("component", "coalesce(ticker, unmapped_id, unmapped_account)", "book_amount", "admin_amount", "status")
+    assert rows_of(month_end.reconcile_nav_accruals(inputs, str(tmp_path)), *compared, "unvalued_items") == [
+        ("CASH_INTEREST", None, 40, 0, "DIFF", 1),
+        ("DIVIDEND", "A", 20, 25, "MATCH", 0),
+        ("DIVIDEND", "NEW1", None, 7, "BOOK_MISSING", 0),
+        ("DIVIDEND", "NEW2", None, -7, "BOOK_MISSING", 0),
+        ("PHYSICAL", "A", 100, 101, "DIFF", 0),
+        ("SWAP_INTEREST", None, 60, 100, "DIFF", 0),
+        ("SWAP_PAYABLE", None, 48, 48, "MATCH", 0),
+        ("SWAP_PAYABLE", "SUSPENSE", None, 5, "BOOK_MISSING", 0),
     ]
+
+
+def test_a_month_end_without_an_accrual_pack_is_logged(inputs, tmp_path):
+    assert month_end.reconcile_nav_accruals(inputs, str(tmp_path)).isEmpty()
+    assert logged(tmp_path, "missing_packs") == [{"fund": "FND_A", "valuation_date": "2024-10-31"}]
