@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from afterfill.functions.amounts import MONEY
 from afterfill.functions.sql import one_of
-from afterfill.operators.cash.breaks import reconcile_unwinds
 from afterfill.operators.cash.brokers import UNWIND_KINDS
 from afterfill.operators.relational.asof import distinct_dates
-from afterfill.operators.relational.frames import project, stack
-from afterfill.operators.relational.lookups import mapped_rows, unmapped_rows
+from afterfill.operators.relational.frames import derive, project, stack
+from afterfill.operators.relational.lookups import broadcast_if_few, mapped_rows, unmapped_rows
 from afterfill.plans.cash import CashPlan
 from afterfill.sinks.tables import Table
 from afterfill.sources.archive import FOLDER, latest_reports, scan_archive
+from afterfill.sources.inputs import Inputs
 from afterfill.sources.reports import data_rows, read_reports
 from afterfill.streaming.base import StreamJob, with_stored
 from afterfill.workspace import concurrently, stage
@@ -25,7 +25,8 @@ class CashBreaks(StreamJob):
     """A newer version of a report withdraws the lines of the one it replaces; an older one changes nothing.
 
     The state is the listing of the files seen and the lines of the current ones, so each file is parsed once. Only
-    the days on which a changed folder's lines settle are reconciled again.
+    the days on which a changed folder's lines settle are reconciled again, and an index of the folders that report on
+    each day says which stored lines that takes.
     """
 
     source = "report_files"
@@ -46,31 +47,29 @@ class CashBreaks(StreamJob):
 
     def _apply(self, files: DataFrame, winners: DataFrame, dates: list[date]) -> None:
         """Let the ``winners``, those of ``files`` that are now current, replace their earlier versions."""
-        lines = self._table("settlement_lines", "report_date")
-        arrived = stage(data_rows(read_reports(mapped_rows(files, winners, ["file_path"]), UNWIND_KINDS, MONEY)))
+        lines, origins = self._table("settlement_lines", "report_date"), self._table("settling_folders", "settle_date")
+        current = files.join(broadcast_if_few(winners.select("file_path")), "file_path", "left_semi")
+        arrived = stage(data_rows(read_reports(current, UNWIND_KINDS, MONEY)))
+        # This index only grows, and first: an entry too many costs a read, but one too few would lose lines.
+        origins.append(arrived.where("settle_date IS NOT NULL").select(*FOLDER, "settle_date").distinct())
         if lines.exists:
             days = _settlement_days(stack([mapped_rows(lines.read(dates), winners, FOLDER), arrived]))
-            standing = unmapped_rows(_lines_for(lines, days), winners, [*FOLDER, "kind"])
-            breaks = self._open_breaks(stage(stack([standing, arrived])), days)
-            self.result.replace(breaks, ["fund", "prime"], covering=days)
+            settle_dates = distinct_dates(days, "settle_date")
+            folders = mapped_rows(derive(origins.read(settle_dates), prime="broker"), days, _DAY)
+            stored = mapped_rows(lines.read(distinct_dates(folders, "report_date")), folders, FOLDER)
+            rows = stage(stack([unmapped_rows(stored, winners, [*FOLDER, "kind"]), arrived]))
+            tickets = self.inputs.table("cash_tickets").where(one_of("date_settle", settle_dates))
+            breaks = _open_breaks(self.inputs.replacing(cash_tickets=tickets), rows)
+            self.result.replace(mapped_rows(breaks, days, _DAY), ["fund", "prime"], covering=days)
         else:
-            self.result.overwrite(self._open_breaks(arrived))
+            self.result.overwrite(_open_breaks(self.inputs, arrived))
         # The lines go last: until then, a repeated batch still sees which lines it withdraws.
         lines.replace(arrived, ["fund", "broker", "kind"], covering=winners)
 
-    def _open_breaks(self, rows: DataFrame, days: DataFrame | None = None) -> DataFrame:
-        plan = CashPlan(self.inputs).given(report_lines=rows)
-        book, broker = plan.book_unwinds, plan.broker_unwinds
-        if days is not None:
-            book, broker = mapped_rows(book, days, _DAY), mapped_rows(broker, days, _DAY)
-        return reconcile_unwinds(book, broker).where("status <> 'MATCH'")
+
+def _open_breaks(inputs: Inputs, rows: DataFrame) -> DataFrame:
+    return CashPlan(inputs).given(report_lines=rows).unwind_breaks.where("status <> 'MATCH'")
 
 
 def _settlement_days(rows: DataFrame) -> DataFrame:
     return stage(project(rows.where("settle_date IS NOT NULL"), "fund", "settle_date", prime="broker").distinct())
-
-
-def _lines_for(lines: Table, days: DataFrame) -> DataFrame:
-    """The stored lines that settle on one of ``days``, and the UBS activity lines that may date them."""
-    settling = one_of("settle_date", distinct_dates(days, "settle_date"))
-    return mapped_rows(lines.read().where(f"kind = 'ubs_activity' OR {settling}"), days, ["fund"])

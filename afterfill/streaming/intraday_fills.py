@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from afterfill.functions.sql import one_of
 from afterfill.operators.relational.asof import distinct_dates
-from afterfill.operators.relational.frames import summarise
+from afterfill.operators.relational.frames import derive, project, summarise
+from afterfill.operators.trades.feed_files import INTRADAY_FILE
 from afterfill.operators.trades.feeds import intraday_feed
 from afterfill.operators.trades.snapshots import closing_messages, closing_orders, market_closes
 from afterfill.plans.trades import TradePlan
+from afterfill.sinks.files import write_files
 from afterfill.sinks.tables import Table
+from afterfill.sources.inputs import Inputs
 from afterfill.streaming.base import StreamJob, with_stored
 from afterfill.workspace import concurrently, stage
 
@@ -15,11 +19,16 @@ from afterfill.workspace import concurrently, stage
 class IntradayFills(StreamJob):
     """A newer snapshot before a market's cut-off replaces that market's orders, even with none.
 
-    The state is the best snapshot so far per trade date and cut-off, and that snapshot's orders.
+    The state is the best snapshot so far per trade date and cut-off, and that snapshot's orders. With ``files``, each
+    batch also rewrites the accounts' fills files of the days it touches.
     """
 
     source = "blotter_snapshots"
 
+    def __init__(self, inputs: Inputs, output: str, files: bool = False):
+        super().__init__(inputs, output)
+        self.files = files
+
     @property
     def result(self) -> Table:
         return self._table("intraday_fills", "trade_date")
@@ -29,19 +38,24 @@ class IntradayFills(StreamJob):
         arrived = stage(market_closes(batch))
         dates = distinct_dates(arrived, "trade_date")
         best = {"is_trading_day": "bool_or(is_trading_day)", "snapshot_at": "max(snapshot_at)"}
-        closes = summarise(with_stored(arrived, close_table, dates), ["trade_date", "cut_off"], **best)
-        messages = with_stored(batch, message_table, dates)
+        closes = stage(summarise(with_stored(arrived, close_table, dates), ["trade_date", "cut_off"], **best))
+        messages = stage(closing_messages(with_stored(batch, message_table, dates), closes).distinct())
 
         def update_feed() -> None:
-            orders = closing_orders(closing_messages(messages, closes.where("is_trading_day")))
+            trading_days = closes.where("is_trading_day").select("trade_date")
+            orders = closing_orders(messages.where(one_of("trade_date", distinct_dates(trading_days, "trade_date"))))
             plan = TradePlan(self.inputs).given(closing=orders)
-            feed = intraday_feed(plan.trades, plan.accounts, ["filled"]).drop("feed_variant", "trs_id")
-            self.result.replace_dates(feed, dates)
+            feed = intraday_feed(plan.trades, plan.accounts, ["filled"])
+            self.result.replace_dates(feed.drop("feed_variant", "trs_id"), dates)
+            if self.files:
+                rows = derive(self.result.read(dates), feed_variant="'filled'", trs_id="NULL")
+                variant = project(trading_days, feed_variant="'filled'")
+                write_files(rows, INTRADAY_FILE, self.output, days=trading_days, only=variant)
 
         # Each table follows from the batch and from either state of the others, so the order does not matter.
         concurrently(
             self.inputs.spark,
             update_feed,
             lambda: close_table.replace_dates(closes),
-            lambda: message_table.replace_dates(closing_messages(messages, closes).distinct(), dates),
+            lambda: message_table.replace_dates(messages, dates),
         )

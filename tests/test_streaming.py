@@ -14,7 +14,7 @@ from afterfill.sources.schemas import SCHEMAS
 from afterfill.streaming.cash_breaks import CashBreaks
 from afterfill.streaming.intraday_fills import IntradayFills
 from afterfill.streaming.report_intake import ReportIntake
-from tests.builders import accounts, add_part, files_under, inputs_of, listing, message, order, report
+from tests.builders import accounts, add_part, day, files_under, inputs_of, listing, message, order, report
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -22,12 +22,12 @@ from tests.comparing import assert_same_rows, rows_of
 def feed(spark, tmp_path):
     """Let batches arrive and run a new instance of the job over them, as after a restart."""
 
-    def run(job_class, static, *batches):
+    def run(job_class, static, *batches, **options):
         for batch in batches:
             add_part(tmp_path / "in", job_class.source, batch)
         tables = {name: static.table(name) for name in SCHEMAS if name != job_class.source}
         return job_class(
-            Inputs(spark, str(tmp_path / "in"), **tables), str(tmp_path / "out")
+            Inputs(spark, str(tmp_path / "in"), **tables), str(tmp_path / "out"), **options
         ).catch_up(files_per_batch=1)
 
     return run
@@ -72,6 +72,30 @@ def test_a_newer_snapshot_clears_a_market_and_an_older_one_changes_nothing(spark
     assert rows_of(feed(IntradayFills, static), "emsx_sequence", "quantity") == [(2, 100)]
 
 
+def test_the_stream_keeps_the_fills_file_current(spark, feed, tmp_path):
+    static = inputs_of(spark, fund_accounts=accounts("FND_A", "GS intraday 003"))
+    for snapshot, n_lines in ((order(1, "10-21 15:00"), 2), (order(1, "10-21 16:00", status="CANCEL"), 1)):
+        feed(IntradayFills, static, [snapshot], files=True)
+        assert files_under(tmp_path / "out/intraday")["003/filled_20241021.csv"].count(b"\n") == n_lines
+
+
+def test_a_batch_of_one_report_opens_only_the_stored_days_it_affects(spark, feed, monkeypatch):
+    def settlement(on, paid):
+        line = {"level": "Trade", "event": "Unwind", "bb_code": "A", "amount": 50, "trade_date": f"2024-{on}"}
+        return report("jpm_settle", on, [{**line, "settle_date": f"2024-{paid}"}])
+
+    static, opened, read = inputs_of(spark), set(), Table.read
+    feed(CashBreaks, static, [settlement("07-01", "07-02"), settlement("08-01", "08-02")])
+
+    def noting(table, dates=None):
+        opened.update(table.dates if dates is None else dates)
+        return read(table, dates)
+
+    monkeypatch.setattr(Table, "read", lambda table, *dates: (noting if "lines" in table.path else read)(table, *dates))
+    assert feed(CashBreaks, static, [settlement("10-01", "10-02")]).count() == 3
+    assert opened == {day("10-01")}
+
+
 def test_streamed_breaks_equal_the_batch_reconciliation(spark, folder, brute_force, feed):
     stored = feed(CashBreaks, Inputs(spark, folder), *shuffled_halves(folder, "report_files"))
     assert_same_rows(stored, brute_force.stream_cash_breaks)
