@@ -2,17 +2,20 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterfill.jobs import cash, holdings, mail, month_end, trades
+from afterfill.jobs import cash, holdings, inbox, mail, month_end, register, trades
 from afterfill.operators.mail.versions import INTAKE_MODES
+from afterfill.operators.relational.frames import stack
+from afterfill.operators.trades.allocation import Remainder
 from afterfill.operators.trades.feeds import INTRADAY_VARIANTS
 from afterfill.scope import Scope
 from afterfill.session import build_session
-from afterfill.sources.exports import read_blotter_dumps
+from afterfill.sources.exports import read_blotter_dumps, unpivot_fx
 from afterfill.sources.folders import read_folder_tree
 from afterfill.sources.inputs import Inputs
 from afterfill.streaming.base import StreamJob
@@ -21,6 +24,16 @@ from afterfill.streaming.intraday_fills import IntradayFills
 from afterfill.streaming.report_intake import ReportIntake
 
 _CLIENT_CODE = {"help": "the sender code that BOAML assigned"}
+_TOLERANCE = {"--tolerance": {"type": Decimal, "help": "in US dollars"}}
+_LAST_WEEKDAY = {"action": "store_true", "help": "look for GS's reset interest on a month's last weekday"}
+_REMAINDER = {
+    "--spread-remainder": {
+        "action": "store_const",
+        "dest": "remainder",
+        "const": Remainder.SPREAD,
+        "help": "hand out left-over shares a lot per fund, instead of all to one",
+    }
+}
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # Each command's job, and its options beyond the scope; an option sets the job's parameter of the same name.
@@ -30,7 +43,10 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], dict[str, dict]]] = {
     "spread-history": (holdings.load_spread_history, {}),
     "reconcile-positions": (holdings.reconcile_positions, {}),
     "estimate-spreads": (holdings.estimate_missing_spreads, {}),
-    "reconcile-cash": (cash.reconcile_cash, {"--tolerance": {"type": Decimal, "help": "in US dollars"}}),
+    "reconcile-cash": (cash.reconcile_cash, {**_TOLERANCE, "--last-weekday": _LAST_WEEKDAY}),
+    "update-break-register": (register.update_break_register, _TOLERANCE),
+    "ingest-reports": (inbox.ingest_broker_reports, {}),
+    "reconcile-inbox-unwinds": (inbox.reconcile_inbox_unwinds, _TOLERANCE),
     "cash-balances": (cash.load_cash_balances, {}),
     "load-margin": (cash.load_margin, {}),
     "reconcile-swap-valuation": (month_end.reconcile_swap_valuation, {}),
@@ -39,13 +55,16 @@ JOBS: dict[str, tuple[Callable[..., DataFrame], dict[str, dict]]] = {
     "reconcile-nav-accruals": (month_end.reconcile_nav_accruals, {}),
     "capture-trades": (
         trades.capture_trades,
-        {"--modes": {"nargs": "+", "choices": trades.CAPTURE_MODES}, "--client-code": _CLIENT_CODE},
+        {"--modes": {"nargs": "+", "choices": trades.CAPTURE_MODES}, "--client-code": _CLIENT_CODE, **_REMAINDER},
     ),
     "deliver-feed": (
         trades.deliver_feed,
-        {"--feed": {"required": True, "choices": trades.FEED_NAMES}, "--client-code": _CLIENT_CODE},
+        {"--feed": {"required": True, "choices": trades.FEED_NAMES}, "--client-code": _CLIENT_CODE, **_REMAINDER},
+    ),
+    "intraday-feed": (
+        trades.deliver_intraday_feed,
+        {"--variants": {"nargs": "+", "choices": INTRADAY_VARIANTS}, **_REMAINDER},
     ),
-    "intraday-feed": (trades.deliver_intraday_feed, {"--variants": {"nargs": "+", "choices": INTRADAY_VARIANTS}}),
     "archive-blotter": (trades.archive_blotter, {}),
     "take-in-mail": (mail.take_in_mail, {"--modes": {"nargs": "+", "choices": INTAKE_MODES}}),
 }
@@ -71,6 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, options) in JOBS.items():
         command = add_command(name, job)
         command.add_argument("--reports", help="read reports from this folder tree instead of the report_files table")
+        command.add_argument("--oldest-report", help="leave earlier folders of that tree unlisted", **_DATE)
+        command.add_argument("--inbox", help="read the broker inbox from this folder tree instead of its table")
+        command.add_argument("--fx", help="a Parquet table of more rates: a row per date, a column per currency")
         command.add_argument("--blotter", help="read snapshots from this folder of CSV dumps instead of their table")
         command.add_argument("--funds", nargs="+")
         command.add_argument("--brokers", nargs="+")
@@ -84,6 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--every", help="keep running at this interval, such as '1 minute'; else catch up and stop"
         )
+        if stream is IntradayFills:
+            command.add_argument("--files", action="store_true", help="also write the accounts' fills files")
     return parser
 
 
@@ -92,18 +116,26 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     options = {name: value for name, value in vars(arguments).items() if name != "result"}
     command, output, inputs = options.pop("command"), options.pop("output"), Inputs(spark, options.pop("tables"))
     if command in STREAMS:
-        stream = STREAMS[command](inputs, output)
-        if "every" in options:
-            stream.start(processingTime=options["every"]).awaitTermination()
+        every = options.pop("every", None)
+        stream = STREAMS[command](inputs, output, **options)
+        if every:
+            stream.start(processingTime=every).awaitTermination()
         return stream.catch_up()
 
-    if "reports" in options:
-        inputs = inputs.replacing(report_files=read_folder_tree(spark, options.pop("reports")))
-    if "blotter" in options:
-        inputs = inputs.replacing(blotter_snapshots=read_blotter_dumps(spark, options.pop("blotter")))
     names = {limit: tuple(options.pop(limit)) for limit in ("funds", "brokers") if limit in options}
     day = options.pop("date", None)
     scope = Scope(**names, start=options.pop("start", day), end=options.pop("end", day))
+    # Some jobs look back beyond their dates, as far as the data leads them.
+    reach = replace(scope, start=options.pop("oldest_report", None))
+    if "reports" in options:
+        inputs = inputs.replacing(report_files=read_folder_tree(spark, options.pop("reports"), reach))
+    if "inbox" in options:
+        inputs = inputs.replacing(broker_inbox=read_folder_tree(spark, options.pop("inbox"), scope))
+    if "blotter" in options:
+        inputs = inputs.replacing(blotter_snapshots=read_blotter_dumps(spark, options.pop("blotter")))
+    if "fx" in options:
+        rates = unpivot_fx(spark.read.parquet(options.pop("fx")))
+        inputs = inputs.replacing(ref_data=stack([inputs.table("ref_data"), rates]))
     return JOBS[command][0](inputs, output, scope=scope, **options)
 
 

@@ -6,8 +6,10 @@ import pytest
 
 from afterfill.cli import JOBS, STREAMS, build_parser, run
 from afterfill.scope import Scope
+from afterfill.sinks.tables import Table
+from afterfill.sources.schemas import SCHEMAS
 from afterfill.workspace import shared_folder
-from tests.builders import accounts, add_part, day, report
+from tests.builders import accounts, add_part, day, listing, order, report
 from tests.comparing import rows_of
 
 
@@ -23,6 +25,18 @@ def test_a_job_runs_on_a_folder_tree_within_its_scope(spark, tmp_path):
     assert rows_of(run(spark, arguments).where("currency = 'USD'"), "fund", "balance") == [("FND_A", 31)]
 
 
+def test_trade_capture_takes_wide_rates_and_spreads_the_remainder(spark, tmp_path):
+    split = order(1, custom_note1="A:1;B:1;C:1", amount=500, day_fill=500)
+    tables = {"blotter_snapshots": [split], "traded_lines": [listing("AAA HK", currency="HKD", lot_size=100)]}
+    for name in SCHEMAS:
+        add_part(tmp_path / "tables", name, tables.get(name, ()))
+    spark.sql("SELECT DATE '2024-10-21' AS date, 7.8D AS XRATE_USDHKD").write.parquet(str(tmp_path / "fx"))
+    folders = [part for name in ("tables", "fx", "output") for part in (f"--{name}", str(tmp_path / name))]
+    run(spark, build_parser().parse_args(["capture-trades", *folders, "--spread-remainder", "--modes", "post_trade"]))
+    trades = Table(spark, str(tmp_path / "output/tables/trades")).read()
+    assert rows_of(trades, "shares", "fx") == [(100, 7.8), (200, 7.8), (200, 7.8)]
+
+
 def test_help_lists_every_job():
     listed = build_parser().format_help()
     assert all(name in listed for name in (*JOBS, *STREAMS))

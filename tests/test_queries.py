@@ -6,10 +6,18 @@ from statistics import mean
 
 import pytest
 
+from afterfill.functions.sql import choose
+from afterfill.operators.cash.brokers import UNWIND_KINDS, UNWIND_LINES
+from afterfill.operators.relational.frames import accepted
+from afterfill.plans.cash import CashPlan
+from afterfill.plans.holdings import HoldingsPlan
 from afterfill.queries import archive, cash, holdings, mail, month_end, securities, trades
 from afterfill.queries.sql import statement
-from tests.bruteforce.basics import grouped
-from tests.comparing import assert_same_rows
+from afterfill.sources.inputs import Inputs
+from afterfill.sources.mail import extract_attachments
+from tests.bruteforce.basics import Record, grouped
+from tests.comparing import assert_same_rows, rows_of
+from tests.plans import plan_of, watching_checkpoints
 
 STATED_IN_SQL = {
     archive: "scan_report_archive",
@@ -25,7 +33,7 @@ STATED_IN_SQL = {
 SQL_NAMES = {"trade_capture_run": "feed_manifest", "stream_intraday_fills": "current_intraday_fills"}
 STATED_IN_LOOPS = {
     archive: """latest_report read_delimited_reports read_workbook_reports read_zipped_reports conform_report_rows
-        carried_cells clean_amounts assign_funds fallback_report""",
+        carried_cells clean_amounts assign_funds fallback_report ingest_broker_reports""",
     securities: "complete_identifiers clean_rics security_lineage unmapped_securities suggest_ticker_mappings",
     holdings: """holdings_gs holdings_gs_swaps holdings_gs_custody holdings_cs holdings_boaml holdings_ubs holdings_jpm
         holdings_ms holdings_cicc holdings_bbg apply_security_overrides resolve_primary_listing assign_row_ids
@@ -33,7 +41,7 @@ STATED_IN_LOOPS = {
         spread_history reconcile_positions""",
     cash: """scan_ledger lookback_reports broker_unwinds broker_dividends reset_financing reconcile_unwinds
         reconcile_dividends break_totals rank_breaks cash_break_report cash_balances broker_margin
-        stream_cash_breaks""",
+        stream_cash_breaks cash_break_register""",
     month_end: """admin_valuations nav_swap_lines admin_dividend_accruals reconcile_swap_valuation
         reconcile_physical_valuation reconcile_nav_swaps""",
     mail: "extract_attachments match_mail_rules filter_attachments classify_recaps latest_attachments mailbox_intake",
@@ -47,21 +55,25 @@ def listed(names_by_module):
 
 @pytest.fixture(scope="module")
 def run(request, spark, folder):
-    """The rows of a query, whose plan is checked on the way. The selected tests' queries run ahead, a few at once."""
+    """The rows of a query, whose every plan is checked on the way. The selected queries run ahead, a few at once."""
+
+    def assert_scalable(plan):
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
     def checked(query):
         result = query(spark, folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_scalable(plan_of(result))
         rows = result.toArrow()
         assert rows.num_rows > 0
         return rows
 
-    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
-    pool = ThreadPoolExecutor(4)
-    ahead = {case["query"]: pool.submit(checked, case["query"]) for case in cases if "query" in case}
-    yield lambda query: ahead.pop(query).result() if query in ahead else checked(query)
-    pool.shutdown(cancel_futures=True)
+    ours = (item for item in request.session.items if item.module is request.module)
+    cases = (item.callspec.params for item in ours if hasattr(item, "callspec"))
+    with watching_checkpoints(assert_scalable):
+        pool = ThreadPoolExecutor(4)
+        ahead = {case["query"]: pool.submit(checked, case["query"]) for case in cases if "query" in case}
+        yield lambda query: ahead.pop(query).result() if query in ahead else checked(query)
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", listed(STATED_IN_SQL))
@@ -133,7 +145,7 @@ def test_order_numbers_do_not_repeat_within_a_day(run):
 
 def test_delivered_files_hold_as_many_records_as_their_trailers_say(run, duck):
     daily = f"SELECT count(*), count(*) FROM ({statement('feed_boaml')}) GROUP BY trade_date ORDER BY trade_date"
-    files = run(trades.delivered_boaml_files).sort_by("file_path").to_pylist()
+    files = run(trades.delivered_boaml_files).sort_by("file_name").to_pylist()
     assert [(file["record_count"], file["trailer_count"]) for file in files] == duck.sql(daily).fetchall()
 
 
@@ -150,6 +162,42 @@ def test_nothing_is_both_rejected_and_kept(query, key, kept, kept_key, run, brut
     assert not rejects & {row.key(kept_key) for row in getattr(brute_force, kept)}
 
 
+def keys_of(rows, names):
+    return [tuple(row.values()) for row in rows.select(names.split()).to_pylist()]
+
+
+def test_kept_and_rejected_attachments_make_up_all(run, spark, folder, brute_force):
+    key = "message_id attachment_no"
+    parts = [row.key(key) for row in brute_force.extract_attachments] + keys_of(run(mail.rejected_attachments), key)
+    assert sorted(parts) == rows_of(extract_attachments(Inputs(spark, folder).table("mail_messages")), *key.split())
+
+
+def test_kept_and_rejected_positions_make_up_all(run, spark, folder, brute_force):
+    key = "src_file line_no"
+    parts = [row.key(key) for row in brute_force.consolidate_holdings] + keys_of(run(holdings.rejected_positions), key)
+    lines = HoldingsPlan(Inputs(spark, folder)).checked_positions.where("line_no IS NOT NULL")
+    assert sorted(part for part in parts if part[1]) == rows_of(lines, *key.split())
+
+
+def test_kept_and_rejected_cash_lines_make_up_all(run, spark, folder, duck):
+    plan, rejects = CashPlan(Inputs(spark, folder), kinds=UNWIND_KINDS), run(cash.rejected_cash_lines)
+    events = duck.sql("""
+        SELECT 'cash_tickets', cash_id FROM cash_tickets WHERE prime IN ('GS', 'BOAML', 'UBS', 'JPM', 'MS')
+        AND (event_name = 'close trade' AND on_swap = 'SWAP' OR event_name = 'cash dividend' AND currency = 'USD')""")
+    lines = rows_of(plan.rows.where(choose("kind", UNWIND_LINES, "false")), "file_path", "line_no")
+    kept = rows_of(accepted(plan.checked_events), "'cash_tickets'", "cash_id")
+    kept += rows_of(accepted(plan.unwind_lines), "file_path", "line_no")
+    assert sorted(kept + keys_of(rejects, "source row_id")) == sorted(events.fetchall() + lines)
+
+
+def test_most_accruals_of_every_component_are_found_on_both_sides(run):
+    compared = map(Record, run(month_end.reconcile_nav_accruals).to_pylist())
+    for (component,), rows in grouped(compared, "component").items():
+        # A prime's payables add up dozens of lines, of which one or another is usually in error.
+        agreeing = ("MATCH", "DIFF") if component == "SWAP_PAYABLE" else ("MATCH",)
+        assert mean(row.status in agreeing for row in rows if row.book_amount is not None) > 0.5, component
+
+
 def test_files_reported_unreadable_give_no_cells(run, brute_force):
     cells = brute_force.read_delimited_reports + brute_force.read_workbook_reports + brute_force.read_zipped_reports
     unreadable = set(run(archive.unreadable_reports)["file_path"].to_pylist())
