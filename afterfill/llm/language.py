@@ -7,6 +7,7 @@ of the centroid with the greatest cosine, and is rejected if it lies further fro
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ MAX_LANGUAGES = 1000
 # For each n-gram length in bytes, an odd multiplier that hashes it.
 _NGRAM_HASHES = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 _LETTER_BYTES = np.array([byte if byte > 127 or chr(byte).isalpha() else 0 for byte in range(256)], np.uint8)
+_CHUNK_BYTES = 1 << 20
 _HAS_LETTER = r"text RLIKE r'\p{L}'"
 
 
@@ -119,16 +121,24 @@ def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
 
 def _ngram_counts(batches: Iterable[pa.RecordBatch], n_features: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of the batches, each with a row of hashed n-gram counts per text. Padding keeps texts apart."""
-    shift = np.uint32(33 - n_features.bit_length())
     for batch in slices(batches, row_bytes=n_features // 4):
         content, bounds = text_bytes(padded_lower(batch["text"], "   ", "   "))
-        windows = eight_byte_windows(_LETTER_BYTES.take(content)).astype(np.uint32)
-        rows = np.repeat(np.arange(len(batch), dtype=np.uint32) * np.uint32(n_features), np.diff(bounds))
-        cells = [
-            rows + ((windows & np.uint32(256**size - 1)) * np.uint32(multiplier) >> shift)
-            for size, multiplier in _NGRAM_HASHES.items()
-        ]
-        yield batch, np.bincount(np.concatenate(cells), minlength=len(batch) * n_features).reshape(-1, n_features)
+        chunks = (
+            _chunk_counts(content[start : start + _CHUNK_BYTES + 3], (bounds - start).clip(0, _CHUNK_BYTES), n_features)
+            for start in range(0, len(content), _CHUNK_BYTES)
+        )
+        yield batch, reduce(np.add, chunks)
+
+
+def _chunk_counts(content: np.ndarray, bounds: np.ndarray, n_features: int) -> np.ndarray:
+    n_texts, shift = len(bounds) - 1, np.uint32(33 - n_features.bit_length())
+    windows = eight_byte_windows(_LETTER_BYTES.take(content))[: bounds[-1]].astype(np.uint32)
+    rows = np.repeat(np.arange(n_texts, dtype=np.uint32) * np.uint32(n_features), np.diff(bounds))
+    cells = [
+        rows + ((windows & np.uint32(256**size - 1)) * np.uint32(multiplier) >> shift)
+        for size, multiplier in _NGRAM_HASHES.items()
+    ]
+    return np.bincount(np.concatenate(cells), minlength=n_texts * n_features).reshape(n_texts, n_features)
 
 
 def _tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -32,6 +32,12 @@ def test_unseen_texts_get_their_language_and_a_foreign_one_is_rejected(spark, mo
     assert rows[81].score == pytest.approx(rows[0].score, abs=1e-4)
 
 
+def test_a_very_long_text_is_judged_on_all_of_it(spark, model):
+    opening, rest = prose(1, 20_000), prose(2, 300_000, VOICES[1][1])
+    rows = by_id(identify_languages(corpus(spark, [f"{opening} {rest}", f"{rest} {opening}"]), model))
+    assert rows[0].lang_pred == rows[1].lang_pred == "bb" and rows[0].score == pytest.approx(rows[1].score, abs=1e-3)
+
+
 def test_odd_rows(spark, model):
     rows = identify_languages(odd_corpus(spark).union(corpus(spark, ["12 € ?"], doc_id=[2])), model).collect()
     assert len(rows) == 9
