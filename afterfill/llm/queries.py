@@ -115,7 +115,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 0.8 or more over five-word shingles."""
-    return near_duplicate_classes(read_table(spark, folder))
+    return near_duplicate_classes(read_table(spark, folder)).drop("class_size")
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
