@@ -44,7 +44,7 @@ def has_small_input(rows: DataFrame) -> bool:
     """Whether ``rows`` are read from files too few and too small to give every core a split."""
     cores, files = rows.sparkSession.sparkContext.defaultParallelism, rows.inputFiles()
     limit = min(cores * _MIN_SPLIT_BYTES, _MAX_SMALL_BYTES)
-    return 0 < len(files) < cores and sum(file_size(unquote(file)) for file in files) < limit
+    return 0 < len(files) < cores and sum(file_size(rows.sparkSession, unquote(file)) for file in files) < limit
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

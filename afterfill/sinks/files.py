@@ -21,7 +21,7 @@ from afterfill.sinks.formats import PLACES, FileFormat, safe_path
 from afterfill.sinks.logs import write_log
 from afterfill.sinks.tables import RowCountError
 from afterfill.sources.folders import list_files
-from afterfill.workspace import file_exists, open_filesystem, qualified, scratch_folder, stage
+from afterfill.workspace import file_exists, passing_folder, qualified, stage
 
 # Up to this many records in all, one task may write a whole file.
 RECORDS_PER_TASK = 500_000
@@ -107,18 +107,15 @@ def _write(records: DataFrame, writer: RecordWriter) -> DataFrame:
 
 def _write_in_pieces(records: DataFrame, writer: RecordWriter) -> DataFrame:
     """Sort by range, so that many tasks share a large file. Joining their pieces is a plain copy of bytes."""
-    own_folder = scratch_folder(records.sparkSession, "pieces")
-    writer = replace(writer, piece_root=own_folder)
-    receipts = stage(_write(records.repartitionByRange("path", *PLACES), writer))
-    unfinished = summarise(
-        receipts.where("piece IS NOT NULL"),
-        FILE_COLUMNS,
-        pieces="sort_array(collect_list(struct(piece_no, piece))).piece",
-        records="sum(records)",
-    ).repartition(records.sparkSession.sparkContext.defaultParallelism, "path")
-    joined = stage(unfinished.mapInArrow(writer.join_pieces, _RECEIPT_TYPE))
-    filesystem, pieces = open_filesystem(own_folder)
-    filesystem.delete_dir(pieces)
+    with passing_folder(records.sparkSession, "pieces") as pieces:
+        receipts = stage(_write(records.repartitionByRange("path", *PLACES), replace(writer, piece_root=pieces)))
+        unfinished = summarise(
+            receipts.where("piece IS NOT NULL"),
+            FILE_COLUMNS,
+            pieces="sort_array(collect_list(struct(piece_no, piece))).piece",
+            records="sum(records)",
+        ).repartition(records.sparkSession.sparkContext.defaultParallelism, "path")
+        joined = stage(unfinished.mapInArrow(writer.join_pieces, _RECEIPT_TYPE))
     return receipts.where("piece IS NULL").unionByName(joined)
 
 

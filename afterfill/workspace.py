@@ -37,6 +37,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed again once the enclosed work has succeeded."""
+    own_folder = scratch_folder(spark, name)
+    yield own_folder
+    filesystem, path = _hadoop_path(spark, own_folder)
+    filesystem.delete(path, True)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for reuse that survives the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -52,8 +61,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme Spark would give it, so that it means the same on every machine."""
+    filesystem, hadoop_path = _hadoop_path(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a file in any store that Spark can read."""
+    filesystem, hadoop_path = _hadoop_path(spark, path)
+    return filesystem.getFileStatus(hadoop_path).getLen()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def open_filesystem(uri: str) -> tuple[FileSystem, str]:
@@ -71,11 +91,6 @@ def file_exists(uri: str) -> bool:
     return filesystem.get_file_info(path).type != FileType.NotFound
 
 
-def file_size(uri: str) -> int:
-    filesystem, path = open_filesystem(uri)
-    return filesystem.get_file_info(path).size or 0
-
-
 def read_bytes(uri: str) -> bytes:
     filesystem, path = open_filesystem(uri)
     with filesystem.open_input_stream(path, compression=None) as stream:
