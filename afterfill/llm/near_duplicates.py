@@ -5,9 +5,10 @@
 3. A group is cut into blocks of bounded size, each with that least member. A task verifies a block and returns only
    the links that join two of its classes.
 4. A group of several blocks may still hold several classes. Its texts outside the largest class are then verified
-   against all its texts, block against block.
+   against all its texts, block against block. If they are many, as when boilerplate fills a bucket, those with too
+   many shingles of their own to link with anything are set aside first.
 
-So every two texts that share a bucket end up connected or were compared exactly, yet pairs are never listed, and a
+So every two texts that share a bucket end up connected or are shown to differ, yet pairs are never listed, and a
 huge family of near copies costs time in proportion to its size.
 """
 
@@ -18,16 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from afterfill.llm.batches import slices
+from afterfill.llm.batches import owners_of, slices
 from afterfill.llm.classes import class_roots, with_classes, with_roots
 from afterfill.llm.corpus import DOCUMENT_COLUMNS, documents, lookup_side
 from afterfill.llm.probminhash import Bags
 from afterfill.operators.relational.frames import derive, project, summarise
-from afterfill.operators.relational.lookups import top_per
+from afterfill.operators.relational.lookups import top_per, unmapped_rows
 from afterfill.workspace import stage
 
 _FINGERPRINT = "left(sha2(coalesce(text, ''), 256), 32)"
 _ROUNDING = 1e-9
+# Beyond this many blocks of strays in a group, counting their shingles costs less than comparing them.
+_MANY_STRAY_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -75,9 +78,15 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     groups = summarise(members, ["leader"], n_blocks=f"ceil(sum(load) / {similarity.block_bytes})")
     large = lookup_side(groups.where("n_blocks > 1"))
     roots = class_roots(_verified_links(_blocks(members, large), docs, similarity))
-    tiles = stage(_open_tiles(with_roots(members.join(large, "leader"), roots), similarity))
-    if not tiles.isEmpty():
-        roots = class_roots(roots.union(_verified_links(tiles, docs, similarity)))
+    unsettled = stage(_in_open_groups(with_roots(members.join(large, "leader"), roots), similarity))
+    swamped = unsettled.where(f"n_stray_blocks > {_MANY_STRAY_BLOCKS}")
+    if not swamped.isEmpty():
+        loners = _loners(_texts_of(swamped, docs), similarity)
+        remaining = unsettled.where(f"n_stray_blocks <= {_MANY_STRAY_BLOCKS}")
+        remaining = remaining.unionByName(unmapped_rows(swamped, loners, ["member"]))
+        unsettled = stage(_in_open_groups(stage(remaining), similarity))
+    if not unsettled.isEmpty():
+        roots = class_roots(roots.union(_verified_links(_stray_tiles(unsettled), docs, similarity)))
     return with_classes(sketches.select("doc_id", "fingerprint"), roots, "doc_id")
 
 
@@ -106,22 +115,44 @@ def _blocks(members: DataFrame, large: DataFrame) -> DataFrame:
     return derive(sized, root="fingerprint", block=f"explode({blocks})", other_block="0L")
 
 
-def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each block of a group's strays, the texts outside its largest class, with each block of all its texts."""
-    classes = summarise(members, ["leader", "root"], load="sum(load)")
+def _in_open_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the groups that have strays, which are the texts outside the group's largest class."""
+    members = members.select("leader", "member", "fingerprint", "root", "load")
     groups = summarise(
-        classes,
+        summarise(members, ["leader", "root"], load="sum(load)"),
         ["leader"],
         main_root="max(struct(load, root)).root",
+        n_blocks=f"ceil(sum(load) / {similarity.block_bytes})",
         n_stray_blocks=f"ceil((sum(load) - max(load)) / {similarity.block_bytes})",
     )
-    members = members.join(lookup_side(groups.where("n_stray_blocks > 0")), "leader")
+    return members.join(lookup_side(groups.where("n_stray_blocks > 0")), "leader")
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Pair each block of a group's strays with each block of all its texts."""
     own, every = "pmod(xxhash64(member), {})".format, "explode(sequence(0L, {} - 1))".format
-    kept = ("leader", "member", "fingerprint", "root")
-    strays = members.where("root <> main_root")
-    return project(strays, *kept, block=own("n_stray_blocks"), other_block=every("n_blocks")).union(
-        project(members, *kept, block=every("n_stray_blocks"), other_block=own("n_blocks"))
-    )
+    strays = derive(members.where("root <> main_root"), block=own("n_stray_blocks"), other_block=every("n_blocks"))
+    return strays.unionByName(derive(members, block=every("n_stray_blocks"), other_block=own("n_blocks")))
+
+
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    wanted = docs.join(lookup_side(members.select("member").distinct()), "member", "left_semi")
+    return wanted.select("member", "fingerprint", "text").distinct()
+
+
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that cannot link with any of the others, because too much of their weight is in no other."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            bags = Bags.of(batch["text"], similarity.shingle_words)
+            members = batch["member"].take(owners_of(bags.bounds))
+            yield pa.record_batch({"member": members, "shingle": bags.shingles.view(np.int64), "share": bags.shares()})
+
+    shingles = texts.mapInArrow(shingle, "member long, shingle long, share double")
+    holders = summarise(shingles, ["shingle"], member="min(member)", share="min(share)", n_texts="count(*)")
+    unshared = summarise(holders.where("n_texts = 1"), ["member"], share="sum(share)")
+    return unshared.where(f"share > {1 - similarity.threshold + 2 * _ROUNDING}")
 
 
 def _verified_links(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,7 +171,6 @@ def _verified_links(tiles: DataFrame, docs: DataFrame, similarity: Similarity) -
         ends = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table([tile["fingerprint"].take(end) for end in ends], ["fingerprint", "partner"])
 
-    wanted = docs.join(lookup_side(tiles.select("member").distinct()), "member", "left_semi")
-    texts = wanted.select("fingerprint", "text").distinct()
+    texts = _texts_of(tiles, docs).drop("member")
     rows = tiles.select("leader", "block", "other_block", "fingerprint", "root").join(texts, "fingerprint")
     return rows.groupBy("leader", "block", "other_block").applyInArrow(verify, "fingerprint string, partner string")

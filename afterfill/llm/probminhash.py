@@ -44,6 +44,10 @@ class Bags:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def shares(self) -> np.ndarray:
+        """Each weight as a share of its text's."""
+        return self.weights / np.add.reduceat(self.weights, self.bounds[:-1])[owners_of(self.bounds)]
+
     def sketches(self, n_registers: int) -> np.ndarray:
         """A row of registers per text. Two rows agree in a register with the probability of their similarity.
 
@@ -92,9 +96,7 @@ class Bags:
 
         If their shared shingles hold the shares a and b of their weights, it is 1 / (1 / a + 1 / b - 1).
         """
-        owners = owners_of(self.bounds)
-        shares = self.weights / np.add.reduceat(self.weights, self.bounds[:-1])[owners]
-        order = np.argsort(self.shingles)
+        owners, shares, order = owners_of(self.bounds), self.shares(), np.argsort(self.shingles)
         repeats = np.append(False, np.diff(self.shingles[order]) == 0)
         is_shared = repeats | np.append(repeats[1:], False)
         order, columns = order[is_shared], np.cumsum(~repeats[is_shared]) - 1

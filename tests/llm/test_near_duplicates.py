@@ -77,6 +77,13 @@ def test_classes_equal_those_of_all_pairs(spark, block_texts):
     ]
 
 
+def test_pairs_are_found_in_a_bucket_that_boilerplate_fills(spark):
+    texts = [f"{prose(0, 200)} {prose(n % 90 + 1, 60 - n // 90)}" for n in range(120)]
+    few_wide_buckets = Similarity(n_bands=6, band_rows=1, block_texts=4)
+    rows = by_id(near_duplicate_classes(corpus(spark, texts), few_wide_buckets))
+    assert [rows[n].class_id for n in range(120)] == [n % 90 for n in range(120)]
+
+
 def test_one_row_of_each_class_stays_even_among_odd_rows(spark):
     more = corpus(spark, [prose(3, 59_000), prose(5, 79), prose(7, 80), prose(7, 79)], doc_id=[9, 10, None, None])
     kept = drop_near_duplicates(odd_corpus(spark).union(more))
