@@ -26,8 +26,9 @@ class QualityRules:
 
     It fails the base rules with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them in
     repeated three-word windows. A line is boilerplate if it is in more than ``max_line_documents`` documents of a host
-    and in more than ``max_line_share`` of them. A document is depleted if boilerplate makes up more than
-    ``max_removed_share`` of the characters of its lines. ``host`` is an SQL expression over the document's columns.
+    and in more than ``max_line_share`` of them. A document is depleted if removing its boilerplate takes more than
+    ``max_removed_share`` of its words or leaves fewer than ``min_words``. ``host`` is an SQL expression over the
+    document's columns.
     """
 
     min_words: int = 50
@@ -65,13 +66,14 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     removals = summarise(
         lines.join(lookup_side(_boilerplate(digests, lines, rules)), ["host", "line_hash"]),
         ["row_key"],
-        removed="sort_array(collect_set(struct(line_no, line_chars)))",
+        removed="sort_array(collect_set(struct(line_no, line_words)))",
     )
-    measured = digests.selectExpr("doc_id", "row_key", "measures.*", f"{_total('lines.line_chars')} AS all_chars")
+    measured = digests.selectExpr("doc_id", "row_key", "measures.*").join(removals, "row_key", "left")
+    dispensable = f"least({rules.max_removed_share} * n_words, n_words - {rules.min_words})"
     judged = derive(
-        measured.join(removals, "row_key", "left"),
+        measured,
         base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
-        depleted=f"coalesce({_total('removed.line_chars')}, 0) > {rules.max_removed_share} * all_chars",
+        depleted=f"({_total('removed.line_words')} > {dispensable}) IS TRUE",
     )
     return project(
         judged,
@@ -108,7 +110,7 @@ def _digests(docs: DataFrame, host: str) -> DataFrame:
         words=r"regexp_extract_all(coalesce(text, ''), r'\S+', 0)",
         worded=f"filter({_LINES}, line -> {_HAS_WORD})",
     )
-    line = f"struct(i AS line_no, length(line) AS line_chars, xxhash64({_NORMALISED_LINE}) AS line_hash)"
+    line = rf"struct(i AS line_no, regexp_count(line, r'\S+') AS line_words, xxhash64({_NORMALISED_LINE}) AS line_hash)"
     return project(
         docs,
         "doc_id",

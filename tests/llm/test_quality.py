@@ -29,11 +29,12 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     footer = prose(99, 60)
     pages = [f"Visitor {n}0\n{prose(n, 100)}\n\n  {footer.upper() if n % 2 else footer}" for n in range(5)]
     texts = [*pages, f"{prose(5, 10)}\n{footer}", f"{prose(6, 10)}\n{footer}", *[prose(7, 60)] * 9]
-    docs = corpus(spark, texts, source=[None] * 6 + ["other"] * 10)
+    texts.append(f"Visitor 1\n{prose(8, 49)}")
+    docs = corpus(spark, texts, source=[None] * 6 + ["other"] * 10 + [None])
 
     judged = by_id(judge_documents(docs))
-    assert [n for n, row in judged.items() if not row.kept] == [5]
-    assert judged[5].depleted and not judged[5].base_failed
+    assert [n for n, row in judged.items() if not row.kept] == [5, 16]
+    assert all(judged[n].depleted and not judged[n].base_failed for n in (5, 16))
     assert judged[0].removed_lines == judged[1].removed_lines == [0, 3]
 
     kept = by_id(filter_documents(docs))
