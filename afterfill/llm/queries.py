@@ -17,7 +17,7 @@ from afterfill.llm.repeats import remove_repeats
 from afterfill.llm.secrets import BASE_DETECTORS, scan_secrets
 from afterfill.llm.tokens import token_pieces
 from afterfill.llm.toxicity import fit_toxicity, score_toxicity
-from afterfill.operators.relational.frames import derive, project
+from afterfill.operators.relational.frames import derive, project, spread
 
 RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,7 +31,8 @@ LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    return spread(rows, "doc_id") if name == "documents" else rows
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
