@@ -4,6 +4,8 @@ Each stage takes the corpus that the one before it kept. Odd rows have the resul
 and blank texts fail the quality rules, repeated rows are copies of which one stays, and other columns are dropped.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from afterfill.llm.mixing import Mix
@@ -11,6 +13,7 @@ from afterfill.llm.near_duplicates import drop_near_duplicates
 from afterfill.llm.quality import filter_documents
 from afterfill.llm.queries import RECIPE, packing_layout, read_table
 from afterfill.llm.secrets import redact_secrets
+from afterfill.session import build_session
 from afterfill.workspace import scratch_folder
 
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder holding documents.parquet")
+    parser.add_argument("--result", required=True, help="new folder in which to save the packed pieces as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.result)
+
+
+if __name__ == "__main__":
+    main()
