@@ -67,7 +67,8 @@ def remove_repeats(
         spans = np.concatenate([settled, _repeated_spans(suffix_array, anchoring)])
         return pa.table({name: spans[name].copy() for name in _SPAN.names})
 
-    parcels = texts.mapInArrow(send, "bucket long, run binary, settled binary")
+    # In a fixed order, a task that is run again makes the very same runs, some of which may have been merged already.
+    parcels = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, "bucket long, run binary, settled binary")
     spans = parcels.groupBy("bucket").applyInArrow(merge, "owner long, checksum int, start int, stop int")
     marked = docs.join(lookup_side(_maximal_spans(spans), "size(removed)"), list(_TEXT_KEY), "left")
     start = "coalesce(get(removed, gap - 1).stop, 0)"
