@@ -1,8 +1,11 @@
 """The columns of a corpus, and the relational steps that several operators share."""
 
 import json
+import pickle
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +59,19 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     )
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its classes, so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(model)))
+
+
+@dataclass(frozen=True)
+class _Pickled:
+    content: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.content,)
+
+
 def lookup_side(rows: DataFrame, weight: str = "1") -> DataFrame:
     """Stage narrow ``rows`` for a join, and broadcast them if a count shows that they are few.
 

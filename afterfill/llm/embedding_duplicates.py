@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from afterfill.llm.classes import class_roots, with_classes
-from afterfill.llm.corpus import lookup_side, typed_columns
+from afterfill.llm.corpus import lookup_side, share, typed_columns
 from afterfill.llm.multi_index import MultiIndex, scaled_rows, unit_rows
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.workspace import stage
@@ -82,7 +82,7 @@ def _fitted_index(distinct: DataFrame, search: Search) -> tuple[MultiIndex, int]
 
 def _with_cells(distinct: DataFrame, search: Search) -> DataFrame:
     index, n_cells = _fitted_index(distinct, search)
-    shared = distinct.sparkSession.sparkContext.broadcast(index)
+    shared = share(distinct.sparkSession, index)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

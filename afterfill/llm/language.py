@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from afterfill.llm.batches import eight_byte_windows, padded_lower, slices, text_bytes
-from afterfill.llm.corpus import documents, lookup_side
+from afterfill.llm.corpus import documents, lookup_side, share
 from afterfill.operators.relational.frames import derive, project, summarise
 
 UNDETERMINED = "und"
@@ -74,16 +74,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text decides. A null text, one without a letter, or a model without languages gives ``und``, 0 and a
     rejection. Of equally near languages the first by name wins. Repeated rows and null ids are passed on.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         names, min_cosines = pa.array([*fitted.languages, UNDETERMINED]), np.append(fitted.min_cosines, np.inf)
         centroids = np.vstack([fitted.centroids, np.zeros_like(fitted.idf)])
         for batch, counts in _ngram_counts(batches, len(fitted.idf)):
-            cosines = _tf_idf(counts, fitted.idf) @ centroids.T
-            nearest = np.where(batch["text"].is_valid(), cosines.argmax(axis=1), len(fitted.languages))
-            scores = cosines.max(axis=1).astype(float).clip(0, 1).round(5)
+            vectors = _tf_idf(counts, fitted.idf)
+            nearest = np.where(batch["text"].is_valid(), (vectors @ centroids.T).argmax(axis=1), len(fitted.languages))
+            # Summed anew in double precision, so that a score does not vary with the shape of its batch.
+            scores = (vectors * centroids[nearest]).sum(axis=1, dtype=float).clip(0, 1)
             verdicts = {"lang_pred": names.take(nearest), "score": scores}
             rejected = scores + 1e-5 < min_cosines[nearest]
             yield pa.record_batch({"doc_id": batch["doc_id"], **verdicts, "rejected": rejected})

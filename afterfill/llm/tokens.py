@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from afterfill.llm.batches import bounds_of, coded_words, ranges, slices, text_bytes
-from afterfill.llm.corpus import documents
+from afterfill.llm.corpus import documents, share
 
 # A worker remembers the ids of at most this many words, none longer than LONGEST_REMEMBERED characters.
 REMEMBERED_WORDS = 600_000
@@ -100,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     as little-endian unsigned 32-bit numbers. A null or empty text gives one piece holding only ``end_id``. Every row
     is encoded, even if it repeats another or its id is null. ``tokenizer_file`` need only exist where this is called.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    encoder = share(docs.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):

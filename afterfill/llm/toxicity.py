@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterfill.llm.batches import coded_words, hashed_words, owners_of, slices
-from afterfill.llm.corpus import documents, lookup_side, typed_columns
+from afterfill.llm.corpus import documents, lookup_side, share, typed_columns
 from afterfill.llm.kneser_ney import WORD_BITS, WORD_MASK, BigramModels, places_in
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.workspace import stage
@@ -54,7 +54,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 1_000_00
     """
     examples = _examples(documents(docs), labels)
     classes = _class_models(_most_frequent(_counts(examples), max_entries))
-    likelihoods = _likelihoods(examples, docs.sparkSession.sparkContext.broadcast(classes))
+    likelihoods = _likelihoods(examples, share(docs.sparkSession, classes))
     histogram = project(likelihoods, "toxic", evidence=f"round({_EVIDENCE}, 2)").groupBy("evidence", "toxic").count()
     return ToxicityModel(classes, *_logistic_curve(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T))
 
@@ -65,7 +65,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text decides; words are its lower-cased runs of letters and digits. A text without any, null included,
     counts as one empty word. A model without examples scores 0.5. Repeated rows and null ids are passed on.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.classes)
+    shared = share(docs.sparkSession, model.classes)
     likelihoods = _likelihoods(documents(docs).select("doc_id", "text"), shared)
     return derive(likelihoods, score=f"1 / (1 + exp(-({model.slope!r}D * {_EVIDENCE} + {model.intercept!r}D)))")
 
