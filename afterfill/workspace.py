@@ -1,6 +1,8 @@
 """Shared storage: the cluster's checkpoint folder, and file access that works in tasks too."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -28,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="afterfill-"))
+        own_folder = tempfile.mkdtemp(prefix="afterfill-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
