@@ -89,7 +89,7 @@ class CashPlan(Plan):
 
     @step
     def report_lines(self) -> DataFrame:
-        return read_reports(self.archive, self.kinds, MONEY)
+        return read_reports(self.archive, self.kinds, MONEY).drop("layout", "sheet_name", "balance")
 
     @step
     def rows(self) -> DataFrame:

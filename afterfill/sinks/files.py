@@ -61,7 +61,10 @@ def deliver(
     write_records(records, formats, root)
     if not used_before:
         return
-    listings = {folder: list_files(spark, f"{root}/{folder}") for folder in used_before}
+    wanted = "true"
+    if scope.days and all("{day}" in "".join(each.path.split("/")[1:3]) for each in formats):
+        wanted = f"file_path RLIKE '{'|'.join(f'{day:%Y%m%d}' for day in scope.days)}'"
+    listings = {folder: list_files(spark, f"{root}/{folder}", wanted) for folder in used_before}
     listed = (project(files, file_path=f"{literal(f'{name}/')} || file_path") for name, files in listings.items())
     stale = _stale_files(stage(stack(listed)), records, formats, scope, days)
     stale = stale if only is None else mapped_rows(stale, only, only.columns)
