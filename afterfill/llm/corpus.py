@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterfill.operators.relational.frames import derive, project, summarise
+from afterfill.operators.relational.lookups import BROADCAST_ROWS
 from afterfill.workspace import stage
 
 DOCUMENT_COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -17,9 +18,6 @@ DOCUMENT_COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "sou
 # Tells rows apart even where ids are null or repeated. It is never null, and equal only for rows that repeat.
 ROW_KEY = "concat_ws(':', doc_id, xxhash64(text, isnull(text), lang, isnull(lang), source))"
 
-# The most rows of a few short columns that are sent to every executor.
-BROADCAST_ROWS = 500_000
-
 
 def typed_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Only the named columns, with the given types. The first of equal names counts; a missing one is null."""
@@ -97,4 +95,6 @@ def running_total(rows: DataFrame, keys: Sequence[str], lane: str, order: str, a
         lane_start=f"sum(total) OVER ({by_key} ORDER BY lane ROWS UNBOUNDED PRECEDING) - total",
     )
     within = f"sum({amount}) OVER (PARTITION BY {', '.join(group)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    return derive(rows.join(lanes, group), **{name: f"lane_start + {within} - {amount}"}).drop("lane", "lane_start")
+    # The window needs this shuffle anyway, and exploded rows look small enough for Spark to broadcast them instead.
+    joined = rows.join(lanes.hint("merge"), group)
+    return derive(joined, **{name: f"lane_start + {within} - {amount}"}).drop("lane", "lane_start")

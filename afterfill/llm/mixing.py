@@ -6,7 +6,8 @@
 3. A source's slots are numbered across shards and mapped to block indexes by a permutation keyed on source and epoch.
 4. Slots are joined to blocks by source and index.
 
-Only ids and sizes pass through these steps. Texts are fetched at the end, by the outputs that need them.
+Only ids and sizes pass through these steps. Texts are fetched at the end, by the outputs that need them. One task
+works out the targets, from one row per source.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterfill.llm.corpus import keyed_documents, let, lookup_side, running_total, with_text
+from afterfill.llm.corpus import keyed_documents, let, running_total, with_text
 from afterfill.operators.relational.frames import derive, project, summarise
+from afterfill.operators.relational.lookups import broadcast_if_few
 from afterfill.workspace import stage
 
 # A source is laid out in this many independent parts, so a hot source is shared by as many tasks.
@@ -57,10 +59,12 @@ class Mix:
         self._docs, self._recipe = keyed_documents(docs), recipe
         size = r"bigint(regexp_count(coalesce(text, ''), r'\S+'))"
         sizes = stage(project(self._docs, "doc_id", "row_key", "source", source_key=_SOURCE_KEY, size=size))
-        self._sources = lookup_side(_targets(sizes, recipe))
+        sources = stage(_targets(sizes, recipe))
+        # A broadcast hint would pass on to the rows exploded from the sources, so only the joins get it.
+        self._sources = broadcast_if_few(sources)
         lane = f"pmod(xxhash64({recipe.seed}, row_key), {LANES})"
         self._placed = stage(running_total(sizes, ["source_key"], lane, "xxhash64(row_key), row_key", "size", "start"))
-        self._slots = _slots(stage(_shard_counts(self._sources, recipe)), self._sources, recipe)
+        self._slots = _slots(stage(_shard_counts(sources, recipe)), self._sources, recipe)
 
     def segments(self) -> DataFrame:
         """A row for each stretch of a document in the mix.
