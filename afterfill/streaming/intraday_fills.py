@@ -1,8 +1,8 @@
 """The intraday fills feed, kept current as blotter snapshots arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from afterfill.functions.sql import one_of
 from afterfill.operators.relational.asof import distinct_dates
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.operators.trades.feed_files import INTRADAY_FILE
@@ -35,15 +35,16 @@ class IntradayFills(StreamJob):
 
     def update(self, batch: DataFrame) -> None:
         close_table, message_table = self._table("market_closes", "trade_date"), self._table("orders", "trade_date")
-        arrived = stage(market_closes(batch))
-        dates = distinct_dates(arrived, "trade_date")
-        best = {"is_trading_day": "bool_or(is_trading_day)", "snapshot_at": "max(snapshot_at)"}
-        closes = stage(summarise(with_stored(arrived, close_table, dates), ["trade_date", "cut_off"], **best))
-        messages = stage(closing_messages(with_stored(batch, message_table, dates), closes).distinct())
+        closes = stage(market_closes(batch))
+        dates = distinct_dates(closes, "trade_date")
+        if close_table.exists:
+            best = {"is_trading_day": "bool_or(is_trading_day)", "snapshot_at": "max(snapshot_at)"}
+            closes = stage(summarise(with_stored(closes, close_table, dates), ["trade_date", "cut_off"], **best))
+        messages = stage(closing_messages(with_stored(batch, message_table, dates), closes))
 
         def update_feed() -> None:
             trading_days = closes.where("is_trading_day").select("trade_date")
-            orders = closing_orders(messages.where(one_of("trade_date", distinct_dates(trading_days, "trade_date"))))
+            orders = closing_orders(messages.join(F.broadcast(trading_days), "trade_date", "left_semi"))
             plan = TradePlan(self.inputs).given(closing=orders)
             feed = intraday_feed(plan.trades, plan.accounts, ["filled"])
             self.result.replace_dates(feed.drop("feed_variant", "trs_id"), dates)
@@ -57,5 +58,5 @@ class IntradayFills(StreamJob):
             self.inputs.spark,
             update_feed,
             lambda: close_table.replace_dates(closes),
-            lambda: message_table.replace_dates(messages, dates),
+            lambda: message_table.replace_dates(messages.distinct(), dates),
         )
