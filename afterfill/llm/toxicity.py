@@ -22,9 +22,9 @@ from afterfill.llm.batches import coded_words, hashed_words, owners_of, slices
 from afterfill.llm.corpus import documents, lookup_side, share, typed_columns
 from afterfill.llm.kneser_ney import WORD_BITS, WORD_MASK, BigramModels, places_in
 from afterfill.operators.relational.frames import derive, project, summarise
-from afterfill.workspace import stage
+from afterfill.workspace import passing_folder
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # An expression is typical if a G-test at the 1% level shows it to be this many times as frequent in toxic texts.
 TYPICAL_RATIO = 3
 G_TEST_LIMIT = 6.63
@@ -54,9 +54,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 1_000_00
     """
     examples = _examples(documents(docs), labels)
     classes = _class_models(_most_frequent(_counts(examples), max_entries))
-    likelihoods = _likelihoods(examples, share(docs.sparkSession, classes))
-    histogram = project(likelihoods, "toxic", evidence=f"round({_EVIDENCE}, 2)").groupBy("evidence", "toxic").count()
-    return ToxicityModel(classes, *_logistic_curve(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T))
+    shared = share(docs.sparkSession, classes)
+    margins = project(_likelihoods(examples, shared), "toxic", evidence=f"round({_EVIDENCE}, 2)")
+    histogram = sorted(margins.groupBy("evidence", "toxic").count().collect())
+    shared.unpersist()
+    return ToxicityModel(classes, *_logistic_curve(*np.array(histogram, float).reshape(-1, 3).T))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -122,10 +124,12 @@ def _counts(examples: DataFrame) -> DataFrame:
 
 def _most_frequent(counts: DataFrame, max_entries: int) -> pa.Table:
     """Whole levels of frequency from the top, as many as fit, so that nothing has to be sorted or collected first."""
-    levelled = stage(derive(counts, level="int(log2(ordinary + toxic) * 16)"))
-    levels = summarise(levelled, ["level"], n_entries="count(*)")
-    fitting = derive(levels, n_above="sum(n_entries) OVER (ORDER BY level DESC)").where(f"n_above <= {max_entries}")
-    return levelled.join(F.broadcast(fitting), "level", "left_semi").toArrow().sort_by("key")
+    with passing_folder(counts.sparkSession, "counts") as folder:
+        counts.write.parquet(folder)
+        levelled = derive(counts.sparkSession.read.parquet(folder), level="int(log2(ordinary + toxic) * 16)")
+        levels = summarise(levelled, ["level"], n_entries="count(*)")
+        fitting = derive(levels, n_above="sum(n_entries) OVER (ORDER BY level DESC)").where(f"n_above <= {max_entries}")
+        return levelled.join(F.broadcast(fitting), "level", "left_semi").toArrow().sort_by("key")
 
 
 def _class_models(entries: pa.Table) -> BigramModels:
