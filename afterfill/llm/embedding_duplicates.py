@@ -3,6 +3,9 @@
 Equal vectors are first counted and kept once. Each distinct vector lives in its nearest cell and visits as many cells
 as the target recall needs. A cell's residents and visitors are cut into blocks, so a crowded cell is shared by many
 tasks. A task multiplies two blocks and returns a link count and one partner per vector, never the pairs.
+
+A huge group of near copies would still take quadratic time. Such a crowd gets a cell of its own beside the grid: its
+members are known to link with each other, and are compared only with the outsiders that come close.
 """
 
 import math
@@ -14,9 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from afterfill.llm.batches import bounds_of
 from afterfill.llm.classes import class_roots, with_classes
 from afterfill.llm.corpus import lookup_side, share, typed_columns
-from afterfill.llm.multi_index import MultiIndex, scaled_rows, unit_rows
+from afterfill.llm.multi_index import Crowds, MultiIndex, scaled_rows, unit_rows
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.workspace import stage
 
@@ -26,6 +30,7 @@ MAX_CODEWORDS = 1024
 _IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
 _FINGERPRINT = "concat_ws(':', hex(xxhash64(embedding)), hex(xxhash64(size(embedding), embedding)))"
 _CHUNK_ROWS = 512
+_MIN_CROWD_IN_SAMPLE = 8
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,8 @@ class Search:
     """Vectors are linked from a cosine of ``threshold``; the search aims at ``target_recall`` right at it.
 
     The codebooks are fitted on at most ``sample_size`` distinct vectors, chosen by hash, and sized for about
-    ``cell_size`` vectors per cell. A task compares about ``block_size`` residents with four times as many visitors.
+    ``cell_size`` vectors per cell; a tight group of more is a crowd. A task compares about ``block_size`` residents
+    with four times as many visitors.
     """
 
     threshold: float = 0.9
@@ -51,12 +57,13 @@ def link_embeddings(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     nothing, and neither do vectors of different lengths. Repeated rows are copies and link with each other.
     A component whose ids are all null has a null id.
     """
-    kind = "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
-    rows = typed_columns(vectors, {"vec_id": "bigint", "embedding": kind})
-    rows = derive(rows, fingerprint=f"IF({_IS_USABLE}, {_FINGERPRINT}, NULL)")
+    rows = _fingerprinted(vectors)
     distinct = stage(summarise(rows.where(_IS_USABLE), ["fingerprint", "embedding"], copies="count(*)"))
 
-    found = stage(_verified(_tiles(stage(_with_cells(distinct, search)), search.block_size), search.threshold))
+    indexed = stage(_with_cells(distinct, search))
+    visitors = derive(indexed, cell="explode(cells)").where("cell >= 0 OR cell <> home")
+    tiles = _tiles(derive(indexed, cell="home"), visitors, search.block_size)
+    found = stage(_verified(tiles, search.threshold).unionByName(_crowd_links(indexed)))
     roots = class_roots(found.where("fingerprint <> partner").select("fingerprint", "partner"))
     degrees = lookup_side(summarise(found, ["fingerprint"], n_links="sum(n_linked) - 1").where("n_links > 0"))
     return project(
@@ -68,47 +75,81 @@ def link_embeddings(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     )
 
 
-def _fitted_index(distinct: DataFrame, search: Search) -> tuple[MultiIndex, int]:
-    """The index, and how many cells each vector visits."""
-    n_vectors = distinct.count()
-    lucky = distinct.where(f"pmod(xxhash64(fingerprint), {max(n_vectors, 1)}) < {search.sample_size}")
+def measure_recall(vectors: DataFrame, linked: DataFrame, search: Search = Search(), every: int = 50) -> float:
+    """The share of the true links that ``linked``, a result of ``link_embeddings``, has; 1 if there are none.
+
+    The rows whose id is divisible by ``every`` are compared with all rows, block against block.
+    """
+    usable, is_query = _fingerprinted(vectors).where(_IS_USABLE), f"vec_id % {every} = 0"
+    in_one_cell = derive(usable, copies="1L", cells="array(0)", home="0", cell="0")
+    queries = in_one_cell.where(is_query)
+    exact = _verified(_tiles(in_one_cell, queries, search.block_size), search.threshold)
+    n_true = exact.selectExpr("coalesce(sum(n_linked), 0)").first()[0] - queries.count()
+    return linked.where(is_query).selectExpr("sum(n_links)").first()[0] / n_true if n_true else 1.0
+
+
+def _fingerprinted(vectors: DataFrame) -> DataFrame:
+    kind = "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
+    rows = typed_columns(vectors, {"vec_id": "bigint", "embedding": kind})
+    return derive(rows, fingerprint=f"IF({_IS_USABLE}, {_FINGERPRINT}, NULL)")
+
+
+def _fitted_index(distinct: DataFrame, search: Search) -> tuple[MultiIndex, int, Crowds]:
+    """The index, how many of its cells each vector visits, and the crowds that are kept out of it."""
+    n_vectors = max(distinct.count(), 1)
+    lucky = distinct.where(f"pmod(xxhash64(fingerprint), {n_vectors}) < {search.sample_size}")
     lists = lucky.orderBy("fingerprint").limit(search.sample_size).toArrow()["embedding"].combine_chunks()
     lists = lists if len(lists) else pa.array([[1.0]])
     usual_width = int(np.bincount(lists.value_lengths()).argmax())
     sample = unit_rows(scaled_rows(pc.list_slice(lists, 0, usual_width)), max(usual_width, 2))
+
+    min_members = max(search.cell_size * len(sample) / n_vectors, _MIN_CROWD_IN_SAMPLE)
+    crowds = Crowds.find(sample, search.threshold, min_members)
+    sample = np.vstack([sample[~crowds.locate(sample)[0].any(axis=1)], crowds.centres])
     index = MultiIndex.fit(sample, min(max(math.isqrt(n_vectors // search.cell_size) + 1, 4), MAX_CODEWORDS))
-    return index, index.cells_for_recall(sample, search.threshold, search.target_recall)
+    return index, index.cells_for_recall(sample, search.threshold, search.target_recall), crowds
 
 
 def _with_cells(distinct: DataFrame, search: Search) -> DataFrame:
-    index, n_cells = _fitted_index(distinct, search)
-    shared = share(distinct.sparkSession, index)
+    """Add the ``cells`` of each vector, its home first. Crowds have the cells -1, -2 and so on."""
+    shared = share(distinct.sparkSession, _fitted_index(distinct, search))
+
+    def cells_of(lists: pa.Array) -> pa.Array:
+        index, n_cells, crowds = shared.value
+        units = unit_rows(scaled_rows(lists), index.width)
+        is_member, is_close = crowds.locate(units * (lists.value_lengths().to_numpy() == index.width)[:, None])
+        in_grid = index.nearest_cells(units, n_cells)
+        beside_grid = np.broadcast_to(-1 - np.arange(len(crowds.centres)), is_member.shape)
+        wanted = np.hstack([is_member, np.broadcast_to(~is_member.any(axis=1)[:, None], in_grid.shape), is_close])
+        cells = np.hstack([beside_grid, in_grid, beside_grid])[wanted]
+        return pa.ListArray.from_arrays(bounds_of(wanted.sum(axis=1)), cells.astype(np.int32))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _CHUNK_ROWS):
                 chunk = batch.slice(start, _CHUNK_ROWS)
-                units = unit_rows(scaled_rows(chunk["embedding"]), shared.value.width)
-                cells = pa.FixedSizeListArray.from_arrays(shared.value.nearest_cells(units, n_cells).ravel(), n_cells)
-                yield chunk.append_column("cells", cells.cast(pa.list_(pa.int32())))
+                yield chunk.append_column("cells", cells_of(chunk["embedding"]))
 
-    return distinct.mapInArrow(assign, ", ".join([*map(" ".join, distinct.dtypes), "cells array<int>"]))
+    assigned = distinct.mapInArrow(assign, ", ".join([*map(" ".join, distinct.dtypes), "cells array<int>"]))
+    return derive(assigned, home="cells[0]")
 
 
-def _tiles(indexed: DataFrame, block_size: int) -> DataFrame:
+def _crowd_links(indexed: DataFrame) -> DataFrame:
+    """What ``_verified`` would find among the members of each crowd."""
+    members = indexed.where("home < 0").select("home", "fingerprint", "copies")
+    crowds = summarise(members, ["home"], n_linked="sum(copies)", partner="min(fingerprint)")
+    return members.join(lookup_side(crowds), "home").select("fingerprint", "n_linked", "partner")
+
+
+def _tiles(residents: DataFrame, visitors: DataFrame, block_size: int) -> DataFrame:
     """Bring each block of a cell's residents together with each block of its visitors. Only residents keep cells."""
-    residents = derive(indexed, cell="cells[0]", home="cells[0]")
-    visitors = derive(indexed, cell="explode(cells)", home="cells[0]").drop("cells")
-    loads = summarise(
-        visitors,
-        ["cell"],
-        n_resident_blocks=f"ceil(count_if(cell = home) / {block_size})",
-        n_visitor_blocks=f"ceil(count(*) / {4 * block_size})",
-    )
-    loads = lookup_side(loads.where("n_resident_blocks > 0"))
+    housed = summarise(residents, ["cell"], n_resident_blocks=f"ceil(count(*) / {block_size})")
+    visited = summarise(visitors, ["cell"], n_visitor_blocks=f"ceil(count(*) / {4 * block_size})")
+    loads = lookup_side(housed.join(visited, "cell"))
     own, every = "pmod(xxhash64(fingerprint), n_{}_blocks)".format, "explode(sequence(0L, n_{}_blocks - 1))".format
     residents = derive(residents.join(loads, "cell"), resident_block=own("resident"), visitor_block=every("visitor"))
     visitors = derive(visitors.join(loads, "cell"), resident_block=every("resident"), visitor_block=own("visitor"))
+    visitors = visitors.drop("cells")
     return residents.unionByName(visitors, allowMissingColumns=True).drop("n_resident_blocks", "n_visitor_blocks")
 
 
@@ -125,12 +166,13 @@ def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
         # A visitor counts every link it finds. A resident counts only those it will not find on a visit of its own.
         visitor_counts = np.zeros(len(visitors), np.int64)
         resident_counts, classes = np.zeros(len(residents), np.int64), np.arange(len(residents))
-        copies, visited = residents["copies"].to_numpy(), np.array(residents["cells"].to_pylist())
-        partners = np.zeros(len(visitors), np.int64)
+        copies, partners = residents["copies"].to_numpy(), np.zeros(len(visitors), np.int64)
+        visits = residents["cells"].combine_chunks()
+        visited, visiting = visits.flatten().to_numpy(), pc.list_parent_indices(visits).to_numpy()
         for row, (home, n_copies) in enumerate(zip(visitors["home"].to_pylist(), visitors["copies"].to_pylist())):
             met = np.flatnonzero(linked[row])
             visitor_counts[row], partners[row] = copies[met].sum(), met[0]
-            resident_counts[met[(visited[met] != home).all(axis=1)]] += n_copies
+            resident_counts[met[~np.isin(met, visiting[visited == home])]] += n_copies
             if (classes[met] != classes[met[0]]).any():
                 classes[np.isin(classes, classes[met])] = classes[met[0]]
         was_met = linked.any(axis=0)

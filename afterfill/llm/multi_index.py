@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 _CALIBRATION_QUERIES = 4000
+_CROWD_CANDIDATES = 512
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,36 @@ class MultiIndex:
         return n_cells
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """The centres of large, tight groups of vectors, which would swamp the cells they fall in.
+
+    By the triangle inequality, vectors within half the threshold's angle of a centre (a cosine of ``inner``) all link
+    with each other, and none of them links with a vector beyond three halves of it (``outer``).
+    """
+
+    centres: np.ndarray
+    inner: float
+    outer: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, threshold: float, min_members: float) -> "Crowds":
+        angle, centres, is_free = np.arccos(threshold), [], np.ones(len(sample), bool)
+        inner, outer = np.cos(angle / 2) + _ROUNDING, np.cos(min(1.5 * angle, np.pi)) - _ROUNDING
+        for candidates in np.array_split(sample[:_CROWD_CANDIDATES], 8):
+            for is_near in candidates @ sample.T >= inner:
+                if (is_near & is_free).sum() >= min_members:
+                    centres.extend(unit_rows(sample[is_near & is_free].sum(axis=0, keepdims=True)))
+                    is_free &= ~is_near & (sample @ centres[-1] < inner)
+        return cls(np.reshape(centres, (-1, sample.shape[1])), inner, outer)
+
+    def locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector and crowd: whether it is a member, of one at most, and whether it is close outside."""
+        cosines = vectors @ self.centres.T
+        is_member = (cosines >= self.inner) & ((cosines >= self.inner).cumsum(axis=1) == 1)
+        return is_member, (cosines >= self.outer) & ~is_member
+
+
 def scaled_rows(vectors: pa.Array) -> np.ndarray:
     """Lists as rows of doubles, padded with zeros and scaled by a power of two so that their squares stay finite."""
     sizes = vectors.value_lengths().to_numpy()

@@ -1,7 +1,8 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from afterfill.llm.embedding_duplicates import Search, link_embeddings
+from afterfill.llm.embedding_duplicates import Search, link_embeddings, measure_recall
 from afterfill.llm.multi_index import MultiIndex, unit_rows
 from tests.llm.corpora import by_id, with_clashing_columns
 
@@ -37,23 +38,36 @@ def test_recall_is_met_right_at_the_threshold_and_nothing_below_is_linked(spark)
     sideways = unit_rows(noise - originals * (noise * originals).sum(axis=1, keepdims=True))
     cosines = np.repeat([0.9001, 0.8999], [1000, 500])[:, None]
     vectors = np.vstack([originals, cosines * originals + np.sqrt(1 - cosines**2) * sideways])
-    rows = by_id(link_embeddings(embeddings(spark, vectors), Search(cell_size=32, sample_size=1000)))
+    linked = link_embeddings(embeddings(spark, vectors), Search(cell_size=32, sample_size=1000))
+    rows = by_id(linked)
     found, true = np.array([rows[n].n_links for n in range(3000)]), all_links(vectors).sum(axis=1)
     assert (found <= true).all() and found.sum() >= 0.95 * true.sum() > 0
+    assert measure_recall(embeddings(spark, vectors), linked, every=2) == found[::2].sum() / true[::2].sum()
 
 
-def test_crowded_cells_are_split_without_losing_or_doubling_links(spark):
+@pytest.mark.parametrize("cell_size", [1000, 16], ids=["in blocks", "as crowds"])
+def test_crowded_cells_are_split_without_losing_or_doubling_links(spark, cell_size):
     chance = np.random.default_rng(2)
-    crowd = 1 + 0.1 * chance.normal(size=(150, 16))
+    crowd = 1 + np.linspace(0.05, 0.6, 150)[:, None] * chance.normal(size=(150, 16))
+    crowd[::2, :4] += 1
     arc = np.pad([[np.cos(angle), np.sin(angle)] for angle in np.arange(10) * 0.25], ((0, 0), (0, 14)))
     vectors = chance.permutation(np.vstack([crowd, crowd[:20], 3 * crowd[:5], arc, chance.normal(size=(100, 16))]))
-    rows = by_id(link_embeddings(embeddings(spark, vectors), Search(target_recall=1.0, block_size=8)))
+    search = Search(target_recall=1.0, cell_size=cell_size, block_size=8)
+    rows = by_id(link_embeddings(embeddings(spark, vectors), search))
     links = all_links(vectors)
     assert [rows[n].n_links for n in range(len(vectors))] == links.sum(axis=1).tolist()
     assert [rows[n].component_id for n in range(len(vectors))] == least_reachable(links)
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows.values())
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    components = "transform(sequence(1, 8), i -> IF(id % 50 = 0, 0, 20) + pmod(hash(id, i), 2001) / 1000 - 1)"
+    vectors = spark.range(100_000).selectExpr("id AS vec_id", f"{components} AS embedding")
+    crowd = link_embeddings(vectors).where("vec_id % 50 > 0")
+    fewest_links, n_components = crowd.selectExpr("min(n_links)", "count(DISTINCT component_id)").first()
+    assert 97_999 <= fewest_links < 98_020 and n_components == 1
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, 5.0], [-1.0, 5.0], [2.0, 2.1]]
