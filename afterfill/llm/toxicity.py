@@ -49,15 +49,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 1_000_00
 
     Bigrams are counted over all those texts, each once per text and copies once, so that a single rant does not look
     like a habit. The model lists the ``max_entries`` most frequent words and bigrams, which bounds what is collected
-    and broadcast; others are scored by backing off. Null labels and ids teach nothing, and of conflicting labels the
-    toxic one holds.
+    and broadcast; others are scored by backing off. Null labels and ids teach nothing, a row repeated under its own id
+    counts again, and of conflicting labels the toxic one holds.
     """
     examples = _examples(documents(docs), labels)
     classes = _class_models(_most_frequent(_counts(examples), max_entries))
     shared = share(docs.sparkSession, classes)
     margins = project(_likelihoods(examples, shared), "toxic", evidence=f"round({_EVIDENCE}, 2)")
     histogram = sorted(margins.groupBy("evidence", "toxic").count().collect())
-    shared.unpersist()
+    shared.destroy()
     return ToxicityModel(classes, *_logistic_curve(*np.array(histogram, float).reshape(-1, 3).T))
 
 
@@ -123,30 +123,34 @@ def _counts(examples: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, max_entries: int) -> pa.Table:
-    """Whole levels of frequency from the top, as many as fit, so that nothing has to be sorted or collected first."""
+    """Whole levels of frequency from the top, as many as fit; words come first, and each kind is sorted by key."""
     with passing_folder(counts.sparkSession, "counts") as folder:
         counts.write.parquet(folder)
         levelled = derive(counts.sparkSession.read.parquet(folder), level="int(log2(ordinary + toxic) * 16)")
         levels = summarise(levelled, ["level"], n_entries="count(*)")
         fitting = derive(levels, n_above="sum(n_entries) OVER (ORDER BY level DESC)").where(f"n_above <= {max_entries}")
-        return levelled.join(F.broadcast(fitting), "level", "left_semi").toArrow().sort_by("key")
+        figures = {name: f"float({name})" for name in counts.columns if name not in ("is_word", "key")}
+        kept = project(levelled.join(F.broadcast(fitting), "level", "left_semi"), "is_word", "key", **figures)
+        return kept.orderBy(F.desc("is_word"), "key").toArrow()
 
 
 def _class_models(entries: pa.Table) -> BigramModels:
     def columns(table: pa.Table, *names: str) -> np.ndarray:
-        return np.column_stack([table[name].to_numpy() for name in names])
-
-    word_rows, bigram_rows = entries.filter(pc.field("is_word")), entries.filter(~pc.field("is_word"))
-    words, shared = word_rows["key"].to_numpy(), word_rows["contexts"].to_numpy()
-    bigram_rows = bigram_rows.filter(places_in(words, bigram_rows["key"].to_numpy() >> WORD_BITS) < len(words))
-    bigrams, counts = bigram_rows["key"].to_numpy(), columns(bigram_rows, "ordinary", "toxic")
+        return np.column_stack([table[name].to_numpy() for name in names]).astype(float)
+
+    n_words = np.count_nonzero(entries["is_word"])
+    word_rows, bigram_rows = entries.slice(0, n_words), entries.slice(n_words)
+    words, shared = word_rows["key"].to_numpy(), columns(word_rows, "contexts")[:, 0]
+    follows_word = places_in(words, bigram_rows["key"].to_numpy() >> WORD_BITS) < len(words)
+    bigrams = bigram_rows["key"].to_numpy()[follows_word]
+    counts, n_settings = np.hsplit(columns(bigram_rows, "ordinary", "toxic", "n_settings")[follows_word], [2])
     occurrences = columns(word_rows, "ordinary", "toxic")
     continuations = columns(word_rows, "ordinary_contexts", "toxic_contexts")
 
     # A class's own counts are scaled up to the size of the pool, to stand beside the pooled ones.
     sizes = (occurrences.sum(axis=0) + 1) / (occurrences.sum() + 2)
     typical_words = _is_typical(continuations, sizes)
-    is_phrase = _is_typical(counts, sizes) & (bigram_rows["n_settings"].to_numpy() >= MIN_SETTINGS)
+    is_phrase = _is_typical(counts, sizes) & (n_settings[:, 0] >= MIN_SETTINGS)
     typical_bigrams = is_phrase | np.isin(bigrams & WORD_MASK, words[typical_words])
     listed = np.bincount(places_in(words, bigrams >> WORD_BITS), counts.sum(axis=1), len(words))
     return BigramModels.estimate(
