@@ -12,10 +12,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from afterfill.llm.batches import eight_byte_windows, padded_lower, slices, text_bytes
 from afterfill.llm.corpus import documents, lookup_side, share
 from afterfill.operators.relational.frames import derive, project, summarise
+from afterfill.workspace import stage
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -111,12 +113,15 @@ def _inverse_frequencies(texts: DataFrame, n_features: int) -> np.ndarray:
 
 
 def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
-    """Each language's distinct texts with the least hashes. Only hashes are ranked, and each task prunes its own."""
-    ranked = derive(labelled.drop("text").distinct(), place="row_number() OVER (PARTITION BY lang ORDER BY luck)")
-    limits = lookup_side(summarise(ranked.where(f"place <= {max_examples}"), ["lang"], last_luck="max(luck)"))
-    if limits.count() > MAX_LANGUAGES:
+    """Each language's distinct texts with the least hashes. Only about twice as many hashes as that are ranked."""
+    hashes = stage(labelled.drop("text"))
+    sizes = lookup_side(summarise(hashes, ["lang"], n_texts="approx_count_distinct(luck)"))
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    chosen = labelled.join(limits, "lang").where("luck <= last_luck")
+    likely = hashes.join(sizes, "lang").where(f"(luck / {2.0**64}D + 0.5) * n_texts <= {2 * max_examples + 20}")
+    ranked = derive(likely.distinct(), place="row_number() OVER (PARTITION BY lang ORDER BY luck)")
+    limits = summarise(ranked.where(f"place <= {max_examples}"), ["lang"], last_luck="max(luck)")
+    chosen = labelled.join(F.broadcast(limits), "lang").where("luck <= last_luck")
     return chosen.select("lang", "luck", "text").distinct()
 
 
