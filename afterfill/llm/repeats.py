@@ -32,7 +32,7 @@ _TEXT_KEY = {"owner": "coalesce(doc_id, xxhash64(text))", "checksum": "hash(text
 # A suffix's payload is its text's key and its place there, followed by the bytes before it.
 _PLACE = "<qii"
 _SPAN = np.dtype([("owner", "<i8"), ("checksum", "<i4"), ("start", "<i4"), ("stop", "<i4")])
-_PARCEL = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "settled": pa.binary()})
+_PARCEL = pa.schema({"bucket": pa.int32(), "run": pa.binary(), "settled": pa.binary()})
 
 Places = dict[tuple[bytes, bytes], list[tuple[int, int, int]]]
 
@@ -68,8 +68,9 @@ def remove_repeats(
         return pa.table({name: spans[name].copy() for name in _SPAN.names})
 
     # In a fixed order, a task that is run again makes the very same runs, some of which may have been merged already.
-    parcels = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, "bucket long, run binary, settled binary")
-    spans = parcels.groupBy("bucket").applyInArrow(merge, "owner long, checksum int, start int, stop int")
+    parcels = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, "bucket int, run binary, settled binary")
+    buckets = parcels.repartitionById(n_buckets, "bucket").groupBy("bucket")
+    spans = buckets.applyInArrow(merge, "owner long, checksum int, start int, stop int")
     marked = docs.join(lookup_side(_maximal_spans(spans), "size(removed)"), list(_TEXT_KEY), "left")
     start = "coalesce(get(removed, gap - 1).stop, 0)"
     piece = f"string(substring(content, {start} + 1, coalesce(get(removed, gap).start, length(content)) - {start}))"

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from afterfill.llm.repeats import remove_repeats
 from afterfill.llm.string_merge import decode_run, encode_run, merge_runs
 from tests.llm.corpora import by_id, corpus, odd_corpus, prose
+from tests.plans import steps_of, watching_checkpoints
 
 
 def every_window(texts: list[str], length: int) -> list[tuple[list, bytes]]:
@@ -55,6 +56,13 @@ def test_the_loser_tree_sorts_and_gives_the_common_prefixes(runs):
     assert merged == [(prefix, string, string[::-1]) for prefix, string in zip(prefixes, strings)]
 
 
+def test_runs_are_exchanged_once(spark):
+    plans = []
+    with watching_checkpoints(plans.append):
+        remove_repeats(corpus(spark, [prose(n, 100) for n in range(20)]), bucket_bytes=4000)
+    assert sum("run#" in exchange for plan in plans for exchange in steps_of(plan, "Exchange")) == 1
+
+
 def test_odd_rows(spark):
     rows = remove_repeats(odd_corpus(spark)).collect()
     assert len(rows) == 8
