@@ -81,6 +81,22 @@ def lookup_side(rows: DataFrame, weight: str = "1") -> DataFrame:
     return F.broadcast(staged) if size <= BROADCAST_ROWS else staged
 
 
+def fetch(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join wide ``rows`` to the narrow, distinct ``wanted`` ones, shuffling as few of them as possible.
+
+    If those are too many to broadcast, a Bloom filter of fixed size goes in their place and stops most of the other
+    rows before the shuffle. It lets more pass as it fills, but never stops a wanted row.
+    """
+    wanted, listed = stage(wanted), ", ".join(keys)
+    if wanted.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(wanted), list(keys))
+    word = f"pmod(xxhash64({listed}), {BROADCAST_ROWS})"
+    bits = " | ".join(f"shiftleft(1L, hash({probe}, {listed}))" for probe in range(3))
+    sieve = summarise(derive(wanted, sieve_word=word), ["sieve_word"], sieve_bits=f"bit_or({bits})")
+    likely = derive(rows, sieve_word=word).join(F.broadcast(sieve), "sieve_word").where(f"(~sieve_bits & ({bits})) = 0")
+    return likely.drop("sieve_word", "sieve_bits").join(wanted, list(keys))
+
+
 def running_total(rows: DataFrame, keys: Sequence[str], lane: str, order: str, amount: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the earlier rows of the same ``keys``, by ``lane`` and then ``order``.
 

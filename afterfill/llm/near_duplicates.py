@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from afterfill.llm.batches import owners_of, slices
 from afterfill.llm.classes import class_roots, with_classes, with_roots
-from afterfill.llm.corpus import DOCUMENT_COLUMNS, documents, lookup_side
+from afterfill.llm.corpus import DOCUMENT_COLUMNS, documents, fetch, lookup_side
 from afterfill.llm.probminhash import Bags
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.operators.relational.lookups import top_per, unmapped_rows
@@ -136,7 +136,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = docs.join(lookup_side(members.select("member").distinct()), "member", "left_semi")
+    wanted = fetch(docs, members.select("member").distinct(), ["member"])
     return wanted.select("member", "fingerprint", "text").distinct()
 
 

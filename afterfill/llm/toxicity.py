@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterfill.llm.batches import coded_words, hashed_words, owners_of, slices
-from afterfill.llm.corpus import documents, lookup_side, share, typed_columns
+from afterfill.llm.corpus import documents, fetch, share, typed_columns
 from afterfill.llm.kneser_ney import WORD_BITS, WORD_MASK, BigramModels, places_in
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.workspace import passing_folder
@@ -77,7 +77,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = typed_columns(labels, {"doc_id": "bigint", "toxic": "int"}).where("toxic IN (0, 1)")
     hashed = project(docs, "doc_id", "text", content="xxhash64(text)")
     firsts = summarise(hashed.join(marks, "doc_id"), ["content"], doc_id="min(doc_id)", toxic="max(toxic)")
-    return hashed.join(lookup_side(firsts), ["doc_id", "content"]).select("toxic", "text")
+    return fetch(hashed, firsts, ["doc_id", "content"]).select("toxic", "text")
 
 
 def _bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
