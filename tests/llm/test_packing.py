@@ -48,7 +48,7 @@ def test_minimum_slack_beats_first_fit_decreasing():
 @pytest.mark.parametrize("name, by_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_tokenizers_own_ids(name, by_words):
     chance, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
-    pieces = [*"aBßÉÿ×'s7.,!?|  \t\n\v\xa0\x1c\x85Σİ中", "́", " ", "word", "'ll", "<|endoftext|>"]
+    pieces = [*"aBßÉÿ×'s7.,!?|  \t\n\v\xa0\x1c\x85Σİ中", "\u0301", " ", "word", "'ll", "<|endoftext|>"]
     texts = [None, *("".join(chance.choices(pieces, k=size % 40)) for size in range(2000))]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
     ids, bounds = encoder.encode(pa.array(texts))

@@ -53,8 +53,8 @@ def test_unencoded_findings_follow_the_plain_rules(pieces):
         ("".join(f"%{byte:02X}" for byte in KEY.encode()), ["url"]),
         (f"%252541{KEY[1:]}", ["url"] * 3),
         (f"\\u0041&#75;&#x49;\\x41{KEY[4:]}", ["unicode"]),
-        (f"ＡK​{KEY[2:]}", ["unicode"]),
-        (quote(f"Ａ{KEY[1:]}"), ["url", "unicode"]),
+        (f"\uff21K\u200b{KEY[2:]}", ["unicode"]),
+        (quote(f"\uff21{KEY[1:]}"), ["url", "unicode"]),
         (b64(KEY.encode()).rstrip("="), ["base64"]),
         (b64(KEY.encode("utf-16-le")).rstrip("="), ["base64", "unicode"]),
     ],
