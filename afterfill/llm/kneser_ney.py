@@ -1,65 +1,82 @@
-"""Interpolated Kneser-Ney bigram models (Chen and Goodman, 1999), one per class over a common vocabulary."""
+"""Interpolated Kneser-Ney bigram models (Chen and Goodman, 1999), one per class, as a table of terms.
 
-from dataclasses import dataclass
+The log-probability of a word after another is that of an unknown word plus three terms: one for the word, one for
+backing off from the word before it, and one for the bigram. A term that the table does not list is 0. A text's
+log-likelihood can therefore be added up from parts of the table that lie on different machines.
+"""
+
+import math
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
+
+from afterfill.llm.corpus import lookup_side
+from afterfill.operators.relational.frames import derive, project, stack, summarise
 
 DISCOUNT = 0.75
+TERMS_PER_WORD = 3
 # A word is a hash of this many bits. A bigram has its first word above them and its second word in them.
 WORD_BITS = 31
 WORD_MASK = 2**WORD_BITS - 1
+# A bigram is its own term. The two terms of a word are negative: the word plus one of these.
+_WORD_TERM, _BACKOFF_TERM = -(2**WORD_BITS), -(2 ** (WORD_BITS + 1))
+
+_kept = f"greatest({{}} - {DISCOUNT}D, 0)".format
+
+
+def estimate(words: DataFrame, bigrams: DataFrame, classes: Sequence[str]) -> tuple[DataFrame, list[float]]:
+    """Every ``term`` with its ``occurrences`` and a column per class, and each class's log-probability of unknowns.
+
+    ``bigrams`` has bigram, occurrences and each class's count; one is left out unless ``words`` has both its words.
+    ``words`` has word, occurrences, each class's continuation count (the number of distinct words before it) and the
+    ``shared`` one of all classes, to which those back off. Where a word occurs without starting one of ``bigrams``,
+    that mass backs off whole.
+    """
+    unigrams, unknown = _unigrams(words, classes)
+    bigrams = derive(bigrams, context=f"shiftright(bigram, {WORD_BITS})", word=f"bigram & {WORD_MASK}")
+    bigrams = bigrams.join(unigrams.drop("occurrences"), "word")
+    contexts = _contexts(bigrams, unigrams, classes)
+
+    own = {name: f"ln({name}_unigram / {chance!r}D)" for name, chance in zip(classes, unknown)}
+    backoff = {name: f"ln({name}_reserve / ({name}_reserve + {name}_kept))" for name in classes}
+    gain = {name: f"log1p({_kept(name)} / ({name}_reserve * {name}_unigram))" for name in classes}
+    terms = [
+        project(unigrams, "occurrences", term=f"word + {_WORD_TERM}L", **own),
+        project(contexts, "occurrences", term=f"context + {_BACKOFF_TERM}L", **backoff),
+        project(bigrams.join(contexts.drop("occurrences"), "context"), "occurrences", term="bigram", **gain),
+    ]
+    return stack(terms), [math.log(chance) for chance in unknown]
+
+
+def terms_of(vocabulary: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms behind bigrams given as places in ``vocabulary``, and for each bigram the places of its three."""
+    bigrams = vocabulary[firsts] << WORD_BITS | vocabulary[seconds]
+    terms = np.concatenate([vocabulary + _WORD_TERM, vocabulary + _BACKOFF_TERM, bigrams])
+    return terms, np.column_stack([seconds, len(vocabulary) + firsts, np.arange(2 * len(vocabulary), len(terms))])
+
+
+def _unigrams(words: DataFrame, classes: Sequence[str]) -> tuple[DataFrame, list[float]]:
+    """Each class's probability of every word in an unseen context, and of a word that is not listed."""
+    amounts = ["shared", *classes, *map(_kept, classes)]
+    n_shared, *sums = words.selectExpr(*(f"coalesce(double(sum({amount})), 0D)" for amount in amounts)).first()
+    chances, unknown = {}, []
+    for name, total, kept in zip(classes, sums, sums[len(classes) :]):
+        total = max(total, DISCOUNT)
+        unknown.append((1 - kept / total) / (n_shared + 1))
+        chances[f"{name}_unigram"] = f"{_kept(name)} / {total!r}D + shared * {unknown[-1]!r}D"
+    return lookup_side(project(words, "word", "occurrences", **chances)), unknown
 
 
-@dataclass(frozen=True)
-class BigramModels:
-    """Sorted words and bigrams, with a column of numbers per class. A last row serves whatever is not listed."""
-
-    words: np.ndarray
-    unigram_shares: np.ndarray
-    backoff_weights: np.ndarray
-    bigrams: np.ndarray
-    bigram_shares: np.ndarray
-
-    @classmethod
-    def estimate(
-        cls,
-        words: np.ndarray,
-        continuations: np.ndarray,
-        shared: np.ndarray,
-        unlisted: np.ndarray,
-        bigrams: np.ndarray,
-        counts: np.ndarray,
-    ) -> "BigramModels":
-        """Smooth each class's ``counts`` of ``bigrams``, whose first words must be among ``words``.
-
-        A bigram backs off to the class's ``continuations``, the number of distinct words before each word, and those
-        to the ``shared`` ones of all classes. ``unlisted`` says how often each word starts a bigram that is left out;
-        that mass backs off whole.
-        """
-        floor = np.append(shared, 1) / (shared.sum() + 1)
-        own, [left_over] = _discounted(continuations, np.zeros(len(words), np.int64), np.zeros(1))
-        bigram_shares, weights = _discounted(counts, places_in(words, bigrams >> WORD_BITS), np.append(unlisted, 0))
-        return cls(words, own + left_over * floor[:, None], weights, bigrams, bigram_shares)
-
-    def probabilities(self, vocabulary: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        """For each class, the probability of every second word after its first; both index ``vocabulary``."""
-        rows = places_in(self.words, vocabulary)
-        bigram_rows = places_in(self.bigrams, vocabulary[firsts] << WORD_BITS | vocabulary[seconds])
-        backed_off = self.backoff_weights[rows].take(firsts, axis=0) * self.unigram_shares[rows].take(seconds, axis=0)
-        return self.bigram_shares.take(bigram_rows, axis=0) + backed_off
-
-
-def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key among the sorted ``keys``, or the place after the last."""
-    places = np.searchsorted(keys, wanted)
-    return np.where(keys.take(places, mode="clip") == wanted, places, len(keys)) if len(keys) else places
-
-
-def _discounted(counts: np.ndarray, contexts: np.ndarray, unlisted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each count's discounted share of its context, with a last row of zeros, and the share each context has left."""
-    kept = np.maximum(counts - DISCOUNT, 0)
-    totals, kept_totals = (
-        np.column_stack([np.bincount(contexts, column, len(unlisted)) for column in part.T]) for part in (counts, kept)
+def _contexts(bigrams: DataFrame, unigrams: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """For each first word and class: the count that its bigrams have ``kept``, and the ``reserve`` for backing off."""
+    sums = summarise(
+        bigrams,
+        ["context"],
+        listed="sum(occurrences)",
+        **{f"{name}_kept": f"sum({_kept(name)})" for name in classes},
+        **{f"{name}_reserve": f"sum(least({name}, {DISCOUNT}D))" for name in classes},
     )
-    totals = np.maximum(totals + unlisted[:, None], DISCOUNT)
-    return np.pad(kept / totals[contexts], ((0, 1), (0, 0))), 1 - kept_totals / totals
+    known = sums.join(project(unigrams, "occurrences", context="word"), "context")
+    reserve = f"greatest({{}}_reserve + greatest(occurrences - listed, 0), {DISCOUNT}D)".format
+    return lookup_side(derive(known, **{f"{name}_reserve": reserve(name) for name in classes}).drop("listed"))

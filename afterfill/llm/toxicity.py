@@ -8,22 +8,22 @@ its own per class only where the examples show it to be typical of toxic texts.
 all, both models use the same pooled counts, and both back off to those in the end.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from afterfill.llm.batches import coded_words, hashed_words, owners_of, slices
-from afterfill.llm.corpus import documents, fetch, share, typed_columns
-from afterfill.llm.kneser_ney import WORD_BITS, WORD_MASK, BigramModels, places_in
+from afterfill.llm.corpus import documents, fetch, lookup_side, typed_columns
+from afterfill.llm.kneser_ney import TERMS_PER_WORD, WORD_BITS, WORD_MASK, estimate, terms_of
+from afterfill.llm.term_tables import TermTable
 from afterfill.operators.relational.frames import derive, project, summarise
 from afterfill.workspace import passing_folder
 
+CLASSES = ("ordinary", "toxic")
 SLICE_BYTES = 1 << 20
 # An expression is typical if a G-test at the 1% level shows it to be this many times as frequent in toxic texts.
 TYPICAL_RATIO = 3
@@ -37,28 +37,33 @@ _EVIDENCE = "asinh(10 * (toxic_likelihood - ordinary_likelihood))"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ordinary and the toxic model, and the logistic curve that turns their margin into a score."""
+    """Both classes' terms and log-probabilities of an unknown word, and the curve that turns a margin into a score."""
 
-    classes: BigramModels
+    terms: TermTable
+    unknown: Sequence[float]
     slope: float
     intercept: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_entries: int = 1_000_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_broadcast: int = 1_000_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     Bigrams are counted over all those texts, each once per text and copies once, so that a single rant does not look
-    like a habit. The model lists the ``max_entries`` most frequent words and bigrams, which bounds what is collected
-    and broadcast; others are scored by backing off. Null labels and ids teach nothing, a row repeated under its own id
-    counts again, and of conflicting labels the toxic one holds.
+    like a habit. The model is a table in the shared folder that lists every word and bigram seen twice, so it grows
+    with the corpus. At most ``max_broadcast`` of its terms are collected and broadcast, which changes no score.
+    Null labels and ids teach nothing, a row repeated under its own id counts again, and of conflicting labels the toxic
+    one holds.
     """
-    examples = _examples(documents(docs), labels)
-    classes = _class_models(_most_frequent(_counts(examples), max_entries))
-    shared = share(docs.sparkSession, classes)
-    margins = project(_likelihoods(examples, shared), "toxic", evidence=f"round({_EVIDENCE}, 2)")
-    histogram = sorted(margins.groupBy("evidence", "toxic").count().collect())
-    shared.destroy()
-    return ToxicityModel(classes, *_logistic_curve(*np.array(histogram, float).reshape(-1, 3).T))
+    spark, examples = docs.sparkSession, _examples(documents(docs), labels)
+    with passing_folder(spark, "counts") as folder:
+        counts = _counts(examples)
+        counts.write.parquet(folder)
+        terms, unknown = estimate(*_class_counts(spark.read.schema(counts.schema).parquet(folder)), CLASSES)
+        table = TermTable.of(terms, CLASSES, max_broadcast)
+    likelihoods = _likelihoods(project(examples, "text", label="toxic"), table, unknown)
+    margins = project(likelihoods, "label", evidence=f"round({_EVIDENCE}, 2)")
+    histogram = sorted(margins.groupBy("evidence", "label").count().collect())
+    return ToxicityModel(table, unknown, *_logistic_curve(*np.array(histogram, float).reshape(-1, 3).T))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -67,8 +72,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text decides; words are its lower-cased runs of letters and digits. A text without any, null included,
     counts as one empty word. A model without examples scores 0.5. Repeated rows and null ids are passed on.
     """
-    shared = share(docs.sparkSession, model.classes)
-    likelihoods = _likelihoods(documents(docs).select("doc_id", "text"), shared)
+    likelihoods = _likelihoods(documents(docs).select("doc_id", "text"), model.terms, model.unknown)
     return derive(likelihoods, score=f"1 / (1 + exp(-({model.slope!r}D * {_EVIDENCE} + {model.intercept!r}D)))")
 
 
@@ -122,66 +126,47 @@ def _counts(examples: DataFrame) -> DataFrame:
     ).where("ordinary + toxic > 1")
 
 
-def _most_frequent(counts: DataFrame, max_entries: int) -> pa.Table:
-    """Whole levels of frequency from the top, as many as fit; words come first, and each kind is sorted by key."""
-    with passing_folder(counts.sparkSession, "counts") as folder:
-        counts.write.parquet(folder)
-        levelled = derive(counts.sparkSession.read.parquet(folder), level="int(log2(ordinary + toxic) * 16)")
-        levels = summarise(levelled, ["level"], n_entries="count(*)")
-        fitting = derive(levels, n_above="sum(n_entries) OVER (ORDER BY level DESC)").where(f"n_above <= {max_entries}")
-        figures = {name: f"float({name})" for name in counts.columns if name not in ("is_word", "key")}
-        kept = project(levelled.join(F.broadcast(fitting), "level", "left_semi"), "is_word", "key", **figures)
-        return kept.orderBy(F.desc("is_word"), "key").toArrow()
-
-
-def _class_models(entries: pa.Table) -> BigramModels:
-    def columns(table: pa.Table, *names: str) -> np.ndarray:
-        return np.column_stack([table[name].to_numpy() for name in names]).astype(float)
-
-    n_words = np.count_nonzero(entries["is_word"])
-    word_rows, bigram_rows = entries.slice(0, n_words), entries.slice(n_words)
-    words, shared = word_rows["key"].to_numpy(), columns(word_rows, "contexts")[:, 0]
-    follows_word = places_in(words, bigram_rows["key"].to_numpy() >> WORD_BITS) < len(words)
-    bigrams = bigram_rows["key"].to_numpy()[follows_word]
-    counts, n_settings = np.hsplit(columns(bigram_rows, "ordinary", "toxic", "n_settings")[follows_word], [2])
-    occurrences = columns(word_rows, "ordinary", "toxic")
-    continuations = columns(word_rows, "ordinary_contexts", "toxic_contexts")
-
-    # A class's own counts are scaled up to the size of the pool, to stand beside the pooled ones.
-    sizes = (occurrences.sum(axis=0) + 1) / (occurrences.sum() + 2)
-    typical_words = _is_typical(continuations, sizes)
-    is_phrase = _is_typical(counts, sizes) & (n_settings[:, 0] >= MIN_SETTINGS)
-    typical_bigrams = is_phrase | np.isin(bigrams & WORD_MASK, words[typical_words])
-    listed = np.bincount(places_in(words, bigrams >> WORD_BITS), counts.sum(axis=1), len(words))
-    return BigramModels.estimate(
-        words,
-        np.where(typical_words[:, None], continuations / sizes, shared[:, None]),
-        shared,
-        np.maximum(occurrences.sum(axis=1) - listed, 0),
-        bigrams,
-        np.where(typical_bigrams[:, None], counts / sizes, counts.sum(axis=1, keepdims=True)),
+def _class_counts(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The words and bigrams to estimate from. A class's own counts are scaled up, to stand beside the pooled ones."""
+    counts = derive(counts, occurrences="ordinary + toxic")
+    totals = counts.where("is_word").selectExpr(*(f"coalesce(sum({name}), 0) + 1" for name in CLASSES)).first()
+    sizes = [total / sum(totals) for total in totals]
+
+    is_insult = _is_typical("ordinary_contexts", "toxic_contexts", sizes)
+    words = derive(counts.where("is_word"), word="key", typical=is_insult)
+    typical_words = lookup_side(project(words.where("typical"), "word", ends_typically="typical"))
+    bigrams = derive(counts.where("NOT is_word"), word=f"key & {WORD_MASK}").join(typical_words, "word", "left")
+    is_phrase = f"n_settings >= {MIN_SETTINGS} AND {_is_typical(*CLASSES, sizes)}"
+    bigrams = derive(bigrams, typical=f"ends_typically IS TRUE OR ({is_phrase})")
+
+    def per_class(suffix: str, pooled: str) -> dict[str, str]:
+        return {name: f"IF(typical, {name}{suffix} / {size!r}D, {pooled})" for name, size in zip(CLASSES, sizes)}
+
+    return (
+        project(words, "word", "occurrences", shared="contexts", **per_class("_contexts", "contexts")),
+        project(bigrams, "occurrences", bigram="key", **per_class("", "occurrences")),
     )
 
 
-def _is_typical(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    odds = sizes * (1, TYPICAL_RATIO)
-    expected = counts.sum(axis=1, keepdims=True) * odds / odds.sum()
-    g_statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    return (counts[:, 1] > expected[:, 1]) & (g_statistic > G_TEST_LIMIT)
+def _is_typical(ordinary: str, toxic: str, sizes: Sequence[float]) -> str:
+    """SQL for the G-test of two count columns, given each class's share of all words."""
+    odds = {ordinary: sizes[0], toxic: sizes[1] * TYPICAL_RATIO}
+    expected = {count: f"(({ordinary} + {toxic}) * {part / sum(odds.values())!r}D)" for count, part in odds.items()}
+    surprise = " + ".join(f"{count} * ln(greatest({count}, 1) / {expected[count]})" for count in odds)
+    return f"{toxic} > {expected[toxic]} AND 2 * ({surprise}) > {G_TEST_LIMIT}D"
 
 
-def _likelihoods(texts: DataFrame, classes: Broadcast) -> DataFrame:
-    """Replace the column ``text`` by its mean log-likelihood per word under each model."""
+def _terms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch, *bigrams, bounds in _bigrams(batches):
+        terms, uses = terms_of(*bigrams)
+        yield batch, terms, uses.ravel(), bounds * TERMS_PER_WORD
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, *bigrams, bounds in _bigrams(batches):
-            totals = np.add.reduceat(np.log(classes.value.probabilities(*bigrams)), bounds[:-1])
-            ordinary, toxic = (pa.array(column / np.diff(bounds)) for column in totals.T)
-            scored = batch.drop_columns("text").append_column("ordinary_likelihood", ordinary)
-            yield scored.append_column("toxic_likelihood", toxic)
 
-    others = [f"{name} {kind}" for name, kind in texts.dtypes if name != "text"]
-    return texts.mapInArrow(score, ", ".join([*others, "ordinary_likelihood double", "toxic_likelihood double"]))
+def _likelihoods(texts: DataFrame, terms: TermTable, unknown: Sequence[float]) -> DataFrame:
+    """Replace the column ``text`` by its mean log-likelihood per word under each model."""
+    mean = f"{{}} * {TERMS_PER_WORD} / n_terms + {{!r}}D".format
+    means = {f"{name}_likelihood": mean(name, base) for name, base in zip(CLASSES, unknown)}
+    return derive(terms.totals(texts, _terms), **means).drop("n_terms", *CLASSES)
 
 
 def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from afterfill.llm.kneser_ney import DISCOUNT, WORD_BITS, BigramModels
+from afterfill.llm.kneser_ney import DISCOUNT, WORD_BITS, estimate, terms_of
 from afterfill.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpora import by_id, corpus, odd_corpus, prose, with_clashing_columns
 
@@ -33,20 +33,26 @@ def interpolated(counts: Counter, word: int, lower: float) -> float:
     return (max(counts[word] - DISCOUNT, 0) + DISCOUNT * len(counts) * lower) / counts.total() if counts else lower
 
 
-def test_smoothing_equals_the_textbook_formula_and_sums_to_one():
+def test_smoothing_equals_the_textbook_formula_and_sums_to_one(spark):
     text = random.Random(0).choices(range(1, 9), weights=range(1, 9), k=60)
     counts = Counter(pairwise(text + text[:1]))
     continuations = Counter(second for _, second in counts)
-    words, shared = map(np.array, zip(*sorted(continuations.items())))
-    bigrams, values = map(np.array, zip(*sorted((a << WORD_BITS | b, [n]) for (a, b), n in counts.items())))
-    models = BigramModels.estimate(words, shared[:, None], shared, np.zeros(len(words)), bigrams, values)
-
-    vocabulary, places = np.append(words, 99), np.arange(len(words) + 1)
+    words = [(word, text.count(word), n, n) for word, n in continuations.items()]
+    bigrams = [(a << WORD_BITS | b, n, n) for (a, b), n in counts.items()]
+    table, [unknown] = estimate(
+        spark.createDataFrame(words, "word long, occurrences long, shared long, plain long"),
+        spark.createDataFrame(bigrams, "bigram long, occurrences long, plain long"),
+        ["plain"],
+    )
+    weights = dict(table.select("term", "plain").collect())
+
+    vocabulary, places = np.array([*continuations, 99]), np.arange(len(words) + 1)
     floors = [continuations.get(word, 1) / (len(counts) + 1) for word in vocabulary]
     unigrams = [interpolated(continuations, word, floor) for word, floor in zip(vocabulary, floors)]
     for place, first in enumerate(vocabulary):
         followers = Counter({b: n for (a, b), n in counts.items() if a == first})
-        found = models.probabilities(vocabulary, np.full_like(places, place), places)[:, 0]
+        terms, uses = terms_of(vocabulary, np.full_like(places, place), places)
+        found = np.exp(unknown + np.array([weights.get(term, 0) for term in terms])[uses].sum(axis=1))
         assert found == pytest.approx([interpolated(followers, *pair) for pair in zip(vocabulary, unigrams)])
         assert found.sum() == pytest.approx(1)
 
@@ -70,9 +76,14 @@ def test_unseen_texts_are_told_apart_by_words_and_phrases(spark, model):
     assert max(scored[n].score for n in range(40, 100)) < 0.3
 
 
-def test_the_model_keeps_to_its_size(examples, model):
-    small = fit_toxicity(*examples, max_entries=300).classes
-    assert 0 < len(small.words) + len(small.bigrams) <= 300 < len(model.classes.words)
+@pytest.mark.parametrize("max_broadcast", [0, 300])
+def test_the_broadcast_keeps_to_its_size_and_changes_no_score(spark, examples, model, max_broadcast):
+    split = fit_toxicity(*examples, max_broadcast=max_broadcast)
+    n_frequent, n_all = (len(one.terms.frequent.value.terms) for one in (split, model))
+    assert bool(max_broadcast) <= n_frequent <= max_broadcast < n_all == n_frequent + split.terms.rare.count()
+    with_copies = corpus(spark, [abusive(n % 7) for n in range(30)] + [ordinary(n) for n in range(230, 260)])
+    for docs in (with_copies, odd_corpus(spark), corpus(spark, [])):
+        assert Counter(score_toxicity(docs, split).collect()) == Counter(score_toxicity(docs, model).collect())
 
 
 def test_odd_rows_get_a_score_each(spark, model):
