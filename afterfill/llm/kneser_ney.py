@@ -3,6 +3,9 @@
 The log-probability of a word after another is that of an unknown word plus three terms: one for the word, one for
 backing off from the word before it, and one for the bigram. A term that the table does not list is 0. A text's
 log-likelihood can therefore be added up from parts of the table that lie on different machines.
+
+The classes share their backoff counts: each has its own discounted counts, plus what discounting takes from the pooled
+ones. A word or bigram that is counted alike in two classes therefore has the very same term in both.
 """
 
 import math
@@ -30,23 +33,28 @@ def estimate(words: DataFrame, bigrams: DataFrame, classes: Sequence[str]) -> tu
 
     ``bigrams`` has bigram, occurrences and each class's count; one is left out unless ``words`` has both its words.
     ``words`` has word, occurrences, each class's continuation count (the number of distinct words before it) and the
-    ``shared`` one of all classes, to which those back off. Where a word occurs without starting one of ``bigrams``,
-    that mass backs off whole.
+    ``shared`` one of all classes. Where a word occurs without starting one of ``bigrams``, that mass backs off whole.
     """
-    unigrams, unknown = _unigrams(words, classes)
+    amounts = ["shared", *map(_kept, ["shared", *classes])]
+    n_shared, pooled, *kept = words.selectExpr(*(f"coalesce(double(sum({amount})), 0D)" for amount in amounts)).first()
+    reserve = max(n_shared - pooled, DISCOUNT)
+    floor, masses = reserve / (n_shared + 1), {name: count + reserve for name, count in zip(classes, kept)}
+    smoothed = {f"{name}_unigram": f"{_kept(name)} + shared * {floor!r}D" for name in classes}
+    unigrams = lookup_side(project(words, "word", "occurrences", **smoothed))
+
     bigrams = derive(bigrams, context=f"shiftright(bigram, {WORD_BITS})", word=f"bigram & {WORD_MASK}")
     bigrams = bigrams.join(unigrams.drop("occurrences"), "word")
-    contexts = _contexts(bigrams, unigrams, classes)
+    contexts = _contexts(bigrams, unigrams, classes, pooled + reserve)
 
-    own = {name: f"ln({name}_unigram / {chance!r}D)" for name, chance in zip(classes, unknown)}
-    backoff = {name: f"ln({name}_reserve / ({name}_reserve + {name}_kept))" for name in classes}
-    gain = {name: f"log1p({_kept(name)} / ({name}_reserve * {name}_unigram))" for name in classes}
+    own = {name: f"ln({name}_unigram / {floor!r}D)" for name in classes}
+    backoff = {name: f"-log1p({name}_kept / (backoff * {mass!r}D))" for name, mass in masses.items()}
+    gain = {name: f"log1p({_kept(name)} / (backoff * {name}_unigram))" for name in classes}
     terms = [
         project(unigrams, "occurrences", term=f"word + {_WORD_TERM}L", **own),
         project(contexts, "occurrences", term=f"context + {_BACKOFF_TERM}L", **backoff),
         project(bigrams.join(contexts.drop("occurrences"), "context"), "occurrences", term="bigram", **gain),
     ]
-    return stack(terms), [math.log(chance) for chance in unknown]
+    return stack(terms), [math.log(floor / mass) for mass in masses.values()]
 
 
 def terms_of(vocabulary: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,27 +64,15 @@ def terms_of(vocabulary: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) ->
     return terms, np.column_stack([seconds, len(vocabulary) + firsts, np.arange(2 * len(vocabulary), len(terms))])
 
 
-def _unigrams(words: DataFrame, classes: Sequence[str]) -> tuple[DataFrame, list[float]]:
-    """Each class's probability of every word in an unseen context, and of a word that is not listed."""
-    amounts = ["shared", *classes, *map(_kept, classes)]
-    n_shared, *sums = words.selectExpr(*(f"coalesce(double(sum({amount})), 0D)" for amount in amounts)).first()
-    chances, unknown = {}, []
-    for name, total, kept in zip(classes, sums, sums[len(classes) :]):
-        total = max(total, DISCOUNT)
-        unknown.append((1 - kept / total) / (n_shared + 1))
-        chances[f"{name}_unigram"] = f"{_kept(name)} / {total!r}D + shared * {unknown[-1]!r}D"
-    return lookup_side(project(words, "word", "occurrences", **chances)), unknown
-
-
-def _contexts(bigrams: DataFrame, unigrams: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """For each first word and class: the count that its bigrams have ``kept``, and the ``reserve`` for backing off."""
+def _contexts(bigrams: DataFrame, unigrams: DataFrame, classes: Sequence[str], pooled_mass: float) -> DataFrame:
+    """For each first word: what each class ``kept`` of its bigrams, and the ``backoff`` weight of unigram counts."""
     sums = summarise(
         bigrams,
         ["context"],
         listed="sum(occurrences)",
+        discounted=f"count(*) * {DISCOUNT}D",
         **{f"{name}_kept": f"sum({_kept(name)})" for name in classes},
-        **{f"{name}_reserve": f"sum(least({name}, {DISCOUNT}D))" for name in classes},
     )
     known = sums.join(project(unigrams, "occurrences", context="word"), "context")
-    reserve = f"greatest({{}}_reserve + greatest(occurrences - listed, 0), {DISCOUNT}D)".format
-    return lookup_side(derive(known, **{f"{name}_reserve": reserve(name) for name in classes}).drop("listed"))
+    weighted = derive(known, backoff=f"(discounted + greatest(occurrences - listed, 0)) / {pooled_mass!r}D")
+    return lookup_side(weighted.drop("listed", "discounted"))

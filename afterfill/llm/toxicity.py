@@ -5,11 +5,12 @@ A text's margin is its mean log-likelihood per word under the toxic model less t
 Toxic examples are few, and mostly ordinary language. On their counts alone the toxic model would find every rare
 expression unlikely, and would favour whichever language its examples happen to be in. So an expression has counts of
 its own per class only where the examples show it to be typical of toxic texts. For all others, the rare ones above
-all, both models use the same pooled counts, and both back off to those in the end.
+all, both models use the same pooled counts, and both back off to those in the end. Their terms cancel in the
+margin, so a score needs only the small part of the models in which they differ.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from afterfill.llm.corpus import documents, fetch, lookup_side, typed_columns
 from afterfill.llm.kneser_ney import TERMS_PER_WORD, WORD_BITS, WORD_MASK, estimate, terms_of
 from afterfill.llm.term_tables import TermTable
 from afterfill.operators.relational.frames import derive, project, summarise
-from afterfill.workspace import passing_folder
+from afterfill.workspace import scratch_folder
 
 CLASSES = ("ordinary", "toxic")
+BROADCAST_TERMS = 1_000_000
 SLICE_BYTES = 1 << 20
 # An expression is typical if a G-test at the 1% level shows it to be this many times as frequent in toxic texts.
 TYPICAL_RATIO = 3
@@ -32,20 +34,21 @@ G_TEST_LIMIT = 6.63
 MIN_SETTINGS = 5
 
 # Linear around 0 and logarithmic beyond a tenth of a nat, so that extreme texts do not steer the calibration.
-_EVIDENCE = "asinh(10 * (toxic_likelihood - ordinary_likelihood))"
+_EVIDENCE = "asinh(10 * margin)"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both classes' terms and log-probabilities of an unknown word, and the curve that turns a margin into a score."""
+    """Both classes' models as ``kneser_ney.estimate`` gives them, their difference, and the curve that scores it."""
 
-    terms: TermTable
+    terms: DataFrame
     unknown: Sequence[float]
-    slope: float
-    intercept: float
+    margins: TermTable
+    slope: float = 0.0
+    intercept: float = 0.0
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_broadcast: int = 1_000_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_broadcast: int = BROADCAST_TERMS) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     Bigrams are counted over all those texts, each once per text and copies once, so that a single rant does not look
@@ -55,25 +58,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_broadcast: int = 1_000_
     one holds.
     """
     spark, examples = docs.sparkSession, _examples(documents(docs), labels)
-    with passing_folder(spark, "counts") as folder:
-        counts = _counts(examples)
-        counts.write.parquet(folder)
-        terms, unknown = estimate(*_class_counts(spark.read.schema(counts.schema).parquet(folder)), CLASSES)
-        table = TermTable.of(terms, CLASSES, max_broadcast)
-    likelihoods = _likelihoods(project(examples, "text", label="toxic"), table, unknown)
-    margins = project(likelihoods, "label", evidence=f"round({_EVIDENCE}, 2)")
-    histogram = sorted(margins.groupBy("evidence", "label").count().collect())
-    return ToxicityModel(table, unknown, *_logistic_curve(*np.array(histogram, float).reshape(-1, 3).T))
+    counts, folder = _counts(examples), scratch_folder(spark, "counts")
+    counts.write.parquet(folder)
+    terms, unknown = estimate(*_class_counts(spark.read.schema(counts.schema).parquet(folder)), CLASSES)
+    differing = derive(terms, margin="toxic - ordinary").where("margin <> 0")
+    model = ToxicityModel(terms, unknown, TermTable.of(differing, ["margin"], max_broadcast))
+
+    margins = project(_margins(examples, model), "toxic", evidence=f"round({_EVIDENCE}, 2)")
+    histogram = sorted(margins.groupBy("evidence", "toxic").count().collect())
+    slope, intercept = _logistic_curve(*np.array(histogram, float).reshape(-1, 3).T)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row of ``docs``: doc_id, both mean log-likelihoods, and a ``score`` from 0 to 1 that it is toxic.
+    """For each row of ``docs``: doc_id, its ``margin``, and a ``score`` from 0 to 1 that it is toxic.
 
     Only the text decides; words are its lower-cased runs of letters and digits. A text without any, null included,
     counts as one empty word. A model without examples scores 0.5. Repeated rows and null ids are passed on.
     """
-    likelihoods = _likelihoods(documents(docs).select("doc_id", "text"), model.terms, model.unknown)
-    return derive(likelihoods, score=f"1 / (1 + exp(-({model.slope!r}D * {_EVIDENCE} + {model.intercept!r}D)))")
+    margins = _margins(documents(docs).select("doc_id", "text"), model)
+    return derive(margins, score=f"1 / (1 + exp(-({model.slope!r}D * {_EVIDENCE} + {model.intercept!r}D)))")
+
+
+def class_likelihoods(docs: DataFrame, model: ToxicityModel, max_broadcast: int = BROADCAST_TERMS) -> DataFrame:
+    """For each row of ``docs``: doc_id and its mean log-likelihood per word under the ``ordinary`` and ``toxic`` model.
+
+    Odd rows count as in ``score_toxicity``. This costs more than a score, as it needs the terms that cancel there.
+    """
+    table = TermTable.of(model.terms, CLASSES, max_broadcast)
+    return _per_word(documents(docs).select("doc_id", "text"), table, model.unknown)
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -162,11 +175,15 @@ def _terms(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield batch, terms, uses.ravel(), bounds * TERMS_PER_WORD
 
 
-def _likelihoods(texts: DataFrame, terms: TermTable, unknown: Sequence[float]) -> DataFrame:
-    """Replace the column ``text`` by its mean log-likelihood per word under each model."""
-    mean = f"{{}} * {TERMS_PER_WORD} / n_terms + {{!r}}D".format
-    means = {f"{name}_likelihood": mean(name, base) for name, base in zip(CLASSES, unknown)}
-    return derive(terms.totals(texts, _terms), **means).drop("n_terms", *CLASSES)
+def _margins(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    ordinary, toxic = model.unknown
+    return _per_word(texts, model.margins, [toxic - ordinary])
+
+
+def _per_word(texts: DataFrame, table: TermTable, unknown: Sequence[float]) -> DataFrame:
+    """Replace the column ``text`` by the mean per word of each of the table's weights, on top of an unknown word's."""
+    means = {name: f"{name} * {TERMS_PER_WORD} / n_terms + {base!r}D" for name, base in zip(table.columns, unknown)}
+    return derive(table.totals(texts, _terms), **means).drop("n_terms")
 
 
 def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

@@ -6,8 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from afterfill.llm.kneser_ney import DISCOUNT, WORD_BITS, estimate, terms_of
-from afterfill.llm.toxicity import fit_toxicity, score_toxicity
+from afterfill.llm.kneser_ney import DISCOUNT, WORD_BITS, WORD_MASK, estimate, terms_of
+from afterfill.llm.toxicity import CLASSES, class_likelihoods, fit_toxicity, score_toxicity
 from tests.llm.corpora import by_id, corpus, odd_corpus, prose, with_clashing_columns
 
 # Insults made up for the test. The words of the last are harmless apart.
@@ -76,19 +76,40 @@ def test_unseen_texts_are_told_apart_by_words_and_phrases(spark, model):
     assert max(scored[n].score for n in range(40, 100)) < 0.3
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 300])
-def test_the_broadcast_keeps_to_its_size_and_changes_no_score(spark, examples, model, max_broadcast):
+@pytest.mark.parametrize("share", [0, 0.5])
+def test_the_broadcast_keeps_to_its_size_and_changes_no_score(spark, examples, model, share):
+    n_all = len(model.margins.frequent.value.terms)
+    max_broadcast = int(share * n_all)
     split = fit_toxicity(*examples, max_broadcast=max_broadcast)
-    n_frequent, n_all = (len(one.terms.frequent.value.terms) for one in (split, model))
-    assert bool(max_broadcast) <= n_frequent <= max_broadcast < n_all == n_frequent + split.terms.rare.count()
+    n_frequent = len(split.margins.frequent.value.terms)
+    assert bool(max_broadcast) <= n_frequent <= max_broadcast < n_all == n_frequent + split.margins.rare.count()
     with_copies = corpus(spark, [abusive(n % 7) for n in range(30)] + [ordinary(n) for n in range(230, 260)])
     for docs in (with_copies, odd_corpus(spark), corpus(spark, [])):
         assert Counter(score_toxicity(docs, split).collect()) == Counter(score_toxicity(docs, model).collect())
 
 
+def test_each_class_has_a_distribution_after_every_word(model):
+    weights = {term: values for term, *values in model.terms.select("term", *CLASSES).collect()}
+    vocabulary = np.array([*{term & WORD_MASK for term in weights}, 0])
+    contexts = {term >> WORD_BITS for term in weights if term >= 0} | {0}
+    places = np.arange(len(vocabulary))
+    for place in np.flatnonzero(np.isin(vocabulary, list(contexts))):
+        terms, uses = terms_of(vocabulary, np.full_like(places, place), places)
+        listed = np.array([weights.get(term, (0, 0)) for term in terms.tolist()])
+        assert np.exp(model.unknown + listed[uses].sum(axis=1)).sum(axis=0) == pytest.approx([1, 1])
+
+
+def test_the_margin_is_the_difference_of_the_whole_models(spark, examples, model):
+    docs = examples[0].union(corpus(spark, [None, abusive(300), ordinary(301)], doc_id=range(300, 303)))
+    likelihoods = by_id(class_likelihoods(docs, model, max_broadcast=100))
+    margins = {n: row.margin for n, row in by_id(score_toxicity(docs, model)).items()}
+    assert margins == pytest.approx({n: row.toxic - row.ordinary for n, row in likelihoods.items()}, abs=1e-5)
+    assert len(model.margins.frequent.value.terms) < model.terms.count() / 2
+
+
 def test_odd_rows_get_a_score_each(spark, model):
     rows = score_toxicity(odd_corpus(spark), model).collect()
-    assert len(rows) == 8 and all(0 <= row.score < 0.7 and math.isfinite(row.toxic_likelihood) for row in rows)
+    assert len(rows) == 8 and all(0 <= row.score < 0.7 and math.isfinite(row.margin) for row in rows)
     assert len({row.score for row in rows if row.doc_id in (0, 1)}) == 1
     assert score_toxicity(corpus(spark, []), model).isEmpty()
 
