@@ -25,16 +25,14 @@ class QualityRules:
     """The limits that a document must keep.
 
     It fails the base rules with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them in
-    repeated three-word windows. A line is boilerplate if it is in more than ``max_line_documents`` documents of a host
-    and in more than ``max_line_share`` of them. A document is depleted if removing its boilerplate takes more than
-    ``max_removed_share`` of its words or leaves fewer than ``min_words``. ``host`` is an SQL expression over the
-    document's columns.
+    repeated three-word windows. A line is boilerplate if it is in more than ``max_line_documents`` documents of a host,
+    however large the host is. A document is depleted if removing its boilerplate takes more than ``max_removed_share``
+    of its words or leaves fewer than ``min_words``. ``host`` is an SQL expression over the document's columns.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 3
-    max_line_share: float = 0.01
     max_removed_share: float = 0.5
     host: str = "source"
 
@@ -64,7 +62,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     digests = stage(_digests(docs, rules.host))
     lines = digests.selectExpr("row_key", "host", "content", "inline(lines)")
     removals = summarise(
-        lines.join(lookup_side(_boilerplate(digests, lines, rules)), ["host", "line_hash"]),
+        lines.join(lookup_side(_boilerplate(lines, rules)), ["host", "line_hash"]),
         ["row_key"],
         removed="sort_array(collect_set(struct(line_no, line_words)))",
     )
@@ -87,16 +85,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _boilerplate(digests: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The lines above both limits. Counting spreads over (line, text) first, so a common line is no hot key."""
-    hosts = summarise(digests, ["host"], host_texts="count(DISTINCT content)")
+def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
+    """The lines above the limit. Counting spreads over (line, text) first, so a common line is no hot key."""
     counts = summarise(lines, ["host", "line_hash"], line_texts="count(DISTINCT content)")
-    return (
-        counts.where(f"line_texts > {rules.max_line_documents}")
-        .join(lookup_side(hosts.where(f"host_texts > {rules.max_line_documents}")), "host")
-        .where(f"line_texts > {rules.max_line_share} * host_texts")
-        .select("host", "line_hash")
-    )
+    return counts.where(f"line_texts > {rules.max_line_documents}").select("host", "line_hash")
 
 
 def _digests(docs: DataFrame, host: str) -> DataFrame:

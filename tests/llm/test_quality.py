@@ -43,6 +43,21 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert all(row.n_chars == len(row.text) for row in kept.values())
 
 
+def test_the_line_limit_is_the_same_in_a_large_host(spark):
+    footer, at_limit, over_limit = prose(9000, 60), prose(9001, 8), prose(9002, 8)
+    bodies = [prose(n, 10 if n < 5 else 70) for n in range(3000)]
+    endings = [f"\n{footer}"] * 20 + [f"\n{over_limit}"] * 4 + [f"\n{at_limit}"] * 3
+    texts = [body + ending for body, ending in zip(bodies, endings)] + bodies[len(endings) :]
+    docs = corpus(spark, texts)
+
+    judged = by_id(judge_documents(docs))
+    assert {n: row.removed_lines for n, row in judged.items() if row.removed_lines} == {n: [1] for n in range(24)}
+    assert {n for n, row in judged.items() if not row.kept} == set(range(5))
+
+    kept = {n: row.text for n, row in by_id(filter_documents(docs)).items()}
+    assert kept == {n: bodies[n] if n < 24 else texts[n] for n in range(5, 3000)}
+
+
 def test_odd_rows_get_a_verdict_each(spark):
     verdicts = Counter((row.doc_id, row.kept) for row in judge_documents(odd_corpus(spark)).collect())
     kept = {(3, True): 1, (4, True): 2, (None, True): 1, (6, True): 1}
