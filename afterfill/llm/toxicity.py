@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from afterfill.llm.batches import coded_words, hashed_words, owners_of, slices
+from afterfill.llm.batches import coded_words, hashed_words, owners_of, scramble, slices
 from afterfill.llm.corpus import documents, fetch, lookup_side, typed_columns
 from afterfill.llm.kneser_ney import TERMS_PER_WORD, WORD_BITS, WORD_MASK, estimate, terms_of
 from afterfill.llm.term_tables import TermTable
@@ -30,9 +30,14 @@ SLICE_BYTES = 1 << 20
 # An expression is typical if a G-test at the 1% level shows it to be this many times as frequent in toxic texts.
 TYPICAL_RATIO = 3
 G_TEST_LIMIT = 6.63
-# A bigram must also follow about this many different words, which the passages of near copies do not.
+# It must also stand in about this many settings, which the passages of near copies do not: after different words or,
+# like the later words of a fixed phrase, in unrelated texts.
 MIN_SETTINGS = 5
 
+# Settings are marked, by hash, in four fields of one number: the word before, and three MinHashes of the text.
+_FIELD_BITS = 16
+_MINHASH_SHIFTS = range(_FIELD_BITS, 64, _FIELD_BITS)
+
 # Linear around 0 and logarithmic beyond a tenth of a nat, so that extreme texts do not steer the calibration.
 _EVIDENCE = "asinh(10 * margin)"
 
@@ -108,10 +113,21 @@ def _bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield batch, np.append(hashed_words(words).view(np.int64) & WORD_MASK, start_of_text), firsts, seconds, bounds
 
 
+def _text_marks(bigrams: np.ndarray, earlier: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text, one bit per MinHash of its trigrams. Near copies mostly get the same bits."""
+    trigrams = scramble(bigrams.view(np.uint64)) ^ earlier.view(np.uint64)
+    marks = np.zeros(len(bounds) - 1, np.int64)
+    for shift in _MINHASH_SHIFTS:
+        trigrams = scramble(trigrams)
+        marks |= 1 << (shift + np.minimum.reduceat(trigrams, bounds[:-1]).view(np.int64) % _FIELD_BITS)
+    return marks
+
+
 def _counts(examples: DataFrame) -> DataFrame:
     """For each bigram and word seen twice: its count per class, and how many distinct bigrams end in it.
 
-    ``settings`` has a bit, by hash, for each word that comes before a bigram in a toxic text.
+    ``n_settings`` is about how many different words come before it in toxic texts, and ``n_unrelated`` about how many
+    of those texts are no near copies of each other. Both level off at 16, as they only have to tell few from many.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +135,12 @@ def _counts(examples: DataFrame) -> DataFrame:
             owners = owners_of(bounds)
             _, once = np.unique((owners * len(vocabulary) + firsts) * len(vocabulary) + seconds, return_index=True)
             toxic = batch["toxic"].to_numpy().astype(np.int64)[owners[once]]
-            earlier = firsts[np.maximum(once - 1, bounds[owners[once]])]
-            bigrams = vocabulary[firsts[once]] << WORD_BITS | vocabulary[seconds[once]]
-            yield pa.record_batch({"bigram": bigrams, "toxic": toxic, "setting": toxic << (vocabulary[earlier] % 16)})
+            earlier = vocabulary[firsts[np.maximum(np.arange(len(firsts)) - 1, bounds[owners])]]
+            bigrams = vocabulary[firsts] << WORD_BITS | vocabulary[seconds]
+            marks = 1 << (earlier[once] % _FIELD_BITS) | _text_marks(bigrams, earlier, bounds)[owners[once]]
+            yield pa.record_batch({"bigram": bigrams[once], "toxic": toxic, "setting": toxic * marks})
 
+    marked = f"bit_count(shiftright(bit_or(settings), {{}}) & {2**_FIELD_BITS - 1})".format
     seen = examples.mapInArrow(count, "bigram long, toxic long, setting long")
     bigrams = summarise(seen, ["bigram"], ordinary="sum(1 - toxic)", toxic="sum(toxic)", settings="bit_or(setting)")
     # Each bigram counts for its second word and, unless it was seen only once, for itself.
@@ -132,7 +150,8 @@ def _counts(examples: DataFrame) -> DataFrame:
         ["is_word", "key"],
         ordinary="sum(ordinary)",
         toxic="sum(toxic)",
-        n_settings="bit_count(bit_or(settings))",
+        n_settings=marked(0),
+        n_unrelated=f"least({', '.join(map(marked, _MINHASH_SHIFTS))})",
         ordinary_contexts="count_if(ordinary > 0)",
         toxic_contexts="count_if(toxic > 0)",
         contexts="count(*)",
@@ -145,11 +164,12 @@ def _class_counts(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     totals = counts.where("is_word").selectExpr(*(f"coalesce(sum({name}), 0) + 1" for name in CLASSES)).first()
     sizes = [total / sum(totals) for total in totals]
 
-    is_insult = _is_typical("ordinary_contexts", "toxic_contexts", sizes)
+    by_contexts, by_counts = _is_typical("ordinary_contexts", "toxic_contexts", sizes), _is_typical(*CLASSES, sizes)
+    is_insult = f"({by_contexts}) OR (n_unrelated >= {MIN_SETTINGS} AND {by_counts})"
     words = derive(counts.where("is_word"), word="key", typical=is_insult)
     typical_words = lookup_side(project(words.where("typical"), "word", ends_typically="typical"))
     bigrams = derive(counts.where("NOT is_word"), word=f"key & {WORD_MASK}").join(typical_words, "word", "left")
-    is_phrase = f"n_settings >= {MIN_SETTINGS} AND {_is_typical(*CLASSES, sizes)}"
+    is_phrase = f"greatest(n_settings, n_unrelated) >= {MIN_SETTINGS} AND {by_counts}"
     bigrams = derive(bigrams, typical=f"ends_typically IS TRUE OR ({is_phrase})")
 
     def per_class(suffix: str, pooled: str) -> dict[str, str]:

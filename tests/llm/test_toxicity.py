@@ -12,6 +12,8 @@ from tests.llm.corpora import by_id, corpus, odd_corpus, prose, with_clashing_co
 
 # Insults made up for the test. The words of the last are harmless apart.
 INSULTS = ("zqorf", "blaxxy", "go away")
+# Also made up for the test, and always worded so.
+FIXED_PHRASE = "thou art yon grobnik"
 
 
 def ordinary(seed: int) -> str:
@@ -76,6 +78,32 @@ def test_unseen_texts_are_told_apart_by_words_and_phrases(spark, model):
     assert max(scored[n].score for n in range(40, 100)) < 0.3
 
 
+@pytest.fixture(scope="module")
+def phrase_model(spark):
+    """Learned from unrelated toxic texts that share only the fixed phrase, and from near copies of one other."""
+    unrelated = [f"{prose(n, 30)} {FIXED_PHRASE} {prose(n + 1000, 30)}" for n in range(600, 640)]
+    words = prose(700, 60).split()
+    near_copies = [" ".join([*words[:n], prose(n + 800, 1), *words[n + 1 :]]) for n in range(30)]
+    toxic = unrelated + near_copies
+    texts = toxic + [ordinary(n) for n in range(500)]
+    return fit_toxicity(corpus(spark, texts), labels(spark, [(n, int(n < len(toxic))) for n in range(len(texts))]))
+
+
+def test_every_word_of_a_fixed_phrase_gives_evidence(spark, phrase_model):
+    words = FIXED_PHRASE.split()
+    beginnings = [" ".join(words[:size]) for size in range(1, 5)]
+    scored = by_id(score_toxicity(corpus(spark, beginnings + words[1:]), phrase_model))
+    totals = [scored[n].margin * (n + 1) for n in range(4)]
+    assert min(np.diff(totals)) > 1
+    assert min(scored[n].margin for n in range(4, 7)) > 1
+
+
+def test_the_passages_of_near_copies_give_no_evidence(spark, phrase_model):
+    passage = " ".join(prose(700, 60).split()[35:])
+    [scored] = score_toxicity(corpus(spark, [passage]), phrase_model).collect()
+    assert abs(scored.margin) < 0.1
+
+
 @pytest.mark.parametrize("share", [0, 0.5])
 def test_the_broadcast_keeps_to_its_size_and_changes_no_score(spark, examples, model, share):
     n_all = len(model.margins.frequent.value.terms)
