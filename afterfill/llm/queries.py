@@ -68,10 +68,13 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(read_table(spark, folder))
 
 
-def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where the pieces of ``docs`` go; the tokenizer is in ``tokenizer_folder``, by default ``$TOKENIZER_DIR``."""
+def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where the pieces of ``docs`` go and, if wanted, their token ``ids``.
+
+    The tokenizer is in ``tokenizer_folder``, by default ``$TOKENIZER_DIR``.
+    """
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=False)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=with_ids)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

@@ -38,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row of the mix and give each piece its sequence and offset."""
-    return packing_layout(docs)
+    """Tokenise every row of the mix and give each piece its token ids, sequence and offset.
+
+    ``packing.assemble_sequences`` builds the training sequences from this result alone.
+    """
+    return packing_layout(docs, with_ids=True)
 
 
 STAGES = [
