@@ -1,6 +1,7 @@
 """Each corpus operator applied, with production settings, to a folder of tables."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from afterfill.llm.near_duplicates import near_duplicate_classes
 from afterfill.llm.packing import pack_pieces
 from afterfill.llm.quality import judge_documents
 from afterfill.llm.repeats import remove_repeats
-from afterfill.llm.secrets import BASE_DETECTORS, scan_secrets
+from afterfill.llm.secrets import BASE_DETECTORS, DETECTORS, scan_secrets
 from afterfill.llm.tokens import token_pieces
 from afterfill.llm.toxicity import fit_toxicity, score_toxicity
 from afterfill.operators.relational.frames import derive, project, spread
@@ -104,12 +105,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document. The counts and the digest cover those of the base kinds that are not encoded."""
+    """The secrets in each document. The counts and the digest cover those of the base kinds that are not encoded.
+
+    A span of a base kind is its whole match, so an assignment runs from its name to the end of its value.
+    """
     kinds = [detector.kind for detector in BASE_DETECTORS]
+    detectors = [replace(detector, whole_match=detector.kind in kinds) for detector in DETECTORS]
     is_base = f"size(one.layers) = 0 AND one.kind IN {tuple(kinds)}"
     listed = "array_join(transform({}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')".format
     return project(
-        derive(scan_secrets(read_table(spark, folder)), base=f"filter(findings, one -> {is_base})"),
+        derive(scan_secrets(read_table(spark, folder), detectors), base=f"filter(findings, one -> {is_base})"),
         "doc_id",
         **{f"n_{kind}": f"bigint(size(filter(base, one -> one.kind = '{kind}')))" for kind in kinds},
         base_sha256=f"sha2({listed('base')}, 256)",
