@@ -25,6 +25,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.7
+MIN_SHARED_WORDS = 51
 
 # The documents that each classifier does not learn from, so that its accuracy can be measured on them.
 TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
@@ -93,14 +94,18 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    ``n_duplicate_words`` counts its words in passages of over 50 words that another document has too, removed or not.
+    """
     return project(
-        remove_repeats(read_table(spark, folder)),
+        remove_repeats(read_table(spark, folder), min_shared_words=MIN_SHARED_WORDS),
         "doc_id",
         "n_bytes",
         n_removed="aggregate(removed, 0L, (total, span) -> total + span.stop - span.start)",
         n_spans="bigint(size(removed))",
         kept_sha256="sha2(kept, 256)",
+        n_duplicate_words="aggregate(shared, 0L, (total, span) -> total + span.stop - span.start)",
     )
 
 

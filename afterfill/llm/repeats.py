@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 from afterfill.llm.anchors import MIN_WINDOW_BYTES, Anchoring
 from afterfill.llm.batches import slices, text_bytes
 from afterfill.llm.corpus import documents, let, lookup_side
+from afterfill.llm.shared_passages import shared_word_spans
 from afterfill.llm.string_merge import MAX_STRING_BYTES, Entry, common_prefix, decode_run, encode_run, merge_runs
 from afterfill.operators.relational.frames import derive, project, summarise
 
@@ -38,7 +39,11 @@ Places = dict[tuple[bytes, bytes], list[tuple[int, int, int]]]
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 8 << 20, max_crowd: int = 10_000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    bucket_bytes: int = 8 << 20,
+    max_crowd: int = 10_000,
+    min_shared_words: int | None = None,
 ) -> DataFrame:
     """For each row of ``docs``: doc_id, ``n_bytes``, the ``removed`` spans (start, stop) and the ``kept`` bytes.
 
@@ -47,13 +52,20 @@ def remove_repeats(
     order. Null texts and those shorter than ``min_bytes`` lose nothing; repeated rows are copies of each other;
     a null id is passed on.
 
+    A passage of short words, or one that is spaced differently, can repeat without reaching ``min_bytes``. With
+    ``min_shared_words``, the column ``shared`` lists the maximal spans, in words from 0, covered by runs of so many
+    words that another row has too. They are only reported and do not change what is removed.
+
     A run and a bucket each stand for about ``bucket_bytes`` of text. Suffixes that start like ``max_crowd`` different
     others are spread over many buckets. Neither setting changes the result.
     """
     if not MIN_WINDOW_BYTES <= min_bytes <= MAX_STRING_BYTES:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW_BYTES} to {MAX_STRING_BYTES}")
-    docs = project(documents(docs), "doc_id", "text", **_TEXT_KEY)
+    docs, reported = project(documents(docs), "doc_id", "text", **_TEXT_KEY), {}
     texts = docs.drop("doc_id").where(f"octet_length(text) >= {min_bytes}")
+    if min_shared_words is not None:
+        docs = _with_spans(docs, shared_word_spans(docs, list(_TEXT_KEY), min_shared_words), "shared")
+        reported = {"shared": "coalesce(shared, array())"}
     n_buckets = (texts.selectExpr("sum(octet_length(text))").first()[0] or 0) // bucket_bytes + 1
     anchoring = _balanced_anchoring(texts, min_bytes, max_crowd)
 
@@ -71,7 +83,7 @@ def remove_repeats(
     parcels = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, "bucket int, run binary, settled binary")
     buckets = parcels.repartitionById(n_buckets, "bucket").groupBy("bucket")
     spans = buckets.applyInArrow(merge, "owner long, checksum int, start int, stop int")
-    marked = docs.join(lookup_side(_maximal_spans(spans), "size(removed)"), list(_TEXT_KEY), "left")
+    marked = _with_spans(docs, spans, "removed")
     start = "coalesce(get(removed, gap - 1).stop, 0)"
     piece = f"string(substring(content, {start} + 1, coalesce(get(removed, gap).start, length(content)) - {start}))"
     pieces = f"transform(sequence(0, size(removed)), gap -> {piece})"
@@ -81,6 +93,7 @@ def remove_repeats(
         n_bytes="bigint(octet_length(text))",
         removed="removed",
         kept=let(f"binary(array_join({pieces}, ''))", content="binary(text)"),
+        **reported,
     )
 
 
@@ -173,10 +186,14 @@ def _with_close_neighbour(entries: Iterable[Entry], min_lcp: int) -> Iterator[En
             waiting = []
 
 
-def _maximal_spans(spans: DataFrame) -> DataFrame:
+def _with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    return docs.join(lookup_side(_maximal_spans(spans, name), f"size({name})"), list(_TEXT_KEY), "left")
+
+
+def _maximal_spans(spans: DataFrame, name: str) -> DataFrame:
     """Each text's spans as one list, with those that touch or overlap joined."""
     earlier = f"PARTITION BY {', '.join(_TEXT_KEY)} ORDER BY start RANGE BETWEEN UNBOUNDED PRECEDING AND"
     opened = derive(spans, opens=f"IF(start <= max(stop) OVER ({earlier} 1 PRECEDING), NULL, start)")
     joined = derive(opened, first=f"max(opens) OVER ({earlier} CURRENT ROW)")
     maximal = summarise(joined, [*_TEXT_KEY, "first"], stop="max(stop)")
-    return summarise(maximal, list(_TEXT_KEY), removed="sort_array(collect_list(struct(first AS start, stop)))")
+    return summarise(maximal, list(_TEXT_KEY), **{name: "sort_array(collect_list(struct(first AS start, stop)))"})

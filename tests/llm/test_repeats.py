@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from afterfill.llm import shared_passages
 from afterfill.llm.repeats import remove_repeats
 from afterfill.llm.string_merge import decode_run, encode_run, merge_runs
 from tests.llm.corpora import by_id, corpus, odd_corpus, prose
@@ -76,3 +77,36 @@ def test_rows_with_one_id_keep_their_own_spans(spark):
     for ids in ([7] * 3, [None] * 3):
         kept = {bytes(row.kept).decode() for row in remove_repeats(corpus(spark, texts, doc_id=ids)).collect()}
         assert kept == {"", "> ", texts[2]}
+
+
+def every_word_window(texts: list[str], length: int) -> list[list]:
+    """The spans of each text's shared words, from a count of the texts that hold each window."""
+    words = [text.encode().split() for text in texts]
+    windows = [[tuple(own[at : at + length]) for at in range(len(own) - length + 1)] for own in words]
+    counts, results = Counter(window for own in windows for window in set(own)), []
+    for own in windows:
+        marks = bytearray(len(own) + length)
+        for at in (at for at, window in enumerate(own) if counts[window] > 1):
+            marks[at : at + length] = b"x" * length
+        results.append([found.span() for found in re.finditer(b"x+", marks)])
+    return results
+
+
+@pytest.mark.parametrize("length, max_stretches", [(51, 1000), (51, 3), (13, 1), (4, 20)])
+def test_shared_words_equal_a_count_of_every_word_window(spark, monkeypatch, length, max_stretches):
+    monkeypatch.setattr(shared_passages, "MAX_CORE_STRETCHES", max_stretches)
+    chance, origin, own = random.Random(length), prose(6, 40 * length, "abcé").split(), prose(7, length)
+    excerpts = [origin[at : at + length + chance.randint(-2, 9)] for at in chance.choices(range(length * 20), k=150)]
+    texts = [chance.choice([" ", "\r\n", " \t", "\v\f"]).join(["", *excerpt, ""]) for excerpt in excerpts]
+    texts += [f"{own} | {own}", "ha " * 3 * length, "ho " * length, "ho " * 2 * length, *["hi " * (length - 1)] * 2]
+    texts += ["a b c " * length, "c a b " * length, *tangled_texts(400)]
+    rows = by_id(remove_repeats(corpus(spark, texts), min_shared_words=length))
+    assert [list(map(tuple, rows[n].shared)) for n in range(len(texts))] == every_word_window(texts, length)
+
+
+def test_shared_words_of_odd_rows(spark):
+    rows = remove_repeats(odd_corpus(spark), min_shared_words=51).collect()
+    assert len(rows) == 8
+    assert all(list(map(tuple, row.shared)) == ([(0, 80)] if row.doc_id == 4 else []) for row in rows)
+    assert [row.shared for row in remove_repeats(corpus(spark, [None, "a"]), min_shared_words=51).collect()] == [[], []]
+    assert remove_repeats(corpus(spark, []), min_shared_words=51).isEmpty()
