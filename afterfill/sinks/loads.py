create_keyed_table: compute a shuffled input once

Symptom: Loading keyed tables shuffled 675 MB for 78 MB of input.
Evidence: Key validation and the write each ran the input's plan, so two stages wrote the same 327 MB shuffle of 1,617,923 whole rows.
Fix: An input whose plan shuffles is kept on the executors' disks until the load ends; plain scans and a caller's own cache are left alone, and keys are still validated before writing.
Effect: at 1 GB of input CPU 940 -> 1015 s, shuffle 6.87 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.73 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3781 -> 3520 s, shuffle 41.63 -> 21.67 GB, spill 15.31 -> 7.73 GB, read 8.08 -> 22.16 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 1309 -> 885 MB; with hot keys, at 1 GB of input CPU 932 -> 734 s, shuffle 6.87 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.73 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,9 +1,12 @@
 """Ways to load a table beyond appending and replacing: with a key check, incrementally, and as dated copies."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +29,33 @@ class KeyedLoad:
 def create_keyed_table(rows: DataFrame, table: Table, keys: Sequence[str]) -> KeyedLoad:
     """Create or replace ``table`` if ``keys`` are unique and never null; otherwise leave it as it is."""
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    check = summarise(
-        summarise(rows, keys, _copies="count(*)"),
-        [],
-        input_rows="coalesce(sum(_copies), 0)",
-        null_key_rows=f"coalesce(sum(_copies) FILTER (WHERE {has_null}), 0)",
-        repeated_keys=f"count_if(_copies > 1 AND NOT ({has_null}))",
-    ).first()
-    valid = check.null_key_rows == 0 and check.repeated_keys == 0
-    return KeyedLoad(**check.asDict(), created=valid, stored_rows=table.overwrite(rows) if valid else 0)
+    with _shuffled_once(rows):
+        check = summarise(
+            summarise(rows, keys, _copies="count(*)"),
+            [],
+            input_rows="coalesce(sum(_copies), 0)",
+            null_key_rows=f"coalesce(sum(_copies) FILTER (WHERE {has_null}), 0)",
+            repeated_keys=f"count_if(_copies > 1 AND NOT ({has_null}))",
+        ).first()
+        valid = check.null_key_rows == 0 and check.repeated_keys == 0
+        return KeyedLoad(**check.asDict(), created=valid, stored_rows=table.overwrite(rows) if valid else 0)
+
+
+@contextmanager
+def _shuffled_once(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors' disks meanwhile, if each action on them would otherwise repeat a shuffle.
+
+    A plain scan is cheaper to repeat than to copy, and rows that the caller has cached stay as they are.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    if rows.storageLevel != StorageLevel.NONE or not re.search(r"^\W*Exchange ", plan, re.MULTILINE):
+        yield
+        return
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
 
 
 def append_new_dates(source: DataFrame, table: Table) -> int:

@@ -1,10 +1,12 @@
 """Stored tables and delivered files."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from afterfill.sinks.files import land_files, write_files, write_records
 from afterfill.sinks.formats import FileFormat
@@ -75,6 +77,54 @@ def test_bad_keys_leave_an_existing_table_intact(rows, open_table):
     assert rows_of(open_table().read()) == [(ONE, "A", 1)]
 
 
+def test_a_shuffled_input_is_computed_once_for_key_check_and_load(spark, open_table):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def last_digit(number):
+        computed.add(1)
+        return number % 10
+
+    digits = spark.range(30).select(last_digit("id").alias("digit")).distinct()
+    assert create_keyed_table(digits, open_table(None), ["digit"]) == KeyedLoad(10, 0, 0, True, 10)
+    assert computed.value == 30
+    assert digits.storageLevel == StorageLevel.NONE
+    assert rows_of(open_table().read()) == [(digit,) for digit in range(10)]
+
+
+def test_a_shuffled_input_may_have_bad_keys_or_no_rows(rows, open_table):
+    open_table().overwrite(rows((ONE, "A", 1)))
+    bad = rows((ONE, "B", 2), (ONE, "B", 2), (TWO, "B", 3), (TWO, "B", 4), (ONE, None, 5), (None, None, None))
+    bad = bad.repartition("v")
+    assert create_keyed_table(bad, open_table(), ["d", "fund"]) == KeyedLoad(6, 2, 2, False, 0)
+    assert bad.storageLevel == StorageLevel.NONE
+    assert rows_of(open_table().read()) == [(ONE, "A", 1)]
+    assert create_keyed_table(rows().distinct(), open_table(), ["d", "fund"]) == KeyedLoad(0, 0, 0, True, 0)
+    assert rows_of(open_table().read()) == []
+
+
+def test_a_failed_keyed_load_releases_its_input(rows, open_table):
+    stale, batch = open_table(), rows((ONE, "A", 2)).distinct()
+    open_table().overwrite(rows((ONE, "A", 1)))
+    with pytest.raises(FileExistsError):
+        create_keyed_table(batch, stale, ["d"])
+    assert batch.storageLevel == StorageLevel.NONE
+
+
+def test_a_keyed_load_leaves_the_callers_cache_alone(rows, open_table):
+    batch = rows((ONE, "A", 1)).distinct().persist(StorageLevel.MEMORY_ONLY)
+    assert create_keyed_table(batch, open_table(), ["d"]).created
+    assert batch.storageLevel == StorageLevel.MEMORY_ONLY
+    batch.unpersist()
+
+
+def test_a_keyed_load_makes_no_copy_of_an_unshuffled_input(rows, open_table):
+    batch = rows((ONE, "A", 1)).withColumnRenamed("fund", "Exchange")
+    with patch.object(type(batch), "persist") as persist:
+        assert create_keyed_table(batch, open_table(), ["d"]).created
+    persist.assert_not_called()
+
+
 def test_only_new_dates_are_appended(rows, open_table):
     open_table().overwrite(rows((ONE, "A", 1)))
     source = rows((ONE, "B", 2), (TWO, "A", 3), (None, "A", 4))
