op2_licence_scan: use a cheaper pattern for words

Symptom: The licence scan took 344 CPU seconds a GB, nearly all of it in the JVM.
Evidence: On 0.51 GB the two stages that split texts into words took 86 and 84 CPU seconds; timed one by one, the word pattern with its negated character class was the costliest expression.
Fix: The pattern lists the same word characters positively, letters first, so most characters pass on the first comparison.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 753 -> 218 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5508 -> 998 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.05 GB, longest task 68 -> 25 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 288 -> 182 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,8 +3,9 @@
 import re
 from dataclasses import dataclass
 
-# After A-Z are lowered, a word is a run of digits, a-z and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# After A-Z are lowered, a word is a run of a-z, digits and characters beyond ASCII. The JVM tries the ranges in turn,
+# so most characters pass at the first; a negated class would put each through all of them.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 
 @dataclass(frozen=True)

@@ -45,6 +45,14 @@ def test_odd_rows_keep_their_place(spark):
     assert scan_licences(corpus(spark, [])).isEmpty()
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    between = [*map(chr, range(0x100)), *"\u0130\u2028\u212a\u3000\ud7ff\ue000\uffff\U00010000\U0010ffff"]
+    rows = by_id(scan_licences(corpus(spark, [f"MIT{one}License" for one in between]), NAMES))
+    for doc_id, one in enumerate(between):
+        expected = (2, ["mit"]) if one.isascii() and not one.isalnum() else (1, [])
+        assert (rows[doc_id].n_words, [match.label for match in rows[doc_id].matches]) == expected, ascii(one)
+
+
 def test_a_template_needs_a_key_phrase(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licences(corpus(spark, ["text"]), [Template("vague", "do as you like")])
