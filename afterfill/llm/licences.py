op2_licence_scan: read and split the texts once

Symptom: The licence scan read the whole corpus and split it into words twice, taking 144 CPU seconds a GB.
Evidence: It read 512,823 rows for 256,410 documents; the second pass, which only looks words up in the index, took 34 CPU seconds on 0.51 GB.
Fix: The pass that counts word frequencies also keeps the licence words, in their places, of each file that has all key words of a template; the index lookup reads those.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 753 -> 218 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5508 -> 998 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.05 GB, longest task 68 -> 25 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 288 -> 182 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,9 +1,10 @@
 """Find licences through a positional index of their rare words, with SQL functions only.
 
 1. One pass counts the documents that hold each licence word, which gives its inverse document frequency (IDF).
+   It also outlines each file that has all the key words of a template, so the texts are not read again.
 2. The index lists, for each template, the positions of its highest-IDF words and of its key phrases. The rarest word
    of its key phrases is its anchor: no match can lack it, so a file is looked up only for the anchors it holds.
-3. A file's words are joined to the postings. Hits with the same shift between file and template line up.
+3. An outline's words are joined to the postings. Hits with the same shift between file and template line up.
 4. A template matches if each of its key phrases lines up whole. Each may do so at its own shift, which lets words be
    added or dropped between them.
 """
@@ -12,7 +13,7 @@ import math
 import string
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterfill.llm.corpus import keyed_documents, literal_table
@@ -43,12 +44,13 @@ def scan_licences(
     files = project(keyed_documents(docs), "doc_id", "row_key", words=words)
     vocabulary = sorted({word for template in templates for word, _ in template.words()})
     known = F.array_intersect("words", F.lit(vocabulary))
-    digests = stage(derive(files.withColumn("known", known), n_words="bigint(size(words))").drop("words"))
+    outlined = files.withColumn("known", known).withColumn("outline", _outline(templates, vocabulary))
+    digests = stage(derive(outlined, n_words="bigint(size(words))").drop("words"))
 
     idf = _inverse_frequencies(digests, vocabulary)
     entries = [_index_entry(number, template, idf, rare_words) for number, template in enumerate(templates)]
     index = literal_table(docs.sparkSession, entries, _INDEX_SCHEMA)
-    hits = _hits(files, index, sorted({entry["anchor"] for entry in entries}))
+    hits = _hits(digests, index, sorted({entry["anchor"] for entry in entries}))
     found = summarise(
         _verified(hits, index).where(f"score >= {min_score}"),
         ["row_key"],
@@ -57,6 +59,20 @@ def scan_licences(
     return project(digests.join(found, "row_key", "left"), "doc_id", "n_words", matches="coalesce(matches, array())")
 
 
+def _outline(templates: Sequence[Template], vocabulary: Sequence[str]) -> Column:
+    """A file's words joined by spaces, or null if it lacks a key word of every template.
+
+    Words outside the vocabulary are left blank, which keeps the outline short and the other words in their places.
+    """
+    key_words = [[word for word, phrase in template.words() if phrase is not None] for template in templates]
+    may_match = F.exists(
+        F.lit(key_words).cast("array<array<string>>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains("known", word)),
+    )
+    blanked = F.transform("words", lambda word: F.when(word.isin(*vocabulary), word).otherwise(""))
+    return F.when(may_match, F.array_join(blanked, " "))
+
+
 def _inverse_frequencies(digests: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     n_files = digests.count()
     holders = dict(digests.selectExpr("explode(known) AS word").groupBy("word").count().collect())
@@ -86,10 +102,10 @@ def _index_entry(number: int, template: Template, idf: Mapping[str, float], rare
     }
 
 
-def _hits(files: DataFrame, index: DataFrame, anchors: Sequence[str]) -> DataFrame:
+def _hits(digests: DataFrame, index: DataFrame, anchors: Sequence[str]) -> DataFrame:
     """For each file, template and shift between them, the postings that line up."""
-    anchored = files.withColumn("anchors", F.array_intersect("words", F.lit(anchors)))
-    words = anchored.selectExpr("row_key", "anchors", "posexplode(IF(size(anchors) > 0, words, NULL)) AS (place, word)")
+    anchored = digests.where("outline IS NOT NULL").withColumn("anchors", F.array_intersect("known", F.lit(anchors)))
+    words = anchored.selectExpr("row_key", "anchors", "posexplode(split(outline, ' ')) AS (place, word)")
     postings = F.broadcast(index.selectExpr("template", "anchor", "inline(postings)"))
     hits = derive(words.join(postings, "word").where("array_contains(anchors, anchor)"), shift="place - position")
     return summarise(hits, ["row_key", "template", "shift"], aligned="bit_or(mask)")

@@ -3,6 +3,7 @@ import pytest
 from afterfill.llm.licence_templates import NAMES, Template
 from afterfill.llm.licences import scan_licences
 from tests.llm.corpora import by_id, corpus, odd_corpus, prose
+from tests.plans import plan_of, watching_checkpoints
 
 BSD_START = "Redistribution and use in source and binary forms"
 
@@ -53,6 +54,24 @@ def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
         assert (rows[doc_id].n_words, [match.label for match in rows[doc_id].matches]) == expected, ascii(one)
 
 
+def test_the_texts_are_split_into_words_once(spark):
+    plans = []
+    with watching_checkpoints(plans.append):
+        plans.append(plan_of(scan_licences(spark.range(3).selectExpr("id AS doc_id", "'MIT License ' || id AS text"))))
+    assert "".join(plans).count("regexp_extract_all") == 1
+
+
+def test_texts_that_share_an_id_keep_their_own_matches(spark):
+    texts = ["one two cc by", "cc two by", "cc by three", "cc by three", None, ""]
+    rows = scan_licences(corpus(spark, texts, doc_id=[7] * 6), NAMES).collect()
+    found = sorted((row.n_words, [(one.n_places, one.first_word) for one in row.matches]) for row in rows)
+    assert found == [(0, []), (0, []), (3, []), (3, [(1, 0)]), (3, [(1, 0)]), (4, [(1, 2)])]
+
+
+def test_without_templates_words_are_still_counted(spark):
+    assert scan_licences(corpus(spark, ["MIT License"]), []).collect() == [(0, 2, [])]
+
+
 def test_a_template_needs_a_key_phrase(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licences(corpus(spark, ["text"]), [Template("vague", "do as you like")])
