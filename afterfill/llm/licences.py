op2_licence_scan: lower texts without translate

Symptom: The licence scan still took 115 CPU seconds a GB, nearly all of it in its one pass over the texts.
Evidence: That pass took 53 CPU seconds on 0.51 GB; timed alone, translate, which looks every character up in a map, was markedly dearer than lower.
Fix: Texts go through a locale-independent lower, with the Kelvin sign kept from becoming k; templates with words beyond ASCII still use translate, so matches stay the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 753 -> 218 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5508 -> 998 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.05 GB, longest task 68 -> 25 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 288 -> 182 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -24,7 +24,6 @@ from afterfill.workspace import stage
 # The postings of a template that line up are the bits of one bigint.
 MAX_POSTINGS = 63
 
-_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _INDEX_SCHEMA = """template int, label string, anchor string, phrase_masks array<bigint>,
     postings array<struct<word string, position int, mask bigint, weight double>>"""
 
@@ -40,9 +39,9 @@ def scan_licences(
     indexed besides its key phrases. Null and empty texts have no words or matches; repeated rows get equal results;
     a null id is passed on. Only the templates' vocabulary is collected and broadcast.
     """
-    words = f"regexp_extract_all({_LOWERED}, r'{WORD}', 0)"
-    files = project(keyed_documents(docs), "doc_id", "row_key", words=words)
     vocabulary = sorted({word for template in templates for word, _ in template.words()})
+    words = f"regexp_extract_all({_lowered(vocabulary)}, r'{WORD}', 0)"
+    files = project(keyed_documents(docs), "doc_id", "row_key", words=words)
     known = F.array_intersect("words", F.lit(vocabulary))
     outlined = files.withColumn("known", known).withColumn("outline", _outline(templates, vocabulary))
     digests = stage(derive(outlined, n_words="bigint(size(words))").drop("words"))
@@ -59,6 +58,15 @@ def scan_licences(
     return project(digests.join(found, "row_key", "left"), "doc_id", "n_words", matches="coalesce(matches, array())")
 
 
+def _lowered(vocabulary: Sequence[str]) -> str:
+    """SQL for the text, lowered so that only the case of A-Z is ignored in comparing its words with ``vocabulary``."""
+    if all(word.isascii() for word in vocabulary):
+        # lower is cheaper than translate, and the Kelvin sign is the only character beyond ASCII that it turns wholly
+        # into ASCII. The collation keeps it from following the JVM's locale.
+        return "lower(replace(coalesce(text, ''), '\N{KELVIN SIGN}', '\ufffd') COLLATE UNICODE) COLLATE UTF8_BINARY"
+    return f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def _outline(templates: Sequence[Template], vocabulary: Sequence[str]) -> Column:
     """A file's words joined by spaces, or null if it lacks a key word of every template.
 

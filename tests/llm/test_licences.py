@@ -61,6 +61,45 @@ def test_the_texts_are_split_into_words_once(spark):
     assert "".join(plans).count("regexp_extract_all") == 1
 
 
+def test_ascii_templates_need_no_translation_table(spark):
+    plans = []
+    with watching_checkpoints(plans.append):
+        scan_licences(spark.range(3).selectExpr("id AS doc_id", "'MIT License ' || id AS text"))
+    [plan] = plans
+    assert "translate(" not in plan
+
+
+@pytest.mark.parametrize(
+    "wording, texts",
+    [
+        ("[Kit licence]", ["\xc9 KIT LICENCE", "\N{KELVIN SIGN}it licence", "K\u0130T licence"]),
+        ("[Licence \xc9tat]", ["LICENCE \xc9TAT", "licence \xe9tat"]),
+    ],
+    ids=["ascii", "accented"],
+)
+def test_only_the_case_of_ascii_letters_is_ignored(spark, wording, texts):
+    rows = scan_licences(corpus(spark, texts), [Template("own", wording)]).collect()
+    assert [row.doc_id for row in rows if row.matches] == [0]
+
+
+def test_the_locale_of_the_jvm_changes_no_match(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        [row] = scan_licences(corpus(spark, ["\xa9 MIT LICENSE"]), NAMES).collect()
+    finally:
+        locales.setDefault(usual)
+    assert [one.label for one in row.matches] == ["mit"]
+
+
+def test_bytes_that_are_not_utf8_count_as_letters(spark):
+    # The corrupted text is made up for the test.
+    text = b"\xe2 MIT License \xf0\x9f \xffCC BY \xc3"
+    [row] = scan_licences(spark.sql(f"SELECT 0 AS doc_id, string(X'{text.hex()}') AS text"), NAMES).collect()
+    assert (row.n_words, [(one.label, one.first_word) for one in row.matches]) == (7, [("mit", 1)])
+
+
 def test_texts_that_share_an_id_keep_their_own_matches(spark):
     texts = ["one two cc by", "cc two by", "cc by three", "cc by three", None, ""]
     rows = scan_licences(corpus(spark, texts, doc_id=[7] * 6), NAMES).collect()
