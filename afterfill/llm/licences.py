op2_licence_scan: drop blank words before the index join

Symptom: Where most files carry a licence, the index lookup used up what reading the texts once had saved.
Evidence: Words outside the licence vocabulary are kept as blanks to hold positions, and each blank was probed in the index although it can never match.
Fix: Blanks are filtered out once positions are numbered, before the join.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 753 -> 218 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5508 -> 998 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.05 GB, longest task 68 -> 25 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 288 -> 182 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -113,7 +113,8 @@ def _index_entry(number: int, template: Template, idf: Mapping[str, float], rare
 def _hits(digests: DataFrame, index: DataFrame, anchors: Sequence[str]) -> DataFrame:
     """For each file, template and shift between them, the postings that line up."""
     anchored = digests.where("outline IS NOT NULL").withColumn("anchors", F.array_intersect("known", F.lit(anchors)))
-    words = anchored.selectExpr("row_key", "anchors", "posexplode(split(outline, ' ')) AS (place, word)")
+    places = anchored.selectExpr("row_key", "anchors", "posexplode(split(outline, ' ')) AS (place, word)")
+    words = places.where("word <> ''")
     postings = F.broadcast(index.selectExpr("template", "anchor", "inline(postings)"))
     hits = derive(words.join(postings, "word").where("array_contains(anchors, anchor)"), shift="place - position")
     return summarise(hits, ["row_key", "template", "shift"], aligned="bit_or(mask)")

@@ -1,9 +1,11 @@
+import re
+
 import pytest
 
 from afterfill.llm.licence_templates import NAMES, Template
 from afterfill.llm.licences import scan_licences
 from tests.llm.corpora import by_id, corpus, odd_corpus, prose
-from tests.plans import plan_of, watching_checkpoints
+from tests.plans import plan_of, steps_of, watching_checkpoints
 
 BSD_START = "Redistribution and use in source and binary forms"
 
@@ -61,6 +63,11 @@ def test_the_texts_are_split_into_words_once(spark):
     assert "".join(plans).count("regexp_extract_all") == 1
 
 
+def test_words_outside_the_vocabulary_are_not_looked_up(spark):
+    filters = steps_of(plan_of(scan_licences(corpus(spark, ["see our MIT License"]), NAMES)), "Filter")
+    assert any(re.search(r"NOT \(word#\d+ = \)", step) for step in filters)
+
+
 def test_ascii_templates_need_no_translation_table(spark):
     plans = []
     with watching_checkpoints(plans.append):
